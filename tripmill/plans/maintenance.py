@@ -15,7 +15,7 @@ from tripmill.plans.tables import CORE_TABLES, LOOKUP, RAW, REPORT, STAGED
 from tripmill.runtime import literal_rows, materialize, snapshot
 from tripmill.sources.csv_files import read_csv
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.export import write_csv
+from tripmill.warehouse.export import MANIFEST_FOLDER, write_csv
 from tripmill.warehouse.table import Table, TableSpec
 from tripmill.warehouse.writers import create_replace, create_view, replace_days, replace_time_window, write_append
 from tripmill.windows import HISTORY, TimeWindow
@@ -24,8 +24,6 @@ LIVE_REPORT = TableSpec("reports.live_trips_report")
 REJECTED = TableSpec("quarantine.trips", "pickup_datetime")
 LOAD_MARKS = TableSpec("operations.load_marks", schema=schemas.schema_of(loaded_through=schemas.TIMESTAMP))
 
-MANIFEST_FOLDER = "_manifest"
-
 
 def define_live_report(warehouse: Warehouse) -> Table:
     """Offer the daily report as a view that always shows the current staged table."""

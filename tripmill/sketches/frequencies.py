@@ -55,6 +55,8 @@ def frequent_routes(raw: DataFrame, share: float = 0.001) -> DataFrame:
         .select(F.concat_ws(" ", *ROUTE).alias("route"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(route, {entries})").alias("sketch"))
+        # A constant key, because `approx_top_k_combine` fails on the empty partitions of a global aggregate.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {entries})").alias("sketch"))
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {most_routes}))")
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ class Warehouse:
         database, path = quoted(self._prefix + layer), self.root.child(layer).path
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", args={"path": path})
         location = dict(self.spark.sql(f"DESCRIBE DATABASE {database}").collect())["Location"]
-        if Folder(self.spark, location).path != path:
+        if Folder(self.spark, unquote(location)).path != path:
             raise ValueError(f"The database {database} lies in {location}; choose another environment")
         self._open_layers.add(layer)
 

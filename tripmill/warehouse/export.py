@@ -2,17 +2,26 @@
 
 from pyspark.sql import DataFrame
 
+from tripmill.folders import Folder
 from tripmill.sources.csv_files import DIALECT
 
 # Compressed CSV cannot be split, so each file has to be small enough for one task.
 ROWS_PER_FILE = 2_000_000
 
+MANIFEST_FOLDER = "_manifest"
+BOOKKEEPING = (MANIFEST_FOLDER, "_SUCCESS", "_temporary")
+
 
 def write_csv(rows: DataFrame, path: str, folder_by: str | None = None, compression: str = "gzip") -> None:
     """Write `rows` as UTF-8 CSV with headers, one folder per value of `folder_by`.
 
-    This replaces an earlier delivery at `path`. Null is written as nothing and empty text as `""`.
+    Null is written as nothing and empty text as `""`. An earlier delivery at `path` is replaced, but a
+    folder that holds anything else is refused.
     """
+    own = (*BOOKKEEPING, f"{folder_by}=") if folder_by else BOOKKEEPING
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(own)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier delivery")
     writer = rows.hint("rebalance", folder_by).write.partitionBy(folder_by) if folder_by else rows.write
     writer.mode("overwrite").options(
         **DIALECT, compression=compression, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static"

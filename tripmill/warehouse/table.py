@@ -278,6 +278,7 @@ class Table:
         if intent["redefine"]:
             self._redefine(rows)
         else:
+            self.create(rows.schema)
             self._swap_in(rows, periods)
         saved.write_text(FINISHED_FILE, "")
 
