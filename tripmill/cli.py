@@ -14,7 +14,7 @@ from tripmill.plans.tables import STAGED
 from tripmill.sources.monthly import TAXI_TYPES
 from tripmill.streaming.intake import file_intake
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import GRAINS
+from tripmill.warehouse.periods import GRAINS
 from tripmill.windows import HISTORY, TimeWindow, as_datetime
 
 # A command returns False to make the process fail.

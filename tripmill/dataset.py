@@ -1,7 +1,6 @@
 """A folder of input tables, on which the named queries in each package's `queries` module run."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,10 +9,10 @@ from tripmill import schemas
 from tripmill.plans.report import daily_report
 from tripmill.plans.staging import distinct_trip_keys, stage_trips
 from tripmill.plans.tables import LOOKUP, RAW, REPORT, STAGED
-from tripmill.runtime import concurrently
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.table import TableSpec
 from tripmill.warehouse.writers import create_replace
+from tripmill.windows import HISTORY
 
 
 @dataclass(frozen=True)
@@ -64,28 +63,27 @@ class Dataset:
         return daily_report(self.staged())
 
     def warehouse(
-        self, *specs: TableSpec, raw: DataFrame | None = None, staged_from: DataFrame | None = None
+        self, *specs: TableSpec, with_corrections: bool = False, staged_from: DataFrame | None = None
     ) -> Warehouse:
         """A scratch warehouse in which the given core tables are filled; the report needs the staged table.
 
-        `raw` takes the place of the dataset's raw table. `staged_from` are the raw rows that the staged
-        table and the report have seen, if those lag behind.
+        The lookup and the raw table adopt the dataset's files, on request those of the corrections too.
+        `staged_from` are the raw rows that the staged table and the report have seen, if those lag behind.
         """
         warehouse = Warehouse.scratch(self.spark)
-        tables = {spec: warehouse.table(spec) for spec in specs}
-        raw = raw or self.raw()
-
-        def fill_later_layers() -> None:
-            create_replace(stage_trips(staged_from or raw, self.lookup()), tables[STAGED])
-            if REPORT in tables:
-                create_replace(daily_report(tables[STAGED].read()), tables[REPORT])
-
-        jobs = [fill_later_layers] if STAGED in tables else []
-        for spec, rows in ((RAW, raw), (LOOKUP, self.lookup())):
-            if spec in tables:
-                jobs.append(partial(create_replace, rows, tables[spec]))
-        concurrently(self.spark, jobs)
+        if LOOKUP in specs:
+            warehouse.table(LOOKUP).adopt(self._path("payment_lookup"), schema=schemas.PAYMENT_LOOKUP)
+        if RAW in specs:
+            deliveries = ["raw_trips", "trip_corrections"] if with_corrections else ["raw_trips"]
+            warehouse.table(RAW).adopt(*map(self._path, deliveries), schema=schemas.RAW)
+        if STAGED in specs:
+            create_replace(stage_trips(staged_from or self.raw(), self.lookup()), warehouse.table(STAGED))
+        if REPORT in specs:
+            create_replace(daily_report(warehouse.table(STAGED).read_window(HISTORY)), warehouse.table(REPORT))
         return warehouse
 
+    def _path(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -49,13 +50,39 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Write a new small file under a draft name first, so that no reader sees part of it."""
         draft = self._handle.suffix(f"/.draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft)
+        self._write(draft, text)
+        if not self._system.rename(draft, self._handle.suffix(f"/{name}")):
+            raise OSError(f"Could not write {self.path}/{name}")
+
+    def update_text(self, name: str, text: str) -> None:
+        """Write a small file in place. A stop halfway through leaves it empty."""
+        self._write(self._handle.suffix(f"/{name}"), text)
+
+    def move_data_files(self, target: Folder) -> None:
+        """Move the data files under this folder to the same places under `target`, whose own files stay.
+
+        A move that was interrupted goes on where it stopped when it is repeated.
+        """
+        target.create()
+        for entry in self._system.listStatus(self._handle):
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                self.child(name).move_data_files(target.child(name))
+            else:
+                self._move(name, target)
+
+    def _write(self, file: JavaObject, text: str) -> None:
+        stream = self._system.create(file)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._handle.suffix(f"/{name}")):
-            raise OSError(f"Could not write {self.path}/{name}")
+
+    def _move(self, name: str, target: Folder) -> None:
+        if not self._system.rename(self._handle.suffix(f"/{name}"), target._handle.suffix(f"/{name}")):
+            raise OSError(f"Could not move {self.path}/{name} to {target.path}")
 
 
 class WorkFolder(Folder):
@@ -68,8 +95,7 @@ class WorkFolder(Folder):
 
     def hand_over(self, name: str, target: Folder) -> None:
         """Move one entry of this folder into `target`."""
-        if not self._system.rename(self._handle.suffix(f"/{name}"), target.child(name)._handle):
-            raise OSError(f"Could not move {self.path}/{name} to {target.path}")
+        self._move(name, target)
 
     def discard(self) -> None:
         """Remove the folder with all that was put in it."""

@@ -19,3 +19,8 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def quoted(name: str) -> str:
     """A name as a SQL identifier, so that dots, spaces and backticks in it mean nothing."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """Text as a SQL literal, so that quotes and backslashes in it mean nothing."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

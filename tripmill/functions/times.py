@@ -16,9 +16,19 @@ from tripmill.functions.keys import quoted
 ORIGIN = datetime.min
 
 
+def time_literal(moment: datetime) -> str:
+    """A wall-clock time as SQL text."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+
+
+def date_list(days: Collection[date]) -> str:
+    """Dates as the SQL text of a list."""
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+
+
 def wall_clock(moment: datetime) -> Column:
     """A `timestamp_ntz` literal. `lit` would attach a time zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+    return F.expr(time_literal(moment))
 
 
 def seconds(count: int) -> Column:
@@ -28,7 +38,7 @@ def seconds(count: int) -> Column:
 
 def date_of(column: str) -> Column:
     """The calendar date of a time."""
-    return F.col(column).cast("date")
+    return F.expr(f"date({quoted(column)})")
 
 
 def month_of(column: str) -> Column:
@@ -38,8 +48,7 @@ def month_of(column: str) -> Column:
 
 def on_days(column: str, days: Collection[date]) -> Column:
     """Whether a time or date lies on one of `days`."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"date({quoted(column)}) IN ({listed})") if days else F.lit(False)
+    return F.expr(f"date({quoted(column)}) IN ({date_list(days)})") if days else F.lit(False)
 
 
 def weekday_of(column: str) -> Column:
@@ -54,7 +63,7 @@ def is_weekend(column: str) -> Column:
 
 def seconds_between(start: str, end: str) -> Column:
     """The whole seconds from `start` to `end`, with the fraction dropped."""
-    return (F.col(end) - F.col(start)).cast("bigint")
+    return F.expr(f"bigint({quoted(end)} - {quoted(start)})")
 
 
 def time_slot(moment: Column, width_seconds: int) -> Column:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.keys import quoted, text_literal
 from tripmill.operators.columns import union_by_name, without_nan
 
 
@@ -74,24 +75,19 @@ def run_checks(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> Dat
     counts = [count_violations(rows, row_checks).drop("row_count")] if row_checks else []
     counts += [_count_repeats(rows, check) for check in checks if isinstance(check, UniqueCheck)]
     return union_by_name(counts).select(
-        F.lit(table_name).alias("table_name"), "column_name", "check_name", *_verdict(F.col("observed"), 0)
+        F.lit(table_name).alias("table_name"), "column_name", "check_name", *_verdict("observed", 0)
     )
 
 
 def count_violations(rows: DataFrame, checks: Sequence[RowCheck], by: Sequence[str] = ()) -> DataFrame:
     """`row_count` and `observed` for each group and check, from one aggregation. `rows` may be a stream."""
-    broken = F.array(*[F.count_if(check.is_broken(F.col(check.column))) for check in checks])
-    results = [
-        F.struct(
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            "row_count",
-            F.col("_broken")[position].alias("observed"),
-        )
+    broken = F.array(*[F.count_if(check.is_broken(F.expr(quoted(check.column)))) for check in checks])
+    results = ", ".join(
+        f"{text_literal(check.column)}, {text_literal(check.name)}, row_count, _broken[{position}]"
         for position, check in enumerate(checks)
-    ]
+    )
     counted = rows.groupBy(*by).agg(F.count("*").alias("row_count"), broken.alias("_broken"))
-    return counted.select(*by, F.inline(F.array(*results)))
+    return counted.selectExpr(*by, f"stack({len(checks)}, {results}) AS (column_name, check_name, row_count, observed)")
 
 
 def run_sql_checks(run_sql: Callable[[str], DataFrame], checks: Sequence[SqlCheck]) -> DataFrame:
@@ -102,9 +98,7 @@ def run_sql_checks(run_sql: Callable[[str], DataFrame], checks: Sequence[SqlChec
         if len(answer.columns) != 1:
             raise ValueError(f"The query of check {check.name} must return one column")
         one_row = answer.sparkSession.range(1, numPartitions=1).select(answer.scalar().alias("value"))
-        results.append(
-            one_row.select(F.lit(check.name).alias("check_name"), *_verdict(F.col("value"), check.expected))
-        )
+        results.append(one_row.select(F.lit(check.name).alias("check_name"), *_verdict("value", check.expected)))
     return union_by_name(results)
 
 
@@ -123,9 +117,9 @@ def _count_repeats(rows: DataFrame, check: UniqueCheck) -> DataFrame:
     )
 
 
-def _verdict(observed: Column, expected: int) -> list[Column]:
+def _verdict(observed: str, expected: int) -> list[Column]:
     return [
-        observed.try_cast("bigint").alias("observed"),
-        F.lit(expected).cast("bigint").alias("expected"),
-        observed.eqNullSafe(expected).alias("passed"),
+        F.expr(f"try_cast({observed} AS bigint) AS observed"),
+        F.expr(f"{expected:d}L AS expected"),
+        F.expr(f"{observed} <=> {expected:d} AS passed"),
     ]

@@ -20,13 +20,12 @@ from pyspark.sql.types import (
 
 from tripmill.functions.casts import FLOATING_TYPES, TIME_TYPES, convert
 from tripmill.functions.keys import quoted
-from tripmill.functions.numbers import nan_to_null
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column."""
-    doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
-    return rows.withColumns({name: nan_to_null(F.col(quoted(name))) for name in doubles}) if doubles else rows
+    columns = {quoted(field.name): field.dataType == DoubleType() for field in rows.schema}
+    return rows.selectExpr(*[f"nanvl({name}, NULL) AS {name}" if double else name for name, double in columns.items()])
 
 
 def common_type(kinds: Iterable[DataType]) -> DataType:
@@ -74,15 +73,13 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     present = {field.name: field.dataType for field in rows.schema}
     wanted = {field.name: field.dataType for field in schema}
     wanted |= {name: kind for name, kind in present.items() if name not in wanted}
-    columns = []
+    changed = {}
     for name, kind in wanted.items():
         if name not in present:
-            columns.append(F.lit(None).cast(kind).alias(name))
-        elif present[name] == kind and not isinstance(kind, FLOATING_TYPES):
-            columns.append(quoted(name))
-        else:
-            columns.append(convert(F.col(quoted(name)), present[name], kind).alias(name))
-    return rows.select(columns)
+            changed[name] = F.lit(None).cast(kind)
+        elif present[name] != kind or isinstance(kind, FLOATING_TYPES):
+            changed[name] = convert(F.expr(quoted(name)), present[name], kind)
+    return rows.withColumns(changed).selectExpr(*map(quoted, wanted))
 
 
 def merged_schema(schemas: Iterable[StructType]) -> StructType:

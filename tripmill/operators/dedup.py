@@ -13,7 +13,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     sends at most one row per key and a hot key never piles up in one task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], flag: str) -> DataFrame:

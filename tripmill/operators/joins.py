@@ -24,7 +24,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, keys, how)`, except that nulls in a key equal each other."""
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items()))
     joined = left.join(right.withColumnsRenamed(aliases), matches, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
@@ -45,7 +45,7 @@ def enrich_lookup(
     A lookup that is too large to broadcast is repeated over salts, as one code often covers most facts.
     """
     aliases = {code: f"_lookup_{code}" for code in on.values()}
-    matches = [F.col(column) == F.col(aliases[code]) for column, code in on.items()]
+    matches = [F.expr(f"{quoted(column)} = {quoted(aliases[code])}") for column, code in on.items()]
     if where is not None:
         matches.append(where)
     lookup = lookup.withColumnsRenamed(aliases)

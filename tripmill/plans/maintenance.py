@@ -110,11 +110,16 @@ def fold_copies(raw: DataFrame) -> DataFrame:
 def compact_raw(warehouse: Warehouse, window: TimeWindow | None = None) -> None:
     """Fold the rows that reruns loaded again, in the whole raw table or in the partitions of `window`.
 
-    Staging gives the same trips afterwards, and a stop at any point loses no row.
+    Staging gives the same trips afterwards, and a stop at any point loses no row. A table with adopted
+    files is always folded whole, which also lays their rows out in partitions.
     """
     raw = warehouse.table(RAW)
     raw.recover()
-    if raw.exists():
+    if not raw.exists():
+        return
+    if window is None or raw.has_adopted_files():
+        raw.redefine(fold_copies(raw.read()), keep_grain=True)
+    else:
         periods = raw.periods(window)
         folded = fold_copies(raw.read(periods))
         raw.add_columns(folded.schema)

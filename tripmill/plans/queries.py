@@ -121,12 +121,13 @@ def run_monthly_schedule(spark: SparkSession, folder: str) -> DataFrame:
 def restart_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: the staged table after a run that is stopped twice and each time started anew.
 
-    The stops come after the raw append, and halfway through the replacement of the staged window.
+    The stops come after the raw append, and at the worst point of replacing the staged window: when the
+    old partitions are gone and the new ones are not yet in.
     """
     data = Dataset(spark, folder)
     stored = data.warehouse(*CORE_TABLES)
     request = RunRequest(TimeWindow.of("2023-01-15", "2023-04-01"), run_time=RUN_TIME)
-    for listener in (_stop_at(RAW, "appended"), _stop_at(STAGED, "prepared"), None):
+    for listener in (_stop_at(RAW, "appended"), _stop_at(STAGED, "cleared"), None):
         reopened = Warehouse(spark, stored.root.path, stored.environment, on_write=listener)
         with suppress(_DrillStop):
             run(reopened, request, Sources(folder, data.lookup()))
@@ -267,9 +268,9 @@ def quarantine_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_stale_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days touched by loads after 10 February 2023, with the report's figures around their refresh."""
     data = Dataset(spark, folder)
-    mark, raw = datetime(2023, 2, 10), data.raw_and_corrections()
-    seen = raw.where(F.col("extracted_at") <= wall_clock(mark))
-    warehouse = data.warehouse(*CORE_TABLES, raw=raw, staged_from=seen)
+    mark = datetime(2023, 2, 10)
+    seen = data.raw_and_corrections().where(F.col("extracted_at") <= wall_clock(mark))
+    warehouse = data.warehouse(*CORE_TABLES, with_corrections=True, staged_from=seen)
     maintenance.set_load_mark(warehouse, mark)
     return maintenance.refresh_stale_days(warehouse)
 

@@ -19,12 +19,12 @@ def is_timed(window: TimeWindow = HISTORY) -> Column:
 
 def is_valid(window: TimeWindow = HISTORY) -> Column:
     """Whether staging accepts a row: it has both times and a fare of zero or more."""
-    return is_timed(window) & (F.col("fare_amount") >= 0) & ~F.isnan("fare_amount")
+    return is_timed(window) & F.expr("fare_amount >= 0 AND NOT isnan(fare_amount)")
 
 
 def filter_valid_trips(raw: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:
     """The declared columns of the valid rows, repeats included, with null for NaN."""
-    return without_nan(raw.where(is_valid(window)).select(DECLARED.names))
+    return without_nan(raw.where(is_valid(window)).selectExpr(*DECLARED.names))
 
 
 def precedence() -> list[Column]:
@@ -45,7 +45,7 @@ def distinct_trip_keys(raw: DataFrame, window: TimeWindow = HISTORY) -> DataFram
 def project_staging(winners: DataFrame, lookup: DataFrame, *also: str) -> DataFrame:
     """Winning copies in the staged table's shape, followed by the columns in `also`."""
     named = enrich_lookup(winners, lookup, {"payment_type": "payment_type_id"}, {"payment_type_name": UNKNOWN})
-    return named.withColumn("row_number", F.lit(1).cast("bigint")).select(*STAGED.names, *also)
+    return named.withColumn("row_number", F.expr("1L")).selectExpr(*STAGED.names, *also)
 
 
 def stage_trips(raw: DataFrame, lookup: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:

@@ -45,16 +45,10 @@ def write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached inside the block. The lineage stays, so lost blocks are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files from which `rows` are computed. An input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -20,6 +20,7 @@ from tripmill.plans.staging import is_valid
 from tripmill.schemas import BIGINT, DECLARED, DOUBLE, TIMESTAMP, TRIP_KEY, schema_of
 from tripmill.streaming.runner import MicroBatch, StreamJob
 from tripmill.warehouse.catalog import Warehouse
+from tripmill.warehouse.periods import PeriodWatch
 from tripmill.warehouse.table import Table, TableSpec
 from tripmill.warehouse.writers import replace_days, replace_time_window, write_append
 from tripmill.windows import HISTORY, TimeWindow
@@ -167,7 +168,10 @@ def _zoned_trip_keys(raw: DataFrame) -> DataFrame:
 
 def _record(batch: MicroBatch, ledger: Table) -> set[date]:
     """Append a batch to its ledger, and return all days of the partitions that it touched."""
-    return ledger.days_in(write_append(batch.rows.distinct(), ledger))
+    ledger.create(batch.rows.schema)
+    recorded = PeriodWatch(batch.rows, ledger.period())
+    write_append(recorded.rows, ledger)
+    return ledger.days_in(recorded.periods())
 
 
 def _with_neighbours(days: Collection[date], step: timedelta) -> set[date]:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmill.folders import Folder
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.table import Table, TableSpec
-from tripmill.warehouse.writers import write_append
+from tripmill.warehouse.writers import delete_where, write_append
 
 STREAMS_FOLDER = "_streams"
 BATCH_TAG = "stream_batch"
@@ -24,7 +24,7 @@ BATCH_TAG = "stream_batch"
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one batch of a stream. Only the first batch after a start can have been tried before."""
+    """The rows of one batch of a stream, a tag that no other batch has, and whether it may have been tried before."""
 
     rows: DataFrame
     tag: str
@@ -33,10 +33,7 @@ class MicroBatch:
     def append_once(self, rows: DataFrame, table: Table) -> None:
         """Append `rows` under this batch's tag, after taking out what an earlier attempt left of them."""
         if self.may_be_retry and table.exists() and BATCH_TAG in table.schema.names:
-            is_leftover = F.col(BATCH_TAG).eqNullSafe(self.tag)
-            periods = table.periods_of(table.read().where(is_leftover))
-            if periods:
-                table.rewrite(table.read(periods).where(~is_leftover), periods)
+            delete_where(table, F.col(BATCH_TAG) == self.tag)
         write_append(rows.withColumn(BATCH_TAG, F.lit(self.tag)), table)
 
 
@@ -63,11 +60,10 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the stored progress: at an interval such as `1 minute`, or just over what has arrived."""
         self.warehouse.recover(self.tables)
-        stream_id, handled = self._stream_id(), []
+        stream_id = self._stream_id()
 
         def handle(rows: DataFrame, batch_id: int) -> None:
-            self.handle(MicroBatch(rows, f"{stream_id}-{batch_id}", may_be_retry=not handled))
-            handled[:] = [batch_id]
+            self.handle(MicroBatch(rows, f"{stream_id}-{batch_id}", self._note_attempt(batch_id)))
 
         return (
             self.source.writeStream.foreachBatch(handle)
@@ -85,6 +81,12 @@ class StreamJob:
     def _progress(self) -> Folder:
         return self.warehouse.root.child(f"{STREAMS_FOLDER}/{self.name}")
 
+    def _note_attempt(self, batch_id: int) -> bool:
+        """Note that a batch is begun, and tell if it may have been before. A clean restart then searches no table."""
+        last_begun = self._progress.read_text("last_begun")
+        self._progress.update_text("last_begun", str(batch_id))
+        return last_begun in (str(batch_id), "")
+
     def _stream_id(self) -> str:
         """Kept beside the checkpoint, so that a stream which begins anew cannot reuse old batch tags."""
         if self._progress.read_text("id") is None:

@@ -13,7 +13,8 @@ from tripmill.folders import Folder, scratch_folder
 from tripmill.functions.keys import quoted
 from tripmill.functions.times import wall_clock
 from tripmill.operators.columns import union_by_name
-from tripmill.warehouse.table import GRAINS, Table, TableSpec, WriteListener
+from tripmill.warehouse.periods import GRAINS
+from tripmill.warehouse.table import Table, TableSpec, WriteListener
 
 
 class Warehouse:
@@ -79,7 +80,9 @@ class Warehouse:
         aliases = {name.replace(".", "_"): name for name in self.names()}
         used = [alias for alias in aliases if alias in text.lower()]
         for alias in used:
-            self.spark.table(self.table(aliases[alias]).sql_name).createOrReplaceTempView(alias)
+            table = self.table(aliases[alias])
+            rows = table.read() if table.has_adopted_files() else self.spark.table(table.sql_name)
+            rows.createOrReplaceTempView(alias)
         try:
             return self.spark.sql(text, args={name: _bound(v) for name, v in (parameters or {}).items()})
         finally:

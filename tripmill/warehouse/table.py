@@ -8,58 +8,27 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripmill.folders import Folder, WorkFolder
 from tripmill.functions.keys import quoted
-from tripmill.functions.times import date_of, month_of, on_days
-from tripmill.runtime import literal_rows
+from tripmill.functions.times import date_of, on_days
+from tripmill.runtime import input_bytes, literal_rows
+from tripmill.warehouse.periods import Grain, Period, PeriodWatch, grain_among
 from tripmill.windows import TimeWindow
 
 log = logging.getLogger(__name__)
 
-# The first day of a partition. Rows without a time, and all rows of an unpartitioned table, have None.
-Period = date | None
-
-# Told the table's name and "appended", "prepared" or "replaced" whenever a write gets that far.
+# Told the table's name and "appended", "prepared", "cleared" or "replaced" whenever a write gets that far.
 WriteListener = Callable[[str, str], None]
 
-REWRITES_FOLDER = "_rewrites"
-INTENT_FILE = "intent.json"
-FINISHED_FILE = "finished"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Grain:
-    """How finely a table is partitioned. The name of the partition column tells which grain it has."""
-
-    column: str
-    period_of: Callable[[str], Column]
-    span_of: Callable[[date], TimeWindow]
-
-
-GRAINS = {
-    "month": Grain("part_month", month_of, TimeWindow.month),
-    "day": Grain("part_day", date_of, TimeWindow.day),
-}
-
-
-class PeriodWatch:
-    """Notes the periods of the rows that a write passes on, which spares a second pass to find them."""
+ADOPTED_FILE = "_adopted.json"
 
-    def __init__(self, rows: DataFrame, period: Column, **subsets: Column) -> None:
-        """Write `self.rows` in place of `rows`. Each of `subsets` names a condition to watch as well."""
-        text = F.ifnull(period.cast("string"), F.lit(NULL_PARTITION))
-        watched = {"all": text} | {name: F.when(condition, text) for name, condition in subsets.items()}
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, *[F.collect_set(v).alias(name) for name, v in watched.items()])
-
-    def periods(self, subset: str = "all") -> set[Period]:
-        """The periods of all written rows, or of one subset. Call it only after the write."""
-        return set(map(_parse_period, self._observation.get[subset]))
+# A rewrite keeps its rows in a folder of its own, and leaves one of these files there after each step.
+REWRITES_FOLDER = "_rewrites"
+PREPARED_FILE, CLEARED_FILE, FINISHED_FILE = "prepared.json", "cleared", "finished"
 
 
 @dataclass(frozen=True)
@@ -87,38 +56,30 @@ class Table:
         self._rewrites = root.child(f"{REWRITES_FOLDER}/{spec.name}")
         self._new_grain = grain if spec.time_column else None
         self._notify = notify
-        self._relation: DataFrame | None = None
+        self._looked_up: DataFrame | None = None
 
     def exists(self) -> bool:
         """Whether the table is stored. Files that this catalog has not seen yet are registered first.
 
         Every read and write starts here, so this is also where the definition is looked up afresh.
         """
-        self._relation = None
+        self._looked_up = None
         if self.spark.catalog.tableExists(self.sql_name):
             return True
-        if not self.folder.names() or not self.spark.read.schema("id int").parquet(self.folder.path).inputFiles():
-            return False
-        stored = self.spark.read.option("mergeSchema", True).parquet(self.folder.path).schema
-        self._register(_visible(stored), _grain_in(stored))
-        return True
-
-    @property
-    def relation(self) -> DataFrame:
-        """The table as SQL sees it, with its partition column."""
-        if self._relation is None:
-            self._relation = self.spark.table(self.sql_name)
-        return self._relation
+        stored = self._stored_definition()
+        if stored:
+            self._register(*stored)
+        return stored is not None
 
     @property
     def schema(self) -> StructType:
         """The stored columns, without the partition column."""
-        return _visible(self.relation.schema)
+        return _visible(self._partitions.schema)
 
     @property
     def grain(self) -> Grain | None:
         """The grain of the stored partitions, or None if the table is not partitioned."""
-        return _grain_in(self.relation.schema)
+        return grain_among(self._partitions.columns)
 
     @property
     def time_column(self) -> str:
@@ -127,26 +88,21 @@ class Table:
             raise ValueError(f"The spec of {self.name} names no time column")
         return self.spec.time_column
 
-    def has_definition(self, schema: StructType) -> bool:
-        """Whether creating the table with `schema` would give the columns and partitioning it has."""
-        return self.schema.simpleString() == schema.simpleString() and self.grain == self._new_grain
+    def has_adopted_files(self) -> bool:
+        """Whether some of the rows still lie in files that the table does not own."""
+        return self._adoption() is not None
 
     def period(self) -> Column:
         """The period in which this table keeps a row."""
         grain = self.grain
-        return grain.period_of(self.time_column) if grain else F.lit(None).cast("date")
-
-    def in_periods(self, periods: Collection[Period]) -> Column:
-        """Whether a row belongs in one of `periods`; never null."""
-        return F.ifnull(_is_among(self.period(), periods), F.lit(False))
+        return grain.period_of(self.time_column) if grain else F.expr("date(NULL)")
 
     def periods(self, window: TimeWindow | None = None) -> set[Period]:
-        """The stored periods, or those that overlap `window`, taken from the catalog alone."""
+        """The periods that have a partition, or those of them that overlap `window`. No file is opened."""
         grain = self.grain
         if not grain:
             return {None}
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
-        stored = {_parse_period(row[0].split("=")[1]) for row in partitions}
+        stored = grain.periods_among(self.folder.names())
         if window is None:
             return stored
         first, end = grain.span_of(window.start).start.date(), window.whole_days().end.date()
@@ -165,9 +121,19 @@ class Table:
         """Every day of the given periods."""
         return {day for period in periods if period for day in self.grain.span_of(period).days()}
 
+    def belonging_in(self, rows: DataFrame, periods: Collection[Period]) -> DataFrame:
+        """Those of `rows` that this table would keep in one of `periods`."""
+        grain = self.grain
+        if not grain:
+            return rows.where(F.lit(None in periods))
+        return rows.withColumn(grain.column, self.period()).where(grain.is_in(periods)).drop(grain.column)
+
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The stored rows, or those of some periods. An absent table with declared columns is empty."""
-        return self._scan(periods) if self.exists() else self._no_rows()
+        if not self.exists():
+            return self._no_rows()
+        rows = self._scan(periods)
+        return self.belonging_in(rows, periods) if periods is not None and self.has_adopted_files() else rows
 
     def read_window(self, window: TimeWindow) -> DataFrame:
         """The rows whose time lies in `window`. Other partitions are not opened."""
@@ -184,36 +150,43 @@ class Table:
         if not self.exists():
             self._register(schema, self._new_grain)
 
+    def adopt(self, *paths: str, schema: StructType | None = None) -> None:
+        """Create the table with existing Parquet files as its first rows. They are not copied and never changed.
+
+        Appends go to the table's own partitions. The first write that replaces rows copies the adopted ones
+        there too. Until then no read can skip the adopted files, and SQL sees them only in `Warehouse.sql`.
+        """
+        if self.exists():
+            raise ValueError(f"{self.name} exists already")
+        schema = schema or self.spark.read.parquet(*paths).schema
+        adoption = {"paths": [Folder(self.spark, path).path for path in paths], "schema": schema.jsonValue()}
+        self.folder.write_text(ADOPTED_FILE, json.dumps(adoption | {"partitioning": _columns_of(self._new_grain)}))
+        self._register(schema, self._new_grain)
+
     def add_columns(self, schema: StructType) -> None:
         """Add the columns of `schema` that the table lacks. Stored rows read null in them."""
         known = {name.lower() for name in self.schema.names}
         new = [field for field in schema if field.name.lower() not in known]
         if new:
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({_column_list(new)})")
-            self._relation = None
+            self._looked_up = None
 
     def align(self, rows: DataFrame) -> DataFrame:
         """`rows` with the table's column order and types, and null in the columns they lack."""
         schema = self.schema
-        offered = {field.name.lower(): field for field in rows.schema}
+        offered = {field.name.lower(): quoted(field.name) for field in rows.schema}
         unknown = sorted(offered.keys() - {name.lower() for name in schema.names})
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
         if rows.schema.simpleString() == schema.simpleString():
             return rows
-        values = {name: F.col(quoted(field.name)) for name, field in offered.items()}
-        return rows.select(
-            [values.get(to.name.lower(), F.lit(None)).cast(to.dataType).alias(to.name) for to in schema]
-        )
+        values = [(offered.get(to.name.lower(), "NULL"), to.dataType.simpleString(), to.name) for to in schema]
+        return rows.selectExpr(*[f"CAST({value} AS {kind}) AS {quoted(name)}" for value, kind, name in values])
 
-    def append(self, rows: DataFrame) -> set[Period]:
-        """Add `rows` as new files and return their periods. If the job fails, none become visible."""
-        grain = self.grain
-        rows = self._laid_out(self.align(rows), grain)
-        written = PeriodWatch(rows, F.col(grain.column) if grain else self.period())
-        self._insert(written.rows, overwrite=False)
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as new files. If the job fails, none become visible."""
+        self._insert(self._laid_out(self.align(rows), self.grain), overwrite=False)
         self._notify(self.name, "appended")
-        return written.periods()
 
     def overwrite(self, rows: DataFrame, periods: Collection[Period], gather: bool = True) -> None:
         """Make `rows` the whole content of `periods` and of any other period that they fall in.
@@ -224,99 +197,133 @@ class Table:
 
         Rows that all fall in one period need not be gathered by time first, which saves a shuffle.
         """
-        if self.grain:
-            self._swap_in(rows, periods, gather)
-        else:
+        grain = self.grain
+        if not grain:
             self.rewrite(rows, periods)
+            return
+        rows = self._laid_out(self.align(rows), grain, gather)
+        if periods:
+            written = PeriodWatch(rows, F.col(grain.column))
+            self._insert(written.rows, overwrite=True)
+            # A dynamic overwrite passes over the partitions for which it has no rows.
+            self._clear(set(periods) - written.periods())
+        else:
+            self._insert(rows, overwrite=True)
+        self._notify(self.name, "replaced")
 
-    def rewrite(self, rows: DataFrame, periods: Collection[Period], redefine: bool = False) -> None:
-        """Like `overwrite`, but no row is lost wherever the write stops.
+    def rewrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
+        """Empty `periods` and add `rows`, which may be made from them. No row is lost wherever the write stops.
 
-        The new rows are first saved beside the table, followed by a note of what they replace. From then
-        on `recover` can finish the write. With `redefine`, the table also takes the columns of `rows`.
+        The rows are written once, beside the table, followed by a note of what they replace. From then on
+        only files are moved, and `recover` can finish the write.
         """
-        rows = rows if redefine else self.align(rows)
-        intent = {
-            "schema": rows.schema.jsonValue(),
-            "periods": [period and period.isoformat() for period in periods],
-            "redefine": redefine,
-        }
-        saved = WorkFolder(self._rewrites, "rewrite")
-        try:
-            rows.write.parquet(f"{saved.path}/rows")
-        except Exception:
-            saved.discard()
-            raise
-        saved.write_text(INTENT_FILE, json.dumps(intent))
-        self._notify(self.name, "prepared")
-        self._finish(saved, intent)
-        saved.discard()
+        is_everything = self.grain and self.periods() <= set(periods)
+        self._exchange(self.align(rows), self.grain, None if is_everything else periods)
+
+    def redefine(self, rows: DataFrame, keep_grain: bool = False) -> None:
+        """A `rewrite` of the whole table, which takes the columns of `rows` and lets go of adopted files."""
+        self._exchange(rows, self.grain if keep_grain else self._new_grain, None)
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run prepared but did not complete."""
         for name in self._rewrites.names():
             saved = self._rewrites.child(name)
-            intent = saved.read_text(INTENT_FILE)
-            if intent is not None and saved.read_text(FINISHED_FILE) is None:
+            steps = saved.names()
+            if PREPARED_FILE in steps and FINISHED_FILE not in steps:
                 log.warning("Finishing the interrupted rewrite of %s from %s", self.name, saved.path)
-                self._finish(saved, json.loads(intent))
+                self._finish(saved)
+
+    @property
+    def _partitions(self) -> DataFrame:
+        """The table as the catalog has it, with its partition column."""
+        if self._looked_up is None:
+            self._looked_up = self.spark.table(self.sql_name)
+        return self._looked_up
+
+    def _adoption(self) -> dict | None:
+        note = self.folder.read_text(ADOPTED_FILE)
+        return json.loads(note) if note else None
+
+    def _stored_definition(self) -> tuple[StructType, Grain | None] | None:
+        """The columns and grain that the table's files show, or None if it has no files."""
+        if not self.folder.names():
+            return None
+        if self.spark.read.schema("id int").parquet(self.folder.path).inputFiles():
+            stored = self.spark.read.option("mergeSchema", True).parquet(self.folder.path).schema
+            return _visible(stored), grain_among(stored.names)
+        adoption = self._adoption()
+        return adoption and (StructType.fromJson(adoption["schema"]), grain_among(adoption["partitioning"]))
 
     def _scan(self, periods: Collection[Period] | None) -> DataFrame:
-        rows, grain = self.relation, self.grain
-        if grain and periods is not None:
-            rows = rows.where(_is_among(F.col(grain.column), periods))
-        return rows.drop(grain.column) if grain else rows
+        """The rows of the partitions of `periods`, and all adopted rows."""
+        rows, grain, adoption = self._partitions, self.grain, self._adoption()
+        if grain:
+            rows = (rows if periods is None else rows.where(grain.is_in(periods))).drop(grain.column)
+        return rows.union(self.spark.read.schema(self.schema).parquet(*adoption["paths"])) if adoption else rows
 
     def _no_rows(self) -> DataFrame:
         if self.spec.schema is None:
             raise LookupError(f"The table {self.name} does not exist")
         return literal_rows(self.spark, [], self.spec.schema)
 
-    def _finish(self, saved: Folder, intent: dict) -> None:
-        rows = self.spark.read.schema(StructType.fromJson(intent["schema"])).parquet(f"{saved.path}/rows")
-        periods = [period and date.fromisoformat(period) for period in intent["periods"]]
-        if intent["redefine"]:
-            self._redefine(rows)
-        else:
-            self.create(rows.schema)
-            self._swap_in(rows, periods)
-        saved.write_text(FINISHED_FILE, "")
+    def _exchange(self, rows: DataFrame, grain: Grain | None, periods: Collection[Period] | None) -> None:
+        """Put `rows` in the place of `periods`, or of the whole table if that is None."""
+        saved = WorkFolder(self._rewrites, "rewrite")
+        try:
+            self._laid_out(rows, grain).write.parquet(f"{saved.path}/rows", partitionBy=_columns_of(grain))
+        except Exception:
+            saved.discard()
+            raise
+        note = {
+            "schema": rows.schema.jsonValue(),
+            "partitioning": _columns_of(grain),
+            "periods": None if periods is None else [period and period.isoformat() for period in periods],
+        }
+        saved.write_text(PREPARED_FILE, json.dumps(note))
+        self._notify(self.name, "prepared")
+        self._finish(saved)
+        saved.discard()
 
-    def _swap_in(self, rows: DataFrame, periods: Collection[Period], gather: bool = True) -> None:
-        grain = self.grain
-        rows = self._laid_out(self.align(rows), grain, gather)
-        if grain and periods:
-            written = PeriodWatch(rows, F.col(grain.column))
-            self._insert(written.rows, overwrite=True)
-            for period in set(periods) - written.periods():
-                self._empty_partition(grain, period)
-        else:
-            self._insert(rows, overwrite=True)
+    def _finish(self, saved: Folder) -> None:
+        note = json.loads(saved.read_text(PREPARED_FILE))
+        schema, grain = StructType.fromJson(note["schema"]), grain_among(note["partitioning"])
+        is_whole = note["periods"] is None
+        if is_whole:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
+        if not self.spark.catalog.tableExists(self.sql_name):
+            self._register(schema, grain, with_partitions=not is_whole)
+
+        if saved.read_text(CLEARED_FILE) is None:
+            self._clear(None if is_whole else [text and date.fromisoformat(text) for text in note["periods"]])
+            saved.write_text(CLEARED_FILE, "")
+            self._notify(self.name, "cleared")
+        saved.child("rows").move_data_files(self.folder)
+        self._register_partitions(grain)
         self._notify(self.name, "replaced")
+        saved.write_text(FINISHED_FILE, "")
 
-    def _empty_partition(self, grain: Grain, period: Period) -> None:
-        """A dynamic overwrite passes over partitions for which it has no rows, so empty them by name."""
-        partition = f"PARTITION ({grain.column} = {repr(period.isoformat()) if period else 'NULL'})"
+    def _clear(self, periods: Collection[Period] | None) -> None:
+        """Overwrite `periods`, or the whole table if that is None, with no rows."""
+        grain = self.grain
+        if periods is None:
+            writer = self._partitions.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(self.folder.path, partitionBy=_columns_of(grain))
+            return
         nulls = ", ".join("NULL" for _ in self.schema)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.sql_name} {partition} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {partition}")
-
-    def _redefine(self, rows: DataFrame) -> None:
-        grain = self._new_grain
-        writer = self._laid_out(rows, grain).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder.path, partitionBy=grain and grain.column)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
-        self._register(rows.schema, grain)
-        self._notify(self.name, "replaced")
+        for period in periods:
+            partition = grain.partition(period) if grain else ""
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.sql_name} {partition} SELECT {nulls} WHERE false")
+        if grain and periods:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {', '.join(map(grain.partition, periods))}")
 
     def _laid_out(self, rows: DataFrame, grain: Grain | None, gather: bool = True) -> DataFrame:
-        """Add the partition column, and gather the rows by day so that no task writes a sliver of each period.
+        """Add the partition column, and gather a large write by day so that no task writes a sliver of each period.
 
         Rebalancing merges small days and splits large ones, so the files come out evenly sized.
         """
         if not grain:
             return rows
-        if gather:
+        if gather and input_bytes(rows) >= grain.gather_from_bytes:
             rows = rows.withColumn("_day", date_of(self.time_column)).hint("rebalance", "_day").drop("_day")
         return rows.withColumn(grain.column, grain.period_of(self.time_column))
 
@@ -329,33 +336,32 @@ class Table:
         if foreign:
             self.spark.catalog.refreshTable(self.sql_name)
 
-    def _register(self, schema: StructType, grain: Grain | None) -> None:
+    def _register(self, schema: StructType, grain: Grain | None, with_partitions: bool = True) -> None:
         partitioning = f"PARTITIONED BY ({grain.column} date)" if grain else ""
         self.spark.sql(
             f"CREATE TABLE {self.sql_name} ({_column_list(schema)}) USING parquet {partitioning} "
             "OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :path",
             args={"path": self.folder.create().path},
         )
-        self._relation = None
-        if grain and self.folder.names():
-            self.spark.catalog.recoverPartitions(self.sql_name)
-
-
-def _parse_period(text: str) -> Period:
-    return None if text == NULL_PARTITION else date.fromisoformat(text)
-
-
-def _is_among(period: Column, periods: Collection[Period]) -> Column:
-    dated = period.isin([F.expr(f"DATE '{day.isoformat()}'") for day in periods if day])
-    return dated | period.isNull() if None in periods else dated
+        self._looked_up = None
+        if with_partitions and grain and grain.periods_among(self.folder.names()):
+            self._register_partitions(grain)
+
+    def _register_partitions(self, grain: Grain | None) -> None:
+        """Show the catalog the files that were not written through it."""
+        stored = grain.periods_among(self.folder.names()) if grain else ()
+        if stored:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {' '.join(map(grain.partition, stored))}")
+        else:
+            self.spark.catalog.refreshTable(self.sql_name)
 
 
-def _grain_in(schema: StructType) -> Grain | None:
-    return next((grain for grain in GRAINS.values() if grain.column in schema.names), None)
+def _columns_of(grain: Grain | None) -> list[str]:
+    return [grain.column] if grain else []
 
 
 def _visible(schema: StructType) -> StructType:
-    hidden = {grain.column for grain in GRAINS.values()}
+    hidden = _columns_of(grain_among(schema.names))
     return StructType([field for field in schema if field.name not in hidden])
 
 

@@ -15,31 +15,35 @@ from tripmill.functions.keys import quoted
 from tripmill.functions.times import on_days
 from tripmill.operators.dedup import keep_first
 from tripmill.operators.joins import broadcast_if_small, join_null_safe
-from tripmill.runtime import snapshot
-from tripmill.warehouse.table import Period, PeriodWatch, Table
+from tripmill.runtime import input_bytes, snapshot
+from tripmill.warehouse.periods import Period, PeriodWatch
+from tripmill.warehouse.table import Table
 from tripmill.windows import TimeWindow
 
+# A batch is a bulk delivery from this size, if it is also this share of the partitions that it falls in.
+BULK_BYTES = 2**17
+BULK_SHARE = 0.1
+
 
 class BatchRefused(ValueError):
     """The batch breaks a rule of its write strategy. The table is as it was."""
 
 
-def write_append(rows: DataFrame, table: Table) -> set[Period]:
-    """Add `rows`, and any columns of theirs that the table lacks. Returns the periods that got rows."""
-    _prepare(table, rows)
+def write_append(rows: DataFrame, table: Table) -> None:
+    """Add `rows`, and any columns of theirs that the table lacks."""
+    table.recover()
+    table.create(rows.schema)
     table.add_columns(rows.schema)
-    return table.append(rows)
+    table.append(rows)
 
 
 def create_replace(rows: DataFrame, table: Table) -> None:
     """Make the table hold just `rows`, with their columns. No old row or column survives."""
     table.recover()
-    if not table.exists():
-        write_append(rows, table)
-    elif table.has_definition(rows.schema):
-        table.overwrite(rows, table.periods())
+    if table.exists():
+        table.redefine(rows)
     else:
-        table.rewrite(rows, (), redefine=True)
+        write_append(rows, table)
 
 
 def truncate_insert(rows: DataFrame, table: Table) -> None:
@@ -68,6 +72,14 @@ def replace_days(rows: DataFrame, table: Table, days: Collection[date]) -> None:
     _replace_where(rows, table, inside, days, lambda span: set(span.days()) <= set(days), "the days to replace")
 
 
+def delete_where(table: Table, condition: Column) -> None:
+    """Delete the rows for which `condition` is true. Only the periods that have such rows are rewritten."""
+    _prepare(table, table.read())
+    periods = table.periods_of(table.read().where(condition))
+    if periods:
+        table.rewrite(table.read(periods).where(~condition.eqNullSafe(True)), periods)
+
+
 def delete_insert(rows: DataFrame, table: Table, key: Sequence[str]) -> None:
     """Delete every stored row whose `key` occurs in `rows`, then insert `rows`. Null keys match."""
     _prepare(table, rows)
@@ -82,9 +94,10 @@ def merge_upsert(rows: DataFrame, table: Table, primary_key: Sequence[str]) -> N
     Null keys match. A batch that repeats a key is refused, since either row could be the one meant.
     """
     _prepare(table, rows)
-    values = [F.first(quoted(name)).alias(name) for name in table.schema.names if name not in primary_key]
-    counted = table.align(rows).groupBy(*primary_key).agg(F.count("*").alias("_rows"), *values)
-    arriving = PeriodWatch(counted, table.period(), repeated=F.col("_rows") > 1)
+    values = [quoted(name) for name in table.schema.names if name not in primary_key]
+    columns = ["count(*) AS _rows", *(f"first({name}) AS {name}" for name in values)]
+    counted = table.align(rows).groupBy(*primary_key).agg(*map(F.expr, columns))
+    arriving = PeriodWatch(counted, table.period(), repeated=F.expr("_rows > 1"))
     with snapshot(arriving.rows.drop("_rows"), table.spark) as batch:
         if arriving.periods("repeated"):
             raise BatchRefused(f"The batch for {table.name} repeats a value of ({', '.join(primary_key)})")
@@ -96,31 +109,28 @@ def merge_by_precedence(
 ) -> set[Period]:
     """Keep for each `key` the first row in `order_by`, be it stored or new. Returns the periods of `rows`.
 
-    The outcome does not depend on how rows are cut into batches, on their order or on replays. A period
-    is rewritten only if one of its rows loses. The key has to include the table's time column.
+    The outcome does not depend on how rows are cut into batches, on their order or on replays. The key has
+    to include the table's time column, and `rows` must be the same each time they are read.
+
+    A bulk delivery is deduplicated together with its periods, in one shuffle. For any smaller batch a
+    period is rewritten only if one of its rows loses.
     """
     if table.time_column not in key:
         raise ValueError(f"The key must include {table.time_column}")
     _prepare(table, rows)
     table.add_columns(rows.schema)
-    if not table.periods():
-        return table.append(keep_first(rows, key, order_by))
-
-    arriving = PeriodWatch(table.align(keep_first(rows, key, order_by)), table.period())
-    with snapshot(arriving.rows, table.spark) as batch:
-        keys = broadcast_if_small(batch.select(*key))
-        rivals = join_null_safe(table.read(arriving.periods()), keys, key, "left_semi")
-        duel = Window.partitionBy(*key).orderBy(*order_by, "_is_new")
-        contest = (
-            rivals.withColumn("_is_new", F.lit(False))
-            .unionByName(batch.withColumn("_is_new", F.lit(True)))
-            .withColumns({"_place": F.row_number().over(duel), "_beaten": F.lead("_is_new").over(duel)})
-            .where(F.col("_is_new") & (F.col("_place") == 1))
-        )
-        won = PeriodWatch(contest, table.period(), displacing=F.isnotnull("_beaten"))
-        with snapshot(won.rows.drop("_is_new", "_place", "_beaten")) as winners:
-            _swap_matches(winners, table, winners.select(*key), won.periods(), won.periods("displacing"))
-    return arriving.periods()
+    rows = table.align(rows)
+    arriving = table.periods_of(rows)
+    contested = arriving & table.periods()
+    stored = table.read(contested)
+    if not contested:
+        table.append(keep_first(rows, key, order_by))
+    elif input_bytes(rows) >= max(BULK_BYTES, BULK_SHARE * input_bytes(stored)):
+        table.rewrite(keep_first(stored.union(rows), key, order_by), contested)
+    else:
+        with snapshot(keep_first(rows, key, order_by), table.spark) as batch:
+            _admit_winners(batch, stored, table, key, order_by)
+    return arriving
 
 
 def create_view(view: Table, query: str) -> None:
@@ -129,8 +139,11 @@ def create_view(view: Table, query: str) -> None:
 
 
 def _prepare(table: Table, rows: DataFrame) -> None:
+    """Make sure that the table exists, with all its rows in partitions that a write may replace."""
     table.recover()
     table.create(rows.schema)
+    if table.has_adopted_files():
+        table.redefine(table.read(), keep_grain=True)
 
 
 def _replace_where(
@@ -148,14 +161,15 @@ def _replace_where(
     _prepare(table, rows)
     reached = table.periods_on(days)
     touched = reached & table.periods()
+    cut = {period for period in touched if not covers(table.grain.span_of(period))}
     refusal = f"The batch for {table.name} has rows outside {scope}"
     time = table.time_column
     batch = table.align(rows).withColumn(time, F.when(inside, F.col(time)).otherwise(F.raise_error(refusal)))
     try:
-        if all(covers(table.grain.span_of(period)) for period in touched):
-            table.overwrite(batch, touched, gather=len(reached) > 1)
+        if cut:
+            table.rewrite(table.read(cut).where(~inside).union(batch), touched)
         else:
-            table.rewrite(table.read(touched).where(~inside).unionByName(batch), touched)
+            table.overwrite(batch, touched, gather=len(reached) > 1)
     except PySparkException as error:
         if refusal in str(error):
             raise BatchRefused(refusal) from error
@@ -164,19 +178,35 @@ def _replace_where(
 
 def _replace_matches(batch: DataFrame, table: Table, keys: DataFrame, arriving: set[Period]) -> None:
     """Find the periods in which `keys` match stored rows, reading only the key columns, and replace those."""
+    if not arriving:
+        return
     candidates = table.periods() & arriving if table.spec.time_column in keys.columns else table.periods()
-    matched = set()
-    if candidates and arriving:
-        stored = table.read(candidates)
-        matched = table.periods_of(join_null_safe(stored, broadcast_if_small(keys), keys.columns, "left_semi"))
-    _swap_matches(batch, table, keys, arriving, matched)
+    matches = join_null_safe(table.read(candidates), broadcast_if_small(keys), keys.columns, "left_semi")
+    _swap_matches(batch, table, keys, table.periods_of(matches) if candidates else set())
 
 
-def _swap_matches(batch: DataFrame, table: Table, keys: DataFrame, arriving: set[Period], matched: set[Period]) -> None:
-    """Rewrite the `matched` periods with the batch in place of `keys`, and append the rest of the batch."""
-    in_matched = table.in_periods(matched)
+def _admit_winners(
+    batch: DataFrame, stored: DataFrame, table: Table, key: Sequence[str], order_by: Sequence[Column | str]
+) -> None:
+    """Store the rows of `batch` that have no rival in `stored`, or come before theirs."""
+    rivals = join_null_safe(stored, broadcast_if_small(batch.select(*key)), key, "left_semi")
+    duel = Window.partitionBy(*key).orderBy(*order_by, "_is_new")
+    contest = (
+        rivals.withColumn("_is_new", F.lit(False))
+        .union(batch.withColumn("_is_new", F.lit(True)))
+        .withColumns({"_place": F.row_number().over(duel), "_beaten": F.lead("_is_new").over(duel)})
+        .where("_is_new AND _place = 1")
+    )
+    won = PeriodWatch(contest, table.period(), displacing=F.isnotnull("_beaten"))
+    with snapshot(won.rows.drop("_is_new", "_place", "_beaten")) as winners:
+        if won.periods():
+            _swap_matches(winners, table, winners.select(*key), won.periods("displacing"))
+
+
+def _swap_matches(batch: DataFrame, table: Table, keys: DataFrame, matched: set[Period]) -> None:
+    """Add the batch, and take the rows with one of `keys` out of the `matched` periods."""
     if matched:
         kept = join_null_safe(table.read(matched), broadcast_if_small(keys), keys.columns, "left_anti")
-        table.rewrite(kept.unionByName(batch.where(in_matched)), matched)
-    if arriving - matched:
-        table.append(batch.where(~in_matched))
+        table.rewrite(kept.unionByName(batch), matched)
+    else:
+        table.append(batch)

@@ -8,7 +8,8 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import wall_clock
+from tripmill.functions.keys import quoted
+from tripmill.functions.times import time_literal
 
 Moment = str | date | datetime
 
@@ -83,7 +84,8 @@ class TimeWindow:
 
     def contains(self, column: str) -> Column:
         """Whether a time or date column lies in the window; null where the column is null."""
-        return (F.col(column) >= wall_clock(self.start)) & (F.col(column) < wall_clock(self.end))
+        name = quoted(column)
+        return F.expr(f"{name} >= {time_literal(self.start)} AND {name} < {time_literal(self.end)}")
 
 
 # The span for which trip files were ever published. Pickups outside it come from wrong clocks.
