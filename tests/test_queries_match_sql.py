@@ -1,18 +1,19 @@
 """Every named query that can be stated in SQL gives what DuckDB gives for that SQL."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tripmill.named_queries import named_queries
 
 
 def queries_with_sql():
-    for package in ("plans", "quality", "analytics", "streaming"):
-        queries, sql = (import_module(f"tripmill.{package}.{module}") for module in ("queries", "sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(sql, name.upper()):
-                yield pytest.param(query, getattr(sql, name.upper()), id=name)
+    for name, query in named_queries().items():
+        beside = query.__module__.replace(".queries", ".sql")
+        if find_spec(beside) and hasattr(import_module(beside), name.upper()):
+            yield pytest.param(query, getattr(import_module(beside), name.upper()), id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))

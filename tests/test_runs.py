@@ -5,7 +5,7 @@ import pytest
 
 from tests.build import FIRST_LOAD, bag, publish, raw, trip, values
 from tripmill import RunRequest, Sources, TimeWindow, Warehouse, cli, run
-from tripmill.plans import maintenance
+from tripmill.plans import maintenance, repairs
 from tripmill.plans.catch_up import catch_up
 from tripmill.plans.run import CHECK_LOG
 from tripmill.plans.tables import CORE_TABLES, RAW, REPORT, STAGED
@@ -82,15 +82,48 @@ def test_the_load_mark_advances_only_after_both_writes(spark, warehouse):
 
     write_append(raw(spark, [trip("2023-01-05"), trip("2023-01-06")]), warehouse.table(RAW))
     run(warehouse, RunRequest(start_from="lookup"))
-    maintenance.set_load_mark(warehouse, FIRST_LOAD)
+    repairs.set_load_mark(warehouse, FIRST_LOAD)
     write_append(raw(spark, [trip("2023-01-05", total_amount=12.0, load=1)]), warehouse.table(RAW))
 
     crashing = Warehouse(spark, warehouse.root.path, warehouse.environment, on_write=crash_before_the_report_is_in)
     with pytest.raises(InterruptedError):
-        maintenance.refresh_stale_days(crashing)
-    assert values(maintenance.refresh_stale_days(warehouse), "pickup_date") == [date(2023, 1, 5)]
+        repairs.refresh_stale_days(crashing)
+    assert values(repairs.refresh_stale_days(warehouse), "pickup_date") == [date(2023, 1, 5)]
     assert values(warehouse.table(REPORT).read(), "total_amount") == [10.0, 12.0]
-    assert maintenance.refresh_stale_days(warehouse).isEmpty()
+    assert repairs.refresh_stale_days(warehouse).isEmpty()
+
+
+def test_rolling_back_a_load_restores_all_three_layers(spark, warehouse):
+    write_append(raw(spark, [trip("2023-01-05"), trip("2023-01-06")]), warehouse.table(RAW))
+    run(warehouse, RunRequest(start_from="lookup"))
+    before = contents(warehouse, RAW, STAGED, REPORT)
+    bad = [trip(pickup, load=1, payment_type=2) for pickup in ("2023-01-05", "2023-02-01", None)]
+    write_append(raw(spark, bad), warehouse.table(RAW))
+    run(warehouse, RunRequest(start_from="staging"))
+
+    changes = repairs.roll_back_load(warehouse, "yellow", bad[0]["extracted_at"])
+    assert set(bag(changes, "pickup_date", "trips_after")) == {(date(2023, 1, 5), 1), (date(2023, 2, 1), 0)}
+    assert repairs.roll_back_load(warehouse, "yellow", bad[0]["extracted_at"]).isEmpty()
+    assert contents(warehouse, RAW, STAGED, REPORT, repairs.ROLLED_BACK) == [*before, bag(raw(spark, bad))]
+
+
+def test_a_load_that_stands_for_earlier_ones_is_not_rolled_back(spark, warehouse):
+    copies = [trip("2023-01-05"), trip("2023-01-05", load=1)]
+    write_append(raw(spark, copies), warehouse.table(RAW))
+    maintenance.compact_raw(warehouse, JANUARY.window)
+    with pytest.raises(ValueError, match="compaction"):
+        repairs.roll_back_load(warehouse, "yellow", copies[1]["extracted_at"])
+
+
+def test_a_day_that_fails_before_publishing_keeps_its_earlier_rows(spark, warehouse):
+    write_append(raw(spark, [trip("2023-01-05")]), warehouse.table(RAW))
+    run(warehouse, RunRequest(start_from="lookup"))
+    write_append(raw(spark, [trip("2023-01-05 12:00", trip_distance=-1.0), trip("2023-01-06")]), warehouse.table(RAW))
+
+    verdicts = repairs.publish_checked_days(warehouse, JANUARY.window)
+    assert set(bag(verdicts)) == {(date(2023, 1, 5), 2, 1, 1, False), (date(2023, 1, 6), 1, 0, 0, True)}
+    assert values(warehouse.table(STAGED).read(), "trip_distance") == [2.0, 2.0]
+    assert values(warehouse.table(REPORT).read(), "trip_count") == [1, 1]
 
 
 def test_compacting_again_keeps_count_of_all_copies(spark, warehouse):
@@ -110,3 +143,8 @@ def test_the_command_line_runs_a_month_and_answers_sql(spark, sources, tmp_path,
     assert cli.main([*command, "sql", question, "--parameter", "type=yellow"]) == 0
     printed = capsys.readouterr().out
     assert "17 of 17 checks passed" in printed and "trips: 2" in printed
+
+
+def test_the_command_line_stores_a_named_query(spark, tables, tmp_path):
+    assert cli.main(["query", "check_accepted_values", tables, "--output", str(tmp_path / "result")]) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 4

@@ -1,3 +1,4 @@
+import random
 import uuid
 from datetime import date
 from functools import partial
@@ -5,9 +6,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.build import at, bag, frame, values
 from tripmill import TimeWindow, Warehouse
+from tripmill.folders import Folder
 from tripmill.warehouse import writers
 from tripmill.warehouse.table import TableSpec
 from tripmill.warehouse.writers import BatchRefused
@@ -152,6 +155,77 @@ def test_a_rewrite_that_lost_a_partition_is_finished_from_the_files_alone(spark,
     assert names(restarted) == "BNXYaf"
 
 
+@pytest.mark.parametrize("moved_files", [0, 1])
+@pytest.mark.parametrize(
+    ("write", "expected"),
+    [
+        pytest.param(replacing("2023-01-02", "2023-03-01"), "BGNaf", id="some partitions"),
+        pytest.param(writers.create_replace, "BGN", id="whole table"),
+    ],
+)
+def test_a_rewrite_that_stops_between_two_files_is_finished(
+    spark, warehouse, table, monkeypatch, write, expected, moved_files
+):
+    move, allowed = Folder._move, iter(range(moved_files))
+
+    def move_until_the_crash(folder, name, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(folder, name, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "_move", move_until_the_crash)
+        write(events(spark, [*BATCH, (7, "2023-02-02", "G")]), table)
+
+    restarted = reopened(warehouse)
+    restarted.recover([EVENTS, EVENTS])
+    assert names(restarted.table(EVENTS)) == expected
+
+
+def test_a_bulk_delivery_keeps_the_same_winners_as_a_plain_sort(spark, table, tmp_path):
+    draw = random.Random(1)
+    days = ["2023-01-01", "2023-01-02", "2023-03-01", None]
+    batch = [(draw.randrange(3000), draw.choice(days), draw.randbytes(20).hex()) for _ in range(10_000)]
+    events(spark, batch).write.parquet(str(tmp_path / "batch"))
+    winners = {(n, time and at(time)): name for n, time, name in sorted(STORED + batch, key=lambda row: row[2])[::-1]}
+
+    february = data_files(table, "part_month=2023-02-01")
+    for _ in range(2):
+        writers.merge_by_precedence(spark.read.parquet(str(tmp_path / "batch")), table, ["time", "id"], ["name"])
+        assert bag(table.read()) == {(*key, name): 1 for key, name in winners.items()}
+    assert february < data_files(table)
+
+
+@pytest.mark.parametrize(
+    ("write", "expected"),
+    [
+        pytest.param(replacing("2023-01-02", "2023-01-03"), "BNXadef", id="time window"),
+        pytest.param(writers.create_replace, "BN", id="create_replace"),
+        pytest.param(lambda rows, table: writers.delete_where(table, F.col("id") > 2), "abf", id="delete"),
+    ],
+)
+def test_adopted_files_count_as_rows_and_are_never_changed(spark, warehouse, tmp_path, write, expected):
+    events(spark, STORED).write.parquet(str(tmp_path / "old"))
+    warehouse.table(EVENTS).adopt(str(tmp_path / "old"))
+    restarted = reopened(warehouse)
+    table = restarted.table(EVENTS)
+    assert names(table) == "abcdef" and not data_files(table)
+
+    writers.write_append(events(spark, [(8, "2023-02-05", "X")]).withColumn("fee", F.lit(1.5)), table)
+    assert bag(table.read([date(2023, 2, 1)]), "name", "fee") == {("e", None): 1, ("X", 1.5): 1}
+    assert restarted.sql("SELECT * FROM layer_events").count() == 7
+
+    write(events(spark, BATCH), table)
+    assert names(table) == names(reopened(warehouse).table(EVENTS)) == expected
+    assert bag(spark.read.parquet(str(tmp_path / "old"))) == bag(events(spark, STORED))
+
+
+def test_a_gathered_write_leaves_one_file_per_small_period(spark):
+    table = Warehouse.scratch(spark, grain="day").table(EVENTS)
+    writers.write_append(events(spark, STORED * 20).repartition(6), table)
+    assert len(data_files(table)) == len(table.periods()) == 5
+
+
 def test_a_table_keeps_the_grain_it_was_made_with(spark):
     warehouse = Warehouse.scratch(spark, grain="day")
     writers.write_append(events(spark, STORED), warehouse.table(EVENTS))

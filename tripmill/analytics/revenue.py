@@ -1,14 +1,11 @@
-"""Takings over time and by payment type, and the refunds that reduce them."""
+"""Takings over time and by payment type."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import date_of, month_of
-from tripmill.operators.columns import without_nan
-from tripmill.operators.joins import enrich_lookup, join_null_safe
+from tripmill.operators.joins import enrich_lookup
 from tripmill.operators.timelines import fill_days
-from tripmill.plans.staging import dedup_latest, is_timed
-from tripmill.schemas import DECLARED, TRIP_KEY
 from tripmill.sources.lookups import settled_edits
 
 # By the grouping id, which has a bit set for each dimension that is summed over.
@@ -108,18 +105,3 @@ def takings_by_name_at_pickup(staged: DataFrame, edits: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_amount"))
     )
-
-
-def match_refunds(raw: DataFrame, staged: DataFrame) -> DataFrame:
-    """Each refund in `raw`, with the staged trip that it reverses, if any, and what is left of the two."""
-    refunds = dedup_latest(without_nan(raw.where(is_timed() & (F.col("fare_amount") < 0)).select(DECLARED.names)))
-    reversed_trips = staged.withColumn("fare_amount", -F.col("fare_amount")).select(
-        *TRIP_KEY, F.lit(True).alias("matched"), F.col("total_amount").alias("trip_total")
-    )
-    return join_null_safe(refunds, reversed_trips, TRIP_KEY, "left").select(
-        *TRIP_KEY,
-        F.isnotnull("matched").alias("matched"),
-        F.col("total_amount").alias("refund_total"),
-        "trip_total",
-        (F.col("total_amount") + F.col("trip_total")).alias("net_amount"),
-    )

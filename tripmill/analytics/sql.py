@@ -54,6 +54,20 @@ MATCH_REFUNDS = f"""
     FROM {staged(fare="< 0")} refund LEFT JOIN {STAGED} trip
         ON {same_key("refund", "trip", TIMES_AND_ZONES)} AND trip.fare_amount = -refund.fare_amount"""
 
+NET_DAILY_REVENUE = f"""
+    WITH gross AS (
+        SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trips, sum(total_amount) AS amount
+        FROM {STAGED} GROUP BY ALL),
+    refunds AS (
+        SELECT pickup_datetime::DATE AS pickup_date, matched, count(*) AS refunds, sum(refund_total) AS amount
+        FROM ({MATCH_REFUNDS}) GROUP BY ALL)
+    SELECT pickup_date, coalesce(trips, 0) AS trip_count, coalesce(gross.amount, 0) AS gross_amount,
+        coalesce(found.refunds, 0) AS refunded_trips, coalesce(found.amount, 0) AS refund_amount,
+        coalesce(lost.refunds, 0) AS unmatched_refunds, coalesce(lost.amount, 0) AS unmatched_amount,
+        gross_amount + refund_amount AS net_amount
+    FROM gross FULL JOIN (FROM refunds WHERE matched) found USING (pickup_date)
+        FULL JOIN (FROM refunds WHERE NOT matched) lost USING (pickup_date)"""
+
 DISTRICT_FLOWS = f"""
     SELECT *, trip_count / sum(trip_count) OVER (PARTITION BY pickup_month, pickup_district) AS origin_share
     FROM (

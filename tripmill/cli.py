@@ -1,16 +1,17 @@
 """The warehouse jobs as commands. The Spark session is configured from outside, as by `spark-submit`."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.plans import maintenance
+from tripmill.named_queries import named_queries
+from tripmill.plans import maintenance, repairs
 from tripmill.plans.catch_up import catch_up
 from tripmill.plans.run import STARTING_POINTS, RunRequest, Sources, run
-from tripmill.plans.tables import STAGED
+from tripmill.plans.tables import RAW, STAGED
 from tripmill.sources.monthly import TAXI_TYPES
 from tripmill.streaming.intake import file_intake
 from tripmill.warehouse.catalog import Warehouse
@@ -25,14 +26,29 @@ SHOWN_ROWS = 100
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status: 1 if a check failed or a month is left unfinished."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command is not _query and options.warehouse is None:
+        parser.error("this command needs --warehouse")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tripmill").getOrCreate()
+    if options.command is _query:
+        _query(spark, options)
+        return 0
     warehouse = Warehouse(spark, options.warehouse, options.environment, options.grain)
     return 1 if options.command(warehouse, options) is False else 0
 
 
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query on a folder of input tables."""
+    rows = named_queries()[options.name](spark, options.folder)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
+
+
 def _run(warehouse: Warehouse, options: Namespace) -> bool:
     """Load, stage, report and check one window."""
     request = replace(
@@ -71,7 +87,24 @@ def _counts(warehouse: Warehouse, options: Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the days that loads have touched since the last refresh."""
-    _show(maintenance.refresh_stale_days(warehouse).orderBy("pickup_date"))
+    _show(repairs.refresh_stale_days(warehouse).orderBy("pickup_date"))
+
+
+def _roll_back(warehouse: Warehouse, options: Namespace) -> None:
+    """Undo one load in the raw table and in the layers after it."""
+    _show(repairs.roll_back_load(warehouse, options.taxi_type, options.extracted_at).orderBy("pickup_date"))
+
+
+def _publish(warehouse: Warehouse, options: Namespace) -> bool:
+    """Stage a window's days, and publish those that pass their checks."""
+    held_back = repairs.publish_checked_days(warehouse, TimeWindow(options.start, options.end)).where("NOT published")
+    _show(held_back.orderBy("pickup_date"))
+    return held_back.isEmpty()
+
+
+def _adopt(warehouse: Warehouse, options: Namespace) -> None:
+    """Start the raw table from existing Parquet files, without copying them."""
+    warehouse.table(RAW).adopt(*options.paths)
 
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
@@ -104,7 +137,7 @@ def _show(rows: DataFrame) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tripmill", description="Build and maintain a warehouse of taxi trips.")
-    parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    parser.add_argument("--warehouse", help="the folder that holds the tables")
     parser.add_argument("--environment", default="", help="a prefix for the catalog databases, such as dev")
     parser.add_argument("--grain", choices=GRAINS, default="month", help="how new tables are partitioned")
     commands = parser.add_subparsers(required=True)
@@ -143,8 +176,22 @@ def _parser() -> ArgumentParser:
     watch.add_argument("folder", help="the landing folder")
     watch.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
 
+    roll_back = command("roll-back", _roll_back)
+    roll_back.add_argument("taxi_type", help="the taxi type of the load")
+    roll_back.add_argument("extracted_at", type=as_datetime, help="its load time, to the microsecond")
+
+    queries = named_queries()
+    query = command("query", _query)
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:30}{function.__doc__.splitlines()[0]}" for name, function in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("folder", help="the folder of the input tables")
+    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+    command("adopt", _adopt).add_argument("paths", nargs="+", help="Parquet files or folders with raw trips")
     command("counts", _counts)
     command("refresh", _refresh)
+    command("publish", _publish, window)
     command("compact", _compact, window)
     command("export", _export, window).add_argument("folder", help="a new folder, or that of an earlier export")
     return parser

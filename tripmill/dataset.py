@@ -12,7 +12,6 @@ from tripmill.plans.tables import LOOKUP, RAW, REPORT, STAGED
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.table import TableSpec
 from tripmill.warehouse.writers import create_replace
-from tripmill.windows import HISTORY
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ class Dataset:
         if STAGED in specs:
             create_replace(stage_trips(staged_from or self.raw(), self.lookup()), warehouse.table(STAGED))
         if REPORT in specs:
-            create_replace(daily_report(warehouse.table(STAGED).read_window(HISTORY)), warehouse.table(REPORT))
+            create_replace(daily_report(warehouse.table(STAGED).read()), warehouse.table(REPORT))
         return warehouse
 
     def _path(self, name: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def key_hash(columns: Sequence[str], seed: int = 0) -> Column:
+def key_hash(columns: Sequence[Column | str], seed: int = 0) -> Column:
     """A 64-bit hash of a key. Spark's hashes skip nulls, so the place of each null is hashed as well."""
     return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
 

@@ -30,34 +30,16 @@ NORMAL_IQR = 1.349
 # Peers that all agree must not make a difference of a few percent look extreme.
 MIN_SPREAD = 0.1
 
-
-@dataclass(frozen=True)
-class Aspect:
-    """Something measured on a trip, and the category of trips with which to compare it."""
-
-    value: Column
-    peers: Column
-
-
-def aspects() -> dict[str, Aspect]:
-    """The aspects by name. One that is null for a trip says nothing about it."""
-    miles = F.when(F.col("trip_distance") >= 0, F.col("trip_distance") + 0.1)
-    minutes = F.greatest(seconds_between("pickup_datetime", "dropoff_datetime"), F.lit(0)) / 60 + 1
-    fare = F.col("fare_amount") + 1
-    extras = [F.ifnull(name, F.lit(0.0)) for name in ("extra", "mta_tax", "tip_amount", "tolls_amount")]
-    length = features.doubling_band(features.miles())
-    # The month takes changes of tariff out of the comparison.
-    fare_peers = features.category(month_of("pickup_datetime"), length)
-    return {
-        "distance_for_route": Aspect(F.ln(miles), features.zone_pair()),
-        "duration_for_route": Aspect(F.ln(minutes), features.zone_pair()),
-        "speed_for_hour": Aspect(F.ln(miles / minutes), features.category(features.hour_cell(), length)),
-        "fare_for_distance": Aspect(F.ln(fare / (miles + 1)), fare_peers),
-        "tip_for_payment": Aspect(F.log1p(F.abs("tip_amount") / fare), features.category("payment_type")),
-        "total_for_charges": Aspect(
-            F.ln(F.try_divide(F.col("total_amount") + 1, sum(extras, fare))), features.category("vendor_id")
-        ),
-    }
+# The aspects by name: what is measured on a trip, and the category of trips with which it is compared.
+# Both are in terms of `_with_readings`. An aspect that is null for a trip says nothing about it.
+ASPECTS = {
+    "distance_for_route": ("ln(_miles)", "_route"),
+    "duration_for_route": ("ln(_minutes)", "_route"),
+    "speed_for_hour": ("ln(_miles / _minutes)", "_hour_and_length"),
+    "fare_for_distance": ("ln(_fare / (_miles + 1))", "_month_and_length"),
+    "tip_for_payment": ("log1p(abs(tip_amount) / _fare)", "_payment"),
+    "total_for_charges": ("ln(try_divide(total_amount + 1, _fare + _extras))", "_vendor"),
+}
 
 
 def passes_fixed_checks() -> Column:
@@ -76,18 +58,16 @@ class NormalTrips:
     @classmethod
     def fit(cls, staged: DataFrame, path: str) -> NormalTrips:
         """Learn from `staged` in one pass, store the model and return the stored copy."""
-        measured = [
-            F.struct(F.lit(name).alias("aspect"), aspect.peers.alias("peers"), _bounded(aspect.value).alias("value"))
-            for name, aspect in aspects().items()
-        ]
+        steps = ", ".join(f"'{name}', {peers}, rint({name} * {STEPS_PER_UNIT})" for name, (_, peers) in ASPECTS.items())
+        quartiles = F.percentile(F.col("step") / STEPS_PER_UNIT, [0.25, 0.5, 0.75], F.col("count"))
         norms = (
-            staged.where(passes_fixed_checks())
-            .select(F.inline(F.array(*measured)))
-            .where(F.isnotnull("value"))
-            .groupBy("aspect", "peers", (F.rint(F.col("value") * STEPS_PER_UNIT) / STEPS_PER_UNIT).alias("value"))
+            _with_aspects(staged.where(passes_fixed_checks()))
+            .selectExpr(f"stack({len(ASPECTS)}, {steps}) AS (aspect, peers, step)")
+            .where(F.isnotnull("step"))
+            .groupBy("aspect", "peers", "step")
             .count()
             .groupBy("aspect", "peers")
-            .agg(F.sum("count").alias("trips"), F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("q"))
+            .agg(F.sum("count").alias("trips"), quartiles.alias("q"))
             .where(F.col("trips") >= MIN_PEERS)
             .selectExpr("aspect", "peers", "q[1] AS median", f"(q[2] - q[0]) / {NORMAL_IQR} AS spread")
         )
@@ -97,20 +77,19 @@ class NormalTrips:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NormalTrips:
         """The model that `fit` stored at `path`."""
-        return cls(spark.read.schema("aspect string, peers string, median double, spread double").parquet(path))
+        return cls(spark.read.schema("aspect string, peers bigint, median double, spread double").parquet(path))
 
     def score(self, staged: DataFrame) -> DataFrame:
         """`staged` with each trip's `score`, its main `reason` and the signed `deviation` in that aspect."""
-        rows, named = staged, aspects()
-        for name, aspect in named.items():
+        rows = _with_aspects(staged)
+        for name, (_, peers) in ASPECTS.items():
             norms = self.norms.where(F.col("aspect") == name).drop("aspect")
-            deviation = (_bounded(aspect.value) - F.col("median")) / F.greatest("spread", F.lit(MIN_SPREAD))
-            compared = enrich_lookup(rows.withColumn("_peers", aspect.peers), norms, {"_peers": "peers"})
-            rows = compared.select(*rows.columns, F.ifnull(deviation, F.lit(0.0)).alias(name))
-        sized = [F.expr(f"(abs({name}) AS size, '{name}' AS reason, {name} AS deviation)") for name in named]
-        worst = F.greatest(*sized)
-        score = F.sqrt(sum(F.pow(name, 2) for name in named))
-        return rows.select(*staged.columns, score.alias("score"), *[worst[n].alias(n) for n in ("reason", "deviation")])
+            deviation = F.expr(f"ifnull(({name} - median) / greatest(spread, {MIN_SPREAD}D), 0)")
+            rows = enrich_lookup(rows, norms, {peers: "peers"}).withColumn(name, deviation).drop("median", "spread")
+        score = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in ASPECTS)))
+        sized = [F.expr(f"(abs({name}) AS size, '{name}' AS reason, {name} AS deviation)") for name in ASPECTS]
+        rows = rows.withColumns({"score": score, "_worst": F.greatest(*sized)})
+        return rows.select(*staged.columns, "score", "_worst.reason", "_worst.deviation")
 
     def review_queue(self, staged: DataFrame, size: int = 1000) -> DataFrame:
         """The `size` most unusual trips among those that the fixed checks miss, numbered from 1."""
@@ -119,5 +98,26 @@ class NormalTrips:
         return queue.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("place"), "*")
 
 
-def _bounded(value: Column) -> Column:
-    return clamp(value, -LARGEST_LOG, LARGEST_LOG)
+def _with_readings(staged: DataFrame) -> DataFrame:
+    """A little is added to each measure, so that a zero has a logarithm."""
+    length = features.doubling_band(features.miles())
+    extras = ("extra", "mta_tax", "tip_amount", "tolls_amount")
+    return staged.withColumns(
+        {
+            "_miles": F.expr("if(trip_distance >= 0, trip_distance + 0.1D, NULL)"),
+            "_minutes": F.greatest(seconds_between("pickup_datetime", "dropoff_datetime"), F.lit(0)) / 60 + 1,
+            "_fare": F.expr("fare_amount + 1"),
+            "_extras": F.expr(" + ".join(f"ifnull({name}, 0)" for name in extras)),
+            "_route": features.zone_pair(),
+            "_hour_and_length": features.category(features.hour_cell(), length),
+            # The month takes changes of tariff out of the comparison.
+            "_month_and_length": features.category(month_of("pickup_datetime"), length),
+            "_payment": features.category("payment_type"),
+            "_vendor": features.category("vendor_id"),
+        }
+    )
+
+
+def _with_aspects(staged: DataFrame) -> DataFrame:
+    measured = _with_readings(staged).withColumns({name: F.expr(value) for name, (value, _) in ASPECTS.items()})
+    return measured.withColumns({name: clamp(F.col(name), -LARGEST_LOG, LARGEST_LOG) for name in ASPECTS})

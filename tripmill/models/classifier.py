@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.folders import Folder
-from tripmill.models.features import NothingToLearn, category
+from tripmill.models.features import NothingToLearn
 from tripmill.runtime import snapshot
 
 HASHED_FEATURES = 1024
@@ -63,9 +63,11 @@ class Classifier:
 
 
 def _categories(traits: Mapping[str, Column]) -> list[Column]:
-    return [category(value).alias(f"_{name}") for name, value in traits.items()]
+    return [value.alias(f"_{name}") for name, value in traits.items()]
 
 
 def _hashed(rows: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
-    columns = [f"_{name}" for name in traits]
-    return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
+    """`rows` with `features`. As text, every value is a category, and so is an unknown one."""
+    texts = {f"_{name}": F.expr(f"ifnull(string(_{name}), '?')") for name in traits}
+    hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(rows.withColumns(texts))

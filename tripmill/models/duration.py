@@ -23,7 +23,7 @@ from tripmill.runtime import snapshot
 # In the order of fitting, each with the number of trips that it takes to trust an effect by half.
 SHRINKAGE = {"hour": 10.0, "origin": 10.0, "destination": 10.0, "route": 0.3}
 
-EFFECT_SCHEMA = "level string, level_trips bigint, level_sum double"
+EFFECT_SCHEMA = "level bigint, level_trips bigint, level_sum double"
 USUAL_EFFECTS_FILE = "usual_effects.json"
 
 

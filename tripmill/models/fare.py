@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.folders import Folder
 from tripmill.functions.times import date_of
 from tripmill.models import features
 from tripmill.operators.joins import enrich_lookup
 from tripmill.runtime import background, snapshot
 
+# What the meter charges for. Where miles or minutes are unknown, the other stands in with a second rate.
+TERMS = {
+    "flag_fall": "1D",
+    "per_mile": "ifnull(_miles, 0)",
+    "per_minute": "ifnull(_minutes, 0)",
+    "per_minute_without_miles": "if(_miles IS NULL, ifnull(_minutes, 0), 0)",
+    "per_mile_without_minutes": "if(_minutes IS NULL, ifnull(_miles, 0), 0)",
+    "without_readings": "double(_miles IS NULL AND _minutes IS NULL)",
+}
+
 # Tariffs change from one day to the next, so recent trips must outweigh old ones.
 HALF_LIFE_DAYS = 7
 
@@ -26,12 +37,14 @@ NEGLIGIBLE_DOLLARS = 0.1
 MIN_FLAT_FARE_TRIPS = 3
 MIN_FLAT_FARE_SHARE = 0.75
 
+TARIFF_FILE = "tariff.json"
+
 
 @dataclass(frozen=True)
 class FareModel:
-    """A stored fare model. It reads times, zones and distance, and never an amount."""
+    """A stored fare model: the dollars for each of `TERMS`, and a table of flat fares. It never reads an amount."""
 
-    tariff: LinearRegressionModel
+    tariff: dict[str, float]
     flat_fares: DataFrame
 
     @classmethod
@@ -42,17 +55,20 @@ class FareModel:
             "fare_amount", "_miles", "_minutes", "_route", recency.alias("recency")
         )
         with snapshot(examples) as examples, background(trips.sparkSession) as submit:
-            if examples.isEmpty():
-                raise features.NothingToLearn("There are no trips from which to learn fares")
             flat_fares = submit(_flat_fares(examples).write.parquet, f"{path}/flat_fares")
-            _fit_tariff(examples).save(f"{path}/tariff")
+            tariff = _fit_tariff(examples)
             flat_fares.result()
+        Folder(trips.sparkSession, path).write_text(TARIFF_FILE, json.dumps(tariff))
         return cls.load(trips.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FareModel:
         """The model that `fit` stored at `path`."""
-        return cls(LinearRegressionModel.load(f"{path}/tariff"), spark.read.parquet(f"{path}/flat_fares"))
+        stored = Folder(spark, path).read_text(TARIFF_FILE)
+        if stored is None:
+            raise FileNotFoundError(f"There is no fare model at {path}")
+        flat_fares = spark.read.schema("_route bigint, flat_fare double").parquet(f"{path}/flat_fares")
+        return cls(json.loads(stored), flat_fares)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """`trips` with a finite `predicted_fare` of zero or more, whatever their readings."""
@@ -66,27 +82,29 @@ def _with_readings(trips: DataFrame) -> DataFrame:
     return trips.withColumns({**readings, "_route": features.zone_pair()})
 
 
-def _terms() -> list[Column]:
-    """Miles and minutes. Where one is unknown, the other gets a second slope with which to stand in for it."""
-    no_miles, no_minutes = F.isnull("_miles").cast("double"), F.isnull("_minutes").cast("double")
-    miles, minutes = F.ifnull("_miles", F.lit(0.0)), F.ifnull("_minutes", F.lit(0.0))
-    return [miles, minutes, no_miles * minutes, no_minutes * miles, no_miles * no_minutes]
-
+def _metered_fare(tariff: dict[str, float]) -> Column:
+    return F.expr(" + ".join(f"{TERMS[name]} * {dollars!r}D" for name, dollars in tariff.items()))
 
-def _metered_fare(tariff: LinearRegressionModel) -> Column:
-    return sum((term * slope for term, slope in zip(_terms(), tariff.coefficients.tolist())), F.lit(tariff.intercept))
 
-
-def _fit_tariff(examples: DataFrame) -> LinearRegressionModel:
-    regression = LinearRegression(labelCol="fare_amount", weightCol="weight", solver="normal", regParam=1e-6)
-    examples = examples.withColumn("features", array_to_vector(F.array(*_terms())))
-    tariff = regression.fit(examples.withColumn("weight", F.col("recency")))
+def _fit_tariff(examples: DataFrame) -> dict[str, float]:
+    tariff = _least_squares(examples, F.col("recency"))
     for _ in range(REFITS):
         error = F.greatest(F.abs(F.col("fare_amount") - _metered_fare(tariff)), F.lit(NEGLIGIBLE_DOLLARS))
-        tariff = regression.fit(examples.withColumn("weight", F.col("recency") / error))
+        tariff = _least_squares(examples, F.col("recency") / error)
     return tariff
 
 
+def _least_squares(examples: DataFrame, weight: Column) -> dict[str, float]:
+    """One aggregation sums the normal equations, of which there are only as many as `TERMS`."""
+    terms = [F.expr(f"{sql} AS {name}") for name, sql in TERMS.items()]
+    products = [f"sum(weight * {one} * {other})" for one in TERMS for other in (*TERMS, "fare_amount")]
+    sums = examples.select(*terms, "fare_amount", weight.alias("weight")).selectExpr(*products).first()
+    if sums[0] is None:
+        raise features.NothingToLearn("There are no trips from which to learn fares")
+    equations = np.reshape(sums, (len(TERMS), -1))
+    return dict(zip(TERMS, np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0].tolist()))
+
+
 def _flat_fares(examples: DataFrame) -> DataFrame:
     """The routes on which most recent trips paid one and the same fare."""
     return (

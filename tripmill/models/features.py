@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.keys import key_hash
 from tripmill.functions.numbers import within
 from tripmill.functions.times import is_weekend, seconds_between, wall_clock
 from tripmill.schemas import ROUTE
@@ -50,11 +51,10 @@ def doubling_band(value: Column) -> Column:
 
 
 def category(*parts: Column | str) -> Column:
-    """Several values as one text that is never null, so that an unknown value is a category of its own."""
-    texts = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in parts]
-    return F.concat_ws("|", *[F.ifnull(text, F.lit("?")) for text in texts])
+    """Several values as one number that is never null, so that an unknown value is a category of its own."""
+    return key_hash(parts)
 
 
 def zone_pair() -> Column:
     """The two zones of a trip as a category, whichever way it goes."""
-    return F.array_join(F.sort_array(F.array(*ROUTE)).cast("array<string>"), "|", "?")
+    return category(F.least(*ROUTE), F.greatest(*ROUTE), F.equal_null(*ROUTE))

@@ -31,6 +31,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the `rows` that have one of `keys`, to spare a later shuffle the others.
+
+    They are dropped only if `keys` can be broadcast. Otherwise that would cost the shuffle it is to save.
+    """
+    return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
 def enrich_lookup(
     facts: DataFrame,
     lookup: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmill import schemas
 from tripmill.plans.tables import RAW
-from tripmill.runtime import snapshot
+from tripmill.runtime import concurrently, snapshot
 from tripmill.sources import monthly, records
 from tripmill.sources.monthly import TAXI_TYPES, MonthlyFile
 from tripmill.warehouse.catalog import Warehouse
@@ -64,8 +64,12 @@ def ingest_records(warehouse: Warehouse, received: DataFrame) -> None:
     """Append the trips in JSON records to the raw table, and set malformed records aside."""
     is_malformed = F.col("status") == records.MALFORMED
     with snapshot(records.parse_records(received)) as parsed:
-        write_append(parsed.where(~is_malformed).select(*records.TRIP_COLUMNS, "record_id"), warehouse.table(RAW))
-        write_append(parsed.where(is_malformed).select(schemas.RECORDS.names), warehouse.table(MALFORMED_RECORDS))
+        batches = {
+            RAW: parsed.where(~is_malformed).select(*records.TRIP_COLUMNS, "record_id"),
+            MALFORMED_RECORDS: parsed.where(is_malformed).select(schemas.RECORDS.names),
+        }
+        appends = [partial(write_append, rows, warehouse.table(spec)) for spec, rows in batches.items()]
+        concurrently(warehouse.spark, appends)
 
 
 def ingested_records(warehouse: Warehouse) -> DataFrame:

@@ -1,28 +1,26 @@
-"""Jobs that keep a warehouse tidy and current between its scheduled runs."""
+"""Jobs that keep a warehouse tidy between its scheduled runs, and deliver from it."""
 
-from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill import schemas
 from tripmill.functions.keys import quoted
-from tripmill.functions.times import date_of, month_of, wall_clock
+from tripmill.functions.times import month_of
 from tripmill.operators.columns import without_nan
-from tripmill.plans.report import daily_report, daily_report_query
-from tripmill.plans.staging import is_valid, judge_rows, project_staging, stage_trips
-from tripmill.plans.tables import CORE_TABLES, LOOKUP, RAW, REPORT, STAGED
-from tripmill.runtime import literal_rows, materialize, snapshot
+from tripmill.plans.report import daily_report_query
+from tripmill.plans.staging import judge_rows, project_staging
+from tripmill.plans.tables import RAW, STAGED
+from tripmill.runtime import concurrently, snapshot
 from tripmill.sources.csv_files import read_csv
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.export import MANIFEST_FOLDER, write_csv
 from tripmill.warehouse.table import Table, TableSpec
-from tripmill.warehouse.writers import create_replace, create_view, replace_days, replace_time_window, write_append
+from tripmill.warehouse.writers import create_replace, create_view, replace_time_window
 from tripmill.windows import HISTORY, TimeWindow
 
 LIVE_REPORT = TableSpec("reports.live_trips_report")
 REJECTED = TableSpec("quarantine.trips", "pickup_datetime")
-LOAD_MARKS = TableSpec("operations.load_marks", schema=schemas.schema_of(loaded_through=schemas.TIMESTAMP))
 
 
 def define_live_report(warehouse: Warehouse) -> Table:
@@ -42,48 +40,12 @@ def stage_with_quarantine(
 ) -> None:
     """Stage `window` from `raw`, and make the quarantine table hold every other row with its reason."""
     with snapshot(judge_rows(raw, window)) as judged:
-        kept = project_staging(judged.where(F.isnull("reason")), lookup)
-        replace_time_window(kept, warehouse.table(STAGED), window)
-        create_replace(judged.where(F.isnotnull("reason")), warehouse.table(REJECTED))
-
-
-def set_load_mark(warehouse: Warehouse, loaded_through: datetime) -> None:
-    """Note that the staged table and the report reflect all loads up to and including this time."""
-    write_append(literal_rows(warehouse.spark, [(loaded_through,)], LOAD_MARKS.schema), warehouse.table(LOAD_MARKS))
-
-
-def refresh_stale_days(warehouse: Warehouse, window: TimeWindow = HISTORY) -> DataFrame:
-    """Rebuild the days that have valid rows loaded after the stored mark, then advance the mark.
-
-    Returns one row per such day, with its new rows and the report's figures before and after.
-    """
-    warehouse.recover(CORE_TABLES)
-    lookup, raw, staged, report = map(warehouse.table, (LOOKUP, RAW, STAGED, REPORT))
-    mark = warehouse.table(LOAD_MARKS).read().agg(F.max("loaded_through")).first()[0]
-    is_new = F.col("extracted_at") > wall_clock(mark) if mark else F.lit(True)
-    # One row per day of the window at most, however many trips there are.
-    stale = (
-        raw.read_window(window)
-        .where(is_valid(window) & is_new)
-        .groupBy(date_of("pickup_datetime").alias("day"))
-        .agg(F.count("*").alias("new_rows"), F.max("extracted_at").alias("latest_load"))
-        .collect()
-    )
-    days = [row.day for row in stale]
-    before = materialize(_day_totals(report, days, "before"))
-    if stale:
-        replace_days(stage_trips(raw.read_days(days), lookup.read(), window.whole_days()), staged, days)
-        replace_days(daily_report(staged.read_days(days)), report, days)
-        set_load_mark(warehouse, max(row.latest_load for row in stale))
-
-    counts = schemas.schema_of(pickup_date=schemas.DATE, new_rows=schemas.BIGINT)
-    return (
-        literal_rows(warehouse.spark, [(row.day, row.new_rows) for row in stale], counts)
-        .join(before, "pickup_date", "left")
-        .join(_day_totals(report, days, "after"), "pickup_date", "left")
-        .fillna(0, ["trips_before", "trips_after"])
-        .select("pickup_date", "new_rows", "trips_before", "trips_after", "amount_before", "amount_after")
-    )
+        kept, dropped = project_staging(judged.where(F.isnull("reason")), lookup), judged.where(F.isnotnull("reason"))
+        writes = [
+            partial(replace_time_window, kept, warehouse.table(STAGED), window),
+            partial(create_replace, dropped, warehouse.table(REJECTED)),
+        ]
+        concurrently(warehouse.spark, writes)
 
 
 def fold_copies(raw: DataFrame) -> DataFrame:
@@ -146,11 +108,3 @@ def export_staged(staged: DataFrame, path: str) -> DataFrame:
     )
     manifest.write.parquet(f"{path}/{MANIFEST_FOLDER}/parts")
     return spark.read.schema(manifest.schema).parquet(f"{path}/{MANIFEST_FOLDER}/parts")
-
-
-def _day_totals(report: Table, days: list[date], suffix: str) -> DataFrame:
-    return (
-        report.read_days(days)
-        .groupBy("pickup_date")
-        .agg(F.sum("trip_count").alias(f"trips_{suffix}"), F.sum("total_amount").alias(f"amount_{suffix}"))
-    )

@@ -13,7 +13,7 @@ from tripmill.dataset import Dataset
 from tripmill.folders import scratch_folder
 from tripmill.functions.numbers import nan_to_null
 from tripmill.functions.times import date_of, month_of, wall_clock
-from tripmill.plans import maintenance, staging
+from tripmill.plans import maintenance, repairs, staging
 from tripmill.plans.catch_up import catch_up, rebuild_behind_checks
 from tripmill.plans.ingestion import ingest_records, ingest_trips, ingested_records
 from tripmill.plans.run import CHECK_RESULT, RunRequest, Sources, run
@@ -271,8 +271,22 @@ def refresh_stale_days(spark: SparkSession, folder: str) -> DataFrame:
     mark = datetime(2023, 2, 10)
     seen = data.raw_and_corrections().where(F.col("extracted_at") <= wall_clock(mark))
     warehouse = data.warehouse(*CORE_TABLES, with_corrections=True, staged_from=seen)
-    maintenance.set_load_mark(warehouse, mark)
-    return maintenance.refresh_stale_days(warehouse)
+    repairs.set_load_mark(warehouse, mark)
+    return repairs.refresh_stale_days(warehouse)
+
+
+def roll_back_latest_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The days that the latest load touched, with the report's figures before and after it is undone."""
+    warehouse = Dataset(spark, folder).warehouse(*CORE_TABLES)
+    latest = warehouse.table(RAW).read().agg(F.max(F.struct("extracted_at", "taxi_type"))).first()[0]
+    if latest is None:
+        raise LookupError("The raw table has no load to roll back")
+    return repairs.roll_back_load(warehouse, latest.taxi_type, latest.extracted_at)
+
+
+def publish_checked_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Which days reach the staged table and the report when each is checked before it is published."""
+    return repairs.publish_checked_days(Dataset(spark, folder).warehouse(LOOKUP, RAW))
 
 
 def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
+from itertools import chain, groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
@@ -15,7 +18,7 @@ from tripmill.plans.ingestion import ingest_trips
 from tripmill.plans.report import daily_report
 from tripmill.plans.staging import stage_trips
 from tripmill.plans.tables import CORE_TABLES, DECLARED_CHECKS, LOOKUP, RAW, REPORT, STAGED
-from tripmill.runtime import background, literal_rows
+from tripmill.runtime import background, concurrently, literal_rows
 from tripmill.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema_of
 from tripmill.sources.lookups import load_seed, standard_lookup
 from tripmill.sources.monthly import TAXI_TYPES, MonthlyFile
@@ -110,9 +113,10 @@ class RunResult:
 
 
 def run(warehouse: Warehouse, request: RunRequest, sources: Sources | None = None) -> RunResult:
-    """Build the requested tables in order, and run and record each one's checks after its write.
+    """Build the requested tables layer by layer, and run and record each one's checks after its write.
 
-    Unless failed checks are to stop the run, a table is checked while the next one is being built.
+    The tables of a layer are built side by side. Unless failed checks are to stop the run, they are checked
+    while the next layer is being built.
 
     A run that stopped, wherever it was, is started again with the same arguments. That may append its
     files to the raw table once more, which changes no later table.
@@ -121,13 +125,15 @@ def run(warehouse: Warehouse, request: RunRequest, sources: Sources | None = Non
         warehouse.recover(CORE_TABLES)
     files, checks = [], {}
     with background(warehouse.spark) as submit:
-        for spec in request.tables:
+        for layer, grouped in groupby(request.tables, attrgetter("layer")):
             if request.stop_on_failed_checks and any(_status(c.result()) == FAILED for c in checks.values()):
-                log.warning("Stopping before %s after a failed check", spec.name)
+                log.warning("Stopping before the %s layer after a failed check", layer)
                 break
+            specs = list(grouped)
             if not request.checks_only:
-                files += _build(warehouse, spec, request, sources or Sources())
-            checks[spec] = submit(_check, warehouse, spec, request)
+                builds = [partial(_build, warehouse, spec, request, sources or Sources()) for spec in specs]
+                files += chain(*concurrently(warehouse.spark, builds))
+            checks |= {spec: submit(_check, warehouse, spec, request) for spec in specs}
     return RunResult(
         files,
         [result for pending in checks.values() for result in pending.result()],

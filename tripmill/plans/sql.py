@@ -330,6 +330,30 @@ REFRESH_STALE_DAYS = f"""
         old.amount AS amount_before, new.amount AS amount_after
     FROM stale LEFT JOIN old USING (pickup_date) JOIN new USING (pickup_date)"""
 
+LATEST_LOAD = "(extracted_at, taxi_type) = (SELECT max((extracted_at, taxi_type)) FROM raw_trips)"
+
+ROLL_BACK_LATEST_LOAD = f"""
+    WITH affected AS (
+        SELECT pickup_datetime::DATE AS pickup_date, count(*) AS removed_rows
+        FROM {valid()} WHERE {LATEST_LOAD} GROUP BY ALL),
+    old AS (
+        SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trips, sum(total_amount) AS amount
+        FROM {STAGED} GROUP BY ALL),
+    new AS (
+        SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trips, sum(total_amount) AS amount
+        FROM {staged(f"(FROM raw_trips WHERE NOT {LATEST_LOAD})")} GROUP BY ALL)
+    SELECT pickup_date, removed_rows, old.trips AS trips_before, coalesce(new.trips, 0) AS trips_after,
+        old.amount AS amount_before, new.amount AS amount_after
+    FROM affected JOIN old USING (pickup_date) LEFT JOIN new USING (pickup_date)"""
+
+# Of the declared checks, staged trips can fail only that of the distance.
+PUBLISH_CHECKED_DAYS = f"""
+    SELECT pickup_date, trip_count, (violations > 0)::BIGINT AS failed_checks, violations, violations = 0 AS published
+    FROM (
+        SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trip_count,
+            count(*) FILTER (trip_distance < 0) AS violations
+        FROM {STAGED} GROUP BY ALL)"""
+
 COMPACT_RAW_TABLE = f"""
     SELECT * REPLACE (max(extracted_at) AS extracted_at), min(extracted_at) AS first_extracted_at,
         count(*) AS copies

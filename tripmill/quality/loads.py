@@ -11,13 +11,14 @@ from tripmill.functions.numbers import cents, is_finite, within
 from tripmill.functions.times import month_of
 from tripmill.operators.columns import union_by_name
 from tripmill.runtime import literal_rows
-from tripmill.schemas import BIGINT, LOAD_KEY, STRING, schema_of
+from tripmill.schemas import BIGINT, BOOLEAN, DATE, LOAD_KEY, STRING, schema_of
 from tripmill.sources.monthly import open_files, published_files, read_files
 
 CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "airport_fee")
 PROFILED = ("passenger_count", "trip_distance", "total_amount", *CHARGES)
 LARGEST_AMOUNT = 1e9
 
+OFFERED_FILES = schema_of(taxi_type=STRING, load_month=DATE, on_offer=BOOLEAN)
 COLUMN_DRIFT = schema_of(file_name=STRING, column_name=STRING, source_type=STRING, drift=STRING, position=BIGINT)
 
 
@@ -80,6 +81,39 @@ def lateness(raw: DataFrame) -> DataFrame:
     )
 
 
+def coverage(raw: DataFrame, folder: str) -> DataFrame:
+    """Per taxi type, every month from its first to its last with its loads, and whether `folder` offers a file.
+
+    A month is `loaded`, `waiting` to be, or a `gap` that no backfill from `folder` can close. A load counts
+    for the month in which most of its rows lie.
+    """
+    spark = raw.sparkSession
+    offered = [(file.taxi_type, file.month, True) for file in published_files(spark, folder)]
+    by_month = Window.partitionBy("taxi_type").orderBy("known_month")
+    months = "sequence(known_month, ifnull(add_months(next_month, -1), known_month), INTERVAL 1 MONTH)"
+    return (
+        lateness(raw)
+        .where(F.isnotnull("load_month"))
+        .unionByName(literal_rows(spark, offered, OFFERED_FILES), allowMissingColumns=True)
+        .groupBy("taxi_type", F.col("load_month").alias("known_month"))
+        .agg(
+            F.count("extracted_at").alias("loads"),
+            F.max("extracted_at").alias("last_loaded_at"),
+            F.expr("count(on_offer) > 0 AS on_offer"),
+        )
+        .withColumn("next_month", F.lead("known_month").over(by_month))
+        .selectExpr("*", f"posexplode({months}) AS (ahead, file_month)")
+        .selectExpr(
+            "taxi_type",
+            "file_month",
+            "CASE WHEN ahead > 0 THEN 'gap' WHEN loads > 0 THEN 'loaded' ELSE 'waiting' END AS status",
+            "if(ahead = 0, loads, 0) AS loads",
+            "if(ahead = 0, last_loaded_at, NULL) AS last_loaded_at",
+            "ahead = 0 AND on_offer AS on_offer",
+        )
+    )
+
+
 def total_mismatches(raw: DataFrame) -> DataFrame:
     """Per vendor and load, how often and by how many cents the total differs from the sum of the charges."""
     amounts = ("total_amount", *CHARGES)

@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.keys import key_hash, quoted
 from tripmill.functions.times import date_of, month_of
 from tripmill.operators.columns import union_by_name
+from tripmill.operators.joins import join_null_safe
 from tripmill.operators.timelines import fill_days
 from tripmill.plans.staging import distinct_trip_keys, is_valid
 
@@ -45,6 +47,28 @@ def reconcile(raw: DataFrame, staged: DataFrame, report: DataFrame) -> DataFrame
     )
 
 
+def differing_days(stored: DataFrame, expected: DataFrame, time_column: str = "pickup_datetime") -> DataFrame:
+    """The days on which a table is not what it should be, such as a rebuild or its twin in another environment.
+
+    A day is `missing` from `stored`, `surplus` in it, or `different`. Each side is reduced to a count and a sum
+    of row hashes per day, over the columns of `expected`, so no row is shuffled or joined.
+    """
+    fingerprint = key_hash([quoted(name) for name in expected.columns])
+    sides = [
+        rows.groupBy(date_of(time_column).alias("day")).agg(
+            F.count("*").alias(f"{side}_rows"), F.sum(fingerprint.cast("decimal(20)")).alias(f"{side}_checksum")
+        )
+        for side, rows in (("stored", stored), ("expected", expected))
+    ]
+    finding = F.when(F.isnull("stored_rows"), "missing").when(F.isnull("expected_rows"), "surplus")
+    return (
+        join_null_safe(*sides, ["day"], "full")
+        .where("NOT (stored_rows <=> expected_rows AND stored_checksum <=> expected_checksum)")
+        .select("day", finding.otherwise("different").alias("finding"), "stored_rows", "expected_rows")
+        .fillna(0)
+    )
+
+
 def unmatched_codes(staged: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     """The codes, null included, that the lookups lack, with their trips and takings.
 

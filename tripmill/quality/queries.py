@@ -8,7 +8,7 @@ from tripmill.dataset import Dataset
 from tripmill.operators import checks
 from tripmill.operators.checks import SqlCheck, check_positive, check_unique, run_checks, run_sql_checks
 from tripmill.operators.columns import union_by_name
-from tripmill.plans.staging import dedup_latest, filter_valid_trips
+from tripmill.plans.staging import dedup_latest, filter_valid_trips, stage_trips
 from tripmill.plans.tables import RAW, REPORT, STAGED
 from tripmill.quality import loads, monitors, revisions
 from tripmill.schemas import REPORT_KEY, ROUTE, TRIP_KEY
@@ -142,3 +142,20 @@ def report_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def late_rows_by_load(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each load lie outside its month, which shows how far back reruns must reach."""
     return loads.lateness(Dataset(spark, folder).raw())
+
+
+def load_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The months of each taxi type that are loaded, wait to be loaded, or are missing altogether."""
+    return loads.coverage(Dataset(spark, folder).raw(), folder)
+
+
+def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's trips was known after each delivery."""
+    return revisions.completeness(Dataset(spark, folder).raw())
+
+
+def audit_staged_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which the stored staged table differs from a rebuild that includes the corrections."""
+    data = Dataset(spark, folder)
+    rebuilt = stage_trips(data.raw_and_corrections(), data.lookup())
+    return monitors.differing_days(data.warehouse(STAGED).table(STAGED).read(), rebuilt)

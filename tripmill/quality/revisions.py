@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.keys import names_where
-from tripmill.functions.times import date_of, wall_clock
+from tripmill.functions.keys import key_hash, names_where
+from tripmill.functions.times import date_of, month_of, wall_clock
 from tripmill.operators.dedup import keep_first
-from tripmill.operators.joins import join_null_safe
+from tripmill.operators.joins import broadcast_if_small, join_null_safe
 from tripmill.plans.report import daily_report
 from tripmill.plans.staging import filter_valid_trips, is_valid, precedence, stage_trips
+from tripmill.runtime import materialize
 from tripmill.schemas import LOAD_KEY, METERED, REPORT_KEY, TRIP_KEY, TRIP_VALUES
 from tripmill.warehouse.table import TableSpec
 
@@ -22,32 +23,34 @@ HALF_A_CENT = 0.005
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """The trip keys whose valid copies disagree: in what, over how many loads, and if the latest are tied.
 
-    One aggregation finds these keys. Only their rows, a small share, go on to the costly distinct counts.
+    One narrow aggregation over hashes finds these keys. Only their rows, a small share, are then cut down to
+    one per variant and one per load. Every step is a hash aggregate, so the copies of a key are never sorted.
     """
     rows = filter_valid_trips(raw)
+    conflicts = materialize(
+        rows.select(*TRIP_KEY, "extracted_at", key_hash(TRIP_VALUES).alias("fingerprint"))
+        .groupBy(*TRIP_KEY)
+        .agg(F.max("extracted_at").alias("latest"), F.expr("min(fingerprint) != max(fingerprint) AS disagree"))
+        .where("disagree")
+    )
+    distinct = (
+        join_null_safe(rows, broadcast_if_small(conflicts), TRIP_KEY)
+        .withColumn("is_latest", F.expr("extracted_at = latest"))
+        .groupingSets([TRIP_KEY + TRIP_VALUES, TRIP_KEY + LOAD_KEY], *TRIP_KEY, *TRIP_VALUES, "extracted_at")
+        .agg(F.count("*").alias("rows"), F.bool_or("is_latest").alias("is_latest"))
+        .withColumn("is_variant", F.isnull("extracted_at"))
+    )
 
     def differs(name: str) -> Column:
-        return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
-
-    conflicts = (
-        rows.groupBy(*TRIP_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.max("extracted_at").alias("latest"),
-            names_where({name: differs(name) for name in TRIP_VALUES}).alias("differing_columns"),
-        )
-        .where(F.col("differing_columns") != "")
-    )
-    variant = F.struct(*TRIP_VALUES)
-    return (
-        join_null_safe(rows, conflicts, TRIP_KEY)
-        .groupBy(*TRIP_KEY, "copies", "differing_columns")
-        .agg(
-            F.count_distinct(variant).alias("variants"),
-            F.count_distinct(*LOAD_KEY).alias("loads"),
-            (F.count_distinct(F.when(F.col("extracted_at") == F.col("latest"), variant)) > 1).alias("tied"),
-        )
-        .select(*TRIP_KEY, "copies", "variants", "loads", "differing_columns", "tied")
+        value = F.when(F.col("is_variant"), key_hash([name]))
+        return F.min(value) != F.max(value)
+
+    return distinct.groupBy(*TRIP_KEY).agg(
+        F.expr("sum(if(is_variant, rows, 0)) AS copies"),
+        F.expr("count_if(is_variant) AS variants"),
+        F.expr("count_if(NOT is_variant) AS loads"),
+        names_where({name: differs(name) for name in TRIP_VALUES}).alias("differing_columns"),
+        F.expr("count_if(is_variant AND is_latest) > 1 AS tied"),
     )
 
 
@@ -90,6 +93,24 @@ def version_history(raw: DataFrame) -> DataFrame:
     )
 
 
+def completeness(raw: DataFrame) -> DataFrame:
+    """Per pickup month and load date, the trips first seen then, and the share of the month known by then.
+
+    `days_after_month` counts from the month's last day. It shows how long to wait before closing a month.
+    """
+    of_month = Window.partitionBy("pickup_month")
+    return (
+        raw.where(is_valid())
+        .groupBy(*TRIP_KEY)
+        .agg(F.min("extracted_at").alias("first_seen"))
+        .groupBy(month_of("pickup_datetime").alias("pickup_month"), date_of("first_seen").alias("load_date"))
+        .agg(F.count("*").alias("new_trips"))
+        .withColumn("days_after_month", F.datediff("load_date", F.last_day("pickup_month")).cast("bigint"))
+        .withColumn("known_trips", F.sum("new_trips").over(of_month.orderBy("load_date")))
+        .withColumn("known_share", F.col("known_trips") / F.sum("new_trips").over(of_month))
+    )
+
+
 def restatements(raw: DataFrame, lookup: DataFrame, published_at: datetime) -> DataFrame:
     """The report rows that differ from what was published from the loads before `published_at`.
 

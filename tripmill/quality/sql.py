@@ -220,3 +220,35 @@ LATE_ROWS_BY_LOAD = f"""
         count(*) FILTER (late > 3) AS older_rows, count(*) FILTER (late < 0) AS ahead_rows,
         count(*) FILTER (month IS NULL) AS undated_rows
     FROM (SELECT *, date_diff('month', month, load_month) AS late FROM dated NATURAL JOIN loads) GROUP BY ALL"""
+
+OFFERED = ", ".join(f"('{kind}', DATE '2023-{month:02d}-01')" for kind in PUBLISHED for month in PUBLISHED[kind])
+
+LOAD_COVERAGE = f"""
+    WITH offered(taxi_type, file_month) AS (VALUES {OFFERED}),
+    loaded AS (
+        SELECT taxi_type, load_month AS file_month, count(*) AS times, max(extracted_at) AS last_loaded_at
+        FROM ({LATE_ROWS_BY_LOAD}) WHERE load_month NOT NULL GROUP BY ALL),
+    months AS (
+        SELECT taxi_type, unnest(generate_series(min(file_month), max(file_month), INTERVAL 1 MONTH))::DATE file_month
+        FROM (FROM offered UNION ALL BY NAME FROM loaded) GROUP BY taxi_type)
+    SELECT taxi_type, file_month, CASE WHEN times > 0 THEN 'loaded' WHEN listed THEN 'waiting' ELSE 'gap' END AS status,
+        coalesce(times, 0) AS loads, last_loaded_at, listed NOT NULL AS on_offer
+    FROM months NATURAL LEFT JOIN loaded NATURAL LEFT JOIN (SELECT *, true AS listed FROM offered)"""
+
+MONTH_COMPLETENESS = f"""
+    WITH trips AS (
+        SELECT {PICKUP_MONTH} AS pickup_month, min(extracted_at)::DATE AS load_date FROM {valid()} GROUP BY {KEY})
+    SELECT DISTINCT pickup_month, load_date, count(*) OVER (PARTITION BY pickup_month, load_date) AS new_trips,
+        load_date - last_day(pickup_month) AS days_after_month,
+        count(*) OVER (PARTITION BY pickup_month ORDER BY load_date) AS known_trips,
+        cume_dist() OVER (PARTITION BY pickup_month ORDER BY load_date) AS known_share
+    FROM trips"""
+
+AUDIT_STAGED_DAYS = f"""
+    WITH kept AS (SELECT *, pickup_datetime::DATE AS day FROM {STAGED}),
+    rebuilt AS (SELECT *, pickup_datetime::DATE AS day FROM {staged(RAW_AND_CORRECTIONS)})
+    SELECT day, CASE WHEN had IS NULL THEN 'missing' WHEN due IS NULL THEN 'surplus' ELSE 'different' END AS finding,
+        coalesce(had, 0) AS stored_rows, coalesce(due, 0) AS expected_rows
+    FROM (SELECT DISTINCT day FROM ((FROM kept EXCEPT FROM rebuilt) UNION ALL (FROM rebuilt EXCEPT FROM kept)))
+        NATURAL LEFT JOIN (SELECT day, count(*) AS had FROM kept GROUP BY day)
+        NATURAL LEFT JOIN (SELECT day, count(*) AS due FROM rebuilt GROUP BY day)"""

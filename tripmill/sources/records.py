@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType
 
 from tripmill.functions.casts import parse_number, parse_time
 from tripmill.schemas import DECLARED, METERED, OPTIONAL, TIMESTAMP
@@ -23,8 +23,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     that is kept. In any other, a value that cannot be converted is null and leaves the rest intact. Keys
     match whatever their case; among spellings of one column, the greatest by code point with a value wins.
     """
-    members = F.filter(F.map_entries("_object"), lambda member: member["value"].isNotNull())
-    return (
+    members = F.filter(F.map_entries("_object"), lambda member: F.isnotnull(member["value"]))
+    parsed = (
         _with_object(records)
         .withColumns(
             {
@@ -35,9 +35,13 @@ def parse_records(records: DataFrame) -> DataFrame:
             }
         )
         .withColumn("_names", F.transform("_members", lambda member: raw_name_of(member["key"])))
-        .withColumns({field.name: _value_of(field) for field in PARSED_FIELDS})
-        .drop("_object", "_members", "_names")
     )
+    # One conversion per type. With one per column, the generated code is too long for the JVM to compile.
+    for kind in dict.fromkeys(field.dataType for field in PARSED_FIELDS):
+        names = [field.name for field in PARSED_FIELDS if field.dataType == kind]
+        values = {name: F.get("_values", position) for position, name in enumerate(names)}
+        parsed = parsed.withColumn("_values", _values_of(names, kind)).withColumns(values)
+    return parsed.drop("_object", "_members", "_names", "_values")
 
 
 def _with_object(records: DataFrame) -> DataFrame:
@@ -58,6 +62,8 @@ def _with_object(records: DataFrame) -> DataFrame:
     )
 
 
-def _value_of(field: StructField) -> Column:
-    text = F.get("_members", (F.array_position("_names", field.name) - 1).cast("int"))["value"]
-    return parse_time(text) if field.dataType == TIMESTAMP else parse_number(text, field.dataType)
+def _values_of(names: list[str], kind: DataType) -> Column:
+    """The values of the named columns, which all have the type `kind`, as an array."""
+    positions = F.transform(F.lit(names), lambda name: (F.array_position("_names", name) - 1).cast("int"))
+    texts = F.transform(positions, lambda position: F.get("_members", position)["value"])
+    return F.transform(texts, lambda text: parse_time(text) if kind == TIMESTAMP else parse_number(text, kind))

@@ -52,7 +52,7 @@ class Warehouse:
     def table(self, spec: TableSpec | str) -> Table:
         """A table or view, stored yet or not. A bare name is enough for reading."""
         spec = TableSpec(spec) if isinstance(spec, str) else spec
-        self._open_layer(spec.name.split(".")[0])
+        self._open_layer(spec.layer)
         return Table(spec, self.root, self._prefix, self._grain, self._on_write)
 
     def recover(self, specs: Iterable[TableSpec]) -> None:

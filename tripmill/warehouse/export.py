@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tripmill.folders import Folder
+from tripmill.runtime import input_bytes
 from tripmill.sources.csv_files import DIALECT
+from tripmill.warehouse.periods import LARGE_WRITE_BYTES
 
 # Compressed CSV cannot be split, so each file has to be small enough for one task.
 ROWS_PER_FILE = 2_000_000
@@ -22,7 +24,9 @@ def write_csv(rows: DataFrame, path: str, folder_by: str | None = None, compress
     foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier delivery")
-    writer = rows.hint("rebalance", folder_by).write.partitionBy(folder_by) if folder_by else rows.write
+    if folder_by and input_bytes(rows) >= LARGE_WRITE_BYTES:
+        rows = rows.hint("rebalance", folder_by)
+    writer = rows.write.partitionBy(folder_by) if folder_by else rows.write
     writer.mode("overwrite").options(
         **DIALECT, compression=compression, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static"
     ).csv(path)

@@ -15,6 +15,9 @@ Period = date | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A smaller input has so few tasks that each may leave a file in every month.
+LARGE_WRITE_BYTES = 2 * 2**30
+
 
 @dataclass(frozen=True)
 class Grain:
@@ -50,7 +53,7 @@ class Grain:
 
 
 GRAINS = {
-    "month": Grain("part_month", month_of, TimeWindow.month, gather_from_bytes=2 * 2**30),
+    "month": Grain("part_month", month_of, TimeWindow.month, gather_from_bytes=LARGE_WRITE_BYTES),
     "day": Grain("part_day", date_of, TimeWindow.day, gather_from_bytes=0),
 }
 

@@ -39,6 +39,11 @@ class TableSpec:
     time_column: str | None = None
     schema: StructType | None = None
 
+    @property
+    def layer(self) -> str:
+        """The first part of the name."""
+        return self.name.partition(".")[0]
+
 
 class Table:
     """Reads and partition-level writes of one table. It expects one writer at a time.
@@ -258,7 +263,9 @@ class Table:
         """The rows of the partitions of `periods`, and all adopted rows."""
         rows, grain, adoption = self._partitions, self.grain, self._adoption()
         if grain:
-            rows = (rows if periods is None else rows.where(grain.is_in(periods))).drop(grain.column)
+            # Only a filter on the partition column, even one that keeps all, has the planner look up the true size.
+            everything = f"{grain.column} IS NULL OR {grain.column} IS NOT NULL"
+            rows = rows.where(everything if periods is None else grain.is_in(periods)).drop(grain.column)
         return rows.union(self.spark.read.schema(self.schema).parquet(*adoption["paths"])) if adoption else rows
 
     def _no_rows(self) -> DataFrame:

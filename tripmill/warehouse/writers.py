@@ -74,10 +74,13 @@ def replace_days(rows: DataFrame, table: Table, days: Collection[date]) -> None:
 
 def delete_where(table: Table, condition: Column) -> None:
     """Delete the rows for which `condition` is true. Only the periods that have such rows are rewritten."""
-    _prepare(table, table.read())
-    periods = table.periods_of(table.read().where(condition))
-    if periods:
-        table.rewrite(table.read(periods).where(~condition.eqNullSafe(True)), periods)
+    table.recover()
+    periods = table.periods_of(table.read().where(condition)) if table.exists() else set()
+    stays = ~condition.eqNullSafe(True)
+    if periods and table.has_adopted_files():
+        table.redefine(table.read().where(stays), keep_grain=True)
+    elif periods:
+        table.rewrite(table.read(periods).where(stays), periods)
 
 
 def delete_insert(rows: DataFrame, table: Table, key: Sequence[str]) -> None:
