@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run `sql` with every Parquet table in `folder` as a view."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, from which DuckDB may wrongly conclude that a column has none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for table in Path(folder).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")

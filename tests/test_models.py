@@ -129,6 +129,18 @@ def test_a_steady_week_is_forecast_whatever_comes_later(spark):
     assert found == pytest.approx({(1, day): 10 + day.weekday() for day in week})
 
 
+def test_odd_days_do_not_bend_the_forecast_of_a_busy_city(spark):
+    first, draw = CUTOFF.date(), np.random.default_rng(1)
+    odd = {date(2022, 10, 15): 2.0, date(2022, 11, 9): 0.84, date(2022, 12, 8): 0.25}
+    usual = {(zone, weekday): 20_000 * zone * (10 + weekday) for zone in (1, 2, 3) for weekday in range(7)}
+    days = [first - timedelta(days=n) for n in range(1, 150)]
+    history = [(z, d, int(draw.poisson(usual[z, d.weekday()] * odd.get(d, 1)))) for z in (1, 2, 3) for d in days]
+    wrong_clocks = [(1, date(2019, 1, 1) + timedelta(days=n), 1) for n in range(1000)]
+    daily = frame(spark, "pickup_location_id bigint, pickup_date date, trips bigint", history + wrong_clocks)
+    found = {(zone, day.weekday()): trips for zone, day, trips in demand.forecast(daily, first, 7).collect()}
+    assert found == pytest.approx(usual, rel=0.003)
+
+
 def test_planted_oddities_head_the_review_queue(spark, tmp_path):
     usual = {"minutes": 12, "trip_distance": 2.3, "fare_amount": 13.6, "total_amount": 13.6}
     planted = {

@@ -149,6 +149,12 @@ def test_refunds_match_charges_that_arrive_after_them(spark, rig):
     ]
 
 
+def test_refunds_match_at_both_ends_of_the_calendar(spark, rig):
+    entries = [trip(pickup, fare_amount=fare) for pickup in ("0001-01-01", "9999-12-31") for fare in (5.0, -5.0)]
+    rig.deliver(activity.refund_matches(rig.warehouse, rig.stream(), rig.stream()), raw(spark, entries))
+    assert rig.warehouse.table(activity.REFUND_MATCHES).read().count() == 2
+
+
 def test_streamed_files_give_the_rows_of_a_batch_load(spark, tables):
     landed = queries.stream_ingest_new_files(spark, tables)
     without_load_time = f"SELECT * EXCLUDE (extracted_at) {INGEST_MONTHLY_TRIPS}"

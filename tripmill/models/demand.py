@@ -2,10 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import date_of
+from tripmill.functions.times import date_of, on_days
 from tripmill.runtime import materialize
 
 HALF_LIFE_DAYS = 56
@@ -13,6 +13,14 @@ HALF_LIFE_DAYS = 56
 # The number of trips on a weekday that it takes to trust a zone's own pattern as much as the city's.
 CITY_PATTERN_TRIPS = 50.0
 
+# A day is compared with the median of its weekday over this many weeks on either side. It is odd if it
+# strays from that this many times as far as three quarters of the days do.
+NEARBY_WEEKS = 3
+ODD_DAY_FACTOR = 3
+
+# A day with less than this share of its weekday's recent trips was never loaded, and holds only stray rows.
+GAP_SHARE = 0.02
+
 
 def daily_pickups(trips: DataFrame) -> DataFrame:
     """`trips` per `pickup_location_id` and `pickup_date`, for the days that have any."""
@@ -26,21 +34,22 @@ def daily_pickups(trips: DataFrame) -> DataFrame:
 def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     """`forecast_trips` for `days` days from `first_day`, for every zone with earlier `daily_pickups`.
 
-    A zone's day without trips counts as 0. A day without a trip in the whole city is a gap in the data and
-    is left out. Weighing many weeks keeps one holiday or outage from being repeated into the future.
+    A zone's day without trips counts as 0. Days that were odd for the whole city count for nothing, so that
+    a festival, an outage or a gap in the data is not repeated into the future.
     """
     age = F.datediff(F.lit(first_day), "pickup_date")
     history = daily.where(age > 0).withColumns(
         {"weekday": F.weekday("pickup_date"), "weight": F.pow(0.5, age / HALF_LIFE_DAYS)}
     )
-    weighted_trips = F.sum(F.col("weight") * F.col("trips"))
+    # Seven rows, in which the calendar bounds the lists of dates.
     city = (
-        history.groupBy("pickup_date", "weekday", "weight")
-        .agg(F.sum("trips").alias("trips"))
+        _ordinary_days(history)
         .groupBy("weekday")
-        .agg(F.sum("weight").alias("days"), weighted_trips.alias("trips"))
+        .agg(*map(F.expr, ("sum(weight) days", "sum(weight * trips) trips", "collect_list(pickup_date) dates")))
         .collect()
     )
+    is_ordinary = on_days("pickup_date", [day for row in city for day in row.dates])
+    history = history.withColumn("weight", F.when(is_ordinary, F.col("weight")).otherwise(0))
     all_days, all_trips = sum(row.days for row in city), sum(row.trips for row in city)
     seen_days, city_factor = [0.0] * 7, [1.0] * 7
     for row in city:
@@ -53,7 +62,7 @@ def forecast(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     expected = level * F.get(F.lit(seen_days), weekday) + CITY_PATTERN_TRIPS
     return (
         history.groupBy("pickup_location_id")
-        .agg((weighted_trips / all_days).alias("level"), F.array(*by_weekday).alias("by_weekday"))
+        .agg((F.expr("sum(weight * trips)") / all_days).alias("level"), F.array(*by_weekday).alias("by_weekday"))
         .withColumn("pickup_date", F.explode(horizon))
         .select("pickup_location_id", "pickup_date", (level * observed / expected).alias("forecast_trips"))
     )
@@ -67,3 +76,22 @@ def backtest(daily: DataFrame, first_day: date, days: int) -> DataFrame:
         .join(daily, ["pickup_location_id", "pickup_date"], "left")
         .selectExpr("pickup_location_id", "pickup_date", "ifnull(trips, 0) AS actual_trips", "forecast_trips")
     )
+
+
+def _ordinary_days(history: DataFrame) -> DataFrame:
+    """The city's trips on each day that is in line with the weeks around it. A lasting change stays in."""
+    same_weekday = Window.partitionBy("weekday")
+    nearby = same_weekday.orderBy("pickup_date").rowsBetween(-NEARBY_WEEKS, NEARBY_WEEKS)
+
+    def lately(column: str, fraction: float) -> Column:
+        return F.percentile(column, fraction, F.ceil(F.col("weight") * 1000)).over(same_weekday)
+
+    return (
+        history.groupBy("pickup_date", "weekday", "weight")
+        .agg(F.sum("trips").alias("trips"))
+        .withColumn("is_gap", F.col("trips") < GAP_SHARE * lately("trips", 0.5))
+        .where("NOT is_gap")
+        .withColumn("stray", F.abs(F.ln(F.col("trips") / F.percentile("trips", 0.5).over(nearby))))
+        .withColumn("is_odd", F.col("stray") > ODD_DAY_FACTOR * lately("stray", 0.75))
+        .where("NOT is_odd")
+    )

@@ -202,7 +202,8 @@ TRIP_VERSION_HISTORY = f"""
 REPORT_RESTATEMENT = f"""
     SELECT pickup_date, taxi_type, payment_type_name,
         CASE WHEN old.trip_count IS NULL THEN 'appeared' WHEN new.trip_count IS NULL THEN 'vanished'
-            WHEN old.trip_count <> new.trip_count OR abs(old.total_amount - new.total_amount) > 0.005
+            WHEN old.trip_count <> new.trip_count
+                OR (old.total_amount <> new.total_amount AND abs(old.total_amount - new.total_amount) > 0.005)
                 OR (old.total_amount IS NULL) <> (new.total_amount IS NULL) THEN 'restated' END AS change_kind,
         coalesce(old.trip_count, 0) AS old_trip_count, coalesce(new.trip_count, 0) AS new_trip_count,
         old.total_amount AS old_total_amount, new.total_amount AS new_total_amount

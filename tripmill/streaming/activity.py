@@ -15,8 +15,10 @@ from pyspark.sql.types import StructType
 
 from tripmill.functions.numbers import nan_to_null
 from tripmill.functions.times import date_of, floor_time, on_days, seconds, time_slot
+from tripmill.operators.joins import narrow_to_keys
 from tripmill.operators.timelines import join_spans
 from tripmill.plans.staging import is_valid
+from tripmill.runtime import snapshot
 from tripmill.schemas import BIGINT, DECLARED, DOUBLE, TIMESTAMP, TRIP_KEY, schema_of
 from tripmill.streaming.runner import MicroBatch, StreamJob
 from tripmill.warehouse.catalog import Warehouse
@@ -101,7 +103,7 @@ def busy_spells(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
         # Spells that reach the day before the batch may change, however long before that they began.
         reached = min(days) - ONE_DAY
         earliest = spells.read().where(date_of("spell_end") >= reached).agg(F.min(date_of("spell_start"))).first()[0]
-        window = TimeWindow(by_day.grain.span_of(min(earliest or reached, reached)).start, HISTORY.end)
+        window = TimeWindow.of(by_day.grain.days_with(min(earliest or reached, reached))[0], HISTORY.end)
         # Reading one day more shows which spells began earlier still, and so are not to be replaced.
         pieces = by_day.read_window(TimeWindow(window.start - ONE_DAY, window.end))
         joined = join_spans(pieces, [ZONE], "spell_start", "spell_end", SPELL_GAP_SECONDS)
@@ -138,23 +140,30 @@ def refund_matches(warehouse: Warehouse, charges: DataFrame, refunds: DataFrame)
     def handle(batch: MicroBatch) -> None:
         ledger = warehouse.table(REFUND_LEDGER)
         days = _record(batch, ledger)
-        replace_days(first_refunds(ledger.read_days(days)), warehouse.table(REFUND_MATCHES), days)
+        entries = ledger.read_days(days)
+        with snapshot(entries.where("is_refund").select(*TRIP_KEY).distinct()) as refunded:
+            replace_days(first_refunds(narrow_to_keys(entries, refunded)), warehouse.table(REFUND_MATCHES), days)
 
     fare = nan_to_null(F.col("fare_amount"))
-    entries = charges.where(fare > 0).unionByName(refunds.where(fare < 0))
-    timed = entries.dropna(subset=["pickup_datetime", "dropoff_datetime"]).select(*TRIP_KEY, "extracted_at")
-    return StreamJob(warehouse, "refund_matches", timed, handle, [REFUND_MATCHES])
+    both_sides = (
+        charges.where(fare > 0)
+        .unionByName(refunds.where(fare < 0))
+        .dropna(subset=["pickup_datetime", "dropoff_datetime"])
+        .withColumns({"is_refund": fare < 0, "fare_amount": F.abs(fare)})
+        .select(*TRIP_KEY, "extracted_at", "is_refund")
+    )
+    return StreamJob(warehouse, "refund_matches", both_sides, handle, [REFUND_MATCHES])
 
 
 def first_refunds(entries: DataFrame) -> DataFrame:
     """Per trip, the earliest charge that is refunded in time, and the first refund at or after it.
 
-    A charge has a match exactly if the next refund is one, so charges and refunds are never paired up.
+    `entries` holds both kinds under the key of the charge, told apart by `is_refund`. A charge has a match
+    exactly if the next refund is one, so charges and refunds are never paired up.
     """
     from_the_end = Window.partitionBy(*TRIP_KEY).orderBy(F.desc("extracted_at"))
     return (
-        entries.withColumns({"is_refund": F.col("fare_amount") < 0, "fare_amount": F.abs("fare_amount")})
-        .distinct()
+        entries.distinct()
         .withColumn("next_refund", F.min(F.when(F.col("is_refund"), F.col("extracted_at"))).over(from_the_end))
         .where(~F.col("is_refund") & (F.col("next_refund") <= F.col("extracted_at") + seconds(REFUND_SECONDS)))
         .groupBy(*TRIP_KEY)

@@ -17,8 +17,8 @@ BOOKKEEPING = (MANIFEST_FOLDER, "_SUCCESS", "_temporary")
 def write_csv(rows: DataFrame, path: str, folder_by: str | None = None, compression: str = "gzip") -> None:
     """Write `rows` as UTF-8 CSV with headers, one folder per value of `folder_by`.
 
-    Null is written as nothing and empty text as `""`. An earlier delivery at `path` is replaced, but a
-    folder that holds anything else is refused.
+    Null is written as nothing and empty text as `""`. An earlier delivery in folders of `folder_by` is
+    replaced, but a `path` that holds anything else is refused.
     """
     own = (*BOOKKEEPING, f"{folder_by}=") if folder_by else BOOKKEEPING
     foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(own)]

@@ -1,5 +1,6 @@
 """Periods: the months or days by which a table is partitioned."""
 
+from calendar import monthrange
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -8,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import date_list, date_of, month_of
-from tripmill.windows import TimeWindow
 
 # The first day of a partition. Rows without a time, and all rows of an unpartitioned table, have None.
 Period = date | None
@@ -26,14 +26,14 @@ class Grain:
     Attributes:
         column: The partition column, whose name tells which grain a stored table has.
         period_of: The period of a time column.
-        span_of: The time that the period of a day covers.
+        days_with: All days of the period in which a day lies, in order.
         gather_from_bytes: The size of input from which a write is worth a shuffle by time. Without that
             shuffle, every task leaves a file in every period.
     """
 
     column: str
     period_of: Callable[[str], Column]
-    span_of: Callable[[date], TimeWindow]
+    days_with: Callable[[date], list[date]]
     gather_from_bytes: int
 
     def periods_among(self, folder_names: Collection[str]) -> set[Period]:
@@ -52,9 +52,13 @@ class Grain:
         return f"PARTITION ({self.column} = {repr(period.isoformat()) if period else 'NULL'})"
 
 
+def _days_of_month(day: date) -> list[date]:
+    return [day.replace(day=number + 1) for number in range(monthrange(day.year, day.month)[1])]
+
+
 GRAINS = {
-    "month": Grain("part_month", month_of, TimeWindow.month, gather_from_bytes=LARGE_WRITE_BYTES),
-    "day": Grain("part_day", date_of, TimeWindow.day, gather_from_bytes=0),
+    "month": Grain("part_month", month_of, _days_of_month, gather_from_bytes=LARGE_WRITE_BYTES),
+    "day": Grain("part_day", date_of, lambda day: [day], gather_from_bytes=0),
 }
 
 

@@ -108,10 +108,7 @@ class Table:
         if not grain:
             return {None}
         stored = grain.periods_among(self.folder.names())
-        if window is None:
-            return stored
-        first, end = grain.span_of(window.start).start.date(), window.whole_days().end.date()
-        return {period for period in stored if period and first <= period < end}
+        return stored & self.periods_on(window.days()) if window else stored
 
     def periods_of(self, rows: DataFrame) -> set[Period]:
         """The periods in which `rows` belong. The calendar bounds their number."""
@@ -120,11 +117,11 @@ class Table:
     def periods_on(self, days: Collection[date]) -> set[Period]:
         """The periods that hold the given days."""
         grain = self.grain
-        return {grain.span_of(day).start.date() if grain else None for day in days}
+        return {grain.days_with(day)[0] if grain else None for day in days}
 
     def days_in(self, periods: Collection[Period]) -> set[date]:
         """Every day of the given periods."""
-        return {day for period in periods if period for day in self.grain.span_of(period).days()}
+        return {day for period in periods if period for day in self.grain.days_with(period)}
 
     def belonging_in(self, rows: DataFrame, periods: Collection[Period]) -> DataFrame:
         """Those of `rows` that this table would keep in one of `periods`."""

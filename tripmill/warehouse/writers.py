@@ -4,7 +4,7 @@ Every strategy creates the table on its first use and lines columns up by name.
 give the same table when they are repeated, so the cure for a failed write is to run it again.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.errors import PySparkException
@@ -58,7 +58,8 @@ def replace_time_window(rows: DataFrame, table: Table, window: TimeWindow) -> No
     An empty batch clears the window. Stored rows without a time stay.
     """
     inside = window.contains(table.time_column)
-    _replace_where(rows, table, inside, window.days(), window.covers, f"the window {window}")
+    whole_days = [day for day in window.days() if window.covers(TimeWindow.day(day))]
+    _replace_where(rows, table, inside, window.days(), whole_days, f"the window {window}")
 
 
 def replace_date_window(rows: DataFrame, table: Table, window: TimeWindow) -> None:
@@ -69,7 +70,7 @@ def replace_date_window(rows: DataFrame, table: Table, window: TimeWindow) -> No
 def replace_days(rows: DataFrame, table: Table, days: Collection[date]) -> None:
     """`replace_time_window` for days that need not be adjacent."""
     inside = on_days(table.time_column, days)
-    _replace_where(rows, table, inside, days, lambda span: set(span.days()) <= set(days), "the days to replace")
+    _replace_where(rows, table, inside, days, days, "the days to replace")
 
 
 def delete_where(table: Table, condition: Column) -> None:
@@ -154,17 +155,17 @@ def _replace_where(
     table: Table,
     inside: Column,
     days: Collection[date],
-    covers: Callable[[TimeWindow], bool],
+    whole_days: Collection[date],
     scope: str,
 ) -> None:
-    """Replace the rows that are `inside`. They lie on `days`, and `covers` tells if they fill a whole span.
+    """Replace the rows that are `inside`. They lie on `days`, and are all the rows of `whole_days`.
 
     The batch is checked by the job that writes it, which spares a pass and fails before anything changes.
     """
     _prepare(table, rows)
     reached = table.periods_on(days)
     touched = reached & table.periods()
-    cut = {period for period in touched if not covers(table.grain.span_of(period))}
+    cut = table.periods_on(table.days_in(touched) - set(whole_days))
     refusal = f"The batch for {table.name} has rows outside {scope}"
     time = table.time_column
     batch = table.align(rows).withColumn(time, F.when(inside, F.col(time)).otherwise(F.raise_error(refusal)))
