@@ -54,6 +54,14 @@ def test_files_that_drift_line_up_in_one_table(spark, warehouse, drifting_files,
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_an_undeclared_column_keeps_its_type_from_one_run_to_the_next(warehouse, tmp_path):
+    publish(tmp_path, "yellow_tripdata_2023-01", ["2023-01-01"], badge=pa.array([7], pa.int8()))
+    publish(tmp_path, "yellow_tripdata_2023-02", ["2023-02-01"] * 2, badge=["5000000000", "n/a"])
+    for day in ("2023-01-01", "2023-02-01"):
+        ingest_trips(warehouse, str(tmp_path), TimeWindow.day(day), FIRST_LOAD)
+    assert values(warehouse.table(RAW).read(), "badge") == [7, 5_000_000_000, None]
+
+
 def test_drift_is_reported_against_the_previous_file_of_the_type(spark, drifting_files):
     drift = bag(schema_drift(spark, drifting_files), "file_name", "column_name", "drift", "missing_count")
     assert {

@@ -5,6 +5,7 @@ import pytest
 
 from tests.build import FIRST_LOAD, bag, publish, raw, trip, values
 from tripmill import RunRequest, Sources, TimeWindow, Warehouse, cli, run
+from tripmill.operators.checks import SqlCheck, check_positive
 from tripmill.plans import maintenance, repairs
 from tripmill.plans.catch_up import catch_up
 from tripmill.plans.run import CHECK_LOG
@@ -59,6 +60,14 @@ def test_a_failed_check_blocks_the_report_only_on_request(spark, warehouse):
     assert [check.column_name for check in failed] == ["trip_distance", "total_distance", "avg_trip_distance"]
 
 
+def test_checks_of_the_callers_own_are_recorded_and_can_block(warehouse, sources):
+    own = [check_positive("fare_amount"), SqlCheck("three_trips", "SELECT count(*) FROM staging_trips", expected=3)]
+    result = run(warehouse, replace(JANUARY, extra_checks={STAGED.name: own}, stop_on_failed_checks=True), sources)
+    assert list(result.statuses.values()) == ["passed", "passed", "failed", "skipped"]
+    recorded = set(bag(warehouse.table(CHECK_LOG).read(), "check_name", "observed", "passed"))
+    assert {("positive", 0, True), ("three_trips", 2, False)} < recorded
+
+
 def test_a_run_does_not_take_a_missing_layer_for_an_empty_one(warehouse):
     with pytest.raises(LookupError):
         run(warehouse, replace(JANUARY, start_from="report"))

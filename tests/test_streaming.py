@@ -1,5 +1,6 @@
 """Streams that crash after a write and before their checkpoint, and rows that arrive in awkward orders."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.build import NAN, at, bag, frame, publish, raw, trip, values
 from tests.compare import assert_matches_sql
-from tripmill import Warehouse
+from tripmill import RunRequest, Warehouse, run
 from tripmill.plans.ingestion import MALFORMED_RECORDS
 from tripmill.plans.sql import INGEST_MONTHLY_TRIPS
 from tripmill.plans.tables import LOOKUP, RAW, REPORT, STAGED
@@ -75,6 +76,16 @@ def test_a_newer_copy_takes_a_trip_out_of_its_old_group(spark, rig):
     }
 
 
+def test_a_streamed_copy_does_not_displace_a_newer_one_from_a_batch_run(spark, rig):
+    create_replace(standard_lookup(spark), rig.warehouse.table(LOOKUP))
+    create_replace(raw(spark, [trip("2023-01-05", load=2, tip_amount=2.0)]), rig.warehouse.table(RAW))
+    job = layers.live_layers(rig.warehouse, rig.stream())
+    rig.deliver(job, raw(spark, [trip("2023-01-05")]))
+    run(rig.warehouse, RunRequest(start_from="staging"))
+    rig.deliver(job, raw(spark, [trip("2023-01-05", load=1, tip_amount=1.0)]))
+    assert values(rig.warehouse.table(STAGED).read(), "tip_amount") == [2.0]
+
+
 def test_the_earliest_sending_of_a_record_is_the_accepted_one(spark, rig):
     def received(*records):
         return frame(spark, RECORDS, [(n, at(f"2023-03-12 {time}"), "yellow", text) for n, time, text in records])
@@ -149,6 +160,14 @@ def test_refunds_match_charges_that_arrive_after_them(spark, rig):
     ]
 
 
+def test_a_long_running_stream_merges_its_small_files(spark, rig):
+    job = replace(activity.zone_demand(rig.warehouse, rig.stream().repartition(40)), tidy_every=2)
+    for day in ("2023-01-05", "2023-01-06"):
+        rig.deliver(job, raw(spark, [trip(day, minutes) for minutes in range(80)]))
+    ledger = rig.warehouse.table(activity.DEMAND_LEDGER).read()
+    assert (len(ledger.inputFiles()), ledger.count()) == (1, 160)
+
+
 def test_refunds_match_at_both_ends_of_the_calendar(spark, rig):
     entries = [trip(pickup, fare_amount=fare) for pickup in ("0001-01-01", "9999-12-31") for fare in (5.0, -5.0)]
     rig.deliver(activity.refund_matches(rig.warehouse, rig.stream(), rig.stream()), raw(spark, entries))

@@ -21,6 +21,9 @@ CELL = (*SHARED, "x", "y")
 # The side of a block, in cells. Larger blocks have fewer trips on their rim but more to sort.
 BLOCK_CELLS = 240
 
+# A chain is joined up in stretches of this many cells first, so a very long one is spread over many tasks.
+STRETCH_CELLS = 20_000
+
 # From a cell to half of its eight neighbours; the other half reach it in turn.
 FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -31,7 +34,7 @@ def linked_pairs(staged: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataF
     A trip is compared only with those in the few cells within its reach, so the work stays in proportion
     to the pairs that are found.
     """
-    trips = _in_cells(_with_company(staged.select(*TRIP_KEY, "vendor_id"), tolerance), tolerance)
+    trips = materialize(_in_cells(_with_company(staged.select(*TRIP_KEY, "vendor_id"), tolerance), tolerance))
     first, second = (
         trips.selectExpr(
             *CELL, f"pickup_datetime AS {side}_pickup", f"dropoff_datetime AS {side}_dropoff", f"vendor_id AS {side}_by"
@@ -67,10 +70,11 @@ def linked_clusters(trips: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> Dat
         _cell_name(F.col("x") - F.col("dx"), F.col("y") - F.col("dy")).alias("one"),
         _cell_name(F.col("x"), F.col("y")).alias("other"),
         *SHARED,
+        F.expr(f"x div {STRETCH_CELLS} AS stretch"),
     )
     members = (
         points.withColumn("node", _cell_name(F.col("x"), F.col("y")))
-        .join(connected_components(links, near=SHARED), "node", "left")
+        .join(connected_components(links, near=[*SHARED, "stretch"]), "node", "left")
         .select(*TRIP_KEY, F.coalesce("component", "node").alias("component"))
     )
     clusters = (

@@ -29,10 +29,10 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 
 def common_type(kinds: Iterable[DataType]) -> DataType:
-    """The narrowest type that can hold values of all `kinds`; text where nothing else can."""
+    """A type for values of all `kinds`: the widest of their family, which leaves room for later ones, or text."""
     distinct = {kind for kind in kinds if kind != NullType()}
-    if len(distinct) == 1:
-        return distinct.pop()
+    if len(distinct) == 1 and not isinstance(only := next(iter(distinct)), (IntegralType, *FLOATING_TYPES)):
+        return only
     families = ((IntegralType, LongType()), (NumericType, DoubleType()), (TIME_TYPES, TimestampNTZType()))
     for family, widest in families:
         if distinct and all(isinstance(kind, family) for kind in distinct):

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -15,16 +16,20 @@ ship_with_tasks(__name__)
 def connected_components(links: DataFrame, near: Sequence[str]) -> DataFrame:
     """`node` and `component`, the smallest node that it is connected to, for every linked node.
 
-    `links` has the text columns `one` and `other`. Links are first joined up within Arrow batches, which
-    settles every component whose links all agree in the `near` columns and fit in a batch. What is left
-    is finished by alternating large-star and small-star steps (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014), whose number grows with the logarithm of the longest chain.
+    `links` has the text columns `one` and `other`. Links that agree in the `near` columns are first joined
+    into pieces within Arrow batches. Only the bridges between pieces then go through alternating large-star
+    and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose number
+    grows with the logarithm of the longest chain of pieces.
     """
     batches = links.hint("rebalance", *near).sortWithinPartitions(*near, "one").select("one", "other")
-    pairs = materialize(batches.mapInPandas(_link_to_smallest, "node string, component string"))
-    while not _is_settled(pairs):
-        pairs = materialize(_small_star(_large_star(pairs)))
-    return pairs.union(pairs.select("component", "component").distinct())
+    pieces = materialize(batches.mapInPandas(_join_into_pieces, "node string, piece string"))
+    members = pieces.groupBy("node").agg(F.min("piece").alias("first_piece"))
+    shared = pieces.join(members, "node").where("piece != first_piece")
+    bridges = materialize(shared.selectExpr("piece AS node", "first_piece AS component").distinct())
+    while not _is_settled(bridges):
+        bridges = materialize(_small_star(_large_star(bridges)))
+    joined = members.join(broadcast_if_small(bridges.toDF("first_piece", "component")), "first_piece", "left")
+    return joined.selectExpr("node", "ifnull(component, first_piece) AS component")
 
 
 def _is_settled(pairs: DataFrame) -> bool:
@@ -52,7 +57,7 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _link_to_smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _join_into_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         codes, names = pd.factorize(pd.concat([batch["one"], batch["other"]]), sort=True)
         one, other = codes.reshape(2, -1)
@@ -61,5 +66,4 @@ def _link_to_smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
             while (root != root[root]).any():
                 root = root[root]
-        linked = root != np.arange(len(names))
-        yield pd.DataFrame({"node": names[linked], "component": names[root[linked]]})
+        yield pd.DataFrame({"node": names, "piece": names[root]})

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill import schemas
@@ -13,7 +13,7 @@ from tripmill.runtime import concurrently, snapshot
 from tripmill.sources import monthly, records
 from tripmill.sources.monthly import TAXI_TYPES, MonthlyFile
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.table import Table, TableSpec
 from tripmill.warehouse.writers import create_replace, write_append
 from tripmill.windows import TimeWindow
 
@@ -34,29 +34,35 @@ def ingest_trips(
     and `NothingToLoad` is raised. Returns what became of each requested file.
     """
     files = monthly.requested_files(warehouse.spark, source_folder, window, taxi_types)
-    write = partial(create_replace if replace else write_append, table=warehouse.table(RAW))
-    return load_files(warehouse.spark, files, run_time, write)
+    if replace:
+        return load_files(files, run_time, warehouse.table(RAW), create_replace, keep_types=False)
+    return load_files(files, run_time, warehouse.table(RAW), write_append)
 
 
 def load_files(
-    spark: SparkSession,
     files: list[MonthlyFile],
     run_time: datetime,
-    write: Callable[[DataFrame], object],
+    table: Table,
+    write: Callable[[DataFrame, Table], None],
+    keep_types: bool = True,
     name_column: str | None = None,
 ) -> list[MonthlyFile]:
-    """`write` the rows of the readable `files` in one job, and return the files with their final status.
+    """`write` the rows of the readable `files` to `table` in one job, and return the files with their final status.
+
+    With `keep_types`, a column that the table already has keeps its type, and values that do not fit become null.
 
     Damage inside a file shows only when the job reaches it. The write is then tried again without that
     file, so that sound deliveries never pay for a trial read.
     """
+    table.recover()
+    stored = table.schema if keep_types and table.exists() else None
     try:
-        write(monthly.scan_files(spark, files, run_time, name_column))
+        write(monthly.scan_files(table.spark, files, run_time, name_column, stored), table)
     except Exception as error:
         if not monthly.is_file_fault(error):
             raise
-        files = monthly.verify_files(spark, files)
-        write(monthly.scan_files(spark, files, run_time, name_column))
+        files = monthly.verify_files(table.spark, files)
+        write(monthly.scan_files(table.spark, files, run_time, name_column, stored), table)
     return files
 
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tripmill.functions.times import date_of, on_days, wall_clock
 from tripmill.operators.checks import count_violations
 from tripmill.plans.report import daily_report
-from tripmill.plans.staging import is_valid, stage_trips
-from tripmill.plans.tables import CORE_TABLES, DECLARED_CHECKS, LOOKUP, RAW, REPORT, STAGED
+from tripmill.plans.staging import is_valid, stage_for
+from tripmill.plans.tables import CORE_TABLES, DECLARED_CHECKS, RAW, REPORT, STAGED
 from tripmill.runtime import literal_rows, materialize, snapshot
-from tripmill.schemas import BIGINT, DATE, LOAD_KEY, TIMESTAMP, schema_of
+from tripmill.schemas import BIGINT, DATE, TIMESTAMP, schema_of
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.table import TableSpec
-from tripmill.warehouse.writers import delete_insert, delete_where, replace_days, write_append
+from tripmill.warehouse.writers import delete_where, replace_days, write_append
 from tripmill.windows import HISTORY, TimeWindow
 
 LOAD_MARKS = TableSpec("operations.load_marks", schema=schema_of(loaded_through=TIMESTAMP))
@@ -59,8 +59,10 @@ def roll_back_load(warehouse: Warehouse, taxi_type: str, extracted_at: datetime)
 
     affected = {row.day: row.rows for row in _days_with(warehouse, of_load).collect()}
     changes = _rebuild(warehouse, affected, "removed_rows", ~of_load)
-    delete_insert(load, warehouse.table(ROLLED_BACK), LOAD_KEY)
-    delete_where(raw, of_load)
+    if not load.isEmpty():
+        delete_where(warehouse.table(ROLLED_BACK), of_load)
+        write_append(load, warehouse.table(ROLLED_BACK))
+        delete_where(raw, of_load)
     return changes
 
 
@@ -72,8 +74,7 @@ def publish_checked_days(warehouse: Warehouse, window: TimeWindow = HISTORY) ->
     """
     warehouse.recover(CORE_TABLES)
     window = window.whole_days()
-    staged = stage_trips(warehouse.table(RAW).read_window(window), warehouse.table(LOOKUP).read(), window)
-    with snapshot(staged) as candidates:
+    with snapshot(stage_for(warehouse, warehouse.built(RAW).read_window(window), window)) as candidates:
         dated = candidates.withColumn("pickup_date", date_of("pickup_datetime"))
         verdicts = materialize(
             count_violations(dated, DECLARED_CHECKS[STAGED], by=["pickup_date"])
@@ -89,7 +90,7 @@ def publish_checked_days(warehouse: Warehouse, window: TimeWindow = HISTORY) ->
 def _days_with(warehouse: Warehouse, condition: Column) -> DataFrame:
     """Each pickup `day` that has valid raw rows which meet `condition`, with those `rows` and their `latest_load`."""
     return (
-        warehouse.table(RAW)
+        warehouse.built(RAW)
         .read_window(HISTORY)
         .where(is_valid() & condition)
         .groupBy(date_of("pickup_datetime").alias("day"))
@@ -103,7 +104,7 @@ def _rebuild(warehouse: Warehouse, rows_by_day: dict[date, int], count_name: str
     counts = literal_rows(warehouse.spark, rows_by_day.items(), schema_of(pickup_date=DATE, **{count_name: BIGINT}))
     before = materialize(_day_totals(warehouse, days, "before"))
     raw = warehouse.table(RAW).read_days(days).where(counted)
-    _publish(warehouse, stage_trips(raw, warehouse.table(LOOKUP).read()), days)
+    _publish(warehouse, stage_for(warehouse, raw), days)
     return (
         counts.join(before, "pickup_date", "left")
         .join(_day_totals(warehouse, days, "after"), "pickup_date", "left")

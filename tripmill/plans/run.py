@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -11,12 +11,13 @@ from itertools import chain, groupby
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.operators.checks import run_checks
+from tripmill.operators.checks import Check, SqlCheck, run_checks, run_sql_checks
 from tripmill.plans.ingestion import ingest_trips
 from tripmill.plans.report import daily_report
-from tripmill.plans.staging import stage_trips
+from tripmill.plans.staging import stage_for
 from tripmill.plans.tables import CORE_TABLES, DECLARED_CHECKS, LOOKUP, RAW, REPORT, STAGED
 from tripmill.runtime import background, concurrently, literal_rows
 from tripmill.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema_of
@@ -73,6 +74,7 @@ class RunRequest:
         checks_only: Check the stored tables and write nothing.
         stop_on_failed_checks: Skip the remaining tables once a check fails. No write is undone.
         check_window_only: Check just the window's rows, so that checks do not slow down as history grows.
+        extra_checks: By table name, checks of the caller's own. They count just like the declared ones.
     """
 
     window: TimeWindow = HISTORY
@@ -84,10 +86,13 @@ class RunRequest:
     checks_only: bool = False
     stop_on_failed_checks: bool = False
     check_window_only: bool = False
+    extra_checks: Mapping[str, Sequence[Check | SqlCheck]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.start_from not in STARTING_POINTS:
             raise ValueError(f"A run starts from one of {', '.join(STARTING_POINTS)}, not {self.start_from!r}")
+        if unknown := self.extra_checks.keys() - {spec.name for spec in CORE_TABLES}:
+            raise ValueError(f"A run does not check {', '.join(sorted(unknown))}")
 
     @property
     def tables(self) -> tuple[TableSpec, ...]:
@@ -160,10 +165,10 @@ def _build(warehouse: Warehouse, spec: TableSpec, request: RunRequest, sources:
         return []
 
     if spec == STAGED:
-        raw = _upstream(warehouse, RAW).read_window(window)
-        rows, replace_window = stage_trips(raw, _upstream(warehouse, LOOKUP).read(), window), replace_time_window
+        raw = warehouse.built(RAW).read_window(window)
+        rows, replace_window = stage_for(warehouse, raw, window), replace_time_window
     else:
-        staged = _upstream(warehouse, STAGED).read_window(window.whole_days())
+        staged = warehouse.built(STAGED).read_window(window.whole_days())
         rows, replace_window = daily_report(staged), replace_date_window
     if request.full_refresh:
         create_replace(rows, table)
@@ -172,14 +177,6 @@ def _build(warehouse: Warehouse, spec: TableSpec, request: RunRequest, sources:
     return []
 
 
-def _upstream(warehouse: Warehouse, spec: TableSpec) -> Table:
-    """A table that must be there: reading a mistyped warehouse as empty would clear the window."""
-    table = warehouse.table(spec)
-    if not table.exists():
-        raise LookupError(f"{spec.name} has not been built yet; start the run from an earlier layer")
-    return table
-
-
 def _load_lookup(table: Table, source: str | DataFrame | None) -> None:
     if isinstance(source, DataFrame):
         create_replace(source, table)
@@ -189,17 +186,26 @@ def _load_lookup(table: Table, source: str | DataFrame | None) -> None:
         create_replace(standard_lookup(table.spark), table)
 
 
+def _evaluate(warehouse: Warehouse, spec: TableSpec, request: RunRequest) -> list[Row]:
+    """The results of a table's checks, as rows of `CHECK_RESULT`."""
+    checks = [*DECLARED_CHECKS.get(spec, ()), *request.extra_checks.get(spec.name, ())]
+    results = []
+    if on_columns := [check for check in checks if not isinstance(check, SqlCheck)]:
+        table, in_window = warehouse.table(spec), request.check_window_only and spec.time_column
+        rows = table.read_window(request.window.whole_days()) if in_window else table.read()
+        results += run_checks(rows, spec.name, on_columns).collect()
+    if in_sql := [check for check in checks if isinstance(check, SqlCheck)]:
+        place = (F.lit(spec.name).alias("table_name"), F.lit("*").alias("column_name"))
+        results += run_sql_checks(warehouse.sql, in_sql).select(*place, "*").collect()
+    return results
+
+
 def _check(warehouse: Warehouse, spec: TableSpec, request: RunRequest) -> list[Row]:
-    if spec not in DECLARED_CHECKS:
-        return []
-    table = warehouse.table(spec)
-    in_window = request.check_window_only and spec.time_column
-    rows = table.read_window(request.window.whole_days()) if in_window else table.read()
-    results = run_checks(rows, spec.name, DECLARED_CHECKS[spec]).collect()
+    results = _evaluate(warehouse, spec, request)
     for result in results:
         if not result.passed:
             log.warning("%s.%s fails %s: %d found", spec.name, result.column_name, result.check_name, result.observed)
-    if not request.checks_only:
+    if results and not request.checks_only:
         stamped = [(request.run_time, request.window.start, request.window.end, *result) for result in results]
         write_append(literal_rows(warehouse.spark, stamped, CHECK_LOG.schema), warehouse.table(CHECK_LOG))
     return results

@@ -1,12 +1,16 @@
 """From raw rows to staged trips: clean, keep the latest copy of each trip, name its payment type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.columns import without_nan
 from tripmill.operators.dedup import keep_first, mark_first
 from tripmill.operators.joins import enrich_lookup
+from tripmill.plans import tables
 from tripmill.schemas import DECLARED, STAGED, TRIP_KEY, TRIP_VALUES
+from tripmill.warehouse.catalog import Warehouse
 from tripmill.windows import HISTORY, TimeWindow
 
 UNKNOWN = "unknown"
@@ -48,12 +52,19 @@ def project_staging(winners: DataFrame, lookup: DataFrame, *also: str) -> DataFr
     return named.withColumn("row_number", F.expr("1L")).selectExpr(*STAGED.names, *also)
 
 
-def stage_trips(raw: DataFrame, lookup: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:
-    """One row per trip with a pickup in `window`, at the cost of one shuffle.
+def stage_trips(raw: DataFrame, lookup: DataFrame, window: TimeWindow = HISTORY, also: Sequence[str] = ()) -> DataFrame:
+    """One row per trip with a pickup in `window`, at the cost of one shuffle. `also` names raw columns to keep.
 
     The pickup time is part of the trip key, so staging adjacent windows equals staging their union.
     """
-    return project_staging(dedup_latest(filter_valid_trips(raw, window)), lookup)
+    return project_staging(dedup_latest(filter_valid_trips(raw, window)), lookup, *also)
+
+
+def stage_for(warehouse: Warehouse, raw: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:
+    """`stage_trips` with the stored lookup, and with the load times if a stream has made the staged table keep them."""
+    staged = warehouse.table(tables.STAGED)
+    also = ["extracted_at"] if staged.exists() and "extracted_at" in staged.schema.names else []
+    return stage_trips(raw, warehouse.built(tables.LOOKUP).read(), window, also)
 
 
 def judge_rows(raw: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:

@@ -135,12 +135,17 @@ def add_provenance(rows: DataFrame, taxi_type: str, extracted_at: datetime) -> D
 
 
 def scan_files(
-    spark: SparkSession, files: Sequence[MonthlyFile], run_time: datetime, name_column: str | None = None
+    spark: SparkSession,
+    files: Sequence[MonthlyFile],
+    run_time: datetime,
+    name_column: str | None = None,
+    stored: StructType | None = None,
 ) -> DataFrame:
     """Every row of the readable `files` in the raw table's shape. Undeclared columns pass through.
 
     A file's load time is `run_time` plus its position in microseconds, so that later files win when
-    trips are deduplicated. `name_column`, if given, receives the name of each row's file.
+    trips are deduplicated. `name_column`, if given, receives the name of each row's file. An undeclared
+    column gets its type in `stored`, or else the widest type of the kinds that the files use for it.
     """
     frames = []
     for position, rows in read_files(spark, files).items():
@@ -150,7 +155,8 @@ def scan_files(
 
     seen = merged_schema(frame.schema for frame in frames)
     optional = [field for field in OPTIONAL if field.name in seen.names]
-    undeclared = [field for field in seen if field.name not in RAW.names]
+    known = {field.name: field for field in stored or ()}
+    undeclared = [known.get(field.name, field) for field in seen if field.name not in RAW.names]
     shape = StructType(DECLARED.fields + optional + undeclared)
     return union_by_name([conform_schema(frame, shape) for frame in frames])
 

@@ -71,7 +71,7 @@ def zone_demand(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
         windows = sliding_demand(ledger.read_days(_with_neighbours(days, ONE_DAY)).distinct())
         replace_days(windows.where(on_days("window_start", days)), warehouse.table(ZONE_DEMAND), days)
 
-    return StreamJob(warehouse, "zone_demand", _zoned_trip_keys(raw), handle, [ZONE_DEMAND])
+    return StreamJob(warehouse, "zone_demand", _zoned_trip_keys(raw), handle, [DEMAND_LEDGER, ZONE_DEMAND])
 
 
 def sliding_demand(trips: DataFrame) -> DataFrame:
@@ -92,9 +92,10 @@ def busy_spells(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     Spells are kept day by day and then joined across midnight, so a zone that is never idle does not make
     a batch read back through its whole history of trips.
     """
+    tables = (SPELL_LEDGER, SPELLS_BY_DAY, BUSY_SPELLS)
 
     def handle(batch: MicroBatch) -> None:
-        ledger, by_day, spells = map(warehouse.table, (SPELL_LEDGER, SPELLS_BY_DAY, BUSY_SPELLS))
+        ledger, by_day, spells = map(warehouse.table, tables)
         days = _record(batch, ledger)
         if not days:
             return
@@ -109,7 +110,7 @@ def busy_spells(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
         joined = join_spans(pieces, [ZONE], "spell_start", "spell_end", SPELL_GAP_SECONDS)
         replace_time_window(joined.where(window.contains("spell_start") & (joined.trip_count > 1)), spells, window)
 
-    return StreamJob(warehouse, "busy_spells", _zoned_trip_keys(raw), handle, [SPELLS_BY_DAY, BUSY_SPELLS])
+    return StreamJob(warehouse, "busy_spells", _zoned_trip_keys(raw), handle, tables)
 
 
 def spells_within_days(trips: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def refund_matches(warehouse: Warehouse, charges: DataFrame, refunds: DataFrame)
         .withColumns({"is_refund": fare < 0, "fare_amount": F.abs(fare)})
         .select(*TRIP_KEY, "extracted_at", "is_refund")
     )
-    return StreamJob(warehouse, "refund_matches", both_sides, handle, [REFUND_MATCHES])
+    return StreamJob(warehouse, "refund_matches", both_sides, handle, [REFUND_LEDGER, REFUND_MATCHES])
 
 
 def first_refunds(entries: DataFrame) -> DataFrame:

@@ -60,9 +60,8 @@ def file_intake(warehouse: Warehouse, landing_folder: str) -> StreamJob:
             parts[MonthlyFile.named_in(path)].append(path)
         files = [replace(file, paths=tuple(paths)) for file, paths in parts.items() if file]
         files = open_files(spark, sorted(files, key=MonthlyFile.load_order))
-        append = partial(batch.append_once, table=warehouse.table(RAW))
         try:
-            load_files(spark, files, datetime.now(), append, name_column="source_file")
+            load_files(files, datetime.now(), warehouse.table(RAW), batch.append_once, name_column="source_file")
         except NothingToLoad:
             log.warning("No readable trip file has landed in %s", landing_folder)
 

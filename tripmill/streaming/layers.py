@@ -32,11 +32,13 @@ def live_layers(warehouse: Warehouse, raw: DataFrame, with_report: bool = True)
     The staged table also keeps each trip's `extracted_at`, so that an older copy which arrives later loses.
     It is the job's only state, which is why no row is ever too late. The report is summed anew for the
     partitions that a batch touches, so a trip that changes its group is taken back from the old one.
+
+    Trips that were staged before the first stream have no load time, and lose to any streamed copy.
     """
 
     def handle(batch: MicroBatch) -> None:
         staged = warehouse.table(STAGED)
-        copies = project_staging(filter_valid_trips(batch.rows), warehouse.table(LOOKUP).read(), "extracted_at")
+        copies = project_staging(filter_valid_trips(batch.rows), warehouse.built(LOOKUP).read(), "extracted_at")
         periods = merge_by_precedence(copies, staged, TRIP_KEY, precedence())
         if with_report:
             replace_days(daily_report(staged.read(periods)), warehouse.table(REPORT), staged.days_in(periods))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.folders import Folder, WorkFolder, scratch_folder
+from tripmill.folders import WorkFolder, scratch_folder
 from tripmill.functions.times import date_of
 from tripmill.runtime import concurrently
 from tripmill.sources.monthly import MonthlyFile
@@ -29,7 +29,7 @@ class Feed:
     """Instalments that wait to be moved into a landing folder."""
 
     waiting: WorkFolder
-    landing: Folder
+    landing: WorkFolder
     schema: StructType | None = None
 
     @classmethod
@@ -66,9 +66,14 @@ class Feed:
 
 
 def replay(job: StreamJob, *feeds: Feed) -> None:
-    """Land one instalment of each feed at a time. After each, the job is started, catches up and stops."""
+    """Land one instalment of each feed at a time. After each, the job is started, catches up and stops.
+
+    The feeds are used up afterwards, and their copies of the data removed.
+    """
     for name in sorted({name for feed in feeds for name in feed.waiting.names() if name[0] not in "._"}):
         for feed in feeds:
             if name in feed.waiting.names():
                 feed.waiting.hand_over(name, feed.landing)
         job.catch_up()
+    for feed in feeds:
+        feed.landing.discard()

@@ -5,7 +5,7 @@ therefore makes its writes repeatable, either by their nature or through `MicroB
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmill.folders import Folder
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.table import Table, TableSpec
-from tripmill.warehouse.writers import delete_where, write_append
+from tripmill.warehouse.writers import delete_where, merge_small_files, write_append
 
 STREAMS_FOLDER = "_streams"
 BATCH_TAG = "stream_batch"
@@ -48,14 +48,16 @@ class StreamJob:
         handle: Writes one batch. Repeating it must not change the tables.
         tables: The tables that `handle` writes; interrupted writes to them are finished before a start.
         output_mode: `update` if `source` is an aggregation.
+        tidy_every: The number of batches after which the small files in `tables` are merged.
     """
 
     warehouse: Warehouse
     name: str
     source: DataFrame
     handle: Callable[[MicroBatch], None]
-    tables: Iterable[TableSpec]
+    tables: Sequence[TableSpec]
     output_mode: str = "append"
+    tidy_every: int = 50
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the stored progress: at an interval such as `1 minute`, or just over what has arrived."""
@@ -64,6 +66,9 @@ class StreamJob:
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             self.handle(MicroBatch(rows, f"{stream_id}-{batch_id}", self._note_attempt(batch_id)))
+            if (batch_id + 1) % self.tidy_every == 0:
+                for spec in self.tables:
+                    merge_small_files(self.warehouse.table(spec))
 
         return (
             self.source.writeStream.foreachBatch(handle)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from datetime import datetime
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,9 @@ from tripmill.operators.columns import union_by_name
 from tripmill.warehouse.periods import GRAINS
 from tripmill.warehouse.table import Table, TableSpec, WriteListener
 
+# All warehouses of a session give their tables the same aliases while a query is analysed.
+_ALIASES_IN_USE = Lock()
+
 
 class Warehouse:
     """The tables under `root`. The table `staging.trips` lies in `<root>/staging/trips`.
@@ -55,6 +60,13 @@ class Warehouse:
         self._open_layer(spec.layer)
         return Table(spec, self.root, self._prefix, self._grain, self._on_write)
 
+    def built(self, spec: TableSpec) -> Table:
+        """A table that must be there: taking a mistyped warehouse for an empty one would clear later layers."""
+        table = self.table(spec)
+        if not table.exists():
+            raise LookupError(f"{spec.name} has not been built yet; start a run from an earlier layer")
+        return table
+
     def recover(self, specs: Iterable[TableSpec]) -> None:
         """Finish any write to these tables that was interrupted. Jobs call this before they read."""
         for spec in specs:
@@ -78,16 +90,12 @@ class Warehouse:
         values, never pasted into the text; a datetime is wall-clock time and a list is an array.
         """
         aliases = {name.replace(".", "_"): name for name in self.names()}
-        used = [alias for alias in aliases if alias in text.lower()]
-        for alias in used:
-            table = self.table(aliases[alias])
-            rows = table.read() if table.has_adopted_files() else self.spark.table(table.sql_name)
-            rows.createOrReplaceTempView(alias)
-        try:
+        with _ALIASES_IN_USE, ExitStack() as cleanup:
+            for alias in [alias for alias in aliases if alias in text.lower()]:
+                table = self.table(aliases[alias])
+                (table.read() if table.has_adopted_files() else self.spark.table(table.sql_name)).createTempView(alias)
+                cleanup.callback(self.spark.catalog.dropTempView, alias)
             return self.spark.sql(text, args={name: _bound(v) for name, v in (parameters or {}).items()})
-        finally:
-            for alias in used:
-                self.spark.catalog.dropTempView(alias)
 
     def row_counts(self, specs: Iterable[TableSpec | str] | None = None) -> DataFrame:
         """`table_name` and `row_count` of the given tables, by default all. Only file footers are read."""
@@ -99,10 +107,12 @@ class Warehouse:
         if layer in self._open_layers:
             return
         database, path = quoted(self._prefix + layer), self.root.child(layer).path
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", args={"path": path})
-        location = dict(self.spark.sql(f"DESCRIBE DATABASE {database}").collect())["Location"]
-        if Folder(self.spark, unquote(location)).path != path:
-            raise ValueError(f"The database {database} lies in {location}; choose another environment")
+        if self.spark.catalog.databaseExists(database):
+            location = self.spark.catalog.getDatabase(database).locationUri
+            if Folder(self.spark, unquote(location)).path != path:
+                raise ValueError(f"The database {database} lies in {location}; choose another environment")
+        else:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", args={"path": path})
         self._open_layers.add(layer)
 
 

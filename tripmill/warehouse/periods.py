@@ -36,10 +36,13 @@ class Grain:
     days_with: Callable[[date], list[date]]
     gather_from_bytes: int
 
+    def period_named(self, folder_name: str) -> Period:
+        """The period of a partition folder."""
+        return _parse_period(folder_name.removeprefix(f"{self.column}="))
+
     def periods_among(self, folder_names: Collection[str]) -> set[Period]:
         """The periods that have a partition folder among `folder_names`."""
-        prefix = f"{self.column}="
-        return {_parse_period(name.removeprefix(prefix)) for name in folder_names if name.startswith(prefix)}
+        return {self.period_named(name) for name in folder_names if name.startswith(f"{self.column}=")}
 
     def is_in(self, periods: Collection[Period]) -> Column:
         """Whether the partition column holds one of `periods`. Spark opens no other partition."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -110,6 +111,11 @@ class Table:
         stored = grain.periods_among(self.folder.names())
         return stored & self.periods_on(window.days()) if window else stored
 
+    def file_counts(self) -> dict[Period, int]:
+        """The number of files in each period that has any."""
+        files, grain = self._partitions.inputFiles(), self.grain
+        return Counter(grain.period_named(file.split("/")[-2]) if grain else None for file in files)
+
     def periods_of(self, rows: DataFrame) -> set[Period]:
         """The periods in which `rows` belong. The calendar bounds their number."""
         return {row[0] for row in rows.select(self.period()).distinct().collect()}
@@ -302,7 +308,7 @@ class Table:
             saved.write_text(CLEARED_FILE, "")
             self._notify(self.name, "cleared")
         saved.child("rows").move_data_files(self.folder)
-        self._register_partitions(grain)
+        self._register_partitions(grain, saved.child("rows"))
         self._notify(self.name, "replaced")
         saved.write_text(FINISHED_FILE, "")
 
@@ -349,11 +355,11 @@ class Table:
         )
         self._looked_up = None
         if with_partitions and grain and grain.periods_among(self.folder.names()):
-            self._register_partitions(grain)
+            self._register_partitions(grain, self.folder)
 
-    def _register_partitions(self, grain: Grain | None) -> None:
-        """Show the catalog the files that were not written through it."""
-        stored = grain.periods_among(self.folder.names()) if grain else ()
+    def _register_partitions(self, grain: Grain | None, listed_in: Folder) -> None:
+        """Show the catalog files that were not written through it, in the partitions that a folder lists."""
+        stored = grain.periods_among(listed_in.names()) if grain else ()
         if stored:
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {' '.join(map(grain.partition, stored))}")
         else:

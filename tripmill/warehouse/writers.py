@@ -24,6 +24,9 @@ from tripmill.windows import TimeWindow
 BULK_BYTES = 2**17
 BULK_SHARE = 0.1
 
+MOST_SMALL_FILES = 64
+SMALL_FILE_BYTES = 4 * 2**20
+
 
 class BatchRefused(ValueError):
     """The batch breaks a rule of its write strategy. The table is as it was."""
@@ -88,8 +91,9 @@ def delete_insert(rows: DataFrame, table: Table, key: Sequence[str]) -> None:
     """Delete every stored row whose `key` occurs in `rows`, then insert `rows`. Null keys match."""
     _prepare(table, rows)
     arriving = PeriodWatch(table.align(rows), table.period())
-    with snapshot(arriving.rows, table.spark) as batch:
-        _replace_matches(batch, table, batch.select(*key).distinct(), arriving.periods())
+    # Stored on their own, the few keys of even a large batch are seen to be small enough to broadcast.
+    with snapshot(arriving.rows, table.spark) as batch, snapshot(batch.select(*key).distinct()) as keys:
+        _replace_matches(batch, table, keys, arriving.periods())
 
 
 def merge_upsert(rows: DataFrame, table: Table, primary_key: Sequence[str]) -> None:
@@ -137,6 +141,21 @@ def merge_by_precedence(
     return arriving
 
 
+def merge_small_files(table: Table, most_files: int = MOST_SMALL_FILES) -> None:
+    """Rewrite, with the same rows, the periods that appends have left with more than `most_files` small files."""
+    table.recover()
+    if not table.exists() or table.has_adopted_files():
+        return
+    crowded = {
+        period
+        for period, files in table.file_counts().items()
+        if files > most_files and input_bytes(table.read([period])) < files * SMALL_FILE_BYTES
+    }
+    if crowded:
+        rows = table.read(crowded).withColumn("_period", table.period())
+        table.rewrite(rows.hint("rebalance", "_period").drop("_period"), crowded)
+
+
 def create_view(view: Table, query: str) -> None:
     """Define or redefine a view. It stores no rows and shows what its tables hold when it is read."""
     view.spark.sql(f"CREATE OR REPLACE VIEW {view.sql_name} AS {query}")
