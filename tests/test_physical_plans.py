@@ -8,6 +8,7 @@ from tripmill import TimeWindow
 from tripmill.analytics import queries as analytics
 from tripmill.plans.tables import RAW
 from tripmill.quality import queries as quality
+from tripmill.warehouse.writers import write_append
 
 
 def plan_of(rows):
@@ -19,8 +20,21 @@ def test_staging_shuffles_once_and_thins_out_copies_before_that(data):
     assert steps == ["BroadcastHashJoin", "WindowGroupLimit", "Exchange hashpartitioning", "WindowGroupLimit"]
 
 
-def test_a_window_opens_only_its_own_partitions(data):
-    rows = data.warehouse(RAW).table(RAW).read_window(TimeWindow.of("2022-10-20", "2022-12-01"))
+def appended_raw_table(data):
+    table = data.warehouse().table(RAW)
+    write_append(data.raw(), table)
+    return table
+
+
+def taken_in_raw_table(data):
+    table = data.warehouse(RAW).table(RAW)
+    table.take_in_adopted()
+    return table
+
+
+@pytest.mark.parametrize("raw_table", [appended_raw_table, taken_in_raw_table])
+def test_a_window_opens_only_its_own_partitions(data, raw_table):
+    rows = raw_table(data).read_window(TimeWindow.of("2022-10-20", "2022-12-01"))
     scanned = rows.inputFiles()
     assert {re.search(r"part_month=([\d-]+)", file)[1] for file in scanned} == {"2022-10-01", "2022-11-01"}
 

@@ -1,73 +1,90 @@
-"""Logistic regression on categories.
+"""A classifier on categories, which backs off from narrow cells to broad ones.
 
-Rows with the same categories and label are counted first. The trips are thus read once, and the many
-passes of the optimiser run over a table of counts whose size does not grow with them.
+Traits come in order of importance, and each cuts the cells of those before it into narrower ones. A label's
+chance in a cell is its share there, drawn towards its chance in the broader cell. Well-filled cells thus speak
+for themselves, while rare and unseen ones inherit. Fitting is one pass over the trips, and scoring a few lookups.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.folders import Folder
-from tripmill.models.features import NothingToLearn
+from tripmill.models.features import NothingToLearn, category
+from tripmill.operators.joins import enrich_lookup
 from tripmill.runtime import snapshot
 
-HASHED_FEATURES = 1024
 MAX_LABELS = 1000
-MAX_ITERATIONS = 25
-REGULARIZATION = 1e-3
+
+# The number of rows that it takes to trust a cell as much as the broader one.
+BROADER_CELL_ROWS = 50
+
+SHARES_FILE = "shares.json"
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A stored classifier, and the labels, as text, that it can give."""
+    """A stored classifier: each label's share of all rows, and a table of the labels' counts in every cell."""
 
-    regression: LogisticRegressionModel
-    labels: list[str]
+    shares: dict[str, float]
+    cells: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, traits: Mapping[str, Column], label: Column, path: str) -> Classifier:
-        """Learn `label` from the named `traits`, store the model and return the stored copy."""
-        counts = rows.groupBy(*_categories(traits), label.cast("string").alias("name")).count()
-        with snapshot(counts) as counts:
-            labels = sorted(row.name for row in counts.select("name").distinct().take(MAX_LABELS + 1))
-            if not labels:
+    def fit(cls, rows: DataFrame, traits: Sequence[Column], label: Column, path: str) -> Classifier:
+        """Learn `label`, as text, from `traits`, store the model and return the stored copy."""
+        counted = rows.groupBy(*_cells(traits), label.cast("string").alias("label")).count()
+        with snapshot(counted) as counts:
+            totals = dict(sorted(counts.groupBy("label").sum("count").take(MAX_LABELS + 1)))
+            if not totals:
                 raise NothingToLearn("There are no labelled rows to learn from")
-            if len(labels) > MAX_LABELS:
+            if len(totals) > MAX_LABELS:
                 raise ValueError(f"A classifier can tell apart at most {MAX_LABELS} labels")
-            examples = _hashed(counts, traits).withColumn("label", F.array_position(F.lit(labels), counts.name) - 1)
-            regression = LogisticRegression(weightCol="count", maxIter=MAX_ITERATIONS, regParam=REGULARIZATION)
-            regression.fit(examples).save(f"{path}/regression")
-        Folder(rows.sparkSession, path).write_text("labels.json", json.dumps(labels))
+            _count_in_cells(counts, list(totals)).write.parquet(f"{path}/cells")
+        shares = {name: count / sum(totals.values()) for name, count in totals.items()}
+        Folder(rows.sparkSession, path).write_text(SHARES_FILE, json.dumps(shares))
         return cls.load(rows.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """The model that `fit` stored at `path`."""
-        regression = LogisticRegressionModel.load(f"{path}/regression")
-        return cls(regression, json.loads(Folder(spark, path).read_text("labels.json")))
-
-    def predict(self, rows: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
-        """`rows` with `chances`, a map from each label to its probability. Unseen categories count for nothing."""
-        scored = self.regression.transform(_hashed(rows.select("*", *_categories(traits)), traits))
-        chances = F.slice(vector_to_array(scored.probability), 1, len(self.labels))
-        return scored.select(*rows.columns, F.map_from_arrays(F.lit(self.labels), chances).alias("chances"))
-
-
-def _categories(traits: Mapping[str, Column]) -> list[Column]:
-    return [value.alias(f"_{name}") for name, value in traits.items()]
-
-
-def _hashed(rows: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
-    """`rows` with `features`. As text, every value is a category, and so is an unknown one."""
-    texts = {f"_{name}": F.expr(f"ifnull(string(_{name}), '?')") for name in traits}
-    hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(rows.withColumns(texts))
+        stored = Folder(spark, path).read_text(SHARES_FILE)
+        if stored is None:
+            raise FileNotFoundError(f"There is no classifier at {path}")
+        cells = spark.read.schema("cell bigint, cell_rows bigint, label_rows array<bigint>").parquet(f"{path}/cells")
+        return cls(json.loads(stored), cells)
+
+    def predict(self, rows: DataFrame, traits: Sequence[Column]) -> DataFrame:
+        """`rows` with `chances`: the probability of each label, in the order of `shares`."""
+        narrowed = F.expr(
+            "zip_with(chances, label_rows, (chance, seen) -> "
+            f"(ifnull(seen, 0) + {BROADER_CELL_ROWS} * chance) / (cell_rows + {BROADER_CELL_ROWS}))"
+        )
+        scored = rows.withColumn("chances", F.lit(list(self.shares.values())))
+        for cell in _cells(traits):
+            found = enrich_lookup(scored.withColumn("_cell", cell), self.cells, {"_cell": "cell"})
+            scored = found.withColumn("chances", F.ifnull(narrowed, F.col("chances"))).select(scored.columns)
+        return scored
+
+
+def _cells(traits: Sequence[Column]) -> list[Column]:
+    """A row's cells, from the broadest to the narrowest."""
+    return [category(F.lit(depth), *traits[: depth + 1]).alias(f"cell_{depth}") for depth in range(len(traits))]
+
+
+def _count_in_cells(counts: DataFrame, labels: list[str]) -> DataFrame:
+    """Add up the counts of the narrowest cells for the cells of every depth."""
+    by_label = F.map_from_entries(F.collect_list(F.struct("label", "count")))
+    in_order = F.transform(F.lit(labels), lambda label: F.try_element_at("by_label", label))
+    return (
+        counts.withColumn("cell", F.explode(F.array(*counts.drop("label", "count").columns)))
+        .groupBy("cell", "label")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("cell")
+        .agg(F.sum("count").alias("cell_rows"), by_label.alias("by_label"))
+        .select("cell", "cell_rows", in_order.alias("label_rows"))
+    )

@@ -16,7 +16,7 @@ def fit_tipping(staged: DataFrame, path: str) -> Classifier:
 
 def predict_tipping(model: Classifier, staged: DataFrame) -> DataFrame:
     """`staged` with each trip's `tip_probability`. Neither its tip nor its total is read."""
-    chance = F.ifnull(F.try_element_at("chances", F.lit("true")), F.lit(0.0))
+    chance = F.get("chances", list(model.shares).index("true")) if "true" in model.shares else F.lit(0.0)
     return model.predict(staged, _tipping_traits()).select(*staged.columns, chance.alias("tip_probability"))
 
 
@@ -28,31 +28,20 @@ def fit_payment_type(staged: DataFrame, path: str) -> Classifier:
 
 def predict_payment_type(model: Classifier, staged: DataFrame) -> DataFrame:
     """`staged` with each trip's likeliest payment name and its probability. Its own payment is not read."""
-    likeliest = F.array_max(F.arrays_zip(F.map_values("chances").alias("p"), F.map_keys("chances").alias("name")))
+    place = F.array_position("chances", F.col("confidence")).cast("int")
     return (
         model.predict(staged, _payment_traits())
-        .withColumn("_likeliest", likeliest)
-        .selectExpr(*staged.columns, "_likeliest.name AS predicted_name", "_likeliest.p AS confidence")
+        .withColumn("confidence", F.array_max("chances"))
+        .select(*staged.columns, F.element_at(F.lit(list(model.shares)), place).alias("predicted_name"), "confidence")
     )
 
 
-def _trip_traits() -> dict[str, Column]:
-    return {"taxi_type": F.col("taxi_type"), "fare": features.doubling_band(features.fare())}
+def _tipping_traits() -> list[Column]:
+    part_of_day = F.floor(features.hour_cell() / 6)
+    return [F.col("payment_type"), features.doubling_band(features.fare()), F.col("taxi_type"), part_of_day]
 
 
-def _tipping_traits() -> dict[str, Column]:
-    return {
-        **_trip_traits(),
-        "payment": F.col("payment_type"),
-        "vendor": F.col("vendor_id"),
-        "part_of_day": F.floor(features.hour_cell() / 6),
-    }
-
-
-def _payment_traits() -> dict[str, Column]:
-    tip_rate = F.col("tip_amount") / F.greatest("fare_amount", F.lit(1.0))
-    return {
-        **_trip_traits(),
-        "tip_tenths": F.ceil(clamp(tip_rate, -0.1, 0.4) * 10),
-        "passengers": clamp(F.col("passenger_count"), 0, 3),
-    }
+def _payment_traits() -> list[Column]:
+    tip_tenths = F.ceil(clamp(F.col("tip_amount") / F.greatest("fare_amount", F.lit(1.0)), -0.1, 0.4) * 10)
+    passengers = clamp(F.col("passenger_count"), 0, 3)
+    return [tip_tenths, passengers, features.doubling_band(features.fare()), F.col("taxi_type")]

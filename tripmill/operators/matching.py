@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import seconds, time_slot
+from tripmill.functions.times import time_slot
 
 # In `rr` to `oo`, the first letter is the mode in which the slot began and the second the present one.
 # At one instant offers arrive first, then requests are served, and last the offers that are due expire.
@@ -49,21 +49,25 @@ def most_served(events: DataFrame, group: Sequence[str], time: str, is_offer: st
     An offer can serve one request that comes from 0 to `wait_seconds` after it, both bounds included.
     A group should span a bounded time, such as a day.
     """
-    offer, expires = F.col(is_offer), F.col("_expires")
-    instants = (
-        events.withColumn("_expires", F.explode(F.when(offer, F.lit([False, True])).otherwise(F.lit([False]))))
-        .groupBy(*group, F.when(expires, F.col(time) + seconds(wait_seconds)).otherwise(F.col(time)).alias("_at"))
-        .agg(
-            F.count_if(offer & ~expires).alias("offers"),
-            F.count_if(~offer).alias("requests"),
-            F.count_if(expires).alias("expiries"),
-        )
+    instants = events.groupBy(*group, F.col(time).alias("_at")).agg(
+        F.count_if(is_offer).alias("offers"), F.count_if(~F.col(is_offer)).alias("requests")
+    )
+    # The offers of an instant show once more when they expire, after all else that happens then.
+    expiry = f"_at + INTERVAL '{wait_seconds:d}' SECOND"
+    steps = instants.selectExpr(
+        *group, f"stack(2, _at, 0L, offers, requests, {expiry}, offers, 0L, 0L) AS (_at, expiries, offers, requests)"
     )
     # Slots are as long as the wait, so the offers carried into a slot are exactly those that expire in it.
-    slots = instants.groupBy(*group, time_slot(F.col("_at"), wait_seconds).alias("_slot")).agg(
-        F.sort_array(F.collect_list(F.struct("_at", "offers", "requests", "expiries"))).alias("_instants"),
-        F.sum("expiries").alias("_carried"),
-        F.sum("requests").alias("requests"),
+    slots = (
+        steps.where("expiries + offers + requests > 0")
+        .withColumn("_slot", time_slot(F.col("_at"), wait_seconds))
+        .repartition(*group, "_slot")
+        .groupBy(*group, "_slot")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("_at", "expiries", "offers", "requests"))).alias("_instants"),
+            F.sum("expiries").alias("_carried"),
+            F.sum("requests").alias("requests"),
+        )
     )
     return (
         slots.select(*group, "_slot", "requests", F.expr(COSTS_OF_SLOT).alias("costs"))

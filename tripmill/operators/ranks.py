@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.joins import join_null_safe
 
-# Given the first and last rank of a slice of a group, and the group's size: is any of the slice wanted?
-RankFilter = Callable[[Column, Column, Column], Column]
-
 # Values share a bucket only if they differ by less than about one part in this many.
 BUCKET_RESOLUTION = 8192
 
@@ -21,11 +18,13 @@ def rows_at_ranks(
     group: Sequence[str],
     bucket: Column,
     order_by: Sequence[Column | str],
-    wanted: RankFilter,
+    wanted: Column,
     weight: Column | None = None,
 ) -> DataFrame:
     """The rows at the `wanted` ranks of their group, with `first_rank`, `last_rank` and `group_size`.
 
+    `wanted` tells from those three columns whether any rank from the first to the last is wanted.
+
     Ranks count from 1, and a row takes up `weight` of them. `bucket` must cut the order into slices that
     one task can sort. Counting rows per bucket tells which ranks each bucket holds, so only the buckets
     with a wanted rank are sorted at all, each on its own.
@@ -36,21 +35,18 @@ def rows_at_ranks(
     buckets = (
         rows.groupBy(*group, "_bucket")
         .agg(F.sum("_weight").alias("_size"))
-        .withColumns(
-            {
-                "_before": F.sum("_size").over(in_group.orderBy("_bucket")) - F.col("_size"),
-                "group_size": F.sum("_size").over(in_group),
-            }
-        )
-        .where(wanted(F.col("_before") + 1, F.col("_before") + F.col("_size"), F.col("group_size")))
+        .withColumn("last_rank", F.sum("_size").over(in_group.orderBy("_bucket")))
+        .withColumns({"first_rank": F.expr("last_rank - _size + 1"), "group_size": F.sum("_size").over(in_group)})
+        .where(wanted)
+        .selectExpr(*group, "_bucket", "first_rank - 1 AS _before", "group_size")
     )
     so_far = Window.partitionBy(*group, "_bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
         join_null_safe(rows, buckets, [*group, "_bucket"])
         .withColumn("last_rank", F.col("_before") + F.sum("_weight").over(so_far))
-        .withColumn("first_rank", F.col("last_rank") - F.col("_weight") + 1)
-        .where(wanted(F.col("first_rank"), F.col("last_rank"), F.col("group_size")))
-        .drop("_bucket", "_weight", "_size", "_before")
+        .withColumn("first_rank", F.expr("last_rank - _weight + 1"))
+        .where(wanted)
+        .drop("_bucket", "_weight", "_before")
     )
 
 
@@ -64,13 +60,11 @@ def values_at_ranks(
     """
     magnitude = F.log1p(F.abs(value))
     bucket = F.floor(F.signum(value) * magnitude * BUCKET_RESOLUTION)
-
-    def wanted(first: Column, last: Column, size: Column) -> Column:
-        return reduce(or_, [rank(size).between(first, last) for rank in ranks.values()])
+    positions = {name: rank(F.col("group_size")) for name, rank in ranks.items()}
+    holds = {name: position.between(F.col("first_rank"), F.col("last_rank")) for name, position in positions.items()}
 
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("_repeats"))
-    found = rows_at_ranks(counts, group, bucket, [value], wanted, weight=F.col("_repeats"))
-    holds = {name: rank(found.group_size).between(found.first_rank, found.last_rank) for name, rank in ranks.items()}
+    found = rows_at_ranks(counts, group, bucket, [value], reduce(or_, holds.values()), weight=F.col("_repeats"))
     picks = [F.max(F.when(condition, F.col(value))).alias(name) for name, condition in holds.items()]
     return found.groupBy(*group, "group_size").agg(*picks)
 

@@ -49,6 +49,7 @@ def catch_up(
     A month is logged once its run has built every table, and logged months are passed over. After a stop,
     the same call therefore goes on with the first unfinished month.
     """
+    _prepare_for_many_windows(warehouse)
     run_log = warehouse.table(RUN_LOG)
     finished = {row.window_start for row in run_log.read().select("window_start").collect()}
     for month in TimeWindow.of(first_month, last_month).months():
@@ -67,6 +68,7 @@ def rebuild_behind_checks(warehouse: Warehouse, first_month: Moment, last_month:
 
     Returns one row per month and table, with its status, its failures and its size after that month.
     """
+    _prepare_for_many_windows(warehouse)
     outcomes = []
     for month in TimeWindow.of(first_month, last_month).months():
         request = RunRequest(TimeWindow.month(month), start_from="staging", stop_on_failed_checks=True)
@@ -79,6 +81,12 @@ def rebuild_behind_checks(warehouse: Warehouse, first_month: Moment, last_month:
     return literal_rows(warehouse.spark, outcomes, TABLE_OUTCOME)
 
 
+def _prepare_for_many_windows(warehouse: Warehouse) -> None:
+    """Partition adopted raw rows once, so that each month does not scan them all."""
+    warehouse.recover([RAW])
+    warehouse.table(RAW).take_in_adopted()
+
+
 def _log_entry(warehouse: Warehouse, month: date, result: RunResult) -> DataFrame:
     loaded = sum(file.status == LOADED for file in result.files)
     figures = (

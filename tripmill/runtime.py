@@ -19,6 +19,10 @@ from tripmill.folders import Folder, WorkFolder, scratch_folder, shared_folder
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+BYTES_PER_TASK = 64 * 2**20
+
+# A task cannot read less than a row group, and one of the default size holds five million trips.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -41,7 +45,7 @@ def snapshot(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[Dat
 
 def write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write `rows` to a new or empty folder and return the stored copy."""
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -51,6 +55,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """`rows` for a step that costs far more than a shuffle. Input too small to keep all cores busy is dealt out."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if input_bytes(rows) < cores * BYTES_PER_TASK else rows
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few bookkeeping rows in one partition. Going through Arrow spares them a Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.keys import key_hash
@@ -22,14 +22,11 @@ def sample_strata(rows: DataFrame, strata: Sequence[str], key: Sequence[str], on
 
     The rows with the lowest hash of their unique `key` are drawn, so row order and retries change nothing.
     """
-
-    def drawn(size: Column) -> Column:
-        return F.call_function("div", size + (one_in - 1), F.lit(one_in))
-
+    drawn = F.expr(f"(group_size + {one_in - 1:d}) div {one_in:d}")
     hashed = rows.withColumn("_lot", key_hash(key, seed))
     bucket = F.shiftright("_lot", 64 - BUCKET_BITS)
-    sample = rows_at_ranks(hashed, strata, bucket, ["_lot", *key], lambda first, last, size: first <= drawn(size))
-    return sample.select(*rows.columns, "group_size", (sample.group_size / drawn(sample.group_size)).alias("weight"))
+    sample = rows_at_ranks(hashed, strata, bucket, ["_lot", *key], wanted=F.col("first_rank") <= drawn)
+    return sample.select(*rows.columns, "group_size", (F.col("group_size") / drawn).alias("weight"))
 
 
 def dev_sample(staged: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:

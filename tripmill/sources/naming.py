@@ -23,8 +23,8 @@ def raw_name(source_name: str) -> str:
     return RENAMED.get(name, name)
 
 
-def raw_name_of(source_name: Column) -> Column:
-    """`raw_name` for names that are data, such as the keys of a JSON record."""
-    name = F.regexp_replace(F.lower(source_name), METER_PREFIX, "")
+def raw_names_of(source_names: Column) -> Column:
+    """`raw_name` for an array of names that are data, such as the keys of a JSON record."""
+    names = F.transform(source_names, lambda name: F.regexp_replace(F.lower(name), METER_PREFIX, ""))
     renamed = F.create_map(*[F.lit(text) for pair in RENAMED.items() for text in pair])
-    return F.coalesce(F.try_element_at(renamed, name), name)
+    return F.transform(names, lambda name: F.coalesce(F.try_element_at(renamed, name), name))

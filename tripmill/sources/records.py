@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tripmill.functions.casts import parse_number, parse_time
+from tripmill.runtime import spread_over_cores
 from tripmill.schemas import DECLARED, METERED, OPTIONAL, TIMESTAMP
-from tripmill.sources.naming import raw_name_of
+from tripmill.sources.naming import raw_names_of
 
 LOADED, MALFORMED = "loaded", "malformed"
 
@@ -25,7 +26,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     members = F.filter(F.map_entries("_object"), lambda member: F.isnotnull(member["value"]))
     parsed = (
-        _with_object(records)
+        _with_object(spread_over_cores(records))
         .withColumns(
             {
                 "status": F.when(F.isnull("_object"), MALFORMED).otherwise(LOADED),
@@ -34,7 +35,7 @@ def parse_records(records: DataFrame) -> DataFrame:
                 "_members": F.sort_array(members, asc=False),
             }
         )
-        .withColumn("_names", F.transform("_members", lambda member: raw_name_of(member["key"])))
+        .withColumn("_names", raw_names_of(F.col("_members.key")))
     )
     # One conversion per type. With one per column, the generated code is too long for the JVM to compile.
     for kind in dict.fromkeys(field.dataType for field in PARSED_FIELDS):

@@ -75,14 +75,13 @@ def zone_demand(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
 
 
 def sliding_demand(trips: DataFrame) -> DataFrame:
-    """Trips and fares per zone and window. Half hours are summed first, and each then joins two windows."""
+    """Trips and fares per zone and window. Each trip lies in the window of its half hour and in the one before."""
     half_hour = F.col("half_hour")
     return (
-        trips.groupBy(ZONE, floor_time(F.col("pickup_datetime"), HALF_HOUR_SECONDS).alias("half_hour"))
-        .agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fares"))
+        trips.withColumn("half_hour", floor_time(F.col("pickup_datetime"), HALF_HOUR_SECONDS))
         .withColumn("window_start", F.explode(F.array(half_hour, half_hour - seconds(HALF_HOUR_SECONDS))))
         .groupBy("window_start", ZONE)
-        .agg(F.sum("trips").alias("trip_count"), F.sum("fares").alias("total_fare_amount"))
+        .agg(F.count("*").alias("trip_count"), F.sum("fare_amount").alias("total_fare_amount"))
     )
 
 

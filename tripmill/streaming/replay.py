@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tripmill.folders import WorkFolder, scratch_folder
 from tripmill.functions.times import date_of
-from tripmill.runtime import concurrently
+from tripmill.runtime import PARQUET_OPTIONS, concurrently
 from tripmill.sources.monthly import MonthlyFile
 from tripmill.streaming.runner import StreamJob
 
@@ -38,7 +38,8 @@ class Feed:
         spark = rows.sparkSession
         feed = cls(scratch_folder(spark, "waiting"), scratch_folder(spark, "landing"), rows.schema)
         instalment = F.pmod(F.hash(*rows.columns), F.lit(INSTALMENTS)) if instalment is None else instalment
-        rows.withColumn("instalment", instalment).write.parquet(feed.waiting.path, "append", "instalment")
+        writer = rows.withColumn("instalment", instalment).write.options(**PARQUET_OPTIONS)
+        writer.parquet(feed.waiting.path, mode="append", partitionBy="instalment")
         return feed
 
     @classmethod
@@ -55,7 +56,8 @@ class Feed:
         feed = cls(scratch_folder(spark, "waiting"), scratch_folder(spark, "landing"))
 
         def copy(number: int, file: MonthlyFile) -> None:
-            spark.read.parquet(*file.paths).write.parquet(f"{feed.waiting.path}/part_{number}/{file.name}.parquet")
+            writer = spark.read.parquet(*file.paths).write.options(**PARQUET_OPTIONS)
+            writer.parquet(f"{feed.waiting.path}/part_{number}/{file.name}.parquet")
 
         concurrently(spark, [partial(copy, number, file) for number, files in enumerate(instalments) for file in files])
         return feed

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from tripmill.folders import Folder, WorkFolder
 from tripmill.functions.keys import quoted
 from tripmill.functions.times import date_of, on_days
-from tripmill.runtime import input_bytes, literal_rows
+from tripmill.runtime import PARQUET_OPTIONS, input_bytes, literal_rows
 from tripmill.warehouse.periods import Grain, Period, PeriodWatch, grain_among
 from tripmill.windows import TimeWindow
 
@@ -171,6 +171,11 @@ class Table:
         self.folder.write_text(ADOPTED_FILE, json.dumps(adoption | {"partitioning": _columns_of(self._new_grain)}))
         self._register(schema, self._new_grain)
 
+    def take_in_adopted(self) -> None:
+        """Copy the adopted rows, if there are any, into the table's own partitions."""
+        if self.has_adopted_files() and self.exists():
+            self.redefine(self.read(), keep_grain=True)
+
     def add_columns(self, schema: StructType) -> None:
         """Add the columns of `schema` that the table lacks. Stored rows read null in them."""
         known = {name.lower() for name in self.schema.names}
@@ -280,7 +285,8 @@ class Table:
         """Put `rows` in the place of `periods`, or of the whole table if that is None."""
         saved = WorkFolder(self._rewrites, "rewrite")
         try:
-            self._laid_out(rows, grain).write.parquet(f"{saved.path}/rows", partitionBy=_columns_of(grain))
+            writer = self._laid_out(rows, grain).write.options(**PARQUET_OPTIONS)
+            writer.parquet(f"{saved.path}/rows", partitionBy=_columns_of(grain))
         except Exception:
             saved.discard()
             raise
@@ -348,9 +354,10 @@ class Table:
 
     def _register(self, schema: StructType, grain: Grain | None, with_partitions: bool = True) -> None:
         partitioning = f"PARTITIONED BY ({grain.column} date)" if grain else ""
+        options = ", ".join(f"'{name}' '{value}'" for name, value in PARQUET_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE {self.sql_name} ({_column_list(schema)}) USING parquet {partitioning} "
-            "OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :path",
+            f"OPTIONS (partitionOverwriteMode 'dynamic', {options}) LOCATION :path",
             args={"path": self.folder.create().path},
         )
         self._looked_up = None

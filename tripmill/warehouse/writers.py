@@ -165,8 +165,7 @@ def _prepare(table: Table, rows: DataFrame) -> None:
     """Make sure that the table exists, with all its rows in partitions that a write may replace."""
     table.recover()
     table.create(rows.schema)
-    if table.has_adopted_files():
-        table.redefine(table.read(), keep_grain=True)
+    table.take_in_adopted()
 
 
 def _replace_where(
