@@ -1,5 +1,7 @@
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -102,6 +104,18 @@ def test_the_load_mark_advances_only_after_both_writes(spark, warehouse):
     assert repairs.refresh_stale_days(warehouse).isEmpty()
 
 
+def test_a_refresh_does_not_open_partitions_that_are_unchanged(spark, warehouse):
+    table = warehouse.table(RAW)
+    run(warehouse, RunRequest(start_from="lookup", downstream=False))
+    write_append(raw(spark, [trip("2023-01-05"), trip("2023-02-05")]), table)
+    assert repairs.refresh_stale_days(warehouse).count() == 2
+
+    # January's file is deliberately damaged, so that reading it would fail.
+    Path(urlparse(table.files()[date(2023, 1, 1)][0]).path).write_text("damaged")
+    write_append(raw(spark, [trip("2023-02-06", load=1), trip("2023-03-01", load=1)]), table)
+    assert values(repairs.refresh_stale_days(warehouse), "pickup_date") == [date(2023, 2, 6), date(2023, 3, 1)]
+
+
 def test_rolling_back_a_load_restores_all_three_layers(spark, warehouse):
     write_append(raw(spark, [trip("2023-01-05"), trip("2023-01-06")]), warehouse.table(RAW))
     run(warehouse, RunRequest(start_from="lookup"))

@@ -231,9 +231,9 @@ def test_merging_small_files_keeps_every_row(spark, warehouse, spec):
     table, rows = warehouse.table(spec), events(spark, STORED * 20)
     writers.write_append(rows.repartition(6), table)
     writers.merge_small_files(table, most_files=6)
-    assert set(table.file_counts().values()) == {6}
+    assert set(map(len, table.files().values())) == {6}
     writers.merge_small_files(table, most_files=5)
-    assert bag(table.read()) == bag(rows) and max(table.file_counts().values()) <= 2
+    assert bag(table.read()) == bag(rows) and max(map(len, table.files().values())) <= 2
 
 
 def test_a_table_keeps_the_grain_it_was_made_with(spark):

@@ -5,9 +5,11 @@ Each first finds its days with one aggregation. The calendar bounds their number
 
 from collections.abc import Collection
 from datetime import date, datetime
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tripmill.functions.times import date_of, on_days, wall_clock
 from tripmill.operators.checks import count_violations
@@ -15,32 +17,44 @@ from tripmill.plans.report import daily_report
 from tripmill.plans.staging import is_valid, stage_for
 from tripmill.plans.tables import CORE_TABLES, DECLARED_CHECKS, RAW, REPORT, STAGED
 from tripmill.runtime import literal_rows, materialize, snapshot
-from tripmill.schemas import BIGINT, DATE, TIMESTAMP, schema_of
+from tripmill.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.table import TableSpec
 from tripmill.warehouse.writers import delete_where, replace_days, write_append
 from tripmill.windows import HISTORY, TimeWindow
 
-LOAD_MARKS = TableSpec("operations.load_marks", schema=schema_of(loaded_through=TIMESTAMP))
+LOAD_MARKS = TableSpec("operations.load_marks", schema=schema_of(loaded_through=TIMESTAMP, searched=ArrayType(STRING)))
 ROLLED_BACK = TableSpec("quarantine.rolled_back_trips", "extracted_at")
 
 
-def set_load_mark(warehouse: Warehouse, loaded_through: datetime) -> None:
-    """Note that the staged table and the report reflect all loads up to and including this time."""
-    write_append(literal_rows(warehouse.spark, [(loaded_through,)], LOAD_MARKS.schema), warehouse.table(LOAD_MARKS))
+def set_load_mark(warehouse: Warehouse, loaded_through: datetime, searched: Collection[str] = ()) -> None:
+    """Note that the staged table and the report reflect all loads up to and including this time.
+
+    `searched` holds the fingerprints of the raw partitions that are known to have no later load.
+    """
+    mark = literal_rows(warehouse.spark, [(loaded_through, list(searched))], LOAD_MARKS.schema)
+    write_append(mark, warehouse.table(LOAD_MARKS))
 
 
 def refresh_stale_days(warehouse: Warehouse) -> DataFrame:
     """Rebuild the days that have valid rows loaded after the stored mark, then advance the mark.
 
-    Returns one row per such day, with its `new_rows` and the report's figures before and after.
+    Raw partitions whose files are the same as at the last refresh are not searched again.
+    Returns one row per stale day, with its `new_rows` and the report's figures before and after.
     """
     warehouse.recover(CORE_TABLES)
-    mark = warehouse.table(LOAD_MARKS).read().agg(F.max("loaded_through")).first()[0]
-    stale = _days_with(warehouse, F.col("extracted_at") > wall_clock(mark) if mark else F.lit(True)).collect()
-    changes = _rebuild(warehouse, {row.day: row.rows for row in stale}, "new_rows", F.lit(True))
+    raw = warehouse.built(RAW)
+    fingerprints = {period: sha256(" ".join(paths).encode()).hexdigest() for period, paths in raw.files().items()}
+    new_rows = raw.read()
+    if mark := warehouse.table(LOAD_MARKS).read().orderBy(F.desc("loaded_through")).first():
+        if searched := set(mark.searched):
+            new_rows = raw.read([period for period, fingerprint in fingerprints.items() if fingerprint not in searched])
+        new_rows = new_rows.where(F.col("extracted_at") > wall_clock(mark.loaded_through))
+
+    stale = _valid_days(new_rows)
+    changes = _rebuild(warehouse, {row.day: row.rows for row in stale}, "new_rows", counted=F.lit(True))
     if stale:
-        set_load_mark(warehouse, max(row.latest_load for row in stale))
+        set_load_mark(warehouse, max(row.latest_load for row in stale), fingerprints.values())
     return changes
 
 
@@ -51,18 +65,18 @@ def roll_back_load(warehouse: Warehouse, taxi_type: str, extracted_at: datetime)
     Returns one row per affected day, with its `removed_rows` and the report's figures before and after.
     """
     warehouse.recover(CORE_TABLES)
-    raw = warehouse.table(RAW)
+    raw = warehouse.built(RAW)
     of_load = (F.col("taxi_type") == taxi_type) & (F.col("extracted_at") == wall_clock(extracted_at))
-    load = raw.read().where(of_load)
+    periods = raw.periods_of(raw.read().where(of_load))
+    load = raw.read(periods).where(of_load)
     if "first_extracted_at" in load.columns and not load.where("first_extracted_at < extracted_at").isEmpty():
         raise ValueError("This load cannot be rolled back: compaction has folded earlier loads into its rows")
 
-    affected = {row.day: row.rows for row in _days_with(warehouse, of_load).collect()}
-    changes = _rebuild(warehouse, affected, "removed_rows", ~of_load)
-    if not load.isEmpty():
+    changes = _rebuild(warehouse, {row.day: row.rows for row in _valid_days(load)}, "removed_rows", counted=~of_load)
+    if periods:
         delete_where(warehouse.table(ROLLED_BACK), of_load)
         write_append(load, warehouse.table(ROLLED_BACK))
-        delete_where(raw, of_load)
+        delete_where(raw, of_load, periods)
     return changes
 
 
@@ -87,14 +101,13 @@ def publish_checked_days(warehouse: Warehouse, window: TimeWindow = HISTORY) ->
     return verdicts
 
 
-def _days_with(warehouse: Warehouse, condition: Column) -> DataFrame:
-    """Each pickup `day` that has valid raw rows which meet `condition`, with those `rows` and their `latest_load`."""
+def _valid_days(raw: DataFrame) -> list[Row]:
+    """Each pickup `day` with valid rows, with the number of those `rows` and their `latest_load`."""
     return (
-        warehouse.built(RAW)
-        .read_window(HISTORY)
-        .where(is_valid() & condition)
+        raw.where(is_valid())
         .groupBy(date_of("pickup_datetime").alias("day"))
         .agg(F.count("*").alias("rows"), F.max("extracted_at").alias("latest_load"))
+        .collect()
     )
 
 

@@ -103,7 +103,7 @@ def busy_spells(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
         # Spells that reach the day before the batch may change, however long before that they began.
         reached = min(days) - ONE_DAY
         earliest = spells.read().where(date_of("spell_end") >= reached).agg(F.min(date_of("spell_start"))).first()[0]
-        window = TimeWindow.of(by_day.grain.days_with(min(earliest or reached, reached))[0], HISTORY.end)
+        window = TimeWindow.of(by_day.grain.period_on(min(earliest or reached, reached)), HISTORY.end)
         # Reading one day more shows which spells began earlier still, and so are not to be replaced.
         pieces = by_day.read_window(TimeWindow(window.start - ONE_DAY, window.end))
         joined = join_spans(pieces, [ZONE], "spell_start", "spell_end", SPELL_GAP_SECONDS)

@@ -26,14 +26,16 @@ class Grain:
     Attributes:
         column: The partition column, whose name tells which grain a stored table has.
         period_of: The period of a time column.
-        days_with: All days of the period in which a day lies, in order.
+        period_on: The period of a day.
+        days_of: All days of a period.
         gather_from_bytes: The size of input from which a write is worth a shuffle by time. Without that
             shuffle, every task leaves a file in every period.
     """
 
     column: str
     period_of: Callable[[str], Column]
-    days_with: Callable[[date], list[date]]
+    period_on: Callable[[date], date]
+    days_of: Callable[[date], list[date]]
     gather_from_bytes: int
 
     def period_named(self, folder_name: str) -> Period:
@@ -60,8 +62,8 @@ def _days_of_month(day: date) -> list[date]:
 
 
 GRAINS = {
-    "month": Grain("part_month", month_of, _days_of_month, gather_from_bytes=LARGE_WRITE_BYTES),
-    "day": Grain("part_day", date_of, lambda day: [day], gather_from_bytes=0),
+    "month": Grain("part_month", month_of, lambda day: day.replace(day=1), _days_of_month, LARGE_WRITE_BYTES),
+    "day": Grain("part_day", date_of, lambda day: day, lambda day: [day], gather_from_bytes=0),
 }
 
 

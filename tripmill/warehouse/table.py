@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -111,10 +111,12 @@ class Table:
         stored = grain.periods_among(self.folder.names())
         return stored & self.periods_on(window.days()) if window else stored
 
-    def file_counts(self) -> dict[Period, int]:
-        """The number of files in each period that has any."""
-        files, grain = self._partitions.inputFiles(), self.grain
-        return Counter(grain.period_named(file.split("/")[-2]) if grain else None for file in files)
+    def files(self) -> dict[Period, list[str]]:
+        """The sorted paths of the table's own files, for each period that has any."""
+        files, grain = defaultdict(list), self.grain
+        for path in sorted(self._partitions.inputFiles()):
+            files[grain.period_named(path.split("/")[-2]) if grain else None].append(path)
+        return dict(files)
 
     def periods_of(self, rows: DataFrame) -> set[Period]:
         """The periods in which `rows` belong. The calendar bounds their number."""
@@ -123,11 +125,11 @@ class Table:
     def periods_on(self, days: Collection[date]) -> set[Period]:
         """The periods that hold the given days."""
         grain = self.grain
-        return {grain.days_with(day)[0] if grain else None for day in days}
+        return {grain.period_on(day) if grain else None for day in days}
 
     def days_in(self, periods: Collection[Period]) -> set[date]:
         """Every day of the given periods."""
-        return {day for period in periods if period for day in self.grain.days_with(period)}
+        return {day for period in periods if period for day in self.grain.days_of(period)}
 
     def belonging_in(self, rows: DataFrame, periods: Collection[Period]) -> DataFrame:
         """Those of `rows` that this table would keep in one of `periods`."""

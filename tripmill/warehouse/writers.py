@@ -76,10 +76,13 @@ def replace_days(rows: DataFrame, table: Table, days: Collection[date]) -> None:
     _replace_where(rows, table, inside, days, days, "the days to replace")
 
 
-def delete_where(table: Table, condition: Column) -> None:
-    """Delete the rows for which `condition` is true. Only the periods that have such rows are rewritten."""
+def delete_where(table: Table, condition: Column, within: Collection[Period] | None = None) -> None:
+    """Delete the rows for which `condition` is true, everywhere or `within` some periods.
+
+    Only the periods that have such rows are rewritten.
+    """
     table.recover()
-    periods = table.periods_of(table.read().where(condition)) if table.exists() else set()
+    periods = table.periods_of(table.read(within).where(condition)) if table.exists() else set()
     stays = ~condition.eqNullSafe(True)
     if periods and table.has_adopted_files():
         table.redefine(table.read().where(stays), keep_grain=True)
@@ -148,8 +151,8 @@ def merge_small_files(table: Table, most_files: int = MOST_SMALL_FILES) -> None:
         return
     crowded = {
         period
-        for period, files in table.file_counts().items()
-        if files > most_files and input_bytes(table.read([period])) < files * SMALL_FILE_BYTES
+        for period, files in table.files().items()
+        if len(files) > most_files and input_bytes(table.read([period])) < len(files) * SMALL_FILE_BYTES
     }
     if crowded:
         rows = table.read(crowded).withColumn("_period", table.period())
