@@ -252,6 +252,11 @@ def test_sql_parameters_are_values_only(spark, warehouse, table):
     assert not spark.catalog.tableExists("layer_events")
 
 
+def test_sql_about_a_window_opens_only_its_partitions(warehouse, table):
+    rows = warehouse.sql("SELECT * FROM layer_events WHERE time >= :start", window=TimeWindow.month("2023-02-01"))
+    assert bag(rows) == {(6, at("2023-02-01"), "e"): 1} and rows.inputFiles() == table.files()[date(2023, 2, 1)]
+
+
 def test_two_folders_cannot_share_an_environment(spark, warehouse, table, tmp_path):
     with pytest.raises(ValueError, match="another environment"):
         Warehouse(spark, str(tmp_path), warehouse.environment).table(EVENTS)

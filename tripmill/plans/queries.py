@@ -37,9 +37,7 @@ HOURLY_TAKINGS = """
     SELECT taxi_type, payment_type_name, bigint(hour(pickup_datetime)) AS pickup_hour,
            count(*) AS trip_count, sum(total_amount) AS total_amount, avg(tip_amount) AS avg_tip_amount
     FROM staging_trips
-    WHERE part_month BETWEEN trunc(date(:start), 'month') AND date(:end)
-      AND pickup_datetime >= :start AND pickup_datetime < :end
-      AND array_contains(:taxi_types, taxi_type)
+    WHERE pickup_datetime >= :start AND pickup_datetime < :end AND array_contains(:taxi_types, taxi_type)
     GROUP BY ALL
 """
 
@@ -147,12 +145,9 @@ def run_with_blocking_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def adhoc_window_query(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, takings and tips by hour of day, asked in SQL with the window and taxi types as parameters."""
-    parameters = {
-        "start": datetime(2022, 10, 1, 6),
-        "end": datetime(2023, 1, 15, 18),
-        "taxi_types": ["yellow", "green", "o'range"],
-    }
-    return Dataset(spark, folder).warehouse(STAGED).sql(HOURLY_TAKINGS, parameters)
+    window = TimeWindow.of("2022-10-01 06:00", "2023-01-15 18:00")
+    variables = {"taxi_types": ["yellow", "green", "o'range"]}
+    return Dataset(spark, folder).warehouse(STAGED).sql(HOURLY_TAKINGS, variables, window)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:

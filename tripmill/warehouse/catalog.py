@@ -17,6 +17,7 @@ from tripmill.functions.times import wall_clock
 from tripmill.operators.columns import union_by_name
 from tripmill.warehouse.periods import GRAINS
 from tripmill.warehouse.table import Table, TableSpec, WriteListener
+from tripmill.windows import TimeWindow
 
 # All warehouses of a session give their tables the same aliases while a query is analysed.
 _ALIASES_IN_USE = Lock()
@@ -83,19 +84,24 @@ class Warehouse:
             names |= {name for name in on_disk - names if self.table(name).exists()}
         return sorted(names)
 
-    def sql(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+    def sql(
+        self, text: str, parameters: Mapping[str, object] | None = None, window: TimeWindow | None = None
+    ) -> DataFrame:
         """Run SQL on the stored tables, with `:name` markers bound to `parameters`.
 
         In every environment `staging.trips` can be named as `staging_trips`. Parameters are bound as
         values, never pasted into the text; a datetime is wall-clock time and a list is an array.
+
+        For a question about a `window`, `:start` and `:end` are its bounds, and names like `staging_trips`
+        open only the partitions that overlap it.
         """
         aliases = {name.replace(".", "_"): name for name in self.names()}
+        values = ({"start": window.start, "end": window.end} if window else {}) | dict(parameters or {})
         with _ALIASES_IN_USE, ExitStack() as cleanup:
             for alias in [alias for alias in aliases if alias in text.lower()]:
-                table = self.table(aliases[alias])
-                (table.read() if table.has_adopted_files() else self.spark.table(table.sql_name)).createTempView(alias)
+                self.table(aliases[alias]).read_around(window).createTempView(alias)
                 cleanup.callback(self.spark.catalog.dropTempView, alias)
-            return self.spark.sql(text, args={name: _bound(v) for name, v in (parameters or {}).items()})
+            return self.spark.sql(text, args={name: _bound(value) for name, value in values.items()})
 
     def row_counts(self, specs: Iterable[TableSpec | str] | None = None) -> DataFrame:
         """`table_name` and `row_count` of the given tables, by default all. Only file footers are read."""

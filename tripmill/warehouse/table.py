@@ -145,10 +145,13 @@ class Table:
         rows = self._scan(periods)
         return self.belonging_in(rows, periods) if periods is not None and self.has_adopted_files() else rows
 
+    def read_around(self, window: TimeWindow | None) -> DataFrame:
+        """All rows but those of the partitions that lie wholly outside `window`."""
+        return self._scan(window and self.periods(window)) if self.exists() else self._no_rows()
+
     def read_window(self, window: TimeWindow) -> DataFrame:
         """The rows whose time lies in `window`. Other partitions are not opened."""
-        rows = self._scan(self.periods(window)) if self.exists() else self._no_rows()
-        return rows.where(window.contains(self.time_column))
+        return self.read_around(window).where(window.contains(self.time_column))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows whose time lies on one of `days`. Other partitions are not opened."""
