@@ -158,3 +158,9 @@ def test_planted_oddities_head_the_review_queue(spark, tmp_path):
         reason: row["pickup_datetime"] for reason, row in zip(planted, odd)
     }
     assert [row.place for row in queue] == [1, 2, 3, 4, 5] and queue[3].score > 4 * queue[4].score
+
+
+def test_the_review_queue_is_a_small_share_in_order_of_score(spark, tables, staged_trips):
+    queue = queries.score_unusual_trips(spark, tables).toArrow().to_pandas()
+    assert 0 < len(queue) < 0.1 * len(staged_trips)
+    assert queue.place.tolist() == list(range(1, len(queue) + 1)) and queue.score.is_monotonic_decreasing

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import clamp
 from tripmill.functions.times import month_of, seconds, seconds_between
 from tripmill.models import features
 from tripmill.operators.joins import enrich_lookup
+from tripmill.operators.ranks import rows_at_ranks, value_bucket
+from tripmill.runtime import materialize
 from tripmill.schemas import TRIP_KEY
 
 # Every aspect is a logarithm. Cutting it off and rounding it bounds the distinct values of a peer group.
@@ -30,6 +32,9 @@ NORMAL_IQR = 1.349
 # Peers that all agree must not make a difference of a few percent look extreme.
 MIN_SPREAD = 0.1
 
+# From this score a trip is worth a look. Among peers that agree, it takes a value that is more than twice theirs.
+REVIEW_SCORE = 8.0
+
 # The aspects by name: what is measured on a trip, and the category of trips with which it is compared.
 # Both are in terms of `_with_readings`. An aspect that is null for a trip says nothing about it.
 ASPECTS = {
@@ -91,11 +96,15 @@ class NormalTrips:
         rows = rows.withColumns({"score": score, "_worst": F.greatest(*sized)})
         return rows.select(*staged.columns, "score", "_worst.reason", "_worst.deviation")
 
-    def review_queue(self, staged: DataFrame, size: int = 1000) -> DataFrame:
-        """The `size` most unusual trips among those that the fixed checks miss, numbered from 1."""
-        order = (F.desc("score"), *TRIP_KEY)
-        queue = self.score(staged.where(passes_fixed_checks())).orderBy(*order).limit(size)
-        return queue.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("place"), "*")
+    def review_queue(self, staged: DataFrame, min_score: float = 0.0, size: int | None = None) -> DataFrame:
+        """The trips that the fixed checks miss and that score `min_score` or more, or the first `size` of them.
+
+        Their `place` counts from 1 for the most unusual, and is found without sorting them all in one task.
+        """
+        unusual = materialize(self.score(staged.where(passes_fixed_checks())).where(F.col("score") >= min_score))
+        wanted = F.lit(True) if size is None else F.col("first_rank") <= size
+        ranked = rows_at_ranks(unusual, [], -value_bucket("score"), [F.desc("score"), *TRIP_KEY], wanted)
+        return ranked.select(F.col("first_rank").alias("place"), *unusual.columns).orderBy("place")
 
 
 def _with_readings(staged: DataFrame) -> DataFrame:

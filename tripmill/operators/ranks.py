@@ -13,6 +13,11 @@ from tripmill.operators.joins import join_null_safe
 BUCKET_RESOLUTION = 8192
 
 
+def value_bucket(value: str) -> Column:
+    """A `bucket` for `rows_at_ranks` that rises with a numeric column, whatever its magnitude."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKET_RESOLUTION)
+
+
 def rows_at_ranks(
     rows: DataFrame,
     group: Sequence[str],
@@ -58,13 +63,11 @@ def values_at_ranks(
     A rank is a function of the group's size and counts from 1. `value` is a number and never null.
     Repeats are counted before any shuffle, so a value that fills half the table is one row.
     """
-    magnitude = F.log1p(F.abs(value))
-    bucket = F.floor(F.signum(value) * magnitude * BUCKET_RESOLUTION)
     positions = {name: rank(F.col("group_size")) for name, rank in ranks.items()}
     holds = {name: position.between(F.col("first_rank"), F.col("last_rank")) for name, position in positions.items()}
 
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("_repeats"))
-    found = rows_at_ranks(counts, group, bucket, [value], reduce(or_, holds.values()), weight=F.col("_repeats"))
+    found = rows_at_ranks(counts, group, value_bucket(value), [value], reduce(or_, holds.values()), F.col("_repeats"))
     picks = [F.max(F.when(condition, F.col(value))).alias(name) for name, condition in holds.items()]
     return found.groupBy(*group, "group_size").agg(*picks)
 
