@@ -220,6 +220,24 @@ def test_adopted_files_count_as_rows_and_are_never_changed(spark, warehouse, tmp
     assert bag(spark.read.parquet(str(tmp_path / "old"))) == bag(events(spark, STORED))
 
 
+def test_a_batch_read_from_an_adopted_table_is_not_doubled(spark, warehouse, tmp_path):
+    events(spark, STORED).write.parquet(str(tmp_path / "old"))
+    table, january = warehouse.table(EVENTS), TimeWindow.month("2023-01-01")
+    table.adopt(str(tmp_path / "old"))
+    writers.replace_time_window(table.read().where(january.contains("time")).replace("a", "A"), table, january)
+    assert names(table) == "Abcdef"
+
+
+def test_a_table_adopts_neither_its_own_folder_nor_other_columns(spark, warehouse, tmp_path):
+    table = warehouse.table(TableSpec(EVENTS.name, "time", events(spark, []).schema))
+    with pytest.raises(ValueError, match="apart"):
+        table.adopt(warehouse.root.path)
+    events(spark, STORED).selectExpr("id", "date(time)", "name").write.parquet(str(tmp_path / "old"))
+    with pytest.raises(ValueError, match="time TIMESTAMP_NTZ"):
+        table.adopt(str(tmp_path / "old"))
+    assert not table.exists()
+
+
 def test_a_gathered_write_leaves_one_file_per_small_period(spark):
     table = Warehouse.scratch(spark, grain="day").table(EVENTS)
     writers.write_append(events(spark, STORED * 20).repartition(6), table)

@@ -16,7 +16,11 @@ from tripmill.warehouse.writers import create_replace
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables `<path>/<name>.parquet`, beside which the monthly trip files lie."""
+    """The input tables, each at `<path>/<name>.parquet`, beside which the monthly trip files lie.
+
+    They are `raw_trips`, `trip_corrections`, `trip_records`, `payment_lookup`, `payment_lookup_edits` and
+    `taxi_zones`, with the columns in `schemas`. A query needs only those that it reads.
+    """
 
     spark: SparkSession
     path: str

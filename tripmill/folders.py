@@ -25,6 +25,11 @@ class Folder:
         """The folder `name` inside this one."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def overlaps(self, other: Folder) -> bool:
+        """Whether the two folders are the same, or one lies inside the other."""
+        outer, inner = sorted((f"{self.path}/", f"{other.path}/"), key=len)
+        return inner.startswith(outer)
+
     def create(self) -> Folder:
         """Make the folder, and its parents, if they are absent."""
         self._system.mkdirs(self._handle)

@@ -131,19 +131,12 @@ class Table:
         """Every day of the given periods."""
         return {day for period in periods if period for day in self.grain.days_of(period)}
 
-    def belonging_in(self, rows: DataFrame, periods: Collection[Period]) -> DataFrame:
-        """Those of `rows` that this table would keep in one of `periods`."""
-        grain = self.grain
-        if not grain:
-            return rows.where(F.lit(None in periods))
-        return rows.withColumn(grain.column, self.period()).where(grain.is_in(periods)).drop(grain.column)
-
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The stored rows, or those of some periods. An absent table with declared columns is empty."""
         if not self.exists():
             return self._no_rows()
         rows = self._scan(periods)
-        return self.belonging_in(rows, periods) if periods is not None and self.has_adopted_files() else rows
+        return self._belonging_in(rows, periods) if periods is not None and self.has_adopted_files() else rows
 
     def read_around(self, window: TimeWindow | None) -> DataFrame:
         """All rows but those of the partitions that lie wholly outside `window`."""
@@ -171,9 +164,19 @@ class Table:
         """
         if self.exists():
             raise ValueError(f"{self.name} exists already")
+        sources = [Folder(self.spark, path) for path in paths]
+        if any(source.overlaps(self.folder) for source in sources):
+            raise ValueError(f"{self.name} can only adopt files that lie apart from its own")
         schema = schema or self.spark.read.parquet(*paths).schema
-        adoption = {"paths": [Folder(self.spark, path).path for path in paths], "schema": schema.jsonValue()}
-        self.folder.write_text(ADOPTED_FILE, json.dumps(adoption | {"partitioning": _columns_of(self._new_grain)}))
+        types = {field.name: field.dataType for field in schema}
+        if lacking := [field for field in self.spec.schema or () if types.get(field.name) != field.dataType]:
+            raise ValueError(f"The files lack these columns of {self.name}: {_column_list(lacking)}")
+        adoption = {
+            "paths": [source.path for source in sources],
+            "schema": schema.jsonValue(),
+            "partitioning": _columns_of(self._new_grain),
+        }
+        self.folder.write_text(ADOPTED_FILE, json.dumps(adoption))
         self._register(schema, self._new_grain)
 
     def take_in_adopted(self) -> None:
@@ -192,14 +195,13 @@ class Table:
     def align(self, rows: DataFrame) -> DataFrame:
         """`rows` with the table's column order and types, and null in the columns they lack."""
         schema = self.schema
-        offered = {field.name.lower(): quoted(field.name) for field in rows.schema}
+        offered = {field.name.lower(): field for field in rows.schema}
         unknown = sorted(offered.keys() - {name.lower() for name in schema.names})
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
         if rows.schema.simpleString() == schema.simpleString():
             return rows
-        values = [(offered.get(to.name.lower(), "NULL"), to.dataType.simpleString(), to.name) for to in schema]
-        return rows.selectExpr(*[f"CAST({value} AS {kind}) AS {quoted(name)}" for value, kind, name in values])
+        return rows.select([_as_column(offered.get(column.name.lower()), column) for column in schema])
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files. If the job fails, none become visible."""
@@ -281,6 +283,13 @@ class Table:
             rows = rows.where(everything if periods is None else grain.is_in(periods)).drop(grain.column)
         return rows.union(self.spark.read.schema(self.schema).parquet(*adoption["paths"])) if adoption else rows
 
+    def _belonging_in(self, rows: DataFrame, periods: Collection[Period]) -> DataFrame:
+        """Those of `rows` that this table would keep in one of `periods`."""
+        grain = self.grain
+        if not grain:
+            return rows.where(F.lit(None in periods))
+        return rows.withColumn(grain.column, self.period()).where(grain.is_in(periods)).drop(grain.column)
+
     def _no_rows(self) -> DataFrame:
         if self.spec.schema is None:
             raise LookupError(f"The table {self.name} does not exist")
@@ -378,6 +387,12 @@ class Table:
             self.spark.catalog.refreshTable(self.sql_name)
 
 
+def _as_column(offered: StructField | None, column: StructField) -> Column:
+    value = F.expr(quoted(offered.name) if offered else "NULL")
+    fits = offered and (offered.name, offered.dataType) == (column.name, column.dataType)
+    return value if fits else value.cast(column.dataType).alias(column.name)
+
+
 def _columns_of(grain: Grain | None) -> list[str]:
     return [grain.column] if grain else []
 

@@ -15,7 +15,7 @@ from tripmill.functions.keys import quoted
 from tripmill.functions.times import on_days
 from tripmill.operators.dedup import keep_first
 from tripmill.operators.joins import broadcast_if_small, join_null_safe
-from tripmill.runtime import input_bytes, snapshot
+from tripmill.runtime import input_bytes, materialize, snapshot
 from tripmill.warehouse.periods import Period, PeriodWatch
 from tripmill.warehouse.table import Table
 from tripmill.windows import TimeWindow
@@ -51,7 +51,7 @@ def create_replace(rows: DataFrame, table: Table) -> None:
 
 def truncate_insert(rows: DataFrame, table: Table) -> None:
     """Make the table hold just `rows`, and keep its columns, their order and their types."""
-    _prepare(table, rows)
+    rows = _prepare(table, rows)
     table.overwrite(rows, table.periods())
 
 
@@ -92,7 +92,7 @@ def delete_where(table: Table, condition: Column, within: Collection[Period] | N
 
 def delete_insert(rows: DataFrame, table: Table, key: Sequence[str]) -> None:
     """Delete every stored row whose `key` occurs in `rows`, then insert `rows`. Null keys match."""
-    _prepare(table, rows)
+    rows = _prepare(table, rows)
     arriving = PeriodWatch(table.align(rows), table.period())
     # Stored on their own, the few keys of even a large batch are seen to be small enough to broadcast.
     with snapshot(arriving.rows, table.spark) as batch, snapshot(batch.select(*key).distinct()) as keys:
@@ -104,7 +104,7 @@ def merge_upsert(rows: DataFrame, table: Table, primary_key: Sequence[str]) -> N
 
     Null keys match. A batch that repeats a key is refused, since either row could be the one meant.
     """
-    _prepare(table, rows)
+    rows = _prepare(table, rows)
     values = [quoted(name) for name in table.schema.names if name not in primary_key]
     columns = ["count(*) AS _rows", *(f"first({name}) AS {name}" for name in values)]
     counted = table.align(rows).groupBy(*primary_key).agg(*map(F.expr, columns))
@@ -128,7 +128,7 @@ def merge_by_precedence(
     """
     if table.time_column not in key:
         raise ValueError(f"The key must include {table.time_column}")
-    _prepare(table, rows)
+    rows = _prepare(table, rows)
     table.add_columns(rows.schema)
     rows = table.align(rows)
     arriving = table.periods_of(rows)
@@ -164,11 +164,18 @@ def create_view(view: Table, query: str) -> None:
     view.spark.sql(f"CREATE OR REPLACE VIEW {view.sql_name} AS {query}")
 
 
-def _prepare(table: Table, rows: DataFrame) -> None:
-    """Make sure that the table exists, with all its rows in partitions that a write may replace."""
+def _prepare(table: Table, rows: DataFrame) -> DataFrame:
+    """Make sure that the table exists, with all its rows in partitions that a write may replace.
+
+    Returns the batch. One that was read from an adopted table would show its rows twice once they are taken
+    in, so it is stored first.
+    """
     table.recover()
     table.create(rows.schema)
-    table.take_in_adopted()
+    if table.has_adopted_files():
+        rows = materialize(rows)
+        table.take_in_adopted()
+    return rows
 
 
 def _replace_where(
@@ -183,7 +190,7 @@ def _replace_where(
 
     The batch is checked by the job that writes it, which spares a pass and fails before anything changes.
     """
-    _prepare(table, rows)
+    rows = _prepare(table, rows)
     reached = table.periods_on(days)
     touched = reached & table.periods()
     cut = table.periods_on(table.days_in(touched) - set(whole_days))
