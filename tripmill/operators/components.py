@@ -16,13 +16,14 @@ ship_with_tasks(__name__)
 def connected_components(links: DataFrame, near: Sequence[str]) -> DataFrame:
     """`node` and `component`, the smallest node that it is connected to, for every linked node.
 
-    `links` has the text columns `one` and `other`. Links that agree in the `near` columns are first joined
+    `links` has the columns `one` and `other`, of one type. Links that agree in the `near` columns are first joined
     into pieces within Arrow batches. Only the bridges between pieces then go through alternating large-star
     and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose number
     grows with the logarithm of the longest chain of pieces.
     """
     batches = links.hint("rebalance", *near).sortWithinPartitions(*near, "one").select("one", "other")
-    pieces = materialize(batches.mapInPandas(_join_into_pieces, "node string, piece string"))
+    kind = dict(links.dtypes)["one"]
+    pieces = materialize(batches.mapInPandas(_join_into_pieces, f"node {kind}, piece {kind}"))
     members = pieces.groupBy("node").agg(F.min("piece").alias("first_piece"))
     shared = pieces.join(members, "node").where("piece != first_piece")
     bridges = materialize(shared.selectExpr("piece AS node", "first_piece AS component").distinct())
@@ -32,6 +33,15 @@ def connected_components(links: DataFrame, near: Sequence[str]) -> DataFrame:
     return joined.selectExpr("node", "ifnull(component, first_piece) AS component")
 
 
+def join_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Inside a task: each node's smallest connected node, from the `roots` known so far and some more links."""
+    while (roots[one] != roots[other]).any():
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _is_settled(pairs: DataFrame) -> bool:
     """Whether the pairs form stars: a node that points to another appears nowhere else."""
     ends = pairs.selectExpr("stack(2, node, true, component, false) AS (name, points)")
@@ -60,10 +70,5 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 def _join_into_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         codes, names = pd.factorize(pd.concat([batch["one"], batch["other"]]), sort=True)
-        one, other = codes.reshape(2, -1)
-        root = np.arange(len(names))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": names, "piece": names[root]})
+        roots = join_roots(np.arange(len(names)), *codes.reshape(2, -1))
+        yield pd.DataFrame({"node": names, "piece": names[roots]})
