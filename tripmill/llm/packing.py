@@ -14,7 +14,7 @@ from tripmill.llm.spreading import task_count
 from tripmill.llm.texts import bounds, chunks, expand, text_or_empty
 from tripmill.llm.tokens import Encoder, Vocabulary, id_column
 
-LOOKAHEAD_BYTES = 16 * 2**20
+LOOKAHEAD_BYTES = 8 * 2**20
 SEQUENCE_BITS_PER_TASK = 36
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"

@@ -12,10 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tripmill.llm.texts import cut_bytes, flat_bytes
+from tripmill.llm.texts import bounds, chunks, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 96 * 2**20
+REMEMBERED_BYTES = 48 * 2**20
+BYTES_PER_STEP = 2 * 2**20
 WORDS_PER_CALL = 256
 
 # The first UTF-8 bytes of all white space beyond ASCII.
@@ -62,9 +63,15 @@ class Encoder:
         self._by_word = np.array_equal(self._encode(probe, by_word=True)[0], self._encode(probe, by_word=False)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, each followed by the end id, and the offsets that bound each text's."""
-        ids, offsets = self._encode(texts, self._by_word)
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        """The ids of one or more texts end to end, each followed by the end id, and the offsets that bound them."""
+        parts, lengths = [], []
+        for part in chunks(texts, BYTES_PER_STEP):
+            ids, offsets = self._encode(texts[part], self._by_word)
+            parts.append(np.insert(ids, offsets[1:], self._end_id))
+            lengths.append(np.diff(offsets) + 1)
+            # Arrow would otherwise hold on to the memory of each earlier copy of the remembered words.
+            pa.default_memory_pool().release_unused()
+        return np.concatenate(parts), bounds(np.concatenate(lengths))
 
     def _encode(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
