@@ -17,6 +17,9 @@ WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _IN_WORD = bytes(code not in _SEPARATORS for code in range(256))
 
+# Java looks listed characters up in a table but tries ranges one by one, which takes twenty times as long.
+_LISTED_WORD_PATTERN = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]++"
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """A column as a string, in which null is the empty text."""
@@ -30,7 +33,7 @@ def lower_ascii(text: Column) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The array of a text's words; `split_words` finds the same ones inside a task."""
-    return F.regexp_extract_all(lower_ascii(text_or_empty(text)), F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(lower_ascii(text_or_empty(text)), F.lit(_LISTED_WORD_PATTERN), 0)
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
