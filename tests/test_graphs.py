@@ -96,14 +96,20 @@ def test_fastest_paths_of_the_whole_table(spark, tables, staged_trips):
     assert set(bag(queries.fastest_zone_paths(spark, tables))) == expected
 
 
-@pytest.mark.parametrize("max_anchors", [100, 12], ids=["all nodes move", "light nodes follow"])
-def test_planted_communities_are_found(spark, max_anchors):
+@pytest.mark.parametrize("arcs_per_block", [100, 20], ids=["one block", "three blocks"])
+def test_planted_communities_are_found(spark, arcs_per_block):
     cliques = [(a, b, 100) for first in (10, 20, 30) for a, b in combinations(range(first, first + 4), 2)]
     edges = [*cliques, (10, 20, 5), (20, 30, 5), (11, 15, 1), (11, 16, 1), (22, 25, 2), (40, 41, 1)]
-    found = find_communities(frame(spark, "one bigint, other bigint, weight bigint", edges), max_anchors)
+    found = find_communities(frame(spark, "one bigint, other bigint, weight bigint", edges), arcs_per_block)
     assert set(bag(found, "node", "community")) == {(node, node // 10 * 10) for node in adjacency(edges)[0]}
 
 
+@pytest.mark.parametrize("arcs_per_block", [10_000, 3_000], ids=["one block", "two blocks"])
+def test_thousands_of_separate_pairs_stay_separate(spark, arcs_per_block):
+    pairs = frame(spark, "one bigint, other bigint, weight bigint", [(n, n + 1, 1) for n in range(0, 5000, 2)])
+    assert set(bag(find_communities(pairs, arcs_per_block))) == {(node, 1, node // 2 * 2) for node in range(5000)}
+
+
 def test_no_move_or_merge_improves_the_service_areas(spark, tables, staged_trips):
     trips = staged_trips.dropna(subset=ROUTE).query("pickup_location_id != dropoff_location_id")
     found = queries.zone_communities(spark, tables).toPandas().set_index("location_id")
@@ -125,15 +131,23 @@ def test_components_that_span_many_batches_are_joined(spark):
     assert found == {(node, min(chain)): 1 for chain in chains for node in chain}
 
 
-@pytest.mark.parametrize(("k", "max_seed_points", "clusters"), [(3, 100, 3), (3, 2, 3), (9, 100, 5)])
-def test_kmeans_ends_at_a_fixed_point(spark, k, max_seed_points, clusters):
+@pytest.mark.parametrize(("k", "points_per_task", "clusters"), [(3, 100, 3), (3, 2, 3), (9, 100, 5)])
+def test_kmeans_ends_at_a_fixed_point(spark, k, points_per_task, clusters):
     positions = [[0.0, 0.0], [0.0, 0.0], [0.0, 1.0], [9.0, 9.0], [9.0, 8.0], [-9.0, 5.0]]
-    points = frame(spark, "id int, position array<double>, importance int", [(*p, 1) for p in enumerate(positions)])
-    found = kmeans(points, k, max_seed_points).orderBy("id").toPandas()
+    points = frame(spark, "id int, position array<double>", enumerate(positions))
+    found = kmeans(points, k, points_per_task).orderBy("id").toPandas()
     assert found.cluster.nunique() == clusters
     assert np.allclose(found.distance, distances_to_centres(pd.DataFrame(positions), found.cluster).min(axis=1))
 
 
+def test_kmeans_starts_from_all_points(spark):
+    draw = random.Random(1)
+    corners = [(0, 0)] * 400 + [(100, 0)] * 30 + [(100, 20)] * 30
+    positions = [[x + draw.random(), y + draw.random()] for x, y in corners]
+    found = kmeans(frame(spark, "id int, position array<double>", enumerate(positions)), 3, points_per_task=100)
+    assert sorted(bag(found, "cluster").values()) == [30, 30, 400]
+
+
 def test_zone_clusters_explain_much_of_the_difference_in_rhythm(spark, tables, staged_trips):
     time = staged_trips.pickup_datetime.dt
     counts = pd.crosstab(staged_trips.pickup_location_id, time.hour + 24 * (time.weekday >= 5))

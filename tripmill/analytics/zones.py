@@ -97,7 +97,7 @@ def cluster_by_rhythm(trips: DataFrame, clusters: int = 4, min_trips: int = 20)
     cell = F.hour("pickup_datetime") + F.when(is_weekend("pickup_datetime"), 24).otherwise(0)
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(PROFILE_CELLS - 1)),
-        lambda n: F.ifnull(F.try_element_at("cells", n), F.lit(0)) / F.col("importance"),
+        lambda n: F.ifnull(F.try_element_at("cells", n), F.lit(0)) / F.col("trip_count"),
     )
     profiles = (
         trips.where(F.isnotnull("pickup_location_id"))
@@ -105,14 +105,14 @@ def cluster_by_rhythm(trips: DataFrame, clusters: int = 4, min_trips: int = 20)
         .agg(F.count("*").alias("trips"))
         .groupBy("id")
         .agg(
-            F.sum("trips").alias("importance"),
+            F.sum("trips").alias("trip_count"),
             F.map_from_entries(F.collect_list(F.struct("cell", "trips"))).alias("cells"),
         )
-        .where(F.col("importance") >= min_trips)
-        .select("id", "importance", profile.alias("position"))
+        .where(F.col("trip_count") >= min_trips)
+        .select("id", "trip_count", profile.alias("position"))
     )
     assigned = kmeans(materialize(profiles), clusters)
     names = assigned.groupBy("cluster").agg(F.min("id").alias("cluster_id"))
     return assigned.join(F.broadcast(names), "cluster").selectExpr(
-        "id AS pickup_location_id", "importance AS trip_count", "cluster_id", "distance AS centre_distance"
+        "id AS pickup_location_id", "trip_count", "cluster_id", "distance AS centre_distance"
     )

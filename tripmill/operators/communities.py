@@ -1,105 +1,114 @@
-"""Communities of high modularity in a weighted, undirected graph."""
+"""Communities of high modularity in a weighted, undirected graph of any size (after Blondel et al., 2008)."""
+
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripmill.operators.dedup import keep_first
 from tripmill.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_ANCHORS = 4_000
-ATTEMPTS = 4
+ARCS_PER_BLOCK = 500_000
 MIN_GAIN = 1e-12
 
 
-def find_communities(edges: DataFrame, max_anchors: int = MAX_ANCHORS) -> DataFrame:
+def find_communities(edges: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK) -> DataFrame:
     """Every `node` with its `degree` and its `community`, which is named by its smallest node.
 
-    `edges` is a stored table of `one`, `other` and `weight`, with whole numbers in all three. Merging two
-    communities never raises modularity, and moving one node raises it by less than `4 / max_anchors`.
-
-    Only the `max_anchors` nodes of highest degree move on their own. Any other holds too little weight to
-    matter by more than that, and moves with all nodes that are closest to the same anchor. The graph to be
-    searched is thus bounded whatever the input. Several tasks search it in different orders; the best wins.
+    `edges` is a stored table of `one`, `other` and `weight`, with whole numbers in all three. Single nodes and
+    whole communities move in turn until neither can raise modularity. Every node may move, whatever the size of
+    the graph: nodes are dealt into blocks of about `arcs_per_block` arcs, and each block is searched by one task.
     """
     arcs = edges.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)", "weight")
-    units = materialize(_units(arcs, max_anchors))
-    coarse = (
-        arcs.join(units.select("node", "unit"), "node")
-        .join(units.selectExpr("node AS neighbour", "unit AS other_unit"), "neighbour")
-        .groupBy("unit", "other_unit")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    attempts = (
-        coarse.withColumn("attempt", F.explode(F.sequence(F.lit(0), F.lit(ATTEMPTS - 1))))
-        .repartitionById(ATTEMPTS, "attempt")
-        .groupBy("attempt")
-        .applyInPandas(_search, "attempt int, modularity double, unit long, community long")
-    )
-    best = keep_first(attempts, ["unit"], [F.desc("modularity"), "attempt"])
-    return units.join(F.broadcast(best), "unit").select("node", "degree", "community")
-
-
-def _units(arcs: DataFrame, max_anchors: int) -> DataFrame:
-    """Each node with its degree and the `unit` with which it moves, named by the unit's smallest node."""
-    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-    if degrees.count() <= max_anchors:
-        return degrees.withColumn("unit", F.col("node"))
-    anchors = F.broadcast(degrees.orderBy(F.desc("degree"), "node").limit(max_anchors))
-    ties = arcs.join(anchors.selectExpr("node AS neighbour"), "neighbour")
-    closest = keep_first(ties, ["node"], [F.desc("weight"), "neighbour"])
-    others = degrees.join(anchors, "node", "left_anti").join(closest, "node", "left")
-    others = others.select("node", "degree", F.struct("neighbour").alias("anchor"))
-    names = others.groupBy("anchor").agg(F.min("node").alias("unit"))
-    followers = others.join(F.broadcast(names), "anchor").drop("anchor")
-    return degrees.join(anchors, "node", "left_semi").withColumn("unit", F.col("node")).unionByName(followers)
-
-
-def _search(arcs: pd.DataFrame) -> pd.DataFrame:
-    """Move single units, then whole communities, in turn until neither helps (Blondel et al., 2008)."""
-    attempt = int(arcs["attempt"].iloc[0])
-    random = np.random.default_rng(attempt)
-    units, codes = np.unique(np.concatenate([arcs["unit"], arcs["other_unit"]]), return_inverse=True)
-    one, other = codes.reshape(2, -1)
-    weight = arcs["weight"].to_numpy(float)
-
-    labels = np.arange(len(units))
+    nodes, _ = _settle(arcs, _each_alone(arcs), arcs_per_block)
     while True:
-        labels = _move_nodes(one, other, weight, labels, random)
-        merged = _move_nodes(labels[one], labels[other], weight, np.arange(labels.max() + 1), random)
-        if merged.max() == labels.max():
-            break
-        labels = merged[labels]
-
-    inside = weight[labels[one] == labels[other]].sum() / weight.sum()
-    modularity = inside - np.square(np.bincount(labels[one], weight) / weight.sum()).sum()
-    smallest = pd.Series(units).groupby(labels).transform("min")
-    return pd.DataFrame({"attempt": attempt, "modularity": modularity, "unit": units, "community": smallest})
-
-
-def _move_nodes(
-    one: np.ndarray, other: np.ndarray, weight: np.ndarray, labels: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Move each node to its best community, an empty one included, until none wants to move."""
-    count, total = len(labels), weight.sum()
-    degree = np.bincount(one, weight, minlength=count)
-    by_node = np.flatnonzero(one != other)
-    by_node = by_node[np.argsort(one[by_node])]
-    arcs_of = np.split(by_node, np.searchsorted(one[by_node], np.arange(1, count)))
-
-    labels = labels.copy()
-    size = np.bincount(labels, degree, minlength=count)
-    moved = True
+        between = _labelled(arcs, nodes).groupBy("community", "far_community").sum("weight")
+        between = materialize(between.toDF("node", "neighbour", "weight"))
+        merged, has_merged = _settle(between, _each_alone(between), arcs_per_block)
+        if not has_merged:
+            names = nodes.groupBy("community").agg(F.min("node").alias("name"))
+            return nodes.join(names, "community").selectExpr("node", "degree", "name AS community")
+        nodes = nodes.join(merged.selectExpr("node AS community", "community AS larger"), "community")
+        nodes, _ = _settle(arcs, materialize(nodes.selectExpr("node", "degree", "larger AS community")), arcs_per_block)
+
+
+def _each_alone(arcs: DataFrame) -> DataFrame:
+    return materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community")))
+
+
+def _labelled(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`arcs` with the columns of their node, and those of their neighbour prefixed by `far_`."""
+    far = nodes.toDF("neighbour", *(f"far_{name}" for name in nodes.columns[1:]))
+    return arcs.join(nodes, "node").join(far, "neighbour")
+
+
+def _settle(arcs: DataFrame, nodes: DataFrame, arcs_per_block: int) -> tuple[DataFrame, bool]:
+    """Move nodes until none gains by it, and tell whether any has moved.
+
+    Blocks move at once and may undo each other. If modularity does not rise, only half of them are let move, and
+    so on down to a single block, whose gain is certain.
+    """
+    graph = arcs.agg(F.count("*").alias("arcs"), F.sum("weight").alias("weight")).first()
+    blocks = graph.arcs // arcs_per_block + 1
+    for step in count():
+        proposed = materialize(_proposals(arcs, nodes, graph, blocks, step))
+        moving = sorted(row.block for row in proposed.where("wanted != community").select("block").distinct().collect())
+        if not moving:
+            return nodes, step > 0
+        reached = _modularity(arcs, nodes, graph) if len(moving) > 1 else None
+        while len(moving) > 1 and _modularity(arcs, _moved(proposed, moving), graph) <= reached + MIN_GAIN:
+            moving = moving[: len(moving) // 2]
+        nodes = _moved(proposed, moving)
+        if blocks == 1:
+            return nodes, True
+
+
+def _proposals(arcs: DataFrame, nodes: DataFrame, graph: Row, blocks: int, step: int) -> DataFrame:
+    """Each node with its `block`, and the community `wanted` for it if only that block moved."""
+    sizes = nodes.groupBy("community").agg(F.sum("degree").alias("size"))
+    sized = nodes.join(sizes, "community").select(*nodes.columns, "size")
+    dealt = _labelled(arcs, sized).withColumn("block", F.pmod(F.xxhash64("node", F.lit(step)), F.lit(blocks)))
+    schema = "node long, degree long, community long, block long, wanted long"
+    return dealt.groupBy("block").applyInPandas(lambda block: _move_block(graph.weight, block), schema)
+
+
+def _moved(proposed: DataFrame, blocks: list[int]) -> DataFrame:
+    community = F.when(F.col("block").isin(blocks), F.col("wanted")).otherwise(F.col("community"))
+    return proposed.select("node", "degree", community.alias("community"))
+
+
+def _modularity(arcs: DataFrame, nodes: DataFrame, graph: Row) -> float:
+    inside = _labelled(arcs, nodes).where("community = far_community").agg(F.sum("weight") / graph.weight)
+    expected = nodes.groupBy("community").agg(-F.pow(F.sum("degree") / graph.weight, 2)).drop("community")
+    return inside.union(expected).toDF("share").agg(F.sum("share")).first()[0]
+
+
+def _move_block(total: int, arcs: pd.DataFrame) -> pd.DataFrame:
+    """Move each node of a block to its best community, an empty one included, until none wants to move."""
+    arcs = arcs.sort_values(["node", "neighbour"])
+    own = arcs.drop_duplicates("node")[["node", "degree", "community", "size", "block"]]
+    far = arcs[["neighbour", "far_degree", "far_community", "far_size", "block"]].set_axis(own.columns, axis=1)
+    seen = pd.concat([own, far]).drop_duplicates("node")
+    names, firsts, labels = np.unique(seen["community"], return_index=True, return_inverse=True)
+    # There is room for one empty community for each of the block's nodes.
+    sizes, degrees = np.append(seen["size"].to_numpy()[firsts], np.zeros(len(own))), seen["degree"].to_numpy()
+    arcs = arcs[arcs["node"] != arcs["neighbour"]]
+    neighbours, weights = pd.Index(seen["node"]).get_indexer(arcs["neighbour"]), arcs["weight"].to_numpy()
+    starts = np.append(np.searchsorted(arcs["node"], own["node"]), len(arcs))
+
+    random, moved = np.random.default_rng(own["community"].to_numpy().view(np.uint64)), True
     while moved:
         moved = False
-        for node in random.permutation(count):
-            size[labels[node]] -= degree[node]
-            ties = np.bincount(labels[other[arcs_of[node]]], weight[arcs_of[node]], minlength=count)
-            gain = (ties - degree[node] * size / total) / total
-            if gain.max() > gain[labels[node]] + MIN_GAIN:
-                labels[node], moved = gain.argmax(), True
-            size[labels[node]] += degree[node]
-    return np.unique(labels, return_inverse=True)[1]
+        for node in random.permutation(len(own)):
+            its, home = slice(starts[node], starts[node + 1]), labels[node]
+            sizes[home] -= degrees[node]
+            choices, of_arc = np.unique(np.append(labels[neighbours[its]], home), return_inverse=True)
+            gains = (np.bincount(of_arc, np.append(weights[its], 0)) - degrees[node] * sizes[choices] / total) / total
+            if max(gains.max(), 0) > gains[of_arc[-1]] + MIN_GAIN:
+                labels[node], moved = choices[gains.argmax()] if gains.max() > 0 else sizes.argmin(), True
+            sizes[labels[node]] += degrees[node]
+    names = np.append(names, random.integers(2**63, size=len(own)))
+    return own.drop(columns="size").assign(wanted=names[labels[: len(own)]])

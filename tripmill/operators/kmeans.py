@@ -5,26 +5,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.runtime import ship_with_tasks
+from tripmill.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_SEED_POINTS = 5_000
+POINTS_PER_TASK = 5_000
+SUMMARY_POINTS = 64
 SEED_TASKS = 4
 STARTS_PER_TASK = 16
 
 
-def kmeans(points: DataFrame, k: int, max_seed_points: int = MAX_SEED_POINTS) -> DataFrame:
+def kmeans(points: DataFrame, k: int, points_per_task: int = POINTS_PER_TASK) -> DataFrame:
     """`points` with the number of their `cluster` and their `distance` from its centre.
 
-    `points` is a stored table with a unique `id`, a `position` array and an `importance`. There are `k`
+    `points` is a stored table with a unique `id` and a `position` array. There are `k`
     clusters, or as many as there are distinct positions. Every centre is the plain mean of its points, and
     every point is nearest to its own centre.
 
-    Many random starts are tried on the most important points. The best start is then refined on all
-    points, with one pass over them per step.
+    Many random starts are tried on a weighted summary in which every point counts (Guha et al., 2000). The
+    best start is then refined on all points, with one pass over them per step.
     """
-    centres = _best_start(points, k, max_seed_points)
+    centres = _best_start(_summary(points, points_per_task), k)
     if not centres.size:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     while True:
@@ -51,31 +52,57 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.withColumn("_nearest", F.expr(nearest)).select(*points.columns, "_nearest.*")
 
 
-def _best_start(points: DataFrame, k: int, max_seed_points: int) -> np.ndarray:
+def _summary(points: DataFrame, points_per_task: int) -> DataFrame:
+    """Points that one task can hold. Groups of the given ones give way to their own centres as often as that takes."""
+    summary = points.select(F.xxhash64("id").alias("id"), "position", F.lit(1.0).alias("weight"))
+    centres = max(1, min(SUMMARY_POINTS, points_per_task // 4))
+    while (size := summary.count()) > max(points_per_task, 2):
+        groups = summary.groupBy(F.pmod(F.xxhash64("id", F.lit(size)), F.lit(-(-size // max(points_per_task, 2)))))
+        summary = materialize(groups.applyInPandas(lambda group: _condense(centres, group), summary.schema))
+    return summary
+
+
+def _best_start(summary: DataFrame, k: int) -> np.ndarray:
     results = (
-        points.orderBy(F.desc("importance"), "id")
-        .limit(max_seed_points)
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(SEED_TASKS - 1))))
+        summary.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(SEED_TASKS - 1))))
         .repartitionById(SEED_TASKS, "task")
         .groupBy("task")
-        .applyInPandas(lambda rows: _try_starts(rows, k), "error double, centres array<array<double>>")
+        .applyInPandas(lambda points: _try_starts(k, points), "error double, centres array<array<double>>")
         .collect()
     )
     return np.array(min(results).centres if results else [])
 
 
-def _try_starts(points: pd.DataFrame, k: int) -> pd.DataFrame:
+def _condense(size: int, points: pd.DataFrame) -> pd.DataFrame:
+    _, centres, weights = _settle(points, size, np.random.default_rng(0))
+    return pd.DataFrame({"id": sorted(points["id"])[: len(centres)], "position": centres, "weight": weights})
+
+
+def _try_starts(k: int, points: pd.DataFrame) -> pd.DataFrame:
     random = np.random.default_rng(int(points["task"].iloc[0]))
-    positions = np.stack(points.sort_values("id")["position"])
-    distinct = np.unique(positions, axis=0)
-    results = []
-    for _ in range(STARTS_PER_TASK):
-        centres, error = random.choice(distinct, min(k, len(distinct)), replace=False), np.inf
-        while True:
-            squared = np.square(positions[:, None] - centres).sum(axis=2)
-            previous, error, nearest = error, squared.min(axis=1).sum(), squared.argmin(axis=1)
-            if error >= previous:
-                break
-            centres = np.array([positions[nearest == number].mean(axis=0) for number in np.unique(nearest)])
-        results.append((error, centres.tolist()))
-    return pd.DataFrame([min(results)], columns=["error", "centres"])
+    best = min(_settle(points, k, random)[:2] for _ in range(STARTS_PER_TASK))
+    return pd.DataFrame([best], columns=["error", "centres"])
+
+
+def _settle(points: pd.DataFrame, k: int, random: np.random.Generator) -> tuple[float, list, list]:
+    """Weighted k-means from one random start: the error, the centres and the weight of each."""
+    points = points.sort_values("id")
+    positions, weights = np.stack(points["position"]), points["weight"].to_numpy()
+    centres, error = _spread_out(positions, weights, k, random), np.inf
+    while True:
+        squared = np.stack([np.square(positions - centre).sum(axis=1) for centre in centres])
+        previous, error, nearest = error, weights @ squared.min(axis=0), squared.argmin(axis=0)
+        members = [nearest == number for number in np.unique(nearest)]
+        centres = np.array([np.average(positions[chosen], axis=0, weights=weights[chosen]) for chosen in members])
+        if error >= previous:
+            return error, centres.tolist(), [weights[chosen].sum() for chosen in members]
+
+
+def _spread_out(positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Up to `k` distinct positions, each drawn by its weight and its squared distance from those before (k-means++)."""
+    centres, odds, gaps = [], weights, np.inf
+    while len(centres) < k and odds.any():
+        centres.append(random.choice(positions, p=odds / odds.sum()))
+        gaps = np.minimum(gaps, np.square(positions - centres[-1]).sum(axis=1))
+        odds = weights * gaps
+    return centres
