@@ -1,7 +1,7 @@
 """Each model on trips that it has not learnt from, against a simple rule, and on absurd trips."""
 
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -160,7 +160,20 @@ def test_planted_oddities_head_the_review_queue(spark, tmp_path):
     assert [row.place for row in queue] == [1, 2, 3, 4, 5] and queue[3].score > 4 * queue[4].score
 
 
-def test_the_review_queue_is_a_small_share_in_order_of_score(spark, tables, staged_trips):
+def test_a_trip_on_a_rare_route_is_compared_with_its_zone(spark, tmp_path):
+    def ride(minute, scale, **zones):
+        figures = {"minutes": 8 * scale, "trip_distance": 1.0 * scale, "fare_amount": 4.0 * scale + 3}
+        return trip(datetime(2022, 12, 20, 10, minute), **figures, total_amount=figures["fare_amount"], **zones)
+
+    # Long rides are usual from zone 7, so only its own zone shows that the last one is odd.
+    usual = [ride(minute, scale, pickup_location_id=zone) for minute in range(50) for zone, scale in ((1, 1), (7, 20))]
+    trips = staged(spark, [*usual, ride(55, 20, dropoff_location_id=99)])
+    queue = NormalTrips.fit(trips, str(tmp_path / "model")).review_queue(trips).collect()
+    assert [(row.dropoff_location_id, row.reason) for row in queue if row.needs_review] == [(99, "distance_for_route")]
+    assert len(queue) == 101
+
+
+def test_the_review_queue_ranks_all_trips_and_marks_a_small_share(spark, tables, staged_trips):
     queue = queries.score_unusual_trips(spark, tables).toArrow().to_pandas()
-    assert 0 < len(queue) < 0.1 * len(staged_trips)
+    assert 0 < queue.needs_review.sum() < 0.1 * len(staged_trips) and len(queue) > 0.9 * len(staged_trips)
     assert queue.place.tolist() == list(range(1, len(queue) + 1)) and queue.score.is_monotonic_decreasing

@@ -18,12 +18,13 @@ from tripmill.models import features
 from tripmill.operators.joins import enrich_lookup
 from tripmill.operators.ranks import rows_at_ranks, value_bucket
 from tripmill.runtime import materialize
-from tripmill.schemas import TRIP_KEY
+from tripmill.schemas import ROUTE, TRIP_KEY
 
 # Every aspect is a logarithm. Cutting it off and rounding it bounds the distinct values of a peer group.
 LARGEST_LOG = 20
 STEPS_PER_UNIT = 50
 
+# A trip with fewer peers in a category is compared in the next broader one, if the aspect has one.
 MIN_PEERS = 20
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -35,15 +36,15 @@ MIN_SPREAD = 0.1
 # From this score a trip is worth a look. Among peers that agree, it takes a value that is more than twice theirs.
 REVIEW_SCORE = 8.0
 
-# The aspects by name: what is measured on a trip, and the category of trips with which it is compared.
+# The aspects by name: what is measured on a trip, and the categories of its peers, the narrowest first.
 # Both are in terms of `_with_readings`. An aspect that is null for a trip says nothing about it.
 ASPECTS = {
-    "distance_for_route": ("ln(_miles)", "_route"),
-    "duration_for_route": ("ln(_minutes)", "_route"),
-    "speed_for_hour": ("ln(_miles / _minutes)", "_hour_and_length"),
-    "fare_for_distance": ("ln(_fare / (_miles + 1))", "_month_and_length"),
-    "tip_for_payment": ("log1p(abs(tip_amount) / _fare)", "_payment"),
-    "total_for_charges": ("ln(try_divide(total_amount + 1, _fare + _extras))", "_vendor"),
+    "distance_for_route": ("ln(_miles)", ("_route", "_zone", "_is_local")),
+    "duration_for_route": ("ln(_minutes)", ("_route", "_zone", "_is_local")),
+    "speed_for_hour": ("ln(_miles / _minutes)", ("_hour_and_length",)),
+    "fare_for_distance": ("ln(_fare / (_miles + 1))", ("_month_and_length",)),
+    "tip_for_payment": ("log1p(abs(tip_amount) / _fare)", ("_payment",)),
+    "total_for_charges": ("ln(try_divide(total_amount + 1, _fare + _extras))", ("_vendor",)),
 }
 
 
@@ -63,18 +64,22 @@ class NormalTrips:
     @classmethod
     def fit(cls, staged: DataFrame, path: str) -> NormalTrips:
         """Learn from `staged` in one pass, store the model and return the stored copy."""
-        steps = ", ".join(f"'{name}', {peers}, rint({name} * {STEPS_PER_UNIT})" for name, (_, peers) in ASPECTS.items())
+        steps = [
+            f"'{name}', {level}, {peers}, rint({name} * {STEPS_PER_UNIT})"
+            for name, (_, categories) in ASPECTS.items()
+            for level, peers in enumerate(categories)
+        ]
         quartiles = F.percentile(F.col("step") / STEPS_PER_UNIT, [0.25, 0.5, 0.75], F.col("count"))
         norms = (
             _with_aspects(staged.where(passes_fixed_checks()))
-            .selectExpr(f"stack({len(ASPECTS)}, {steps}) AS (aspect, peers, step)")
+            .selectExpr(f"stack({len(steps)}, {', '.join(steps)}) AS (aspect, level, peers, step)")
             .where(F.isnotnull("step"))
-            .groupBy("aspect", "peers", "step")
+            .groupBy("aspect", "level", "peers", "step")
             .count()
-            .groupBy("aspect", "peers")
+            .groupBy("aspect", "level", "peers")
             .agg(F.sum("count").alias("trips"), quartiles.alias("q"))
             .where(F.col("trips") >= MIN_PEERS)
-            .selectExpr("aspect", "peers", "q[1] AS median", f"(q[2] - q[0]) / {NORMAL_IQR} AS spread")
+            .selectExpr("aspect", "level", "peers", "q[1] AS median", f"(q[2] - q[0]) / {NORMAL_IQR} AS spread")
         )
         norms.write.parquet(path)
         return cls.load(staged.sparkSession, path)
@@ -82,29 +87,36 @@ class NormalTrips:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NormalTrips:
         """The model that `fit` stored at `path`."""
-        return cls(spark.read.schema("aspect string, peers bigint, median double, spread double").parquet(path))
+        columns = "aspect string, level int, peers bigint, median double, spread double"
+        return cls(spark.read.schema(columns).parquet(path))
 
     def score(self, staged: DataFrame) -> DataFrame:
         """`staged` with each trip's `score`, its main `reason` and the signed `deviation` in that aspect."""
         rows = _with_aspects(staged)
-        for name, (_, peers) in ASPECTS.items():
-            norms = self.norms.where(F.col("aspect") == name).drop("aspect")
-            deviation = F.expr(f"ifnull(({name} - median) / greatest(spread, {MIN_SPREAD}D), 0)")
-            rows = enrich_lookup(rows, norms, {peers: "peers"}).withColumn(name, deviation).drop("median", "spread")
+        for name, (_, categories) in ASPECTS.items():
+            found = [f"_norm_{level}" for level in range(len(categories))]
+            for level, peers in enumerate(categories):
+                norms = self.norms.where((F.col("aspect") == name) & (F.col("level") == level))
+                norms = norms.select("peers", F.struct("median", "spread").alias(found[level]))
+                rows = enrich_lookup(rows, norms, {peers: "peers"})
+            norm = F.coalesce(*found)
+            deviation = (F.col(name) - norm["median"]) / F.greatest(norm["spread"], F.lit(MIN_SPREAD))
+            rows = rows.withColumn(name, F.ifnull(deviation, F.lit(0.0))).drop(*found)
         score = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in ASPECTS)))
         sized = [F.expr(f"(abs({name}) AS size, '{name}' AS reason, {name} AS deviation)") for name in ASPECTS]
         rows = rows.withColumns({"score": score, "_worst": F.greatest(*sized)})
         return rows.select(*staged.columns, "score", "_worst.reason", "_worst.deviation")
 
-    def review_queue(self, staged: DataFrame, min_score: float = 0.0, size: int | None = None) -> DataFrame:
-        """The trips that the fixed checks miss and that score `min_score` or more, or the first `size` of them.
+    def review_queue(self, staged: DataFrame, review_score: float = REVIEW_SCORE, size: int | None = None) -> DataFrame:
+        """All trips that the fixed checks miss, or the first `size`. From `review_score` on, a trip `needs_review`.
 
         Their `place` counts from 1 for the most unusual, and is found without sorting them all in one task.
         """
-        unusual = materialize(self.score(staged.where(passes_fixed_checks())).where(F.col("score") >= min_score))
+        scored = self.score(staged.where(passes_fixed_checks()))
+        scored = materialize(scored.withColumn("needs_review", F.col("score") >= review_score))
         wanted = F.lit(True) if size is None else F.col("first_rank") <= size
-        ranked = rows_at_ranks(unusual, [], -value_bucket("score"), [F.desc("score"), *TRIP_KEY], wanted)
-        return ranked.select(F.col("first_rank").alias("place"), *unusual.columns).orderBy("place")
+        ranked = rows_at_ranks(scored, [], -value_bucket("score"), [F.desc("score"), *TRIP_KEY], wanted)
+        return ranked.select(F.col("first_rank").alias("place"), *scored.columns).orderBy("place")
 
 
 def _with_readings(staged: DataFrame) -> DataFrame:
@@ -118,6 +130,8 @@ def _with_readings(staged: DataFrame) -> DataFrame:
             "_fare": F.expr("fare_amount + 1"),
             "_extras": F.expr(" + ".join(f"ifnull({name}, 0)" for name in extras)),
             "_route": features.zone_pair(),
+            "_zone": features.category("pickup_location_id", F.equal_null(*ROUTE)),
+            "_is_local": features.category(F.equal_null(*ROUTE)),
             "_hour_and_length": features.category(features.hour_cell(), length),
             # The month takes changes of tariff out of the comparison.
             "_month_and_length": features.category(month_of("pickup_datetime"), length),

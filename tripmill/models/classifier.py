@@ -35,15 +35,20 @@ class Classifier:
     cells: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, traits: Sequence[Column], label: Column, path: str) -> Classifier:
-        """Learn `label`, as text, from `traits`, store the model and return the stored copy."""
+    def fit(
+        cls, rows: DataFrame, traits: Sequence[Column], label: Column, path: str, max_labels: int = MAX_LABELS
+    ) -> Classifier:
+        """Learn `label`, as text, from `traits`, store the model and return the stored copy.
+
+        Every cell holds a count for every label, so more than `max_labels` of them raise an error. None is dropped.
+        """
         counted = rows.groupBy(*_cells(traits), label.cast("string").alias("label")).count()
         with snapshot(counted) as counts:
-            totals = dict(sorted(counts.groupBy("label").sum("count").take(MAX_LABELS + 1)))
+            totals = dict(sorted(counts.groupBy("label").sum("count").take(max_labels + 1)))
             if not totals:
                 raise NothingToLearn("There are no labelled rows to learn from")
-            if len(totals) > MAX_LABELS:
-                raise ValueError(f"A classifier can tell apart at most {MAX_LABELS} labels")
+            if len(totals) > max_labels:
+                raise ValueError(f"There are more than {max_labels} labels; raise max_labels if that is meant")
             _count_in_cells(counts, list(totals)).write.parquet(f"{path}/cells")
         shares = {name: count / sum(totals.values()) for name, count in totals.items()}
         Folder(rows.sparkSession, path).write_text(SHARES_FILE, json.dumps(shares))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.dataset import Dataset
 from tripmill.folders import scratch_folder
 from tripmill.models import demand, payments
-from tripmill.models.anomalies import REVIEW_SCORE, NormalTrips
+from tripmill.models.anomalies import NormalTrips
 from tripmill.models.duration import DurationModel
 from tripmill.models.fare import FareModel
 from tripmill.models.features import duration_seconds, split_at
@@ -53,14 +53,14 @@ def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_unusual_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The trips worth a review, the oddest first: they pass the fixed checks, but are unlike their peers.
+    """All trips that pass the fixed checks, those least like their peers first and marked for review.
 
     Having no labels to keep apart, this model learns from all trips and scores them all.
     """
     staged = Dataset(spark, folder).staged()
-    queue = NormalTrips.fit(staged, _model_path(spark)).review_queue(staged, REVIEW_SCORE)
+    queue = NormalTrips.fit(staged, _model_path(spark)).review_queue(staged)
     facts = ("taxi_type", "trip_distance", "tip_amount", "total_amount")
-    return queue.select("place", *TRIP_KEY, *facts, "score", "reason", "deviation")
+    return queue.select("place", *TRIP_KEY, *facts, "score", "reason", "deviation", "needs_review")
 
 
 def _model_path(spark: SparkSession) -> str:
