@@ -4,6 +4,7 @@ from datetime import timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.build import at, bag, staged, trip
 from tripmill.analytics.near_duplicates import SHARED, TIMES, linked_clusters, linked_pairs
@@ -70,3 +71,10 @@ def test_clusters_equal_the_closure_of_all_pairs(spark, trips, links):
 
 def test_trips_without_links_give_no_cluster(spark):
     assert linked_clusters(staged(spark, [shifted(0, 0), shifted(16, 0)])).isEmpty()
+
+
+def test_the_pairs_of_a_crowded_cell_are_spread_over_tasks(spark, trips):
+    crowd = staged(spark, [shifted(n / 100, n / 100) for n in range(600)])
+    pairs_per_task = bag(linked_pairs(crowd, part_size=20).select(F.spark_partition_id()))
+    assert pairs_per_task.total() == 600 * 599 // 2 and max(pairs_per_task.values()) < pairs_per_task.total() / 3
+    assert bag(linked_pairs(staged(spark, trips), part_size=2)) == bag(linked_pairs(staged(spark, trips)))

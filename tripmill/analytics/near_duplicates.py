@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import seconds, time_slot
 from tripmill.operators.components import connected_components
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.runtime import materialize
 from tripmill.schemas import ROUTE, TRIP_KEY
 
 TOLERANCE_SECONDS = 15
+TRIPS_PER_PART = 256
 
 SHARED = (*ROUTE, "fare_amount")
 TIMES = ("pickup_datetime", "dropoff_datetime")
@@ -28,11 +30,12 @@ STRETCH_CELLS = 20_000
 FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def linked_pairs(staged: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
+def linked_pairs(staged: DataFrame, tolerance: int = TOLERANCE_SECONDS, part_size: int = TRIPS_PER_PART) -> DataFrame:
     """One row per pair of linked trips, the earlier one first.
 
     A trip is compared only with those in the few cells within its reach, so the work stays in proportion
-    to the pairs that are found.
+    to the pairs that are found. A cell with more than `part_size` trips is split, and its parts are joined
+    in tasks of their own.
     """
     trips = materialize(_in_cells(_with_company(staged.select(*TRIP_KEY, "vendor_id"), tolerance), tolerance))
     first, second = (
@@ -43,8 +46,7 @@ def linked_pairs(staged: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataF
     )
     own_column = ((0, -1), (0, 0))
     return (
-        _stepped(first, own_column + FORWARD_STEPS)
-        .join(second, list(CELL))
+        _join_in_parts(_stepped(first, own_column + FORWARD_STEPS), second, part_size)
         .where("(first_pickup, first_dropoff) < (second_pickup, second_dropoff)")
         .where(F.col("second_pickup") - F.col("first_pickup") <= seconds(tolerance))
         .where(F.abs(F.col("second_dropoff") - F.col("first_dropoff")) <= seconds(tolerance))
@@ -91,6 +93,22 @@ def linked_clusters(trips: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> Dat
     )
 
 
+def _join_in_parts(visitors: DataFrame, residents: DataFrame, part_size: int) -> DataFrame:
+    """Join by cell. The residents of a crowded cell are salted by their number, and each visitor goes to all salts."""
+    sizes = residents.groupBy(*CELL).agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    if sizes.where("parts > 1").isEmpty():
+        return visitors.join(residents, list(CELL))
+    crowded, parts = broadcast_if_small(materialize(sizes.where("parts > 1"))), F.ifnull("parts", F.lit(1))
+    salts = F.explode(F.sequence(F.lit(0), parts - 1)), F.pmod(F.xxhash64(*residents.columns), parts)
+    # With a stated number of tasks, the parts are not merged again for being small: it is their output that is large.
+    tasks = int(residents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visitors, residents = (
+        rows.join(crowded, list(CELL), "left").withColumn("salt", salt).drop("parts").repartition(tasks, *CELL, "salt")
+        for rows, salt in zip((visitors, residents), salts)
+    )
+    return visitors.join(residents, [*CELL, "salt"])
+
+
 def _with_company(trips: DataFrame, tolerance: int) -> DataFrame:
     """Drop, with one shuffle, the trips that surely have no link, which is nearly all of them.
 
