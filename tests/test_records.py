@@ -20,6 +20,7 @@ MALFORMED = [
     '{"fare_amount": 1}]',
     '{"fare_amount": 1, "trace": [1',
     '{"fare_amount": 01}',
+    *(f'{{"fare_amount": {bare}}}' for bare in ("NaN", "Infinity", "-Infinity", "+INF", "-INF")),
     "{'fare_amount': 1}",
     "{fare_amount: 1}",
     '{"fare_amount": 1, "note": "line\nbreak"}',
@@ -40,7 +41,7 @@ PARSED = {
     '{"fare_amount": "9,5", "extra": "NaN", "mta_tax": true, "tip_amount": [1], "total_amount": "9.5"}': {
         "total_amount": 9.5
     },
-    '{"fare_amount": NaN, "passenger_count": 1e40, "extra": 2}': {"extra": 2.0},
+    '{"fare_amount": "NaN", "passenger_count": 1e40, "extra": 2}': {"extra": 2.0},
     '{"trace": {"fare_amount": 5}, "note": "}] \\"é🚕", "taxi_type": "blue"}': {},
     '{"LPEP_pickup_datetime": "2023-03-12 02:30:00", "tpep_dropoff_datetime": "2023-02-30 10:00:00"}': {
         "pickup_datetime": at("2023-03-12 02:30")

@@ -15,6 +15,7 @@ PARSED_FIELDS = (*METERED, OPTIONAL["airport_fee"])
 TRIP_COLUMNS = (*DECLARED.names, "airport_fee")
 
 STARTS_AS_OBJECT = r"^[ \t\r\n]*\{"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def _with_object(records: DataFrame) -> DataFrame:
     """
     mark = F.xxhash64("payload").cast("string")
     listed = F.concat(F.lit("["), F.col("payload"), F.lit(',{"end":"'), mark, F.lit('"}]'))
-    items = F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    items = F.from_json(listed, "array<map<string,string>>", STRICT_JSON)
     is_whole = F.try_element_at(F.get("_items", 1), F.lit("end")) == mark
     return (
         records.withColumn("_items", F.when(F.col("payload").rlike(STARTS_AS_OBJECT), items))
