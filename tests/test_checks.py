@@ -3,7 +3,7 @@ import pytest
 from tests.build import NAN, bag, frame
 from tripmill.operators import checks
 from tripmill.operators.checks import SqlCheck, run_checks, run_sql_checks
-from tripmill.plans.tables import DECLARED_CHECKS
+from tripmill.plans.tables import CORE_TABLES
 
 EVERY_KIND = [
     checks.check_not_null("x"),
@@ -35,4 +35,4 @@ def test_a_custom_check_passes_only_on_the_exact_value(spark):
 
 
 def test_seventeen_checks_are_declared():
-    assert [len(declared) for declared in DECLARED_CHECKS.values()] == [3, 6, 8]
+    assert [len(spec.checks) for spec in CORE_TABLES] == [3, 0, 6, 8]

@@ -3,13 +3,14 @@ from datetime import timedelta
 import pyarrow as pa
 import pytest
 
-from tests.build import FIRST_LOAD, NAN, bag, publish, values
+from tests.build import FIRST_LOAD, NAN, at, bag, publish, values
 from tripmill import TimeWindow
 from tripmill.plans.ingestion import ingest_trips
-from tripmill.plans.tables import RAW
+from tripmill.plans.tables import LOAD_LOG, RAW
 from tripmill.quality.loads import schema_drift
-from tripmill.schemas import DECLARED
+from tripmill.schemas import DECLARED, LOAD_KEY
 from tripmill.sources.monthly import NothingToLoad, audit_files, scan_monthly
+from tripmill.streaming.intake import file_intake
 
 QUARTER = TimeWindow.of("2023-01-15", "2023-03-01")
 
@@ -54,12 +55,21 @@ def test_files_that_drift_line_up_in_one_table(spark, warehouse, drifting_files,
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
-def test_an_undeclared_column_keeps_its_type_from_one_run_to_the_next(warehouse, tmp_path):
-    publish(tmp_path, "yellow_tripdata_2023-01", ["2023-01-01"], badge=pa.array([7], pa.int8()))
-    publish(tmp_path, "yellow_tripdata_2023-02", ["2023-02-01"] * 2, badge=["5000000000", "n/a"])
-    for day in ("2023-01-01", "2023-02-01"):
-        ingest_trips(warehouse, str(tmp_path), TimeWindow.day(day), FIRST_LOAD)
-    assert values(warehouse.table(RAW).read(), "badge") == [7, 5_000_000_000, None]
+@pytest.mark.parametrize("way", ["one run", "two runs", "stream"])
+def test_undeclared_columns_lose_no_value_however_their_files_arrive(warehouse, tmp_path, way):
+    january = {"fee": pa.nulls(1), "toll": [2], "badge": pa.array([7], pa.int8()), "shared": pa.nulls(1), "tax": [0.5]}
+    february = {"fee": [2.75], "toll": [2.75], "badge": ["n/a"], "shared": [True], "tax": [1]}
+    for month, columns in (("2023-01", january), ("2023-02", february)):
+        publish(tmp_path, f"yellow_tripdata_{month}", [f"{month}-01"], **columns)
+        if way == "two runs":
+            ingest_trips(warehouse, str(tmp_path), TimeWindow.day(f"{month}-01"), at(f"{month}-28"))
+        elif way == "stream":
+            file_intake(warehouse, str(tmp_path)).catch_up()
+    if way == "one run":
+        ingest_trips(warehouse, str(tmp_path), QUARTER, FIRST_LOAD)
+    rows = warehouse.table(RAW).read()
+    assert bag(rows, *january) == {(None, 2.0, "7", None, 0.5): 1, (2.75, 2.75, "n/a", True, 1.0): 1}
+    assert rows.join(warehouse.table(LOAD_LOG).read(), list(LOAD_KEY)).count() == 2
 
 
 def test_drift_is_reported_against_the_previous_file_of_the_type(spark, drifting_files):

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,10 +9,12 @@ import pytest
 from tests.build import FIRST_LOAD, bag, publish, raw, trip, values
 from tripmill import RunRequest, Sources, TimeWindow, Warehouse, cli, run
 from tripmill.operators.checks import SqlCheck, check_positive
-from tripmill.plans import maintenance, repairs
+from tripmill.plans import maintenance, queries, repairs
 from tripmill.plans.catch_up import catch_up
-from tripmill.plans.run import CHECK_LOG
+from tripmill.plans.checking import CHECK_LOG
+from tripmill.plans.drills import run_until
 from tripmill.plans.tables import CORE_TABLES, RAW, REPORT, STAGED
+from tripmill.sources.lookups import standard_lookup
 from tripmill.sources.monthly import NothingToLoad
 from tripmill.warehouse.writers import write_append
 
@@ -62,6 +65,17 @@ def test_a_failed_check_blocks_the_report_only_on_request(spark, warehouse):
     assert [check.column_name for check in failed] == ["trip_distance", "total_distance", "avg_trip_distance"]
 
 
+def test_checks_count_the_whole_table_and_open_only_changed_partitions(spark, warehouse):
+    months = ("2023-01-01", "2023-02-01")
+    write_append(raw(spark, [trip(month, trip_distance=-1.0) for month in months]), warehouse.table(RAW))
+    run(warehouse, replace(JANUARY, start_from="lookup"))
+    # January's staged file is deliberately damaged, so that reading it would fail.
+    Path(urlparse(warehouse.built(STAGED).files()[date(2023, 1, 1)][0]).path).write_text("damaged")
+    for _ in range(2):
+        february = run(warehouse, RunRequest(TimeWindow.month(months[1]), start_from="staging"))
+        assert [check.observed for check in february.failed_checks] == [2, 2, 2]
+
+
 def test_checks_of_the_callers_own_are_recorded_and_can_block(warehouse, sources):
     own = [check_positive("fare_amount"), SqlCheck("three_trips", "SELECT count(*) FROM staging_trips", expected=3)]
     result = run(warehouse, replace(JANUARY, extra_checks={STAGED.name: own}, stop_on_failed_checks=True), sources)
@@ -75,6 +89,32 @@ def test_a_run_does_not_take_a_missing_layer_for_an_empty_one(warehouse):
         run(warehouse, replace(JANUARY, start_from="report"))
 
 
+def test_checks_fail_on_tables_that_were_never_built_and_pass_on_empty_ones(spark, warehouse):
+    with pytest.raises(LookupError):
+        run(warehouse, RunRequest(checks_only=True))
+    write_append(raw(spark, []), warehouse.table(RAW))
+    run(warehouse, RunRequest(start_from="lookup"))
+    result = run(Warehouse(spark, warehouse.root.path, f"{warehouse.environment}_anew"), RunRequest(checks_only=True))
+    assert len(result.checks) == 17 and not result.failed_checks
+
+
+@pytest.mark.parametrize("start", ["2023-01-01", "2023-01-15"], ids=["whole month", "part of a month"])
+def test_a_run_that_is_stopped_twice_ends_like_an_unbroken_one(spark, sources, start):
+    broken, unbroken = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    for warehouse in (broken, unbroken):
+        write_append(raw(spark, [trip("2022-12-05"), trip("2023-01-02"), trip("2023-01-25")]), warehouse.table(RAW))
+        run(warehouse, RunRequest(start_from="lookup"))
+    job = partial(run, request=replace(JANUARY, window=TimeWindow.of(start, "2023-02-01")), sources=sources)
+
+    assert run_until(broken, job, RAW, "appended") and run_until(broken, job, STAGED, "cleared")
+    job(unbroken)
+    assert contents(broken, REPORT) != contents(unbroken, REPORT)
+    assert not run_until(broken, job, STAGED, "no such event")
+    assert contents(broken, STAGED, REPORT) == contents(unbroken, STAGED, REPORT)
+    logs = [set(bag(each.table(CHECK_LOG).read().where("year(run_time) = 2023"))) for each in (broken, unbroken)]
+    assert logs[0] == logs[1] and len(logs[0]) == 17
+
+
 def test_catching_up_goes_on_with_the_first_unfinished_month(warehouse, sources, tmp_path):
     with pytest.raises(NothingToLoad):
         catch_up(warehouse, sources, "2023-01-01", "2023-02-01")
@@ -130,6 +170,37 @@ def test_rolling_back_a_load_restores_all_three_layers(spark, warehouse):
     assert contents(warehouse, RAW, STAGED, REPORT, repairs.ROLLED_BACK) == [*before, bag(raw(spark, bad))]
 
 
+def test_repairs_reach_trips_after_the_published_history(spark, warehouse):
+    run(warehouse, RunRequest(start_from="lookup", downstream=False))
+    write_append(raw(spark, [trip("2025-11-30 08:00"), trip("2026-03-01"), trip("2071-01-01")]), warehouse.table(RAW))
+    assert repairs.refresh_stale_days(warehouse, TimeWindow.of("2019-01-01", "2027-01-01")).count() == 2
+    assert values(warehouse.table(REPORT).read(), "pickup_date") == [date(2025, 11, 30), date(2026, 3, 1)]
+    repairs.roll_back_load(warehouse, "yellow", FIRST_LOAD)
+    assert not any(contents(warehouse, RAW, STAGED, REPORT))
+
+
+def test_rolling_back_publishes_nothing_that_was_held_back_or_waiting(spark, warehouse):
+    run(warehouse, RunRequest(start_from="lookup", downstream=False))
+    held_back = [trip("2023-01-05", trip_distance=-1.0), trip("2023-01-05 09:00"), trip("2023-01-05 10:00", load=1)]
+    mended = [trip("2023-01-06", trip_distance=-1.0), trip("2023-01-06", load=1)]
+    revised = [trip("2023-01-07", tip_amount=1.0), trip("2023-01-07", tip_amount=2.0, load=1)]
+    write_append(raw(spark, held_back + mended + revised), warehouse.table(RAW))
+    repairs.publish_checked_days(warehouse)
+    waiting = [trip("2023-01-07", tip_amount=3.0, load=2), trip("2023-01-07 12:00", load=2)]
+    write_append(raw(spark, waiting), warehouse.table(RAW))
+
+    repairs.roll_back_load(warehouse, "yellow", revised[1]["extracted_at"])
+    assert values(warehouse.table(STAGED).read(), "tip_amount") == [1.0]
+    assert values(warehouse.table(REPORT).read(), "pickup_date") == [date(2023, 1, 7)]
+    assert values(warehouse.table(CHECK_LOG).read(), "passed") == [True] * (3 + 14)
+
+
+def test_an_empty_raw_table_has_nothing_to_roll_back(spark, tmp_path):
+    raw(spark, []).write.parquet(str(tmp_path / "raw_trips.parquet"))
+    standard_lookup(spark).write.parquet(str(tmp_path / "payment_lookup.parquet"))
+    assert queries.roll_back_latest_load(spark, str(tmp_path)).collect() == []
+
+
 def test_a_load_that_stands_for_earlier_ones_is_not_rolled_back(spark, warehouse):
     copies = [trip("2023-01-05"), trip("2023-01-05", load=1)]
     write_append(raw(spark, copies), warehouse.table(RAW))
@@ -171,3 +242,13 @@ def test_the_command_line_runs_a_month_and_answers_sql(spark, sources, tmp_path,
 def test_the_command_line_stores_a_named_query(spark, tables, tmp_path):
     assert cli.main(["query", "check_accepted_values", tables, "--output", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4
+
+
+def test_the_command_line_binds_a_window_and_a_list_and_stores_the_whole_answer(spark, data, tmp_path):
+    warehouse, output = data.warehouse(STAGED), str(tmp_path / "answer")
+    command = ["--warehouse", warehouse.root.path, "--environment", warehouse.environment, "sql", "--output", output]
+    command += ["--start", "2022-10-01 06:00", "--end", "2023-01-15 18:00", queries.HOURLY_TAKINGS]
+    assert cli.main([*command, "--var", """taxi_types=["yellow", "green", "o'range"]"""]) == 0
+    counts = ("taxi_type", "payment_type_name", "pickup_hour", "trip_count")
+    stored = bag(spark.read.parquet(output), *counts)
+    assert stored == bag(queries.adhoc_window_query(spark, data.path), *counts) and len(stored) > cli.SHOWN_ROWS

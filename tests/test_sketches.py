@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.build import bag, raw, trip
 from tripmill.plans.staging import filter_valid_trips
@@ -115,3 +116,10 @@ def test_the_sample_is_exact_in_size_fair_and_repeatable(spark, tables, data, st
         share = np.average(sample.fare_amount <= fare, weights=sample.weight)
         assert share == pytest.approx((staged_trips.fare_amount <= fare).mean(), abs=allowed)
     assert bag(dev_sample(data.staged().repartition(5)), *TRIP_KEY) == bag(drawn, *TRIP_KEY)
+
+
+@pytest.mark.parametrize("count", [15, 70])
+def test_more_loads_make_more_tiles_and_not_larger_ones(spark, count):
+    loads = raw(spark, [trip("2023-01-01", load=number) for number in range(count)]).select(*LOAD_KEY)
+    pairs_per_task = bag(overlap.pairs_of_loads(loads, loads_per_tile=10).select(F.spark_partition_id()))
+    assert pairs_per_task.total() == count * (count - 1) // 2 and max(pairs_per_task.values()) < 400

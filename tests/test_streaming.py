@@ -161,13 +161,54 @@ def test_refunds_match_charges_that_arrive_after_them(spark, rig):
 
 
 def test_a_long_running_stream_merges_its_small_files(spark, rig):
-    job = replace(activity.zone_demand(rig.warehouse, rig.stream().repartition(40)), tidy_every=2)
-    for day in ("2023-01-05", "2023-01-06"):
-        rig.deliver(job, raw(spark, [trip(day, minutes) for minutes in range(80)]))
+    job = replace(activity.zone_demand(rig.warehouse, rig.stream()), tidy_every=2)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        rig.deliver(job, raw(spark, [trip("2023-01-05", minutes) for minutes in range(159)]))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert len(rig.warehouse.table(activity.DEMAND_LEDGER).read().inputFiles()) == 80
+    rig.deliver(job, raw(spark, [trip("2023-01-05 12:00")]))
     ledger = rig.warehouse.table(activity.DEMAND_LEDGER).read()
     assert (len(ledger.inputFiles()), ledger.count()) == (1, 160)
 
 
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        activity.zone_demand,
+        activity.busy_spells,
+        pytest.param(lambda warehouse, rows: activity.refund_matches(warehouse, rows, rows), id="refund_matches"),
+        layers.live_layers,
+    ],
+)
+def test_one_row_changes_only_the_files_of_its_day_and_the_next_ones(spark, rig, make_job):
+    def files():
+        tables = [rig.warehouse.table(spec) for spec in job.tables if spec != layers.LOAD_TIMES]
+        return {(day, path) for table in tables for day, paths in table.files().items() for path in paths}
+
+    create_replace(standard_lookup(spark), rig.warehouse.table(LOOKUP))
+    job = make_job(rig.warehouse, rig.stream())
+    pickups = [f"2026-01-{day} 12:0{minute}" for day in range(10, 20) for minute in (0, 5)]
+    rig.deliver(job, raw(spark, [trip(pickup, fare_amount=fare) for pickup in pickups for fare in (5.0, -5.0)]))
+    before, one_row = files(), raw(spark, [trip("2026-01-15 12:07")])
+    rig.deliver(job, one_row)
+    after = files()
+    assert {15} <= {day.day for day, _ in before ^ after} <= {14, 15, 16}
+    rig.deliver(job, one_row)
+    assert files() == after
+
+
+def test_an_older_streamed_copy_loses_to_a_trip_that_a_run_staged_first(spark, rig):
+    newer = [trip(day, load=5, tip_amount=5.0, extra=NAN) for day in ("2023-01-05", "2023-01-06")]
+    create_replace(raw(spark, newer), rig.warehouse.table(RAW))
+    run(rig.warehouse, RunRequest(start_from="lookup"))
+    streamed = [trip("2023-01-05", tip_amount=1.0), trip("2023-01-06", load=6, tip_amount=6.0)]
+    rig.deliver(layers.live_layers(rig.warehouse, rig.stream()), raw(spark, streamed))
+    staged = rig.warehouse.table(STAGED).read()
+    assert values(staged, "tip_amount") == [5.0, 6.0] and staged.schema == STAGED.schema
+
+
 def test_refunds_match_at_both_ends_of_the_calendar(spark, rig):
     entries = [trip(pickup, fare_amount=fare) for pickup in ("0001-01-01", "9999-12-31") for fare in (5.0, -5.0)]
     rig.deliver(activity.refund_matches(rig.warehouse, rig.stream(), rig.stream()), raw(spark, entries))

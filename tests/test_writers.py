@@ -1,6 +1,6 @@
 import random
 import uuid
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.build import at, bag, frame, values
 from tripmill import TimeWindow, Warehouse
 from tripmill.folders import Folder
+from tripmill.plans.drills import run_until
 from tripmill.warehouse import writers
-from tripmill.warehouse.table import TableSpec
-from tripmill.warehouse.writers import BatchRefused
+from tripmill.warehouse.spec import TableSpec
+from tripmill.warehouse.table import BatchRefused
 
 EVENTS = TableSpec("layer.events", "time")
 STORED = [
@@ -278,3 +279,78 @@ def test_sql_about_a_window_opens_only_its_partitions(warehouse, table):
 def test_two_folders_cannot_share_an_environment(spark, warehouse, table, tmp_path):
     with pytest.raises(ValueError, match="another environment"):
         Warehouse(spark, str(tmp_path), warehouse.environment).table(EVENTS)
+
+
+def test_a_batch_is_refused_if_its_values_would_be_cut_off(spark, warehouse, table):
+    halves = events(spark, BATCH).withColumn("id", F.col("id") / 2)
+    with pytest.raises(BatchRefused, match="id DOUBLE"):
+        writers.truncate_insert(halves, table)
+    with pytest.raises(BatchRefused, match="id DOUBLE"):
+        writers.write_append(halves, warehouse.table(TableSpec(EVENTS.name, "time", table.schema)))
+    writers.write_append(halves, table)
+    assert values(table.read(), "id") == [1, 1, 2, 2.5, 3, 4, 6, None]
+
+
+def test_a_window_opens_only_the_adopted_files_that_have_rows_for_it(spark, warehouse, tmp_path):
+    files = {"january 2023": STORED[:3], "mixed": STORED[3:5], "undated": STORED[5:]}
+    for name, rows in files.items():
+        events(spark, rows).write.parquet(str(tmp_path / name))
+    warehouse.table(EVENTS).adopt(*(str(tmp_path / name) for name in files))
+    table = reopened(warehouse).table(EVENTS)
+    for month, found, opened in (("2023-01-01", "abcd", 2), ("2023-02-01", "e", 1), ("2023-03-01", "", 0)):
+        rows = table.read_window(TimeWindow.month(month))
+        assert ("".join(values(rows, "name")), len(rows.inputFiles())) == (found, opened)
+    assert values(table.read([None]), "name") == ["f"]
+
+
+def daily_events(spark, days, name):
+    return events(spark, [(n, at("2023-01-01") + timedelta(days=n), name) for n in range(days)])
+
+
+def test_a_merge_starts_no_more_jobs_for_many_days_than_for_two(spark):
+    table, jobs = Warehouse.scratch(spark, grain="day").table(EVENTS), []
+    writers.write_append(daily_events(spark, 50, "a"), table)
+    # Spark lists many folders in jobs of their own, which are not the merge's doing.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 100)
+    try:
+        for days, name in ((47, "b"), (2, "c")):
+            spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "merge")
+            writers.merge_upsert(daily_events(spark, days, name), table, ["id"])
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    finally:
+        spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    assert jobs[0] <= jobs[1] and names(table) == "aaa" + "b" * 45 + "cc"
+
+
+@pytest.mark.parametrize("event", ["prepared", "cleared", "replaced"])
+def test_a_rewrite_of_many_partitions_with_many_files_is_finished_after_a_stop(spark, warehouse, event):
+    rows = [(n, f"2023-{n % 6 + 1:02d}-01" if n % 7 else None, "a") for n in range(200)]
+    writers.write_append(events(spark, rows).repartition(3), warehouse.table(EVENTS))
+
+    def delete(crashing):
+        writers.delete_where(crashing.table(EVENTS), F.expr("id < 100 AND id % 6 != 0 OR month(time) = 2"))
+
+    assert run_until(warehouse, delete, EVENTS, event)
+    restarted = reopened(warehouse).table(EVENTS)
+    restarted.recover()
+    kept = [row for row in rows if (row[0] >= 100 or row[0] % 6 == 0) and row[1] != "2023-02-01"]
+    assert bag(restarted.read()) == bag(events(spark, kept))
+
+
+def test_layer_and_table_mean_the_whole_table_of_this_warehouse(spark, warehouse, tmp_path):
+    default = Warehouse(spark, str(tmp_path / "default"))
+    for name in (EVENTS.name, "layer.elsewhere"):
+        writers.write_append(events(spark, BATCH), default.table(name))
+    events(spark, STORED).write.parquet(str(tmp_path / "old"))
+    warehouse.table(EVENTS).adopt(str(tmp_path / "old"))
+    writers.write_append(events(spark, STORED[:1]), warehouse.table("other.events"))
+    question = """WITH events AS (SELECT 1) -- it's not layer.elsewhere
+        SELECT count(events.name), count(layer.events.id), count(o.id), 'layer.events'
+        FROM `Layer` . events LEFT JOIN other.events o ON o.id = events.id"""
+    try:
+        assert tuple(warehouse.sql(question).first()) == (6, 5, 1, "layer.events")
+        assert bag(default.sql("SELECT * FROM layer.events")) == bag(events(spark, BATCH))
+        with pytest.raises(LookupError, match="another warehouse"):
+            warehouse.sql("SELECT * FROM layer.elsewhere")
+    finally:
+        spark.sql("DROP DATABASE layer CASCADE")

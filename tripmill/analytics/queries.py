@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.analytics import fares, fleet, near_duplicates, network, refunds, revenue, zones
 from tripmill.dataset import Dataset
+from tripmill.windows import HISTORY
 
 
 def top_payment_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,13 +35,13 @@ def payment_name_as_of_pickup(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
     """The refunds that staging drops, each with the trip it reverses and the net amount."""
-    return refunds.match_refunds(Dataset(spark, folder).raw())
+    return refunds.match_refunds(Dataset(spark, folder).raw(), HISTORY)
 
 
 def net_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's takings after the refunds that the report leaves out."""
     data = Dataset(spark, folder)
-    return refunds.net_revenue(data.report(), refunds.match_refunds(data.raw()))
+    return refunds.net_revenue(data.report(), refunds.match_refunds(data.raw(), HISTORY))
 
 
 def district_flows(spark: SparkSession, folder: str) -> DataFrame:

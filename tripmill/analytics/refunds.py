@@ -9,13 +9,14 @@ from tripmill.operators.joins import join_null_safe, narrow_to_keys
 from tripmill.plans.staging import dedup_latest, filter_valid_trips, is_timed
 from tripmill.runtime import materialize
 from tripmill.schemas import DECLARED, TRIP_KEY
+from tripmill.windows import ONGOING, TimeWindow
 
 
-def match_refunds(raw: DataFrame) -> DataFrame:
+def match_refunds(raw: DataFrame, window: TimeWindow = ONGOING) -> DataFrame:
     """Each refund in `raw`, with the staged trip that it reverses, if any, and what is left of the two."""
-    negative = without_nan(raw.where(is_timed()).where("fare_amount < 0").select(DECLARED.names))
+    negative = without_nan(raw.where(is_timed(window)).where("fare_amount < 0").select(DECLARED.names))
     refunds = materialize(dedup_latest(negative).selectExpr(*TRIP_KEY, "total_amount AS refund_total"))
-    reversed_copies = filter_valid_trips(raw).withColumn("fare_amount", F.negative("fare_amount"))
+    reversed_copies = filter_valid_trips(raw, window).withColumn("fare_amount", F.negative("fare_amount"))
     trips = dedup_latest(narrow_to_keys(reversed_copies, refunds.select(*TRIP_KEY))).selectExpr(
         *TRIP_KEY, "true AS matched", "total_amount AS trip_total"
     )

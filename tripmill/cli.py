@@ -1,22 +1,29 @@
 """The warehouse jobs as commands. The Spark session is configured from outside, as by `spark-submit`."""
 
+import json
 import logging
+import tomllib
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.named_queries import named_queries
 from tripmill.plans import maintenance, repairs
+from tripmill.plans.backfill import backfill_column
 from tripmill.plans.catch_up import catch_up
+from tripmill.plans.promotion import compare_environments, promote
 from tripmill.plans.run import STARTING_POINTS, RunRequest, Sources, run
 from tripmill.plans.tables import RAW, STAGED
+from tripmill.plans.user_tables import SqlTable, run_sql_table
 from tripmill.sources.monthly import TAXI_TYPES
 from tripmill.streaming.intake import file_intake
 from tripmill.warehouse.catalog import Warehouse
+from tripmill.warehouse.dictionary import describe_tables
 from tripmill.warehouse.periods import GRAINS
-from tripmill.windows import HISTORY, TimeWindow, as_datetime
+from tripmill.windows import HISTORY, ONGOING, TimeWindow, as_datetime
 
 # A command returns False to make the process fail.
 Command = Callable[[Warehouse, Namespace], bool | None]
@@ -42,11 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    rows = named_queries()[options.name](spark, options.folder)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
+    _deliver(named_queries()[options.name](spark, options.folder), options)
 
 
 def _run(warehouse: Warehouse, options: Namespace) -> bool:
@@ -77,7 +80,20 @@ def _catch_up(warehouse: Warehouse, options: Namespace) -> bool:
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Ask the stored tables a question in SQL."""
-    _show(warehouse.sql(options.text, dict(pair.split("=", 1) for pair in options.parameter)))
+    _deliver(warehouse.sql(options.text, dict(options.variables), _given_window(options)), options)
+
+
+def _table(warehouse: Warehouse, options: Namespace) -> bool:
+    """Bring a table of your own up to date from its definition, and check it."""
+    table = SqlTable.from_settings(tomllib.loads(Path(options.definition).read_text("utf-8")))
+    results = run_sql_table(warehouse, table, _given_window(options), dict(options.variables))
+    print(f"{sum(result.passed for result in results)} of {len(results)} checks passed")
+    return all(result.passed for result in results)
+
+
+def _describe(warehouse: Warehouse, options: Namespace) -> None:
+    """List every column with its type, meaning, checks and missing values."""
+    _deliver(describe_tables(warehouse), options)
 
 
 def _counts(warehouse: Warehouse, options: Namespace) -> None:
@@ -87,7 +103,29 @@ def _counts(warehouse: Warehouse, options: Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the days that loads have touched since the last refresh."""
-    _show(repairs.refresh_stale_days(warehouse).orderBy("pickup_date"))
+    _show(repairs.refresh_stale_days(warehouse, _given_window(options) or ONGOING).orderBy("pickup_date"))
+
+
+def _drain(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild the days for which late rows wait in the rerun queue."""
+    _show(repairs.drain_rerun_queue(warehouse, _given_window(options) or ONGOING).orderBy("pickup_date"))
+
+
+def _retire(warehouse: Warehouse, options: Namespace) -> None:
+    """Take out the trips that the newest edition of their file no longer holds."""
+    _show(repairs.retire_withdrawn_trips(warehouse, _given_window(options) or ONGOING).where("retired_trips > 0"))
+
+
+def _promote(warehouse: Warehouse, options: Namespace) -> None:
+    """Copy into this warehouse the days in which another one differs."""
+    source = Warehouse(warehouse.spark, options.source, options.source_environment)
+    days = (compare_environments if options.dry_run else promote)(source, warehouse, _given_window(options) or ONGOING)
+    _show(days.where("target_only + source_only > 0").orderBy("pickup_date"))
+
+
+def _backfill(warehouse: Warehouse, options: Namespace) -> None:
+    """Carry a raw column into the staged table and the report, for all their history."""
+    backfill_column(warehouse, options.column)
 
 
 def _roll_back(warehouse: Warehouse, options: Namespace) -> None:
@@ -131,6 +169,29 @@ def _template(options: Namespace) -> RunRequest:
     )
 
 
+def _given_window(options: Namespace) -> TimeWindow | None:
+    if options.start or options.end:
+        return TimeWindow(options.start or ONGOING.start, options.end or ONGOING.end)
+    return None
+
+
+def _text_variable(pair: str) -> tuple[str, str]:
+    name, text = pair.split("=", 1)
+    return name, text
+
+
+def _json_variable(pair: str) -> tuple[str, object]:
+    name, text = _text_variable(pair)
+    return name, json.loads(text)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -151,6 +212,18 @@ def _parser() -> ArgumentParser:
     window.add_argument("--start", type=as_datetime, default=HISTORY.start, help="the first pickup time")
     window.add_argument("--end", type=as_datetime, default=HISTORY.end, help="the first pickup time left out")
 
+    any_window = ArgumentParser(add_help=False)
+    any_window.add_argument("--start", type=as_datetime, help="the first pickup time")
+    any_window.add_argument("--end", type=as_datetime, help="the first pickup time left out; by default there is none")
+
+    variables = ArgumentParser(add_help=False)
+    listed = {"dest": "variables", "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    variables.add_argument("--parameter", type=_text_variable, help="the text for a marker", **listed)
+    variables.add_argument("--var", type=_json_variable, help="a JSON value for a marker, such as a list", **listed)
+
+    output = ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder for the whole result, as Parquet; else its start is shown")
+
     loading = ArgumentParser(add_help=False)
     loading.add_argument("--trips", help="the folder of the monthly files")
     loading.add_argument("--lookup", help="the CSV file of payment types")
@@ -168,9 +241,13 @@ def _parser() -> ArgumentParser:
     months.add_argument("first_month", type=as_datetime, help="any date in the first month")
     months.add_argument("last_month", type=as_datetime, help="any date in the last month")
 
-    sql = command("sql", _sql)
-    sql.add_argument("text", help="SQL with :name markers")
-    sql.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE", help="the text for a marker")
+    command("sql", _sql, any_window, variables, output).add_argument("text", help="SQL with :name markers")
+    command("table", _table, any_window, variables).add_argument("definition", help="the table's TOML file")
+
+    promotion = command("promote", _promote, any_window)
+    promotion.add_argument("source", help="the folder of the other warehouse")
+    promotion.add_argument("--source-environment", default="dev", help="the prefix of its catalog databases")
+    promotion.add_argument("--dry-run", action="store_true", help="list the differing days and copy nothing")
 
     watch = command("watch", _watch)
     watch.add_argument("folder", help="the landing folder")
@@ -181,16 +258,19 @@ def _parser() -> ArgumentParser:
     roll_back.add_argument("extracted_at", type=as_datetime, help="its load time, to the microsecond")
 
     queries = named_queries()
-    query = command("query", _query)
+    query = command("query", _query, output)
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:30}{function.__doc__.splitlines()[0]}" for name, function in queries.items())
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("folder", help="the folder of the input tables")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
     command("adopt", _adopt).add_argument("paths", nargs="+", help="Parquet files or folders with raw trips")
     command("counts", _counts)
-    command("refresh", _refresh)
+    command("describe", _describe, output)
+    command("refresh", _refresh, any_window)
+    command("drain", _drain, any_window)
+    command("retire", _retire, any_window)
+    command("backfill", _backfill).add_argument("column", help="a column of the raw table that staging drops")
     command("publish", _publish, window)
     command("compact", _compact, window)
     command("export", _export, window).add_argument("folder", help="a new folder, or that of an earlier export")

@@ -10,16 +10,17 @@ from tripmill.plans.report import daily_report
 from tripmill.plans.staging import distinct_trip_keys, stage_trips
 from tripmill.plans.tables import LOOKUP, RAW, REPORT, STAGED
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
 from tripmill.warehouse.writers import create_replace
+from tripmill.windows import HISTORY, TimeWindow
 
 
 @dataclass(frozen=True)
 class Dataset:
     """The input tables, each at `<path>/<name>.parquet`, beside which the monthly trip files lie.
 
-    They are `raw_trips`, `trip_corrections`, `trip_records`, `payment_lookup`, `payment_lookup_edits` and
-    `taxi_zones`, with the columns in `schemas`. A query needs only those that it reads.
+    They are `raw_trips`, `trip_corrections`, `trip_records`, `payment_lookup`, `payment_lookup_edits`,
+    `raw_loads` and `taxi_zones`, with the columns in `schemas`. A query needs only those that it reads.
     """
 
     spark: SparkSession
@@ -29,6 +30,10 @@ class Dataset:
         """The raw table as earlier runs left it."""
         return self._read("raw_trips", schemas.RAW)
 
+    def loads(self) -> DataFrame:
+        """The file from which each load of the raw table came."""
+        return self._read("raw_loads", schemas.LOADS)
+
     def corrections(self) -> DataFrame:
         """Later deliveries of corrected and missed trips."""
         return self._read("trip_corrections", schemas.DECLARED)
@@ -66,12 +71,17 @@ class Dataset:
         return daily_report(self.staged())
 
     def warehouse(
-        self, *specs: TableSpec, with_corrections: bool = False, staged_from: DataFrame | None = None
+        self,
+        *specs: TableSpec,
+        with_corrections: bool = False,
+        staged_from: DataFrame | None = None,
+        window: TimeWindow = HISTORY,
     ) -> Warehouse:
         """A scratch warehouse in which the given core tables are filled; the report needs the staged table.
 
         The lookup and the raw table adopt the dataset's files, on request those of the corrections too.
-        `staged_from` are the raw rows that the staged table and the report have seen, if those lag behind.
+        `staged_from` are the raw rows that the staged table and the report have seen, if those lag behind,
+        and `window` is the span that they cover.
         """
         warehouse = Warehouse.scratch(self.spark)
         if LOOKUP in specs:
@@ -80,7 +90,7 @@ class Dataset:
             deliveries = ["raw_trips", "trip_corrections"] if with_corrections else ["raw_trips"]
             warehouse.table(RAW).adopt(*map(self._path, deliveries), schema=schemas.RAW)
         if STAGED in specs:
-            create_replace(stage_trips(staged_from or self.raw(), self.lookup()), warehouse.table(STAGED))
+            create_replace(stage_trips(staged_from or self.raw(), self.lookup(), window), warehouse.table(STAGED))
         if REPORT in specs:
             create_replace(daily_report(warehouse.table(STAGED).read()), warehouse.table(REPORT))
         return warehouse

@@ -35,9 +35,13 @@ class Folder:
         self._system.mkdirs(self._handle)
         return self
 
+    def exists(self) -> bool:
+        """Whether the folder is there, empty or not."""
+        return self._system.exists(self._handle)
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders inside; none if the folder is absent."""
-        if not self._system.exists(self._handle):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
@@ -63,20 +67,24 @@ class Folder:
         """Write a small file in place. A stop halfway through leaves it empty."""
         self._write(self._handle.suffix(f"/{name}"), text)
 
-    def move_data_files(self, target: Folder) -> None:
-        """Move the data files under this folder to the same places under `target`, whose own files stay.
+    def smallest_data_file(self) -> str:
+        """The name of the smallest data file in this folder, which must have one."""
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in self._system.listStatus(self._handle)}
+        return min(filter(_is_data, sizes), key=sizes.get)
+
+    def move_data_files(self, target: Folder, name: str) -> None:
+        """Move the data file `name`, or those under the folder `name`, to the same place under `target`.
 
-        A move that was interrupted goes on where it stopped when it is repeated.
+        The target's own files stay. A move that was interrupted goes on where it stopped when it is repeated.
         """
-        target.create()
-        for entry in self._system.listStatus(self._handle):
-            name = entry.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                self.child(name).move_data_files(target.child(name))
-            else:
-                self._move(name, target)
+        if not _is_data(name):
+            return
+        if self._system.getFileStatus(self._handle.suffix(f"/{name}")).isDirectory():
+            source, destination = self.child(name), target.child(name)
+            for inner in source.names():
+                source.move_data_files(destination, inner)
+        else:
+            self._move(name, target.create())
 
     def _write(self, file: JavaObject, text: str) -> None:
         stream = self._system.create(file)
@@ -128,3 +136,7 @@ def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     folder = WorkFolder(shared_folder(spark), label)
     folder.discard_at_exit()
     return folder
+
+
+def _is_data(name: str) -> bool:
+    return not name.startswith(("_", "."))

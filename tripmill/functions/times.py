@@ -7,7 +7,7 @@ hour is skipped or repeated twice a year. These functions use only intervals, so
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.keys import quoted
@@ -51,6 +51,11 @@ def on_days(column: str, days: Collection[date]) -> Column:
     return F.expr(f"date({quoted(column)}) IN ({date_list(days)})") if days else F.lit(False)
 
 
+def days_among(rows: DataFrame, column: str) -> set[date]:
+    """The days on which the times or dates in a column lie. The calendar bounds their number."""
+    return {row[0] for row in rows.select(date_of(column)).dropna().distinct().collect()}
+
+
 def weekday_of(column: str) -> Column:
     """The day of the week, from 1 for Monday to 7 for Sunday."""
     return F.weekday(date_of(column)) + 1

@@ -4,8 +4,9 @@ A check never raises. It yields a row of `column_name`, `check_name`, `observed`
 Only `check_not_null` counts nulls, and every check passes on an empty table.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from numbers import Number
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +17,30 @@ from tripmill.operators.columns import union_by_name, without_nan
 
 @dataclass(frozen=True)
 class RowCheck:
-    """Counts the rows whose value in `column` breaks a rule."""
+    """Counts the rows that break a rule about `column`: those for which the SQL condition `broken` is true."""
 
     name: str
     column: str
-    is_broken: Callable[[Column], Column]
+    broken: str
 
 
 @dataclass(frozen=True)
 class UniqueCheck:
-    """Counts the values of a key that occur more than once."""
+    """Counts the values of a `key` that occur more than once. Results name the key as `column`."""
 
-    label: str
-    columns: tuple[str, ...]
+    column: str
+    key: tuple[str, ...]
+    name: str = "unique"
 
 
 @dataclass(frozen=True)
 class SqlCheck:
-    """A query whose single value must equal `expected`."""
+    """A query whose single value must equal `expected`. Results name the `column` that it is about."""
 
     name: str
     sql: str
     expected: int = 0
+    column: str = "*"
 
 
 Check = RowCheck | UniqueCheck
@@ -45,23 +48,24 @@ Check = RowCheck | UniqueCheck
 
 def check_not_null(column: str) -> RowCheck:
     """The column is filled in every row."""
-    return RowCheck("not_null", column, lambda value: value.isNull())
+    return RowCheck("not_null", column, f"{quoted(column)} IS NULL")
 
 
 def check_non_negative(column: str) -> RowCheck:
     """No value is below zero."""
-    return RowCheck("non_negative", column, lambda value: value < 0)
+    return RowCheck("non_negative", column, f"{quoted(column)} < 0")
 
 
 def check_positive(column: str) -> RowCheck:
     """Every value is above zero."""
-    return RowCheck("positive", column, lambda value: value <= 0)
+    return RowCheck("positive", column, f"{quoted(column)} <= 0")
 
 
 def check_accepted_values(column: str, accepted: Collection[object]) -> RowCheck:
     """Every value is exactly one of `accepted`."""
-    listed = [value for value in accepted if value is not None]
-    return RowCheck("accepted_values", column, lambda value: value.isNotNull() & ~value.isin(listed))
+    listed = ", ".join(sorted(_literal(value) for value in accepted if value is not None))
+    rejected = f"NOT IN ({listed})" if listed else "IS NOT NULL"
+    return RowCheck("accepted_values", column, f"{quoted(column)} {rejected}")
 
 
 def check_unique(*columns: str, label: str | None = None) -> UniqueCheck:
@@ -69,6 +73,18 @@ def check_unique(*columns: str, label: str | None = None) -> UniqueCheck:
     return UniqueCheck(label or ",".join(columns), columns)
 
 
+def check_to_json(check: Check | SqlCheck) -> dict:
+    """A check as plain data."""
+    return asdict(check)
+
+
+def check_from_json(data: Mapping) -> Check | SqlCheck:
+    """The inverse of `check_to_json`. Each kind of check has a field that the others lack."""
+    if "key" in data:
+        return UniqueCheck(data["column"], tuple(data["key"]), data["name"])
+    return SqlCheck(**data) if "sql" in data else RowCheck(**data)
+
+
 def run_checks(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
     """One result per check, under `table_name`. All row checks share one scan."""
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
@@ -81,7 +97,7 @@ def run_checks(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> Dat
 
 def count_violations(rows: DataFrame, checks: Sequence[RowCheck], by: Sequence[str] = ()) -> DataFrame:
     """`row_count` and `observed` for each group and check, from one aggregation. `rows` may be a stream."""
-    broken = F.array(*[F.count_if(check.is_broken(F.expr(quoted(check.column)))) for check in checks])
+    broken = F.array(*[F.count_if(F.expr(check.broken)) for check in checks])
     results = ", ".join(
         f"{text_literal(check.column)}, {text_literal(check.name)}, row_count, _broken[{position}]"
         for position, check in enumerate(checks)
@@ -102,16 +118,21 @@ def run_sql_checks(run_sql: Callable[[str], DataFrame], checks: Sequence[SqlChec
     return union_by_name(results)
 
 
+def _literal(value: object) -> str:
+    """A value as SQL. Spark reads the text of a date or a time as one when it compares it with such a column."""
+    return str(value) if isinstance(value, Number) else text_literal(str(value))
+
+
 def _count_repeats(rows: DataFrame, check: UniqueCheck) -> DataFrame:
-    keys = without_nan(rows.select(*check.columns))
-    if len(check.columns) == 1:
+    keys = without_nan(rows.select(*check.key))
+    if len(check.key) == 1:
         keys = keys.dropna()
     return (
-        keys.groupBy(*check.columns)
+        keys.groupBy(*check.key)
         .agg(F.count("*").alias("_rows"))
         .agg(
-            F.lit(check.label).alias("column_name"),
-            F.lit("unique").alias("check_name"),
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("check_name"),
             F.count_if(F.col("_rows") > 1).alias("observed"),
         )
     )

@@ -6,12 +6,16 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ByteType,
     DataType,
+    DecimalType,
     DoubleType,
+    IntegerType,
     IntegralType,
     LongType,
     NullType,
     NumericType,
+    ShortType,
     StringType,
     StructField,
     StructType,
@@ -21,6 +25,8 @@ from pyspark.sql.types import (
 from tripmill.functions.casts import FLOATING_TYPES, TIME_TYPES, convert
 from tripmill.functions.keys import quoted
 
+_NARROW_TO_WIDE = [ByteType(), ShortType(), IntegerType(), LongType()]
+
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column."""
@@ -40,6 +46,17 @@ def common_type(kinds: Iterable[DataType]) -> DataType:
     return StringType()
 
 
+def fits(source: DataType, target: DataType) -> bool:
+    """Whether values of type `source` can be stored as `target` without cutting off digits or times."""
+    if source.simpleString() == target.simpleString() or source == NullType():
+        return True
+    if source in _NARROW_TO_WIDE and target in _NARROW_TO_WIDE:
+        return _NARROW_TO_WIDE.index(source) < _NARROW_TO_WIDE.index(target)
+    if isinstance(target, DecimalType):
+        return isinstance(source, IntegralType) or isinstance(source, DecimalType) and source.scale <= target.scale
+    return common_type([source, target]) == target
+
+
 def rename_columns(rows: DataFrame, new_name: Callable[[str], str] = str.lower) -> DataFrame:
     """Rename every column, by default to lower case, and merge those that end up with one name.
 

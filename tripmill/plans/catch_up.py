@@ -13,7 +13,7 @@ from tripmill.runtime import literal_rows
 from tripmill.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from tripmill.sources.monthly import LOADED, audit_files
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
 from tripmill.warehouse.writers import write_append
 from tripmill.windows import Moment, TimeWindow
 

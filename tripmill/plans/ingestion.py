@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill import schemas
-from tripmill.plans.tables import RAW
-from tripmill.runtime import concurrently, snapshot
+from tripmill.plans.tables import LOAD_LOG, RAW
+from tripmill.runtime import concurrently, literal_rows, snapshot
 from tripmill.sources import monthly, records
 from tripmill.sources.monthly import TAXI_TYPES, MonthlyFile
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import Table, TableSpec
+from tripmill.warehouse.spec import TableSpec
+from tripmill.warehouse.table import Table
 from tripmill.warehouse.writers import create_replace, write_append
 from tripmill.windows import TimeWindow
 
@@ -34,28 +35,27 @@ def ingest_trips(
     and `NothingToLoad` is raised. Returns what became of each requested file.
     """
     files = monthly.requested_files(warehouse.spark, source_folder, window, taxi_types)
-    if replace:
-        return load_files(files, run_time, warehouse.table(RAW), create_replace, keep_types=False)
-    return load_files(files, run_time, warehouse.table(RAW), write_append)
+    return load_files(warehouse, files, run_time, create_replace if replace else write_append)
 
 
 def load_files(
+    warehouse: Warehouse,
     files: list[MonthlyFile],
     run_time: datetime,
-    table: Table,
     write: Callable[[DataFrame, Table], None],
-    keep_types: bool = True,
     name_column: str | None = None,
 ) -> list[MonthlyFile]:
-    """`write` the rows of the readable `files` to `table` in one job, and return the files with their final status.
+    """`write` the rows of the readable `files` to the raw table in one job, and then their names to the load log.
 
-    With `keep_types`, a column that the table already has keeps its type, and values that do not fit become null.
+    Returns the files with their final status. An undeclared column whose new values do not fit its stored type
+    is widened, so none is lost.
 
     Damage inside a file shows only when the job reaches it. The write is then tried again without that
     file, so that sound deliveries never pay for a trial read.
     """
+    table = warehouse.table(RAW)
     table.recover()
-    stored = table.schema if keep_types and table.exists() else None
+    stored = table.schema if write is not create_replace and table.exists() else None
     try:
         write(monthly.scan_files(table.spark, files, run_time, name_column, stored), table)
     except Exception as error:
@@ -63,6 +63,9 @@ def load_files(
             raise
         files = monthly.verify_files(table.spark, files)
         write(monthly.scan_files(table.spark, files, run_time, name_column, stored), table)
+    loaded = [(position, file) for position, file in enumerate(files) if file.status == monthly.LOADED]
+    loads = [(file.taxi_type, monthly.load_time(run_time, position), file.name) for position, file in loaded]
+    write(literal_rows(table.spark, loads, LOAD_LOG.schema), warehouse.table(LOAD_LOG))
     return files
 
 

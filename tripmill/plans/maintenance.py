@@ -15,7 +15,8 @@ from tripmill.runtime import concurrently, snapshot
 from tripmill.sources.csv_files import read_csv
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.export import MANIFEST_FOLDER, write_csv
-from tripmill.warehouse.table import Table, TableSpec
+from tripmill.warehouse.spec import TableSpec
+from tripmill.warehouse.table import Table
 from tripmill.warehouse.writers import create_replace, create_view, replace_time_window
 from tripmill.windows import HISTORY, TimeWindow
 

@@ -3,8 +3,8 @@
 Each fills a scratch warehouse as far as its job needs, does the job and returns what is then stored.
 """
 
-from contextlib import suppress
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +13,27 @@ from tripmill.dataset import Dataset
 from tripmill.folders import scratch_folder
 from tripmill.functions.numbers import nan_to_null
 from tripmill.functions.times import date_of, month_of, wall_clock
+from tripmill.operators import checks
+from tripmill.operators.columns import without_nan
 from tripmill.plans import maintenance, repairs, staging
+from tripmill.plans.backfill import backfill_column
 from tripmill.plans.catch_up import catch_up, rebuild_behind_checks
+from tripmill.plans.checking import CHECK_LOG, CHECK_RESULT, write_checked
+from tripmill.plans.drills import run_until
 from tripmill.plans.ingestion import ingest_records, ingest_trips, ingested_records
-from tripmill.plans.run import CHECK_RESULT, RunRequest, Sources, run
-from tripmill.plans.tables import CORE_TABLES, LOOKUP, RAW, REPORT, STAGED
-from tripmill.runtime import literal_rows, materialize
-from tripmill.schemas import LOAD_KEY, TRIP_KEY
+from tripmill.plans.promotion import promote
+from tripmill.plans.run import RunRequest, Sources, run
+from tripmill.plans.tables import CORE_TABLES, LOAD_LOG, LOOKUP, RAW, REPORT, STAGED
+from tripmill.plans.user_tables import SqlTable, run_sql_table
+from tripmill.runtime import concurrently, literal_rows, materialize
+from tripmill.schemas import BIGINT, DATE, DOUBLE, LOAD_KEY, STRING, schema_of
 from tripmill.sources.lookups import apply_edits
-from tripmill.sources.monthly import scan_monthly
+from tripmill.sources.monthly import TAXI_TYPES, scan_monthly
 from tripmill.warehouse import writers
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import TableSpec, WriteListener
-from tripmill.windows import TimeWindow
+from tripmill.warehouse.dictionary import describe_tables
+from tripmill.warehouse.spec import TableSpec
+from tripmill.windows import HISTORY, TimeWindow
 
 RUN_TIME = datetime(2023, 5, 1)
 NEW_YEAR = datetime(2023, 1, 1)
@@ -36,11 +44,51 @@ WAITING_FILES = TimeWindow.of("2023-01-15", "2023-03-01")
 HOURLY_TAKINGS = """
     SELECT taxi_type, payment_type_name, bigint(hour(pickup_datetime)) AS pickup_hour,
            count(*) AS trip_count, sum(total_amount) AS total_amount, avg(tip_amount) AS avg_tip_amount
-    FROM staging_trips
+    FROM staging.trips
     WHERE pickup_datetime >= :start AND pickup_datetime < :end AND array_contains(:taxi_types, taxi_type)
     GROUP BY ALL
 """
 
+ZONE_REVENUE = SqlTable(
+    TableSpec(
+        "reports.zone_revenue",
+        "pickup_date",
+        schema_of(
+            pickup_date=DATE, taxi_type=STRING, pickup_location_id=BIGINT, trip_count=BIGINT, total_amount=DOUBLE
+        ),
+        primary_key=("pickup_date", "taxi_type", "pickup_location_id"),
+    ),
+    """
+    SELECT date(pickup_datetime) AS pickup_date, taxi_type, pickup_location_id,
+           count(*) AS trip_count, sum(total_amount) AS total_amount
+    FROM staging.trips
+    WHERE pickup_datetime >= :start AND pickup_datetime < :end AND array_contains(:taxi_types, taxi_type)
+    GROUP BY ALL
+    """,
+    strategy="merge",
+    variables={"taxi_types": TAXI_TYPES},
+    window_only=True,
+)
+
+CHECKED_ZONES = TableSpec(
+    "ingestion.zones", checks=(checks.check_not_null("district"), checks.check_unique("zone_name"))
+)
+UNKNOWN_ZONES = """
+    SELECT count(pickup_location_id)
+    FROM ingestion.corrections LEFT ANTI JOIN ingestion.zones ON pickup_location_id = zones.location_id
+"""
+CHECKED_CORRECTIONS = TableSpec(
+    "ingestion.corrections",
+    "pickup_datetime",
+    checks=(
+        checks.check_not_null("dropoff_datetime"),
+        checks.check_non_negative("fare_amount"),
+        checks.check_positive("trip_distance"),
+        checks.check_accepted_values("taxi_type", TAXI_TYPES),
+        checks.SqlCheck("known_zone", UNKNOWN_ZONES, column="pickup_location_id"),
+    ),
+)
+
 
 def ingest_monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
     """A new raw table after the files of January to March 2023, whose schemas drift, are appended to it."""
@@ -125,10 +173,10 @@ def restart_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     stored = data.warehouse(*CORE_TABLES)
     request = RunRequest(TimeWindow.of("2023-01-15", "2023-04-01"), run_time=RUN_TIME)
-    for listener in (_stop_at(RAW, "appended"), _stop_at(STAGED, "cleared"), None):
-        reopened = Warehouse(spark, stored.root.path, stored.environment, on_write=listener)
-        with suppress(_DrillStop):
-            run(reopened, request, Sources(folder, data.lookup()))
+    job = partial(run, request=request, sources=Sources(folder, data.lookup()))
+    if not (run_until(stored, job, RAW, "appended") and run_until(stored, job, STAGED, "cleared")):
+        raise RuntimeError("The run never came to a point at which the drill was to stop it")
+    job(stored.reopened())
     return stored.table(STAGED).read()
 
 
@@ -215,7 +263,7 @@ def merge_trip_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The staged table after corrected and missed trips are upserted by their trip key."""
     data = Dataset(spark, folder)
     staged = data.warehouse(STAGED).table(STAGED)
-    writers.merge_upsert(_staged_corrections(data), staged, TRIP_KEY)
+    writers.merge_upsert(_staged_corrections(data), staged)
     return staged.read()
 
 
@@ -249,7 +297,7 @@ def live_report_view(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.warehouse(STAGED)
     view = maintenance.define_live_report(warehouse)
     before = materialize(view.read().select(F.lit("before").alias("phase"), "*"))
-    writers.merge_upsert(_staged_corrections(data), warehouse.table(STAGED), TRIP_KEY)
+    writers.merge_upsert(_staged_corrections(data), warehouse.table(STAGED))
     return before.unionByName(view.read().withColumn("phase", F.lit("after")))
 
 
@@ -267,21 +315,21 @@ def refresh_stale_days(spark: SparkSession, folder: str) -> DataFrame:
     seen = data.raw_and_corrections().where(F.col("extracted_at") <= wall_clock(mark))
     warehouse = data.warehouse(*CORE_TABLES, with_corrections=True, staged_from=seen)
     repairs.set_load_mark(warehouse, mark)
-    return repairs.refresh_stale_days(warehouse)
+    return repairs.refresh_stale_days(warehouse, HISTORY)
 
 
 def roll_back_latest_load(spark: SparkSession, folder: str) -> DataFrame:
     """The days that the latest load touched, with the report's figures before and after it is undone."""
     warehouse = Dataset(spark, folder).warehouse(*CORE_TABLES)
     latest = warehouse.table(RAW).read().agg(F.max(F.struct("extracted_at", "taxi_type"))).first()[0]
-    if latest is None:
-        raise LookupError("The raw table has no load to roll back")
-    return repairs.roll_back_load(warehouse, latest.taxi_type, latest.extracted_at)
+    # An empty raw table has no load, and undoing one that is not there changes no day.
+    extracted_at, taxi_type = latest or (RUN_TIME, TAXI_TYPES[0])
+    return repairs.roll_back_load(warehouse, taxi_type, extracted_at)
 
 
 def publish_checked_days(spark: SparkSession, folder: str) -> DataFrame:
     """Which days reach the staged table and the report when each is checked before it is published."""
-    return repairs.publish_checked_days(Dataset(spark, folder).warehouse(LOOKUP, RAW))
+    return repairs.publish_checked_days(Dataset(spark, folder).warehouse(LOOKUP, RAW), HISTORY)
 
 
 def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,16 +344,75 @@ def export_staged_trips(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.export_staged(Dataset(spark, folder).staged(), scratch_folder(spark, "export").path)
 
 
-class _DrillStop(Exception):
-    """Stops a run at a chosen point, as a crash would."""
+def run_user_sql_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A caller's table of revenue per zone and day, after a run, corrections, and a later run for yellow taxis only."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse(STAGED)
+    run_sql_table(warehouse, ZONE_REVENUE, TimeWindow.of("2022-08-01", "2022-12-01"))
+    writers.merge_upsert(_staged_corrections(data), warehouse.table(STAGED))
+    run_sql_table(warehouse, ZONE_REVENUE, TimeWindow.of("2022-11-01", "2023-02-01"), {"taxi_types": ["yellow"]})
+    return warehouse.table(ZONE_REVENUE.spec).read()
 
 
-def _stop_at(spec: TableSpec, event: str) -> WriteListener:
-    def listen(table_name: str, reached: str) -> None:
-        if (table_name, reached) == (spec.name, event):
-            raise _DrillStop
+def record_user_table_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The check log after three writes to two tables of the caller's, made on three days in a row."""
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    corrections, is_early = without_nan(data.corrections()), F.col("extracted_at") < wall_clock(datetime(2023, 3, 1))
+    writes = (
+        (CHECKED_ZONES, writers.create_replace, data.zones()),
+        (CHECKED_CORRECTIONS, writers.write_append, corrections.where(is_early)),
+        (CHECKED_CORRECTIONS, writers.write_append, corrections.where(~is_early)),
+    )
+    for number, write in enumerate(writes, 1):
+        write_checked(warehouse, *write, run_time=RUN_TIME + timedelta(days=number))
+    write_number = F.datediff(date_of("run_time"), F.lit(RUN_TIME.date())).cast("bigint")
+    return warehouse.table(CHECK_LOG).read().select(write_number.alias("write_number"), *CHECK_RESULT.names)
+
 
-    return listen
+def describe_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The data dictionary of a filled warehouse, opened under a catalog name that knows nothing about it."""
+    stored = Dataset(spark, folder).warehouse(*CORE_TABLES)
+    return describe_tables(Warehouse(spark, stored.root.path, f"{stored.environment}_anew"))
+
+
+def retire_withdrawn_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The report, and the trips retired from each row, once only the newest edition of each file counts."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse(LOOKUP, RAW, with_corrections=True)
+    writers.write_append(data.loads(), warehouse.table(LOAD_LOG))
+    ingest_trips(warehouse, folder, WAITING_FILES, RUN_TIME)
+    run(warehouse, RunRequest(start_from="staging"))
+    return repairs.retire_withdrawn_trips(warehouse, HISTORY)
+
+
+def promote_environment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day differed between development and production, and what production holds after a promotion."""
+    data = Dataset(spark, folder)
+    builds = (
+        partial(data.warehouse, STAGED, REPORT, staged_from=rows, window=TimeWindow.of(start, end))
+        for rows, start, end in (
+            (data.raw_and_corrections(), "2022-09-03", HISTORY.end),
+            (data.raw(), HISTORY.start, "2023-01-25"),
+        )
+    )
+    development, production = concurrently(spark, builds)
+    days = promote(development, production, TimeWindow.of("2022-09-01", "2023-01-31"))
+    staged = production.table(STAGED).read().groupBy(date_of("pickup_datetime").alias("pickup_date")).count()
+    counts = ["production_only", "development_only", "staged_rows", "report_trips"]
+    return (
+        days.join(staged, "pickup_date", "left")
+        .join(repairs.day_totals(production, "now"), "pickup_date", "left")
+        .toDF("pickup_date", "action", *counts, "report_amount")
+        .fillna(0, counts)
+    )
+
+
+def backfill_added_column(spark: SparkSession, folder: str) -> DataFrame:
+    """A report that was last built in 2022, with the airport fees added and every other figure as it was."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse(*CORE_TABLES, staged_from=data.raw().where(F.col("extracted_at") < wall_clock(NEW_YEAR)))
+    backfill_column(warehouse, "airport_fee")
+    return warehouse.table(REPORT).read()
 
 
 def _after_run(data: Dataset, request: RunRequest, shown: TableSpec) -> DataFrame:

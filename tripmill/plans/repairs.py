@@ -4,28 +4,32 @@ Each first finds its days with one aggregation. The calendar bounds their number
 """
 
 from collections.abc import Collection
-from datetime import date, datetime
-from hashlib import sha256
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tripmill.functions.times import date_of, on_days, wall_clock
+from tripmill.functions.times import date_of, days_among, on_days, wall_clock
 from tripmill.operators.checks import count_violations
-from tripmill.plans.report import daily_report
-from tripmill.plans.staging import is_valid, stage_for
-from tripmill.plans.tables import CORE_TABLES, DECLARED_CHECKS, RAW, REPORT, STAGED
+from tripmill.operators.joins import broadcast_if_small, enrich_lookup, join_null_safe, narrow_to_keys
+from tripmill.plans.checking import evaluate_checks, record_checks
+from tripmill.plans.report import DIMENSIONS, report_for
+from tripmill.plans.staging import added_columns, filter_valid_trips, is_valid, stage_for
+from tripmill.plans.tables import CORE_TABLES, LOAD_LOG, RAW, REPORT, RERUN_QUEUE, STAGED
 from tripmill.runtime import literal_rows, materialize, snapshot
-from tripmill.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
+from tripmill.schemas import BIGINT, DATE, LOAD_KEY, REPORT_KEY, STRING, TIMESTAMP, TRIP_KEY, TRIP_VALUES, schema_of
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
 from tripmill.warehouse.writers import delete_where, replace_days, write_append
-from tripmill.windows import HISTORY, TimeWindow
+from tripmill.windows import ONGOING, TimeWindow
 
 LOAD_MARKS = TableSpec("operations.load_marks", schema=schema_of(loaded_through=TIMESTAMP, searched=ArrayType(STRING)))
+GATED_DAYS = TableSpec("operations.gated_days", schema=schema_of(pickup_date=DATE))
 ROLLED_BACK = TableSpec("quarantine.rolled_back_trips", "extracted_at")
 
+ANY_TIME = TimeWindow(datetime.min, datetime.max)
+
 
 def set_load_mark(warehouse: Warehouse, loaded_through: datetime, searched: Collection[str] = ()) -> None:
     """Note that the staged table and the report reflect all loads up to and including this time.
@@ -36,23 +40,25 @@ def set_load_mark(warehouse: Warehouse, loaded_through: datetime, searched: Coll
     write_append(mark, warehouse.table(LOAD_MARKS))
 
 
-def refresh_stale_days(warehouse: Warehouse) -> DataFrame:
+def refresh_stale_days(warehouse: Warehouse, window: TimeWindow = ONGOING) -> DataFrame:
     """Rebuild the days that have valid rows loaded after the stored mark, then advance the mark.
 
+    `window` spans the days that the warehouse covers. The mark passes over rows for other days, as wrong clocks.
     Raw partitions whose files are the same as at the last refresh are not searched again.
     Returns one row per stale day, with its `new_rows` and the report's figures before and after.
     """
     warehouse.recover(CORE_TABLES)
     raw = warehouse.built(RAW)
-    fingerprints = {period: sha256(" ".join(paths).encode()).hexdigest() for period, paths in raw.files().items()}
+    fingerprints = raw.fingerprints()
     new_rows = raw.read()
     if mark := warehouse.table(LOAD_MARKS).read().orderBy(F.desc("loaded_through")).first():
         if searched := set(mark.searched):
             new_rows = raw.read([period for period, fingerprint in fingerprints.items() if fingerprint not in searched])
         new_rows = new_rows.where(F.col("extracted_at") > wall_clock(mark.loaded_through))
 
-    stale = _valid_days(new_rows)
-    changes = _rebuild(warehouse, {row.day: row.rows for row in stale}, "new_rows", counted=F.lit(True))
+    stale = _valid_days(new_rows, window.whole_days())
+    new_by_day = {row.day: row.rows for row in stale}
+    changes = _replace(warehouse, _restaged(warehouse, new_by_day, window), new_by_day, "new_rows")
     if stale:
         set_load_mark(warehouse, max(row.latest_load for row in stale), fingerprints.values())
     return changes
@@ -61,8 +67,12 @@ def refresh_stale_days(warehouse: Warehouse) -> DataFrame:
 def roll_back_load(warehouse: Warehouse, taxi_type: str, extracted_at: datetime) -> DataFrame:
     """Undo a bad load: the copies that it beat win again, and the trips that only it brought are gone.
 
-    Its rows move from the raw table to quarantine. That comes last, so a job that stopped is just repeated.
-    Returns one row per affected day, with its `removed_rows` and the report's figures before and after.
+    Only staged trips that are the load's own copies change, so nothing is published that was still waiting or held
+    back. On a day that `publish_checked_days` has judged, a copy that fails the checks does not come back either.
+    The checks of the affected days are run and recorded.
+
+    The load's rows move from the raw table to quarantine. That comes last, so a job that stopped is just repeated.
+    Returns one row per published day of the load, with its `removed_rows` and the report's figures before and after.
     """
     warehouse.recover(CORE_TABLES)
     raw = warehouse.built(RAW)
@@ -72,7 +82,16 @@ def roll_back_load(warehouse: Warehouse, taxi_type: str, extracted_at: datetime)
     if "first_extracted_at" in load.columns and not load.where("first_extracted_at < extracted_at").isEmpty():
         raise ValueError("This load cannot be rolled back: compaction has folded earlier loads into its rows")
 
-    changes = _rebuild(warehouse, {row.day: row.rows for row in _valid_days(load)}, "removed_rows", counted=~of_load)
+    loaded = {row.day: row.rows for row in _valid_days(load, ANY_TIME)}
+    published = (days_among(warehouse.table(spec).read_days(loaded), spec.time_column) for spec in (STAGED, REPORT))
+    days = {day: loaded[day] for day in set.union(*published)}
+    trips = _without_load(warehouse, warehouse.table(STAGED).read_days(days), load, raw.read_days(days).where(~of_load))
+    with snapshot(trips) as restored:
+        changes = _replace(warehouse, restored, days, "removed_rows")
+    if days:
+        span = TimeWindow.of(min(days), max(days) + timedelta(days=1))
+        results = [result for spec in (STAGED, REPORT) for result in evaluate_checks(warehouse, spec, within=span)]
+        record_checks(warehouse, results, window=span)
     if periods:
         delete_where(warehouse.table(ROLLED_BACK), of_load)
         write_append(load, warehouse.table(ROLLED_BACK))
@@ -80,7 +99,7 @@ def roll_back_load(warehouse: Warehouse, taxi_type: str, extracted_at: datetime)
     return changes
 
 
-def publish_checked_days(warehouse: Warehouse, window: TimeWindow = HISTORY) -> DataFrame:
+def publish_checked_days(warehouse: Warehouse, window: TimeWindow = ONGOING) -> DataFrame:
     """Stage the days of `window` out of sight, and publish only those that pass the declared staging checks.
 
     A run checks a table after writing it. Here readers never see a bad day: it keeps its earlier rows and
@@ -91,36 +110,122 @@ def publish_checked_days(warehouse: Warehouse, window: TimeWindow = HISTORY) ->
     with snapshot(stage_for(warehouse, warehouse.built(RAW).read_window(window), window)) as candidates:
         dated = candidates.withColumn("pickup_date", date_of("pickup_datetime"))
         verdicts = materialize(
-            count_violations(dated, DECLARED_CHECKS[STAGED], by=["pickup_date"])
+            count_violations(dated, STAGED.checks, by=["pickup_date"])
             .groupBy("pickup_date", F.col("row_count").alias("trip_count"))
             .agg(F.expr("count_if(observed > 0) AS failed_checks"), F.sum("observed").alias("violations"))
             .withColumn("published", F.col("failed_checks") == 0)
         )
+        write_append(verdicts.select("pickup_date"), warehouse.table(GATED_DAYS))
         days = [row.pickup_date for row in verdicts.where("published").collect()]
         _publish(warehouse, candidates.where(on_days("pickup_datetime", days)), days)
     return verdicts
 
 
-def _valid_days(raw: DataFrame) -> list[Row]:
+def drain_rerun_queue(warehouse: Warehouse, window: TimeWindow = ONGOING) -> DataFrame:
+    """Rebuild from all raw rows the days for which late rows are queued, and only then take those off the queue.
+
+    A job that stopped is therefore just repeated. Queued days outside `window` leave the queue and are not staged.
+    Returns one row per queued day, with its `queued_rows` and the report's figures before and after.
+    """
+    warehouse.recover([*CORE_TABLES, RERUN_QUEUE])
+    queue = warehouse.table(RERUN_QUEUE)
+    queued = dict(queued_rows_by_day(warehouse).collect())
+    days = [day for day in queued if window.whole_days().covers(TimeWindow.day(day))]
+    changes = _replace(warehouse, _restaged(warehouse, days, window), queued, "queued_rows", days)
+    delete_where(queue, on_days(RERUN_QUEUE.time_column, queued))
+    return changes
+
+
+def queued_rows_by_day(warehouse: Warehouse) -> DataFrame:
+    """The `count` of rows in the rerun queue for each `pickup_date`."""
+    return warehouse.table(RERUN_QUEUE).read().groupBy(date_of("pickup_datetime").alias("pickup_date")).count()
+
+
+def outdated_loads(warehouse: Warehouse) -> DataFrame:
+    """The loads that share the name of a source file with a later load that has rows. Unnamed loads never are."""
+    with_rows = warehouse.built(RAW).read().select(*LOAD_KEY).distinct()
+    named = warehouse.table(LOAD_LOG).read().dropna(subset="source_file").join(with_rows, list(LOAD_KEY), "left_semi")
+    latest = F.max("extracted_at").over(Window.partitionBy("source_file"))
+    return named.withColumn("latest", latest).where("extracted_at < latest").select(*LOAD_KEY).distinct()
+
+
+def retire_withdrawn_trips(warehouse: Warehouse, window: TimeWindow = ONGOING) -> DataFrame:
+    """Rebuild, without the `outdated_loads`, the days of `window` for which they have trips. Raw rows stay.
+
+    A trip thus goes if the newest edition of its file lacks it and no other load holds it. A later run stages from
+    all raw rows again, so this job belongs after it. Returns each report row from before or after, with its
+    `retired_trips` and its figures now.
+    """
+    warehouse.recover([*CORE_TABLES, LOAD_LOG])
+    raw, report, window = warehouse.built(RAW), warehouse.table(REPORT), window.whole_days()
+    outdated = materialize(outdated_loads(warehouse).withColumn("_outdated", F.lit(True)))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return enrich_lookup(rows, outdated, dict(zip(LOAD_KEY, LOAD_KEY)), {"_outdated": False})
+
+    days = days_among(marked(raw.read_window(window)).where(F.col("_outdated") & is_valid(window)), "pickup_datetime")
+    with snapshot(stage_for(warehouse, marked(raw.read_days(days)).where("NOT _outdated"), window)) as trips:
+        gone = join_null_safe(warehouse.table(STAGED).read_days(days), trips.select(*TRIP_KEY), TRIP_KEY, "left_anti")
+        counts = gone.selectExpr(*DIMENSIONS, "1 AS retired").union(report.read().select(*REPORT_KEY, F.lit(0)))
+        before = materialize(counts.groupBy(*REPORT_KEY).agg(F.sum("retired").alias("retired_trips")))
+        _publish(warehouse, trips, days)
+    after = report.read().select(*REPORT_KEY, "trip_count", "total_amount")
+    return join_null_safe(before, after, REPORT_KEY, "full").fillna(0, ["retired_trips", "trip_count"])
+
+
+def day_totals(warehouse: Warehouse, suffix: str, days: Collection[date] | None = None) -> DataFrame:
+    """The reported trips and takings of each day, or of some `days`, as `trips_<suffix>` and `amount_<suffix>`."""
+    report = warehouse.table(REPORT)
+    totals = F.sum("trip_count").alias(f"trips_{suffix}"), F.sum("total_amount").alias(f"amount_{suffix}")
+    return (report.read() if days is None else report.read_days(days)).groupBy("pickup_date").agg(*totals)
+
+
+def _valid_days(raw: DataFrame, window: TimeWindow) -> list[Row]:
     """Each pickup `day` with valid rows, with the number of those `rows` and their `latest_load`."""
     return (
-        raw.where(is_valid())
+        raw.where(is_valid(window))
         .groupBy(date_of("pickup_datetime").alias("day"))
         .agg(F.count("*").alias("rows"), F.max("extracted_at").alias("latest_load"))
         .collect()
     )
 
 
-def _rebuild(warehouse: Warehouse, rows_by_day: dict[date, int], count_name: str, counted: Column) -> DataFrame:
-    """Rebuild some days from the raw rows that are `counted`, and compare the report's figures for them."""
-    days = list(rows_by_day)
+def _restaged(warehouse: Warehouse, days: Collection[date], window: TimeWindow) -> DataFrame:
+    return stage_for(warehouse, warehouse.built(RAW).read_days(days), window.whole_days())
+
+
+def _without_load(warehouse: Warehouse, staged: DataFrame, load: DataFrame, others: DataFrame) -> DataFrame:
+    """`staged`, with each copy from `load` replaced by the best of the `others` that is no newer or just the same."""
+    same_copy = (*TRIP_KEY, *TRIP_VALUES)
+    published = join_null_safe(filter_valid_trips(load, ANY_TIME), staged.select(*same_copy), same_copy, "left_semi")
+    undone = published.select(*TRIP_KEY, F.struct(*TRIP_VALUES).alias("_values"), F.col("extracted_at").alias("_at"))
+    undone = materialize(undone.distinct())
+    keys = undone.select(*TRIP_KEY)
+
+    rivals = narrow_to_keys(filter_valid_trips(others, ANY_TIME, added_columns(warehouse, others)), keys)
+    is_no_news = (F.col("extracted_at") <= F.col("_at")) | F.struct(*TRIP_VALUES).eqNullSafe(F.col("_values"))
+    rivals = join_null_safe(rivals, broadcast_if_small(undone), TRIP_KEY).where(is_no_news)
+    is_gated = on_days("pickup_datetime", days_among(warehouse.table(GATED_DAYS).read(), "pickup_date"))
+    is_broken = F.expr(" OR ".join(check.broken for check in STAGED.checks)).eqNullSafe(True)
+    restored = stage_for(warehouse, rivals, ANY_TIME).where(~(is_gated & is_broken))
+    kept = join_null_safe(staged, broadcast_if_small(keys), TRIP_KEY, "left_anti")
+    return kept.unionByName(restored, allowMissingColumns=True)
+
+
+def _replace(
+    warehouse: Warehouse,
+    trips: DataFrame,
+    rows_by_day: dict[date, int],
+    count_name: str,
+    days: Collection[date] | None = None,
+) -> DataFrame:
+    """Publish `trips` for `days`, by default all in `rows_by_day`, and compare the report's figures for the latter."""
     counts = literal_rows(warehouse.spark, rows_by_day.items(), schema_of(pickup_date=DATE, **{count_name: BIGINT}))
-    before = materialize(_day_totals(warehouse, days, "before"))
-    raw = warehouse.table(RAW).read_days(days).where(counted)
-    _publish(warehouse, stage_for(warehouse, raw), days)
+    before = materialize(day_totals(warehouse, "before", rows_by_day))
+    _publish(warehouse, trips, list(rows_by_day) if days is None else days)
     return (
         counts.join(before, "pickup_date", "left")
-        .join(_day_totals(warehouse, days, "after"), "pickup_date", "left")
+        .join(day_totals(warehouse, "after", rows_by_day), "pickup_date", "left")
         .fillna(0, ["trips_before", "trips_after"])
         .select("pickup_date", count_name, "trips_before", "trips_after", "amount_before", "amount_after")
     )
@@ -130,13 +235,4 @@ def _publish(warehouse: Warehouse, trips: DataFrame, days: Collection[date]) ->
     if days:
         staged = warehouse.table(STAGED)
         replace_days(trips, staged, days)
-        replace_days(daily_report(staged.read_days(days)), warehouse.table(REPORT), days)
-
-
-def _day_totals(warehouse: Warehouse, days: Collection[date], suffix: str) -> DataFrame:
-    return (
-        warehouse.table(REPORT)
-        .read_days(days)
-        .groupBy("pickup_date")
-        .agg(F.sum("trip_count").alias(f"trips_{suffix}"), F.sum("total_amount").alias(f"amount_{suffix}"))
-    )
+        replace_days(report_for(warehouse, staged.read_days(days)), warehouse.table(REPORT), days)

@@ -1,8 +1,14 @@
 """The daily report: staged trips by pickup date, taxi type and payment type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.keys import quoted
+from tripmill.plans.tables import REPORT
+from tripmill.warehouse.catalog import Warehouse
+
 # Kept as SQL so that the stored report and the live view cannot drift apart.
 DIMENSIONS = ("date(pickup_datetime) AS pickup_date", "taxi_type", "payment_type_name")
 SUMS = {
@@ -19,9 +25,22 @@ MEASURES = (
 )
 
 
-def daily_report(staged: DataFrame) -> DataFrame:
-    """One row per day, taxi type and payment type with trips. Sums and means skip nulls."""
-    return staged.groupBy(*map(F.expr, DIMENSIONS)).agg(*map(F.expr, MEASURES))
+def total_name(column: str) -> str:
+    """The name under which the report sums a column that was added to the staged table."""
+    return f"total_{column}"
+
+
+def daily_report(staged: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One row per day, taxi type and payment type with trips. `also` names more columns to sum. Nulls are skipped."""
+    totals = [F.sum(quoted(column)).alias(total_name(column)) for column in also]
+    return staged.groupBy(*map(F.expr, DIMENSIONS)).agg(*map(F.expr, MEASURES), *totals)
+
+
+def report_for(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """`daily_report` with the totals that a backfill has added to the stored report."""
+    report = warehouse.table(REPORT)
+    added = set(report.schema.names) - set(REPORT.schema.names) if report.exists() else set()
+    return daily_report(staged, [column for column in staged.columns if total_name(column) in added])
 
 
 def daily_report_query(staged_table: str) -> str:

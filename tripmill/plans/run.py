@@ -11,21 +11,20 @@ from itertools import chain, groupby
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripmill.operators.checks import Check, SqlCheck, run_checks, run_sql_checks
+from tripmill.operators.checks import Check, SqlCheck
+from tripmill.plans.checking import evaluate_checks, record_checks
 from tripmill.plans.ingestion import ingest_trips
-from tripmill.plans.report import daily_report
-from tripmill.plans.staging import stage_for
-from tripmill.plans.tables import CORE_TABLES, DECLARED_CHECKS, LOOKUP, RAW, REPORT, STAGED
-from tripmill.runtime import background, concurrently, literal_rows
-from tripmill.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema_of
+from tripmill.plans.report import daily_report, report_for
+from tripmill.plans.staging import stage_for, stage_trips
+from tripmill.plans.tables import CORE_TABLES, LOOKUP, RAW, REPORT, STAGED
+from tripmill.runtime import background, concurrently
 from tripmill.sources.lookups import load_seed, standard_lookup
 from tripmill.sources.monthly import TAXI_TYPES, MonthlyFile
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import Table, TableSpec
-from tripmill.warehouse.writers import create_replace, replace_date_window, replace_time_window, write_append
+from tripmill.warehouse.spec import TableSpec
+from tripmill.warehouse.table import Table
+from tripmill.warehouse.writers import create_replace, replace_date_window, replace_time_window
 from tripmill.windows import HISTORY, TimeWindow
 
 log = logging.getLogger(__name__)
@@ -41,12 +40,6 @@ STARTING_POINTS = {
     "report": (REPORT,),
 }
 
-CHECK_RESULT = schema_of(
-    table_name=STRING, column_name=STRING, check_name=STRING, observed=BIGINT, expected=BIGINT, passed=BOOLEAN
-)
-RUN_STAMP = schema_of(run_time=TIMESTAMP, window_start=TIMESTAMP, window_end=TIMESTAMP)
-CHECK_LOG = TableSpec("operations.check_results", schema=StructType(RUN_STAMP.fields + CHECK_RESULT.fields))
-
 
 @dataclass(frozen=True)
 class Sources:
@@ -71,9 +64,9 @@ class RunRequest:
         start_from: The first layer to build; one of `STARTING_POINTS`.
         downstream: Whether to build the tables that depend on that layer as well.
         full_refresh: Rebuild the tables from scratch, definitions included.
-        checks_only: Check the stored tables and write nothing.
+        checks_only: Check all rows of the stored tables afresh and write nothing.
         stop_on_failed_checks: Skip the remaining tables once a check fails. No write is undone.
-        check_window_only: Check just the window's rows, so that checks do not slow down as history grows.
+        check_window_only: Check just the window's rows, so that older faults do not fail the run.
         extra_checks: By table name, checks of the caller's own. They count just like the declared ones.
     """
 
@@ -166,14 +159,17 @@ def _build(warehouse: Warehouse, spec: TableSpec, request: RunRequest, sources:
 
     if spec == STAGED:
         raw = warehouse.built(RAW).read_window(window)
-        rows, replace_window = stage_for(warehouse, raw, window), replace_time_window
-    else:
-        staged = warehouse.built(STAGED).read_window(window.whole_days())
-        rows, replace_window = daily_report(staged), replace_date_window
+        if request.full_refresh:
+            create_replace(stage_trips(raw, warehouse.built(LOOKUP).read(), window), table)
+        else:
+            replace_time_window(stage_for(warehouse, raw, window), table, window)
+        return []
+
+    staged = warehouse.built(STAGED).read_window(window.whole_days())
     if request.full_refresh:
-        create_replace(rows, table)
+        create_replace(daily_report(staged), table)
     else:
-        replace_window(rows, table, window)
+        replace_date_window(report_for(warehouse, staged), table, window)
     return []
 
 
@@ -186,26 +182,10 @@ def _load_lookup(table: Table, source: str | DataFrame | None) -> None:
         create_replace(standard_lookup(table.spark), table)
 
 
-def _evaluate(warehouse: Warehouse, spec: TableSpec, request: RunRequest) -> list[Row]:
-    """The results of a table's checks, as rows of `CHECK_RESULT`."""
-    checks = [*DECLARED_CHECKS.get(spec, ()), *request.extra_checks.get(spec.name, ())]
-    results = []
-    if on_columns := [check for check in checks if not isinstance(check, SqlCheck)]:
-        table, in_window = warehouse.table(spec), request.check_window_only and spec.time_column
-        rows = table.read_window(request.window.whole_days()) if in_window else table.read()
-        results += run_checks(rows, spec.name, on_columns).collect()
-    if in_sql := [check for check in checks if isinstance(check, SqlCheck)]:
-        place = (F.lit(spec.name).alias("table_name"), F.lit("*").alias("column_name"))
-        results += run_sql_checks(warehouse.sql, in_sql).select(*place, "*").collect()
-    return results
-
-
 def _check(warehouse: Warehouse, spec: TableSpec, request: RunRequest) -> list[Row]:
-    results = _evaluate(warehouse, spec, request)
-    for result in results:
-        if not result.passed:
-            log.warning("%s.%s fails %s: %d found", spec.name, result.column_name, result.check_name, result.observed)
-    if results and not request.checks_only:
-        stamped = [(request.run_time, request.window.start, request.window.end, *result) for result in results]
-        write_append(literal_rows(warehouse.spark, stamped, CHECK_LOG.schema), warehouse.table(CHECK_LOG))
+    within = request.window.whole_days() if request.check_window_only else None
+    extra = request.extra_checks.get(spec.name, ())
+    results = evaluate_checks(warehouse, spec, extra, within, afresh=request.checks_only)
+    if not request.checks_only:
+        record_checks(warehouse, results, request.run_time, request.window)
     return results

@@ -364,3 +364,95 @@ EXPORT_STAGED_TRIPS = f"""
         count(*) FILTER (trip_distance IS NULL) AS null_distance_rows, min(pickup_datetime) AS first_pickup,
         max(pickup_datetime) AS last_pickup, sum(total_amount) AS total_amount
     FROM {STAGED} GROUP BY ALL"""
+
+
+def _zone_revenue(trips: str, window: Span, types: str) -> str:
+    return f"""(
+        SELECT pickup_datetime::DATE AS pickup_date, taxi_type, pickup_location_id, count(*) AS trip_count,
+            sum(total_amount) AS total_amount
+        FROM {trips} WHERE {inside(window)} AND taxi_type IN ({types}) GROUP BY ALL)"""
+
+
+RUN_USER_SQL_TABLE = f"""
+    WITH old AS {_zone_revenue(STAGED, ("2022-08-01", "2022-12-01"), "'yellow', 'green'")},
+    new AS {_zone_revenue(MERGED, ("2022-11-01", "2023-02-01"), "'yellow'")}
+    FROM old ANTI JOIN new ON {same_key("old", "new", "pickup_date, taxi_type, pickup_location_id")}
+    UNION ALL FROM new"""
+
+
+def _correction_checks(source: str) -> str:
+    name, rows = "ingestion.corrections", cleaned(source)
+    return verdicts(
+        *violations(name, rows, "not_null", "IS NULL", ["dropoff_datetime"]),
+        *violations(name, rows, "non_negative", "< 0", ["fare_amount"]),
+        *violations(name, rows, "positive", "<= 0", ["trip_distance"]),
+        *violations(name, rows, "accepted_values", "NOT IN ('yellow', 'green')", ["taxi_type"]),
+        *violations(name, rows, "known_zone", "NOT IN (SELECT location_id FROM taxi_zones)", ["pickup_location_id"]),
+    )
+
+
+ZONE_CHECKS = verdicts(
+    *violations("ingestion.zones", "taxi_zones", "not_null", "IS NULL", ["district"]),
+    repeats("ingestion.zones", "(FROM taxi_zones WHERE zone_name NOT NULL)", "zone_name", "zone_name"),
+)
+
+RECORD_USER_TABLE_CHECKS = f"""
+    SELECT 1::BIGINT AS write_number, * FROM ({ZONE_CHECKS})
+    UNION ALL SELECT 2, * FROM ({_correction_checks("(FROM trip_corrections WHERE extracted_at < '2023-03-01')")})
+    UNION ALL SELECT 3, * FROM ({_correction_checks("trip_corrections")})"""
+
+# An ingested load's position, in microseconds, tells the month of its file.
+RETIRE_WITHDRAWN_TRIPS = f"""
+    WITH ingested AS {loaded((1, 2, 3))},
+    everything AS (FROM {RAW_AND_CORRECTIONS} UNION ALL BY NAME FROM ingested),
+    named AS (
+        FROM raw_loads SEMI JOIN everything USING (taxi_type, extracted_at)
+        UNION SELECT taxi_type, extracted_at, taxi_type || '_tripdata_2023_0' || (microsecond(extracted_at) // 2 + 1)
+        FROM ingested),
+    outdated AS (
+        FROM named old SEMI JOIN named new
+        ON old.source_file = new.source_file AND old.extracted_at < new.extracted_at),
+    old AS {staged("everything")},
+    new AS {staged("(FROM everything ANTI JOIN outdated USING (taxi_type, extracted_at))")}
+    SELECT pickup_datetime::DATE AS pickup_date, taxi_type, payment_type_name, count(retired) AS retired_trips,
+        count(kept) AS trip_count, sum(total_amount) FILTER (kept) AS total_amount
+    FROM (
+        FROM old UNION ALL BY NAME SELECT *, true AS kept FROM new
+        UNION ALL BY NAME SELECT *, true AS retired FROM old ANTI JOIN new ON {same_key("old", "new")})
+    GROUP BY ALL"""
+
+PROMOTED = ("2022-09-01", "2023-01-31")
+
+PROMOTE_ENVIRONMENT = f"""
+    WITH production AS {staged(window=(HISTORY[0], "2023-01-25"))},
+    development AS {staged(RAW_AND_CORRECTIONS, ("2022-09-03", HISTORY[1]))},
+    days AS (
+        SELECT pickup_datetime::DATE AS pickup_date, count(*) FILTER (kind = 'production') AS production_rows,
+            count(*) FILTER (kind = 'lost') AS production_only, count(*) FILTER (kind = 'gained') AS development_only,
+            count(*) FILTER (kind = 'after') AS staged_rows, sum(total_amount) FILTER (kind = 'after') AS amount
+        FROM (
+            SELECT *, 'production' AS kind FROM production
+            UNION ALL SELECT *, 'lost' FROM (FROM production EXCEPT ALL FROM development)
+            UNION ALL SELECT *, 'gained' FROM (FROM development EXCEPT ALL FROM production)
+            UNION ALL SELECT *, 'after' FROM production WHERE NOT {inside(PROMOTED)}
+            UNION ALL SELECT *, 'after' FROM development WHERE {inside(PROMOTED)})
+        GROUP BY ALL)
+    SELECT pickup_date,
+        CASE WHEN NOT {inside(PROMOTED, "pickup_date")} THEN 'outside'
+            WHEN production_only + development_only = 0 THEN 'same' WHEN production_rows = 0 THEN 'added'
+            WHEN staged_rows = 0 THEN 'removed' ELSE 'replaced' END AS action,
+        production_only, development_only, staged_rows, staged_rows AS report_trips, amount AS report_amount
+    FROM days"""
+
+SAME_COPY = ", ".join((KEY, *VALUES))
+
+BACKFILL_ADDED_COLUMN = f"""
+    WITH trips AS {staged("(FROM raw_trips WHERE extracted_at < '2023-01-01')")},
+    fees AS (
+        FROM (SELECT {no_nan((*MEASURES, "airport_fee"))} FROM raw_trips)
+        QUALIFY row_number() OVER (PARTITION BY {SAME_COPY} ORDER BY extracted_at DESC, airport_fee NULLS LAST) = 1),
+    totals AS (
+        SELECT trips.pickup_datetime::DATE AS pickup_date, trips.taxi_type, payment_type_name,
+            sum(airport_fee) AS total_airport_fee
+        FROM trips JOIN fees ON {same_key("trips", "fees", SAME_COPY)} GROUP BY ALL)
+    FROM {report("trips")} NATURAL JOIN totals"""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.keys import quoted
 from tripmill.operators.columns import without_nan
 from tripmill.operators.dedup import keep_first, mark_first
 from tripmill.operators.joins import enrich_lookup
@@ -26,9 +27,9 @@ def is_valid(window: TimeWindow = HISTORY) -> Column:
     return is_timed(window) & F.expr("fare_amount >= 0 AND NOT isnan(fare_amount)")
 
 
-def filter_valid_trips(raw: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:
-    """The declared columns of the valid rows, repeats included, with null for NaN."""
-    return without_nan(raw.where(is_valid(window)).selectExpr(*DECLARED.names))
+def filter_valid_trips(raw: DataFrame, window: TimeWindow = HISTORY, also: Sequence[str] = ()) -> DataFrame:
+    """The declared columns of the valid rows and those in `also`, repeats included, with null for NaN."""
+    return without_nan(raw.where(is_valid(window)).selectExpr(*DECLARED.names, *map(quoted, also)))
 
 
 def precedence() -> list[Column]:
@@ -36,9 +37,9 @@ def precedence() -> list[Column]:
     return [F.desc("extracted_at"), *map(F.asc_nulls_last, TRIP_VALUES)]
 
 
-def dedup_latest(trips: DataFrame) -> DataFrame:
-    """The winning copy of each trip."""
-    return keep_first(trips, TRIP_KEY, precedence())
+def dedup_latest(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The winning copy of each trip. The columns in `also` break the last ties."""
+    return keep_first(trips, TRIP_KEY, [*precedence(), *(F.asc_nulls_last(quoted(name)) for name in also)])
 
 
 def distinct_trip_keys(raw: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:
@@ -49,7 +50,7 @@ def distinct_trip_keys(raw: DataFrame, window: TimeWindow = HISTORY) -> DataFram
 def project_staging(winners: DataFrame, lookup: DataFrame, *also: str) -> DataFrame:
     """Winning copies in the staged table's shape, followed by the columns in `also`."""
     named = enrich_lookup(winners, lookup, {"payment_type": "payment_type_id"}, {"payment_type_name": UNKNOWN})
-    return named.withColumn("row_number", F.expr("1L")).selectExpr(*STAGED.names, *also)
+    return named.withColumn("row_number", F.expr("1L")).selectExpr(*STAGED.names, *map(quoted, also))
 
 
 def stage_trips(raw: DataFrame, lookup: DataFrame, window: TimeWindow = HISTORY, also: Sequence[str] = ()) -> DataFrame:
@@ -57,14 +58,19 @@ def stage_trips(raw: DataFrame, lookup: DataFrame, window: TimeWindow = HISTORY,
 
     The pickup time is part of the trip key, so staging adjacent windows equals staging their union.
     """
-    return project_staging(dedup_latest(filter_valid_trips(raw, window)), lookup, *also)
+    return project_staging(dedup_latest(filter_valid_trips(raw, window, also), also), lookup, *also)
 
 
-def stage_for(warehouse: Warehouse, raw: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:
-    """`stage_trips` with the stored lookup, and with the load times if a stream has made the staged table keep them."""
+def added_columns(warehouse: Warehouse, raw: DataFrame) -> list[str]:
+    """The undeclared columns of `raw` that a backfill has added to the stored staged table."""
     staged = warehouse.table(tables.STAGED)
-    also = ["extracted_at"] if staged.exists() and "extracted_at" in staged.schema.names else []
-    return stage_trips(raw, warehouse.built(tables.LOOKUP).read(), window, also)
+    stored = staged.schema.names if staged.exists() else []
+    return [name for name in stored if name in raw.columns and name not in (*DECLARED.names, *STAGED.names)]
+
+
+def stage_for(warehouse: Warehouse, raw: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:
+    """`stage_trips` with the stored lookup and the `added_columns`."""
+    return stage_trips(raw, warehouse.built(tables.LOOKUP).read(), window, added_columns(warehouse, raw))
 
 
 def judge_rows(raw: DataFrame, window: TimeWindow = HISTORY) -> DataFrame:

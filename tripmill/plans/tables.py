@@ -1,27 +1,81 @@
-"""The warehouse's tables, and the checks declared on them."""
+"""The warehouse's tables: their keys, their checks and what their columns mean."""
+
+from pyspark.sql.types import StructType
 
 from tripmill import schemas
-from tripmill.operators.checks import Check, RowCheck, check_non_negative, check_not_null, check_unique
-from tripmill.warehouse.table import TableSpec
+from tripmill.operators.checks import RowCheck, check_non_negative, check_not_null, check_unique
+from tripmill.warehouse.spec import TableSpec
 
-LOOKUP = TableSpec("ingestion.payment_lookup", schema=schemas.PAYMENT_LOOKUP)
-RAW = TableSpec("ingestion.trips", "pickup_datetime", schemas.DECLARED)
-STAGED = TableSpec("staging.trips", "pickup_datetime", schemas.STAGED)
-REPORT = TableSpec("reports.trips_report", "pickup_date", schemas.REPORT)
+DESCRIPTIONS = {
+    "vendor_id": "The maker of the meter.",
+    "pickup_datetime": "When the trip began, in wall-clock time.",
+    "dropoff_datetime": "When the trip ended, in wall-clock time.",
+    "passenger_count": "The number of passengers, as keyed in.",
+    "trip_distance": "The metered miles.",
+    "pickup_location_id": "The zone in which the trip began.",
+    "dropoff_location_id": "The zone in which the trip ended.",
+    "payment_type": "The code of the way in which the trip was paid.",
+    "payment_type_id": "The code by which trips refer to this way of paying.",
+    "payment_type_name": "The name of the way of paying.",
+    "fare_amount": "The base fare, in dollars.",
+    "extra": "Surcharges, in dollars.",
+    "mta_tax": "The transit tax, in dollars.",
+    "tip_amount": "The recorded tip, in dollars.",
+    "tolls_amount": "Tolls, in dollars.",
+    "total_amount": "All that was charged, in dollars.",
+    "taxi_type": "The kind of taxi, taken from the name of the source file.",
+    "extracted_at": "When the row was loaded. The latest copy of a trip wins.",
+    "row_number": "The place of this copy among those of its trip, which must be 1.",
+    "pickup_date": "The day on which the trips began.",
+    "trip_count": "The number of trips.",
+    "total_passengers": "The passengers of all trips that have a count.",
+    "total_distance": "The metered miles of all trips.",
+    "total_fare_amount": "The base fares of all trips, in dollars.",
+    "total_tip_amount": "The recorded tips of all trips, in dollars.",
+    "avg_trip_distance": "The mean miles of the trips that have a distance.",
+    "avg_fare_amount": "The mean base fare, in dollars.",
+}
+
+
+def _described(name: str, time_column: str | None, schema: StructType, **declared: tuple) -> TableSpec:
+    descriptions = {column: DESCRIPTIONS[column] for column in schema.names}
+    return TableSpec(name, time_column, schema, descriptions=descriptions, **declared)
 
-# In the order in which a run builds them.
-CORE_TABLES = (LOOKUP, RAW, STAGED, REPORT)
 
-DECLARED_CHECKS: dict[TableSpec, tuple[Check, ...]] = {
-    LOOKUP: (*map(check_not_null, schemas.PAYMENT_LOOKUP.names), check_unique("payment_type_id")),
-    STAGED: (
+LOOKUP = _described(
+    "ingestion.payment_lookup",
+    None,
+    schemas.PAYMENT_LOOKUP,
+    primary_key=("payment_type_id",),
+    checks=(*map(check_not_null, schemas.PAYMENT_LOOKUP.names), check_unique("payment_type_id")),
+)
+RAW = _described("ingestion.trips", "pickup_datetime", schemas.DECLARED)
+STAGED = _described(
+    "staging.trips",
+    "pickup_datetime",
+    schemas.STAGED,
+    primary_key=schemas.TRIP_KEY,
+    checks=(
         *map(check_not_null, ("pickup_datetime", "dropoff_datetime", "taxi_type")),
         *map(check_non_negative, ("fare_amount", "trip_distance")),
-        RowCheck("no_duplicates", "row_number", lambda value: value != 1),
+        RowCheck("no_duplicates", "row_number", "row_number != 1"),
     ),
-    REPORT: (
+)
+REPORT = _described(
+    "reports.trips_report",
+    "pickup_date",
+    schemas.REPORT,
+    primary_key=schemas.REPORT_KEY,
+    checks=(
         *map(check_not_null, schemas.REPORT_KEY),
         *map(check_non_negative, ("trip_count", "total_passengers", "total_distance")),
         *map(check_non_negative, ("avg_trip_distance", "avg_fare_amount")),
     ),
-}
+)
+
+# In the order in which a run builds them.
+CORE_TABLES = (LOOKUP, RAW, STAGED, REPORT)
+
+# The file from which each load came, and the raw rows that came after their day was closed.
+LOAD_LOG = TableSpec("operations.loads", schema=schemas.LOADS)
+RERUN_QUEUE = TableSpec("ingestion.late_trips", "pickup_datetime", schemas.DECLARED)

@@ -11,6 +11,7 @@ from tripmill.operators.columns import union_by_name
 from tripmill.operators.joins import join_null_safe
 from tripmill.operators.timelines import fill_days
 from tripmill.plans.staging import distinct_trip_keys, is_valid
+from tripmill.windows import ONGOING, TimeWindow
 
 FARE_BUCKET_DOLLARS = 5
 FARE_BUCKETS = 21
@@ -19,15 +20,15 @@ BASELINE_WEEKS = 4
 LOW_VOLUME, HIGH_VOLUME = 0.5, 1.5
 
 
-def reconcile(raw: DataFrame, staged: DataFrame, report: DataFrame) -> DataFrame:
+def reconcile(raw: DataFrame, staged: DataFrame, report: DataFrame, window: TimeWindow = ONGOING) -> DataFrame:
     """Per pickup month, where the raw rows went: rejected, dropped as copies, staged and reported.
 
     Each figure comes from its own layer, so a layer that is stale or damaged breaks the balance.
     """
     month = month_of("pickup_datetime").alias("pickup_month")
     layers = [
-        raw.groupBy(month).agg(F.count("*").alias("raw"), F.count_if(is_valid()).alias("valid")),
-        distinct_trip_keys(raw).groupBy(month).agg(F.count("*").alias("trips")),
+        raw.groupBy(month).agg(F.count("*").alias("raw"), F.count_if(is_valid(window)).alias("valid")),
+        distinct_trip_keys(raw, window).groupBy(month).agg(F.count("*").alias("trips")),
         staged.groupBy(month).agg(F.count("*").alias("staged"), F.sum("total_amount").alias("staged_amount")),
         report.select(month_of("pickup_date").alias("pickup_month"), "trip_count", "total_amount"),
     ]

@@ -15,7 +15,7 @@ from tripmill.schemas import REPORT_KEY, ROUTE, TRIP_KEY
 from tripmill.sources.monthly import TAXI_TYPES, scan_monthly
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.writers import create_replace
-from tripmill.windows import TimeWindow
+from tripmill.windows import HISTORY, TimeWindow
 
 ACCEPTED_VALUES = {
     "taxi_type": TAXI_TYPES,
@@ -78,7 +78,7 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row accounted for, month by month, through the stored layers."""
     layers = (RAW, STAGED, REPORT)
     warehouse = Dataset(spark, folder).warehouse(*layers)
-    return monitors.reconcile(*[warehouse.table(spec).read() for spec in layers])
+    return monitors.reconcile(*[warehouse.table(spec).read() for spec in layers], HISTORY)
 
 
 def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The trip keys for which deduplication has to choose between copies that disagree."""
-    return revisions.conflicting_copies(Dataset(spark, folder).raw())
+    return revisions.conflicting_copies(Dataset(spark, folder).raw(), HISTORY)
 
 
 def republished_month_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,14 +129,14 @@ def republished_month_diff(spark: SparkSession, folder: str) -> DataFrame:
 def trip_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of every trip, from the raw table and the corrections."""
     history = Warehouse.scratch(spark).table(revisions.TRIP_HISTORY)
-    create_replace(revisions.version_history(Dataset(spark, folder).raw_and_corrections()), history)
+    create_replace(revisions.version_history(Dataset(spark, folder).raw_and_corrections(), HISTORY), history)
     return history.read()
 
 
 def report_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The report figures that late rows and corrections have changed since the end of 2022."""
     data = Dataset(spark, folder)
-    return revisions.restatements(data.raw_and_corrections(), data.lookup(), published_at=datetime(2023, 1, 1))
+    return revisions.restatements(data.raw_and_corrections(), data.lookup(), datetime(2023, 1, 1), HISTORY)
 
 
 def late_rows_by_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +151,7 @@ def load_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month's trips was known after each delivery."""
-    return revisions.completeness(Dataset(spark, folder).raw())
+    return revisions.completeness(Dataset(spark, folder).raw(), HISTORY)
 
 
 def audit_staged_days(spark: SparkSession, folder: str) -> DataFrame:

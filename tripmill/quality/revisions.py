@@ -13,20 +13,21 @@ from tripmill.plans.report import daily_report
 from tripmill.plans.staging import filter_valid_trips, is_valid, precedence, stage_trips
 from tripmill.runtime import materialize
 from tripmill.schemas import LOAD_KEY, METERED, REPORT_KEY, TRIP_KEY, TRIP_VALUES
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
+from tripmill.windows import ONGOING, TimeWindow
 
 TRIP_HISTORY = TableSpec("staging.trip_history", "pickup_datetime")
 
 HALF_A_CENT = 0.005
 
 
-def conflicting_copies(raw: DataFrame) -> DataFrame:
+def conflicting_copies(raw: DataFrame, window: TimeWindow = ONGOING) -> DataFrame:
     """The trip keys whose valid copies disagree: in what, over how many loads, and if the latest are tied.
 
     One narrow aggregation over hashes finds these keys. Only their rows, a small share, are then cut down to
     one per variant and one per load. Every step is a hash aggregate, so the copies of a key are never sorted.
     """
-    rows = filter_valid_trips(raw)
+    rows = filter_valid_trips(raw, window)
     conflicts = materialize(
         rows.select(*TRIP_KEY, "extracted_at", key_hash(TRIP_VALUES).alias("fingerprint"))
         .groupBy(*TRIP_KEY)
@@ -72,7 +73,7 @@ def diff_trips(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def version_history(raw: DataFrame) -> DataFrame:
+def version_history(raw: DataFrame, window: TimeWindow = ONGOING) -> DataFrame:
     """Every version of every trip, with the span of load time in which it was the current one.
 
     Copies are cut to one per load time before the first shuffle, so no trip has more rows than there are loads.
@@ -80,7 +81,7 @@ def version_history(raw: DataFrame) -> DataFrame:
     in_load_order = Window.partitionBy(*TRIP_KEY).orderBy("extracted_at")
     values = F.struct(*TRIP_VALUES)
     return (
-        keep_first(filter_valid_trips(raw), [*TRIP_KEY, "extracted_at"], precedence())
+        keep_first(filter_valid_trips(raw, window), [*TRIP_KEY, "extracted_at"], precedence())
         .withColumn("_unchanged", values.eqNullSafe(F.lag(values).over(in_load_order)))
         .where(~F.col("_unchanged"))
         .select(
@@ -93,14 +94,14 @@ def version_history(raw: DataFrame) -> DataFrame:
     )
 
 
-def completeness(raw: DataFrame) -> DataFrame:
+def completeness(raw: DataFrame, window: TimeWindow = ONGOING) -> DataFrame:
     """Per pickup month and load date, the trips first seen then, and the share of the month known by then.
 
     `days_after_month` counts from the month's last day. It shows how long to wait before closing a month.
     """
     of_month = Window.partitionBy("pickup_month")
     return (
-        raw.where(is_valid())
+        raw.where(is_valid(window))
         .groupBy(*TRIP_KEY)
         .agg(F.min("extracted_at").alias("first_seen"))
         .groupBy(month_of("pickup_datetime").alias("pickup_month"), date_of("first_seen").alias("load_date"))
@@ -111,18 +112,18 @@ def completeness(raw: DataFrame) -> DataFrame:
     )
 
 
-def restatements(raw: DataFrame, lookup: DataFrame, published_at: datetime) -> DataFrame:
+def restatements(raw: DataFrame, lookup: DataFrame, published_at: datetime, window: TimeWindow = ONGOING) -> DataFrame:
     """The report rows that differ from what was published from the loads before `published_at`.
 
     Only days with a later load can differ, so only they are staged, once for each report.
     """
     was_loaded = F.col("extracted_at") < wall_clock(published_at)
     day = date_of("pickup_datetime")
-    # At most one row per day of the history window.
-    touched_days = F.broadcast(raw.where(is_valid() & ~was_loaded).select(day.alias("_day")).distinct())
+    # At most one row per day of the calendar.
+    touched_days = F.broadcast(raw.where(is_valid(window) & ~was_loaded).select(day.alias("_day")).distinct())
     touched = raw.join(touched_days, day == F.col("_day"), "left_semi")
     old, new = (
-        daily_report(stage_trips(rows, lookup)).selectExpr(
+        daily_report(stage_trips(rows, lookup, window)).selectExpr(
             *REPORT_KEY, f"trip_count AS {side}_trip_count", f"total_amount AS {side}_total_amount"
         )
         for side, rows in (("old", touched.where(was_loaded)), ("new", touched))

@@ -90,6 +90,10 @@ PAYMENT_LOOKUP = schema_of(payment_type_id=BIGINT, payment_type_name=STRING)
 LOOKUP_EDITS = schema_of(payment_type_id=BIGINT, payment_type_name=STRING, edited_at=TIMESTAMP)
 ZONES = schema_of(location_id=BIGINT, zone_name=STRING, district=STRING)
 RECORDS = schema_of(record_id=BIGINT, received_at=TIMESTAMP, taxi_type=STRING, payload=STRING)
+LOADS = schema_of(taxi_type=STRING, extracted_at=TIMESTAMP, source_file=STRING)
+
+# Columns that streams and compaction add for their own use.
+BOOKKEEPING = ("stream_batch", "payload_digest", "first_extracted_at", "copies")
 
 LOAD_KEY = ("taxi_type", "extracted_at")
 ROUTE = ("pickup_location_id", "dropoff_location_id")

@@ -7,7 +7,8 @@ from tripmill.functions.keys import key_hash
 from tripmill.functions.times import month_of
 from tripmill.plans.staging import is_valid
 from tripmill.schemas import LOAD_KEY, TRIP_KEY
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
+from tripmill.windows import ONGOING, TimeWindow
 
 TRIP_SKETCHES = TableSpec("summaries.trip_sketches")
 
@@ -15,10 +16,10 @@ TRIP_SKETCHES = TableSpec("summaries.trip_sketches")
 LOG_REGISTERS = 14
 
 
-def sketch_loads(raw: DataFrame) -> DataFrame:
+def sketch_loads(raw: DataFrame, window: TimeWindow = ONGOING) -> DataFrame:
     """One sketch of the valid trip keys per load, pickup zone and month. A new load only adds rows."""
     return (
-        raw.where(is_valid())
+        raw.where(is_valid(window))
         .groupBy(*LOAD_KEY, "pickup_location_id", month_of("pickup_datetime").alias("pickup_month"))
         .agg(F.count("*").alias("raw_rows"), F.hll_sketch_agg(key_hash(TRIP_KEY), LOG_REGISTERS).alias("sketch"))
     )

@@ -16,8 +16,9 @@ from tripmill.operators.joins import broadcast_if_small
 from tripmill.plans.staging import is_valid
 from tripmill.schemas import TRIP_KEY
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
 from tripmill.warehouse.writers import create_replace
+from tripmill.windows import ONGOING, TimeWindow
 
 KEY_FILTER = TableSpec("summaries.trip_key_filter")
 
@@ -25,19 +26,19 @@ KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
 
 
-def build_key_filter(warehouse: Warehouse, raw: DataFrame) -> None:
+def build_key_filter(warehouse: Warehouse, raw: DataFrame, window: TimeWindow = ONGOING) -> None:
     """Store a filter of the valid trip keys in `raw`. Each month gets as many words as its trips need."""
-    keys = raw.where(is_valid()).select(*TRIP_KEY)
+    keys = raw.where(is_valid(window)).select(*TRIP_KEY)
     words = F.floor(F.approx_count_distinct(key_hash(TRIP_KEY)) / KEYS_PER_WORD) + 1
     sizes = keys.groupBy(month_of("pickup_datetime").alias("month")).agg(words.alias("words"))
     bits = _located(keys, sizes).groupBy("month", "words", "word").agg(F.bit_or("mask").alias("bits"))
     create_replace(bits, warehouse.table(KEY_FILTER))
 
 
-def screen_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+def screen_batch(warehouse: Warehouse, batch: DataFrame, window: TimeWindow = ONGOING) -> DataFrame:
     """Each valid trip key of `batch`, with its rows there and `maybe_seen`, which is false only for new keys."""
     stored = warehouse.table(KEY_FILTER).read()
-    keys = batch.where(is_valid()).groupBy(*TRIP_KEY).agg(F.count("*").alias("batch_rows"))
+    keys = batch.where(is_valid(window)).groupBy(*TRIP_KEY).agg(F.count("*").alias("batch_rows"))
     all_bits_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return (
         _located(keys, stored.select("month", "words").distinct())
@@ -50,7 +51,7 @@ def _located(keys: DataFrame, sizes: DataFrame) -> DataFrame:
     """`keys` with the `month` and `word` in which each lies, and the `mask` of its bits."""
     # A shift uses only the low six bits of its count, so each six bits of the hash choose one position.
     bits = [F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))") for n in range(BITS_PER_KEY)]
-    # `sizes` has at most one row per month of the history window.
+    # `sizes` has at most one row per month of the calendar.
     return (
         keys.withColumns({"month": month_of("pickup_datetime"), "_hash": key_hash(TRIP_KEY, seed=1)})
         .join(F.broadcast(sizes), "month", "left")

@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 from tripmill.functions.keys import key_hash
 from tripmill.plans.staging import is_valid
 from tripmill.schemas import LOAD_KEY, TRIP_KEY
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
+from tripmill.windows import ONGOING, TimeWindow
 
 LOAD_SIGNATURES = TableSpec("summaries.load_signatures")
 
 # The standard error of an estimate is at most 0.5 / sqrt(BINS), which is below 0.01.
 BINS = 4096
 
-# The table of all pairs of loads is cut into this many tiles along each side.
-TILES = 8
+# The table of all pairs of loads is cut into tiles with about this many loads along each side.
+LOADS_PER_TILE = 1000
 
 FIRST = ["first_taxi_type", "first_extracted_at"]
 SECOND = ["second_taxi_type", "second_extracted_at"]
 IN_LOAD_ORDER = "(first_extracted_at, first_taxi_type) < (second_extracted_at, second_taxi_type)"
 
 
-def sign_loads(raw: DataFrame) -> DataFrame:
+def sign_loads(raw: DataFrame, window: TimeWindow = ONGOING) -> DataFrame:
     """At most `BINS` rows per load, each with the smallest hash of the valid trip keys in one bin."""
     return (
-        raw.where(is_valid())
+        raw.where(is_valid(window))
         .select(*LOAD_KEY, key_hash(TRIP_KEY).alias("hash"))
         .groupBy(*LOAD_KEY, F.pmod("hash", F.lit(BINS)).cast("smallint").alias("bin"))
         .agg(F.min("hash").alias("hash"))
@@ -51,17 +52,22 @@ def overlapping_loads(signatures: DataFrame) -> DataFrame:
     )
 
 
-def overlap_matrix(signatures: DataFrame) -> DataFrame:
+def overlap_matrix(signatures: DataFrame, loads_per_tile: int = LOADS_PER_TILE) -> DataFrame:
     """`overlapping_loads`, filled up with a zero for every other pair of loads.
 
-    The result grows with the square of the number of loads, though not with their rows. The pairs carry
-    only the loads' names and are listed tile by tile, so no task lists them all.
+    The result grows with the square of the number of loads, though not with their rows.
     """
-    loads = signatures.select(*LOAD_KEY).distinct()
-    tiled = loads.select("*", F.pmod(F.hash(*LOAD_KEY), F.lit(TILES)), F.explode(F.lit(list(range(TILES)))))
-    pairs = tiled.toDF(*FIRST, "row", "column").join(tiled.toDF(*SECOND, "column", "row"), ["row", "column"])
     return (
-        pairs.where(IN_LOAD_ORDER)
+        pairs_of_loads(signatures.select(*LOAD_KEY).distinct(), loads_per_tile)
         .join(overlapping_loads(signatures), FIRST + SECOND, "left")
         .select(*FIRST, *SECOND, F.ifnull("overlap", F.lit(0.0)).alias("overlap"))
     )
+
+
+def pairs_of_loads(loads: DataFrame, loads_per_tile: int = LOADS_PER_TILE) -> DataFrame:
+    """The names of every two loads, listed tile by tile. More loads make more tiles and tasks, not larger ones."""
+    side = loads.count() // loads_per_tile + 1
+    tiled = loads.select("*", F.pmod(F.hash(*LOAD_KEY), F.lit(side)), F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+    sides = tiled.toDF(*FIRST, "row", "column"), tiled.toDF(*SECOND, "column", "row")
+    first, second = (rows.repartition(side**2, "row", "column") for rows in sides)
+    return first.join(second, ["row", "column"]).where(IN_LOAD_ORDER).select(*FIRST, *SECOND)

@@ -6,13 +6,14 @@ from tripmill.dataset import Dataset
 from tripmill.schemas import TRIP_KEY
 from tripmill.sketches import distinct, frequencies, membership, overlap, sampling
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
 from tripmill.warehouse.writers import create_replace
+from tripmill.windows import HISTORY
 
 
 def approx_distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trips per zone and month, estimated from stored sketches of each load."""
-    sketches = _stored(distinct.sketch_loads(Dataset(spark, folder).raw()), distinct.TRIP_SKETCHES)
+    sketches = _stored(distinct.sketch_loads(Dataset(spark, folder).raw(), HISTORY), distinct.TRIP_SKETCHES)
     return distinct.estimate_distinct_trips(sketches)
 
 
@@ -29,13 +30,14 @@ def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
 def approx_seen_before(spark: SparkSession, folder: str) -> DataFrame:
     """Which corrections are surely new trips, judged by a stored filter of the raw table's keys."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    membership.build_key_filter(warehouse, data.raw())
-    return membership.screen_batch(warehouse, data.corrections())
+    membership.build_key_filter(warehouse, data.raw(), HISTORY)
+    return membership.screen_batch(warehouse, data.corrections(), HISTORY)
 
 
 def approx_load_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much any two loads overlap, which reveals files that were loaded again or republished."""
-    return overlap.overlap_matrix(_stored(overlap.sign_loads(Dataset(spark, folder).raw()), overlap.LOAD_SIGNATURES))
+    signatures = overlap.sign_loads(Dataset(spark, folder).raw(), HISTORY)
+    return overlap.overlap_matrix(_stored(signatures, overlap.LOAD_SIGNATURES))
 
 
 def stratified_dev_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tripmill.functions.keys import key_hash
 from tripmill.functions.times import month_of
 from tripmill.operators.ranks import rows_at_ranks
 from tripmill.schemas import TRIP_KEY
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
 
 DEV_SAMPLE = TableSpec("samples.trips", "pickup_datetime")
 

@@ -13,9 +13,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from tripmill.folders import Folder
+from tripmill.functions.keys import quoted
 from tripmill.functions.times import wall_clock
 from tripmill.operators.columns import conform_schema, merged_schema, rename_columns, union_by_name
 from tripmill.runtime import concurrently, literal_rows, side_session
@@ -129,6 +130,11 @@ def read_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> dict[int, D
     return {position: read_file(session, file) for position, file in readable.items()}
 
 
+def load_time(run_time: datetime, position: int) -> datetime:
+    """The load time of the file at this position among those that a run asks for."""
+    return run_time + timedelta(microseconds=position)
+
+
 def add_provenance(rows: DataFrame, taxi_type: str, extracted_at: datetime) -> DataFrame:
     """Tag the rows of one file with its taxi type and its load time."""
     return rows.withColumns({"taxi_type": F.lit(taxi_type), "extracted_at": wall_clock(extracted_at)})
@@ -145,18 +151,19 @@ def scan_files(
 
     A file's load time is `run_time` plus its position in microseconds, so that later files win when
     trips are deduplicated. `name_column`, if given, receives the name of each row's file. An undeclared
-    column gets its type in `stored`, or else the widest type of the kinds that the files use for it.
+    column gets a type that holds its values in all the files and in the `stored` table, so that one run over
+    many files and many runs agree.
     """
     frames = []
     for position, rows in read_files(spark, files).items():
         file = files[position]
-        rows = add_provenance(rows, file.taxi_type, run_time + timedelta(microseconds=position))
+        rows = add_provenance(_without_typeless(rows), file.taxi_type, load_time(run_time, position))
         frames.append(rows.withColumn(name_column, F.lit(file.name)) if name_column else rows)
 
     seen = merged_schema(frame.schema for frame in frames)
     optional = [field for field in OPTIONAL if field.name in seen.names]
-    known = {field.name: field for field in stored or ()}
-    undeclared = [known.get(field.name, field) for field in seen if field.name not in RAW.names]
+    widest = merged_schema([seen, stored or seen])
+    undeclared = [widest[name] for name in seen.names if name not in RAW.names]
     shape = StructType(DECLARED.fields + optional + undeclared)
     return union_by_name([conform_schema(frame, shape) for frame in frames])
 
@@ -182,6 +189,12 @@ def audit_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
     return union_by_name([*counts, literal_rows(spark, skipped, schema_of(file_name=STRING, status=STRING))])
 
 
+def _without_typeless(rows: DataFrame) -> DataFrame:
+    """Spark shows a Parquet column of the null type as 32-bit integers. Having no values, it must not fix a type."""
+    suspects = [field.name for field in rows.schema if field.dataType == IntegerType() and field.name not in RAW.names]
+    return rows.drop(*(name for name in suspects if rows.where(F.isnotnull(quoted(name))).isEmpty()))
+
+
 def _footer_schema(spark: SparkSession, file: MonthlyFile) -> StructType:
     try:
         return spark.read.parquet(*file.paths).schema

@@ -2,11 +2,11 @@
 
 With no bound on lateness a watermark cannot expire anything, and a state store would keep every trip key
 for ever on the executors. These jobs keep the keys in a narrow warehouse table instead, a ledger. A batch
-is appended to it, and the results are worked out anew for just the partitions that the batch touched.
-Repeats in the ledger count once, so a batch that is appended twice does no harm.
+adds its unseen keys to it, and the results are worked out anew for just the days of those. Ledgers and results
+are partitioned by day, so a batch costs what it touches, however much history there is.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -14,29 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.functions.numbers import nan_to_null
-from tripmill.functions.times import date_of, floor_time, on_days, seconds, time_slot
-from tripmill.operators.joins import narrow_to_keys
+from tripmill.functions.times import date_of, days_among, floor_time, on_days, seconds, time_slot
+from tripmill.operators.joins import join_null_safe, narrow_to_keys
 from tripmill.operators.timelines import join_spans
 from tripmill.plans.staging import is_valid
 from tripmill.runtime import snapshot
 from tripmill.schemas import BIGINT, DECLARED, DOUBLE, TIMESTAMP, TRIP_KEY, schema_of
 from tripmill.streaming.runner import MicroBatch, StreamJob
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.periods import PeriodWatch
-from tripmill.warehouse.table import Table, TableSpec
-from tripmill.warehouse.writers import replace_days, replace_time_window, write_append
-from tripmill.windows import HISTORY, TimeWindow
+from tripmill.warehouse.spec import TableSpec
+from tripmill.warehouse.table import Table
+from tripmill.warehouse.writers import replace_days
+from tripmill.windows import ONGOING, TimeWindow
 
 ZONE = "pickup_location_id"
 HALF_HOUR_SECONDS = 30 * 60
 SPELL_GAP_SECONDS = 10 * 60
 REFUND_SECONDS = 45 * 24 * 60 * 60
-ONE_DAY = timedelta(days=1)
 
 ZONE_DEMAND = TableSpec(
     "reports.zone_demand",
     "window_start",
     schema_of(window_start=TIMESTAMP, pickup_location_id=BIGINT, trip_count=BIGINT, total_fare_amount=DOUBLE),
+    grain="day",
 )
 BUSY_SPELLS = TableSpec(
     "reports.zone_busy_spells",
@@ -48,30 +48,32 @@ BUSY_SPELLS = TableSpec(
         trip_count=BIGINT,
         total_fare_amount=DOUBLE,
     ),
+    grain="day",
 )
 REFUND_MATCHES = TableSpec(
     "reports.refund_matches",
     "pickup_datetime",
     StructType([*(DECLARED[name] for name in TRIP_KEY), *schema_of(charged_at=TIMESTAMP, refunded_at=TIMESTAMP)]),
+    grain="day",
 )
 
-DEMAND_LEDGER = TableSpec("ledgers.zone_demand", "pickup_datetime")
-SPELL_LEDGER = TableSpec("ledgers.zone_busy_spells", "pickup_datetime")
-SPELLS_BY_DAY = TableSpec("ledgers.zone_spells_by_day", "spell_start")
-REFUND_LEDGER = TableSpec("ledgers.refund_matches", "pickup_datetime")
+DEMAND_LEDGER = TableSpec("ledgers.zone_demand", "pickup_datetime", grain="day")
+SPELL_LEDGER = TableSpec("ledgers.zone_busy_spells", "pickup_datetime", grain="day")
+SPELLS_BY_DAY = TableSpec("ledgers.zone_spells_by_day", "spell_start", grain="day")
+REFUND_LEDGER = TableSpec("ledgers.refund_matches", "pickup_datetime", grain="day")
 
 
-def zone_demand(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
+def zone_demand(warehouse: Warehouse, raw: DataFrame, window: TimeWindow = ONGOING) -> StreamJob:
     """Keep distinct trips and their fares per pickup zone, in one-hour windows that start every half hour."""
 
     def handle(batch: MicroBatch) -> None:
         ledger = warehouse.table(DEMAND_LEDGER)
         # The last window of a day reaches into the next.
-        days = _with_neighbours(_record(batch, ledger), -ONE_DAY)
-        windows = sliding_demand(ledger.read_days(_with_neighbours(days, ONE_DAY)).distinct())
+        days = _shifted(_record(batch, ledger), (-1, 0))
+        windows = sliding_demand(ledger.read_days(_shifted(days, (0, 1))))
         replace_days(windows.where(on_days("window_start", days)), warehouse.table(ZONE_DEMAND), days)
 
-    return StreamJob(warehouse, "zone_demand", _zoned_trip_keys(raw), handle, [DEMAND_LEDGER, ZONE_DEMAND])
+    return StreamJob(warehouse, "zone_demand", _zoned_trip_keys(raw, window), handle, [DEMAND_LEDGER, ZONE_DEMAND])
 
 
 def sliding_demand(trips: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def sliding_demand(trips: DataFrame) -> DataFrame:
     )
 
 
-def busy_spells(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
+def busy_spells(warehouse: Warehouse, raw: DataFrame, window: TimeWindow = ONGOING) -> StreamJob:
     """Keep each zone's spells of two or more pickups with no gap over ten minutes. Late trips join spells.
 
     Spells are kept day by day and then joined across midnight, so a zone that is never idle does not make
@@ -95,21 +97,11 @@ def busy_spells(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
 
     def handle(batch: MicroBatch) -> None:
         ledger, by_day, spells = map(warehouse.table, tables)
-        days = _record(batch, ledger)
-        if not days:
-            return
-        replace_days(spells_within_days(ledger.read_days(days).distinct()), by_day, days)
-
-        # Spells that reach the day before the batch may change, however long before that they began.
-        reached = min(days) - ONE_DAY
-        earliest = spells.read().where(date_of("spell_end") >= reached).agg(F.min(date_of("spell_start"))).first()[0]
-        window = TimeWindow.of(by_day.grain.period_on(min(earliest or reached, reached)), HISTORY.end)
-        # Reading one day more shows which spells began earlier still, and so are not to be replaced.
-        pieces = by_day.read_window(TimeWindow(window.start - ONE_DAY, window.end))
-        joined = join_spans(pieces, [ZONE], "spell_start", "spell_end", SPELL_GAP_SECONDS)
-        replace_time_window(joined.where(window.contains("spell_start") & (joined.trip_count > 1)), spells, window)
+        if days := _record(batch, ledger):
+            replace_days(spells_within_days(ledger.read_days(days)), by_day, days)
+            _rejoin_spells(by_day, spells, days)
 
-    return StreamJob(warehouse, "busy_spells", _zoned_trip_keys(raw), handle, tables)
+    return StreamJob(warehouse, "busy_spells", _zoned_trip_keys(raw, window), handle, tables)
 
 
 def spells_within_days(trips: DataFrame) -> DataFrame:
@@ -171,17 +163,43 @@ def first_refunds(entries: DataFrame) -> DataFrame:
     )
 
 
-def _zoned_trip_keys(raw: DataFrame) -> DataFrame:
-    return raw.where(is_valid() & F.isnotnull(ZONE)).select(*TRIP_KEY)
+def _zoned_trip_keys(raw: DataFrame, window: TimeWindow) -> DataFrame:
+    return raw.where(is_valid(window) & F.isnotnull(ZONE)).select(*TRIP_KEY)
 
 
 def _record(batch: MicroBatch, ledger: Table) -> set[date]:
-    """Append a batch to its ledger, and return all days of the partitions that it touched."""
+    """Add the unseen rows of a batch to its ledger, and return the days whose results may have changed."""
     ledger.create(batch.rows.schema)
-    recorded = PeriodWatch(batch.rows, ledger.period())
-    write_append(recorded.rows, ledger)
-    return ledger.days_in(recorded.periods())
+    days = days_among(batch.rows, ledger.time_column)
+    known = ledger.read_days(days)
+    grown = ledger.append_to_periods(join_null_safe(batch.rows.distinct(), known, known.columns, "left_anti"))
+    # An earlier attempt may have recorded the rows and stopped before their results.
+    return days if batch.may_be_retry else days & ledger.days_in(grown)
+
+
+def _rejoin_spells(by_day: Table, spells: Table, days: set[date]) -> None:
+    """Store the spells that reach `days` or begin right after one. Further days are read only while spells go on."""
+    own_days, reach = _shifted(days, (0, 1)), 2
+    while True:
+        read = _shifted(days, range(-reach, reach + 1))
+        pieces = by_day.read_days(read).withColumn("_changed", on_days("spell_start", days).cast("int"))
+        joined = join_spans(pieces, [ZONE], "spell_start", "spell_end", SPELL_GAP_SECONDS)
+        with snapshot(joined.where((F.col("_changed") > 0) | on_days("spell_start", own_days)).drop("_changed")) as new:
+            if _end_within(new, read):
+                earlier_days = days_among(new, "spell_start") - own_days
+                others = spells.read_days(earlier_days).join(new, [ZONE, "spell_start"], "left_anti")
+                with snapshot(others) as kept:
+                    replace_days(new.where("trip_count > 1").unionByName(kept), spells, own_days | earlier_days)
+                return
+        reach *= 4
+
+
+def _end_within(spells: DataFrame, days: Collection[date]) -> bool:
+    """Whether no pickup on another day could lengthen any of the spells."""
+    gap = seconds(SPELL_GAP_SECONDS)
+    reached = spells.select(F.explode(F.array(F.col("spell_start") - gap, F.col("spell_end") + gap)).alias("time"))
+    return reached.where(~on_days("time", days)).isEmpty()
 
 
-def _with_neighbours(days: Collection[date], step: timedelta) -> set[date]:
-    return {*days, *(day + step for day in days)}
+def _shifted(days: Collection[date], steps: Iterable[int]) -> set[date]:
+    return {day + timedelta(days=step) for step in steps for day in days}

@@ -14,14 +14,14 @@ from tripmill import schemas
 from tripmill.functions.times import floor_time
 from tripmill.operators.checks import check_non_negative, check_not_null, count_violations
 from tripmill.plans.ingestion import MALFORMED_RECORDS, load_files
-from tripmill.plans.tables import RAW
+from tripmill.plans.tables import LOAD_LOG, RAW
 from tripmill.runtime import concurrently, snapshot
 from tripmill.schemas import BIGINT, BOOLEAN, LOAD_KEY, PROVENANCE, STRING, TIMESTAMP, schema_of
 from tripmill.sources.monthly import MonthlyFile, NothingToLoad, open_files
 from tripmill.sources.records import MALFORMED, TRIP_COLUMNS, parse_records
 from tripmill.streaming.runner import MicroBatch, StreamJob
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import TableSpec
+from tripmill.warehouse.spec import TableSpec
 from tripmill.warehouse.writers import merge_by_precedence, merge_upsert
 
 log = logging.getLogger(__name__)
@@ -61,11 +61,11 @@ def file_intake(warehouse: Warehouse, landing_folder: str) -> StreamJob:
         files = [replace(file, paths=tuple(paths)) for file, paths in parts.items() if file]
         files = open_files(spark, sorted(files, key=MonthlyFile.load_order))
         try:
-            load_files(files, datetime.now(), warehouse.table(RAW), batch.append_once, name_column="source_file")
+            load_files(warehouse, files, datetime.now(), batch.append_once, name_column="source_file")
         except NothingToLoad:
             log.warning("No readable trip file has landed in %s", landing_folder)
 
-    return StreamJob(warehouse, "file_intake", arrivals, handle, [RAW])
+    return StreamJob(warehouse, "file_intake", arrivals, handle, [RAW, LOAD_LOG])
 
 
 def record_intake(warehouse: Warehouse, records: DataFrame) -> StreamJob:

@@ -1,5 +1,6 @@
 """Keep the staged table and the report current from a stream of raw rows, and route late rows."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 from itertools import accumulate
@@ -7,43 +8,61 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import date_of
-from tripmill.operators.joins import enrich_lookup
-from tripmill.plans.report import daily_report
-from tripmill.plans.staging import filter_valid_trips, precedence, project_staging
-from tripmill.plans.tables import LOOKUP, REPORT, STAGED
-from tripmill.runtime import concurrently, literal_rows
-from tripmill.schemas import DATE, DECLARED, TRIP_KEY, schema_of
+from tripmill.functions.keys import key_hash
+from tripmill.functions.times import date_of, days_among
+from tripmill.operators.columns import without_nan
+from tripmill.operators.dedup import keep_first
+from tripmill.operators.joins import enrich_lookup, narrow_to_keys
+from tripmill.plans.report import report_for
+from tripmill.plans.staging import added_columns, dedup_latest, filter_valid_trips, precedence, project_staging
+from tripmill.plans.tables import LOOKUP, RAW, REPORT, RERUN_QUEUE, STAGED
+from tripmill.runtime import concurrently, literal_rows, snapshot
+from tripmill.schemas import BIGINT, DATE, DECLARED, TIMESTAMP, TRIP_KEY, TRIP_VALUES, schema_of
 from tripmill.streaming.runner import MicroBatch, StreamJob
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import TableSpec
-from tripmill.warehouse.writers import merge_by_precedence, replace_days, write_append
+from tripmill.warehouse.spec import TableSpec
+from tripmill.warehouse.writers import merge_upsert, replace_days, write_append
+from tripmill.windows import ONGOING, TimeWindow
 
 ON_TIME = TableSpec("ingestion.on_time_trips", "pickup_datetime", DECLARED)
-RERUN_QUEUE = TableSpec("ingestion.late_trips", "pickup_datetime", DECLARED)
 DELIVERY_MARKS = TableSpec("operations.delivery_marks")
 
+# When each streamed copy of a trip was loaded. A copy is known by a hash of all its columns.
+LOAD_TIMES = TableSpec(
+    "ledgers.load_times", "pickup_date", schema_of(pickup_date=DATE, copy=BIGINT, extracted_at=TIMESTAMP)
+)
+
 OPEN_DAYS = 7
 
 
-def live_layers(warehouse: Warehouse, raw: DataFrame, with_report: bool = True) -> StreamJob:
+def live_layers(
+    warehouse: Warehouse, raw: DataFrame, with_report: bool = True, window: TimeWindow = ONGOING
+) -> StreamJob:
     """After each batch, the staged table and the report are what staging all rows so far would give.
 
-    The staged table also keeps each trip's `extracted_at`, so that an older copy which arrives later loses.
-    It is the job's only state, which is why no row is ever too late. The report is summed anew for the
-    partitions that a batch touches, so a trip that changes its group is taken back from the old one.
+    A streamed copy replaces a staged trip only if it was loaded later, whether a run or the stream staged that.
+    The staged table has no load times, so they are looked up in the raw table and in the stream's own ledger.
+    No row is ever too late. The report is summed anew for the days that changed, so a trip that changes its group
+    is taken back from the old one.
 
-    Trips that were staged before the first stream have no load time, and lose to any streamed copy.
+    The stream partitions both tables by day if it is the one to create them. A batch then rewrites only its days.
     """
+    tables = [replace(STAGED, grain="day"), replace(REPORT, grain="day"), LOAD_TIMES]
 
     def handle(batch: MicroBatch) -> None:
-        staged = warehouse.table(STAGED)
-        copies = project_staging(filter_valid_trips(batch.rows), warehouse.built(LOOKUP).read(), "extracted_at")
-        periods = merge_by_precedence(copies, staged, TRIP_KEY, precedence())
+        staged, report, load_times = map(warehouse.table, tables)
+        also = added_columns(warehouse, batch.rows)
+        with snapshot(dedup_latest(filter_valid_trips(batch.rows, window, also), also), warehouse.spark) as copies:
+            days = days_among(copies, "pickup_datetime")
+            write_append(_load_times(copies), load_times)
+            with snapshot(_winners(warehouse, copies, days)) as winners:
+                merge_upsert(project_staging(winners, warehouse.built(LOOKUP).read(), *also), staged)
+                # An earlier attempt may have staged the winners and stopped before the report.
+                days = days if batch.may_be_retry else days_among(winners, "pickup_datetime")
         if with_report:
-            replace_days(daily_report(staged.read(periods)), warehouse.table(REPORT), staged.days_in(periods))
+            replace_days(report_for(warehouse, staged.read_days(days)), report, days)
 
-    return StreamJob(warehouse, "live_layers", raw, handle, [STAGED, REPORT])
+    return StreamJob(warehouse, "live_layers", raw, handle, tables)
 
 
 def late_row_routing(warehouse: Warehouse, raw: DataFrame, open_days: int = OPEN_DAYS) -> StreamJob:
@@ -83,6 +102,23 @@ def lateness_by_day(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _load_times(rows: DataFrame) -> DataFrame:
+    copy = key_hash(TRIP_KEY + TRIP_VALUES)
+    return rows.select(date_of("pickup_datetime").alias("pickup_date"), copy.alias("copy"), "extracted_at")
+
+
+def _winners(warehouse: Warehouse, copies: DataFrame, days: set[date]) -> DataFrame:
+    """The `copies`, one per trip, that are new or beat the staged one. A trip of unknown load time loses."""
+    keys = copies.select(*TRIP_KEY)
+    rivals = narrow_to_keys(warehouse.table(STAGED).read_days(days), keys).select(*TRIP_KEY, *TRIP_VALUES)
+    loaded = without_nan(narrow_to_keys(warehouse.table(RAW).read_days(days), keys))
+    sightings = warehouse.table(LOAD_TIMES).read_days(days).union(_load_times(loaded))
+    latest = sightings.groupBy("copy").agg(F.max("extracted_at").alias("extracted_at"))
+    dated = rivals.withColumn("copy", key_hash(TRIP_KEY + TRIP_VALUES)).join(latest, "copy", "left")
+    contest = copies.unionByName(dated, allowMissingColumns=True)
+    return keep_first(contest, TRIP_KEY, [*precedence(), F.isnull("copy")]).where(F.isnull("copy")).drop("copy")
+
+
 def _first_open_days(warehouse: Warehouse, rows: DataFrame, open_days: int) -> DataFrame:
     """Note the latest pickup of each delivery in `rows`, and give each delivery's first open day.
 

@@ -5,16 +5,24 @@ returns what is stored at the end.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.dataset import Dataset
-from tripmill.plans.tables import LOOKUP, RAW, REPORT, STAGED
+from tripmill.plans import repairs
+from tripmill.plans.drills import run_until
+from tripmill.plans.report import daily_report
+from tripmill.plans.staging import stage_for
+from tripmill.plans.tables import LOOKUP, RAW, REPORT, RERUN_QUEUE, STAGED
+from tripmill.runtime import materialize
 from tripmill.schemas import DECLARED, LOAD_KEY, OPTIONAL, TRIP_KEY
 from tripmill.sources.monthly import published_files
 from tripmill.streaming import activity, intake, layers
 from tripmill.streaming.replay import Feed, replay
 from tripmill.warehouse.catalog import Warehouse
+from tripmill.warehouse.writers import create_replace
+from tripmill.windows import HISTORY
 
 
 def stream_ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,15 +40,15 @@ def stream_stage_trips(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.warehouse(LOOKUP)
     raw, corrections = Feed.of_rows(data.raw().select(DECLARED.names)), Feed.of_rows(data.corrections())
     rows = raw.stream().unionByName(corrections.stream())
-    replay(layers.live_layers(warehouse, rows, with_report=False), raw, corrections)
-    return warehouse.table(STAGED).read().select(STAGED.schema.names)
+    replay(layers.live_layers(warehouse, rows, with_report=False, window=HISTORY), raw, corrections)
+    return warehouse.table(STAGED).read()
 
 
 def stream_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report after the raw rows have streamed in, with trips taken back as later copies replace them."""
     data = Dataset(spark, folder)
     warehouse, feed = data.warehouse(LOOKUP), Feed.of_rows(data.raw().select(DECLARED.names))
-    replay(layers.live_layers(warehouse, feed.stream()), feed)
+    replay(layers.live_layers(warehouse, feed.stream(), window=HISTORY), feed)
     return warehouse.table(REPORT).read()
 
 
@@ -66,17 +74,42 @@ def stream_late_row_routing(spark: SparkSession, folder: str) -> DataFrame:
     return layers.lateness_by_day(warehouse)
 
 
+def drain_rerun_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The days for which late rows were queued, with the queue and the report around a drain that is stopped once."""
+    data = Dataset(spark, folder)
+    warehouse, feed = data.warehouse(LOOKUP, RAW), Feed.of_days(data.raw(), "extracted_at")
+    replay(layers.late_row_routing(warehouse, feed.stream()), feed)
+    # Whether a row is late depends on these two columns alone.
+    on_time = data.raw().join(warehouse.table(RERUN_QUEUE).read(), ["pickup_datetime", "extracted_at"], "left_anti")
+    create_replace(stage_for(warehouse, on_time), warehouse.table(STAGED))
+    create_replace(daily_report(warehouse.table(STAGED).read()), warehouse.table(REPORT))
+
+    def queued(name: str) -> DataFrame:
+        return materialize(repairs.queued_rows_by_day(warehouse).toDF("pickup_date", name))
+
+    drain = partial(repairs.drain_rerun_queue, window=HISTORY)
+    at_first = queued("queued_rows")
+    before = materialize(repairs.day_totals(warehouse, "before"))
+    is_stopped = run_until(warehouse, drain, STAGED, "replaced")
+    at_stop = queued("queued_at_stop") if is_stopped else at_first.toDF("pickup_date", "queued_at_stop")
+    drain(warehouse.reopened())
+    for figures in (at_stop, queued("queued_after"), before, repairs.day_totals(warehouse, "after")):
+        at_first = at_first.join(figures, "pickup_date", "left")
+    counts = ["queued_rows", "queued_at_stop", "queued_after", "trips_before", "trips_after"]
+    return at_first.fillna(0, counts).select("pickup_date", *counts, "amount_before", "amount_after")
+
+
 def stream_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trips and their fares per pickup zone in sliding one-hour windows."""
     warehouse, feed = Warehouse.scratch(spark), Feed.of_rows(Dataset(spark, folder).raw().select(*TRIP_KEY))
-    replay(activity.zone_demand(warehouse, feed.stream()), feed)
+    replay(activity.zone_demand(warehouse, feed.stream(), HISTORY), feed)
     return warehouse.table(activity.ZONE_DEMAND).read()
 
 
 def stream_zone_busy_spells(spark: SparkSession, folder: str) -> DataFrame:
     """The unbroken spells of pickups in each zone, after late trips have bridged what they bridge."""
     warehouse, feed = Warehouse.scratch(spark), Feed.of_rows(Dataset(spark, folder).raw().select(*TRIP_KEY))
-    replay(activity.busy_spells(warehouse, feed.stream()), feed)
+    replay(activity.busy_spells(warehouse, feed.stream(), HISTORY), feed)
     return warehouse.table(activity.BUSY_SPELLS).read()
 
 

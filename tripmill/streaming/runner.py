@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.folders import Folder
 from tripmill.warehouse.catalog import Warehouse
-from tripmill.warehouse.table import Table, TableSpec
+from tripmill.warehouse.spec import TableSpec
+from tripmill.warehouse.table import Table
 from tripmill.warehouse.writers import delete_where, merge_small_files, write_append
 
 STREAMS_FOLDER = "_streams"

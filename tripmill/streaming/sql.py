@@ -30,15 +30,27 @@ STREAM_LOAD_CHECKS = " UNION ALL ".join(
     )
 )
 
-STREAM_LATE_ROW_ROUTING = """
+ROUTED = """(
+    SELECT *, max(pickup_datetime::DATE) OVER earlier_deliveries - pickup_datetime::DATE > 7 AS is_late
+    FROM raw_trips WHERE pickup_datetime <= extracted_at
+    WINDOW earlier_deliveries AS (
+        ORDER BY extracted_at::DATE RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))"""
+
+STREAM_LATE_ROW_ROUTING = f"""
     SELECT pickup_datetime::DATE AS pickup_date, taxi_type, count(*) FILTER (is_late IS NOT TRUE) AS on_time_rows,
         count(*) FILTER (is_late) AS late_rows, min(extracted_at) FILTER (is_late) AS first_late_at
+    FROM {ROUTED} GROUP BY ALL"""
+
+DRAIN_RERUN_QUEUE = f"""
+    WITH queue AS (SELECT * EXCLUDE (is_late) FROM {ROUTED} WHERE is_late)
+    SELECT pickup_datetime::DATE AS pickup_date, count(queued) AS queued_rows, count(queued) AS queued_at_stop,
+        0::BIGINT AS queued_after, count(old) AS trips_before, count(new) AS trips_after,
+        sum(total_amount) FILTER (old) AS amount_before, sum(total_amount) FILTER (new) AS amount_after
     FROM (
-        SELECT *, max(pickup_datetime::DATE) OVER earlier_deliveries - pickup_datetime::DATE > 7 AS is_late
-        FROM raw_trips WHERE pickup_datetime <= extracted_at
-        WINDOW earlier_deliveries AS (
-            ORDER BY extracted_at::DATE RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))
-    GROUP BY ALL"""
+        SELECT *, true AS queued FROM queue
+        UNION ALL BY NAME SELECT *, true AS old FROM {staged("(FROM raw_trips EXCEPT ALL FROM queue)")}
+        UNION ALL BY NAME SELECT *, true AS new FROM {staged()})
+    GROUP BY ALL HAVING queued_rows > 0"""
 
 STREAM_ZONE_DEMAND = f"""
     SELECT time_bucket(INTERVAL 30 MINUTE, pickup_datetime) - to_minutes(back) AS window_start, pickup_location_id,

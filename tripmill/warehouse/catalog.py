@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from contextlib import ExitStack
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from threading import Lock
 from urllib.parse import unquote
@@ -16,11 +17,22 @@ from tripmill.functions.keys import quoted
 from tripmill.functions.times import wall_clock
 from tripmill.operators.columns import union_by_name
 from tripmill.warehouse.periods import GRAINS
-from tripmill.warehouse.table import Table, TableSpec, WriteListener
+from tripmill.warehouse.spec import TableSpec
+from tripmill.warehouse.table import Table, WriteListener
 from tripmill.windows import TimeWindow
 
-# All warehouses of a session give their tables the same aliases while a query is analysed.
-_ALIASES_IN_USE = Lock()
+LAYERS = ("ingestion", "staging", "reports", "operations", "quarantine", "ledgers", "summaries")
+GLOBAL_VIEWS = "global_temp"
+
+# Strings, comments, markers and later parts of a name, which all stay as they are, or a name's first two parts.
+_SQL_TOKEN = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/|[:.]\w+"""
+    r"|(\w+|`[^`]*`)(?:\s*\.\s*(\w+|`[^`]*`))?",
+    re.DOTALL,
+)
+
+# All warehouses of an application use the same view names while a query is analysed.
+_VIEWS_IN_USE = Lock()
 
 
 class Warehouse:
@@ -45,7 +57,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.environment = environment
         self._prefix = f"{environment}_" if environment else ""
-        self._grain = GRAINS[grain]
+        self._grain = grain
         self._on_write = on_write or (lambda table, event: None)
         self._open_layers: set[str] = set()
 
@@ -55,11 +67,19 @@ class Warehouse:
         folder = scratch_folder(spark, "warehouse")
         return cls(spark, folder.path, environment=folder.name, grain=grain)
 
+    def reopened(self, on_write: WriteListener | None = None) -> Warehouse:
+        """The same warehouse in a new object, with another listener."""
+        return Warehouse(self.spark, self.root.path, self.environment, self._grain, on_write)
+
+    def definition(self, name: str) -> TableSpec:
+        """The stored definition of a table, with its key, its checks and what its columns mean."""
+        return self.table(name).stored_spec()
+
     def table(self, spec: TableSpec | str) -> Table:
         """A table or view, stored yet or not. A bare name is enough for reading."""
         spec = TableSpec(spec) if isinstance(spec, str) else spec
         self._open_layer(spec.layer)
-        return Table(spec, self.root, self._prefix, self._grain, self._on_write)
+        return Table(spec, self.root, self._prefix, GRAINS[spec.grain or self._grain], self._on_write)
 
     def built(self, spec: TableSpec) -> Table:
         """A table that must be there: taking a mistyped warehouse for an empty one would clear later layers."""
@@ -85,23 +105,44 @@ class Warehouse:
         return sorted(names)
 
     def sql(
-        self, text: str, parameters: Mapping[str, object] | None = None, window: TimeWindow | None = None
+        self,
+        text: str,
+        parameters: Mapping[str, object] | None = None,
+        window: TimeWindow | None = None,
+        prune: bool = True,
     ) -> DataFrame:
         """Run SQL on the stored tables, with `:name` markers bound to `parameters`.
 
-        In every environment `staging.trips` can be named as `staging_trips`. Parameters are bound as
-        values, never pasted into the text; a datetime is wall-clock time and a list is an array.
+        In every environment `staging.trips`, or `staging_trips`, means this warehouse's table with any adopted
+        rows; if it has none, that is an error and never another warehouse's. Parameters are bound as values,
+        not pasted into the text; a datetime is wall-clock time and a list is an array.
 
-        For a question about a `window`, `:start` and `:end` are its bounds, and names like `staging_trips`
-        open only the partitions that overlap it.
+        For a question about a `window`, `:start` and `:end` are its bounds and, unless `prune` is off, the
+        tables open only the partitions that overlap it.
         """
-        aliases = {name.replace(".", "_"): name for name in self.names()}
         values = ({"start": window.start, "end": window.end} if window else {}) | dict(parameters or {})
-        with _ALIASES_IN_USE, ExitStack() as cleanup:
-            for alias in [alias for alias in aliases if alias in text.lower()]:
-                self.table(aliases[alias]).read_around(window).createTempView(alias)
-                cleanup.callback(self.spark.catalog.dropTempView, alias)
-            return self.spark.sql(text, args={name: _bound(value) for name, value in values.items()})
+        stored, views = {name.lower(): name for name in self.names()}, {}
+        aliases = {name.replace(".", "_"): name for name in stored}
+
+        def resolve(token: re.Match) -> str:
+            name = ".".join(filter(None, token.groups())).replace("`", "").lower()
+            if name in aliases:
+                views[name] = aliases[name]
+            elif name in stored:
+                # A view in the global database keeps the table's short name, and no common table expression hides it.
+                choices = (f"{GLOBAL_VIEWS}.{view}" for view in (name.partition(".")[2], name.replace(".", "_")))
+                return next(view for view in choices if views.setdefault(view, name) == name)
+            elif token[2] and name.partition(".")[0] in {*LAYERS, *self._open_layers}:
+                if self.spark.catalog.tableExists(name):
+                    raise LookupError(f"{name} is a table of another warehouse, and has not been built in this one")
+            return token[0]
+
+        resolved = _SQL_TOKEN.sub(resolve, text)
+        with _VIEWS_IN_USE, ExitStack() as cleanup:
+            for view, name in views.items():
+                rows = self.table(stored[name]).read_around(window if prune else None)
+                cleanup.enter_context(_temporary_view(rows, view))
+            return self.spark.sql(resolved, args={name: _bound(value) for name, value in values.items()})
 
     def row_counts(self, specs: Iterable[TableSpec | str] | None = None) -> DataFrame:
         """`table_name` and `row_count` of the given tables, by default all. Only file footers are read."""
@@ -122,6 +163,16 @@ class Warehouse:
         self._open_layers.add(layer)
 
 
+@contextmanager
+def _temporary_view(rows: DataFrame, view: str) -> Iterator[None]:
+    catalog, (database, _, name) = rows.sparkSession.catalog, view.rpartition(".")
+    (rows.createGlobalTempView if database else rows.createTempView)(name)
+    try:
+        yield
+    finally:
+        (catalog.dropGlobalTempView if database else catalog.dropTempView)(name)
+
+
 def _is_plain_name(name: str) -> bool:
     return name.isidentifier() and not name.startswith("_")
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import date_list, date_of, month_of
+from tripmill.windows import TimeWindow
 
 # The first day of a partition. Rows without a time, and all rows of an unpartitioned table, have None.
 Period = date | None
@@ -46,6 +47,12 @@ class Grain:
         """The periods that have a partition folder among `folder_names`."""
         return {self.period_named(name) for name in folder_names if name.startswith(f"{self.column}=")}
 
+    def overlapping(self, periods: Collection[Period], window: TimeWindow) -> set[Period]:
+        """Those of `periods` that have a day which `window` touches."""
+        days = window.whole_days()
+        first, end = self.period_on(days.start.date()), days.end.date()
+        return {period for period in periods if period and first <= period < end and days.start < days.end}
+
     def is_in(self, periods: Collection[Period]) -> Column:
         """Whether the partition column holds one of `periods`. Spark opens no other partition."""
         days = [period for period in periods if period]

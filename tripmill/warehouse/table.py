@@ -6,8 +6,10 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from pyspark.sql.types import StructField, StructType
 from tripmill.folders import Folder, WorkFolder
 from tripmill.functions.keys import quoted
 from tripmill.functions.times import date_of, on_days
-from tripmill.runtime import PARQUET_OPTIONS, input_bytes, literal_rows
+from tripmill.operators.columns import common_type, conform_schema, fits
+from tripmill.runtime import PARQUET_OPTIONS, concurrently, input_bytes, literal_rows
 from tripmill.warehouse.periods import Grain, Period, PeriodWatch, grain_among
+from tripmill.warehouse.spec import TableSpec
 from tripmill.windows import TimeWindow
 
 log = logging.getLogger(__name__)
@@ -25,25 +29,19 @@ log = logging.getLogger(__name__)
 # Told the table's name and "appended", "prepared", "cleared" or "replaced" whenever a write gets that far.
 WriteListener = Callable[[str, str], None]
 
-ADOPTED_FILE = "_adopted.json"
+ADOPTED_FILE, ADOPTED_PERIODS_FILE = "_adopted.json", "_adopted_periods.json"
+DEFINITIONS_FOLDER = "_definitions"
 
 # A rewrite keeps its rows in a folder of its own, and leaves one of these files there after each step.
 REWRITES_FOLDER = "_rewrites"
 PREPARED_FILE, CLEARED_FILE, FINISHED_FILE = "prepared.json", "cleared", "finished"
 
+# Up to so many partitions are emptied by a small job each.
+FEW_PARTITIONS = 2
 
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's `layer.table` name, the column it is partitioned by, and its columns while it is absent."""
 
-    name: str
-    time_column: str | None = None
-    schema: StructType | None = None
-
-    @property
-    def layer(self) -> str:
-        """The first part of the name."""
-        return self.name.partition(".")[0]
+class BatchRefused(ValueError):
+    """The batch breaks a rule of its table or its write strategy. The table is as it was."""
 
 
 class Table:
@@ -60,6 +58,7 @@ class Table:
         self.sql_name = f"{quoted(prefix + layer)}.{quoted(short_name)}"
         self.folder = root.child(f"{layer}/{short_name}")
         self._rewrites = root.child(f"{REWRITES_FOLDER}/{spec.name}")
+        self._definitions = root.child(DEFINITIONS_FOLDER)
         self._new_grain = grain if spec.time_column else None
         self._notify = notify
         self._looked_up: DataFrame | None = None
@@ -72,7 +71,7 @@ class Table:
         self._looked_up = None
         if self.spark.catalog.tableExists(self.sql_name):
             return True
-        stored = self._stored_definition()
+        stored = self._stored_layout()
         if stored:
             self._register(*stored)
         return stored is not None
@@ -90,9 +89,9 @@ class Table:
     @property
     def time_column(self) -> str:
         """The column by which the table is partitioned."""
-        if not self.spec.time_column:
-            raise ValueError(f"The spec of {self.name} names no time column")
-        return self.spec.time_column
+        if column := self.spec.time_column or self.stored_spec().time_column:
+            return column
+        raise ValueError(f"The spec of {self.name} names no time column")
 
     def has_adopted_files(self) -> bool:
         """Whether some of the rows still lie in files that the table does not own."""
@@ -109,7 +108,7 @@ class Table:
         if not grain:
             return {None}
         stored = grain.periods_among(self.folder.names())
-        return stored & self.periods_on(window.days()) if window else stored
+        return grain.overlapping(stored, window) if window else stored
 
     def files(self) -> dict[Period, list[str]]:
         """The sorted paths of the table's own files, for each period that has any."""
@@ -118,6 +117,10 @@ class Table:
             files[grain.period_named(path.split("/")[-2]) if grain else None].append(path)
         return dict(files)
 
+    def fingerprints(self) -> dict[Period, str]:
+        """For each period with files, a digest that changes whenever one is added or replaced."""
+        return {period: sha256(" ".join(paths).encode()).hexdigest() for period, paths in self.files().items()}
+
     def periods_of(self, rows: DataFrame) -> set[Period]:
         """The periods in which `rows` belong. The calendar bounds their number."""
         return {row[0] for row in rows.select(self.period()).distinct().collect()}
@@ -139,8 +142,11 @@ class Table:
         return self._belonging_in(rows, periods) if periods is not None and self.has_adopted_files() else rows
 
     def read_around(self, window: TimeWindow | None) -> DataFrame:
-        """All rows but those of the partitions that lie wholly outside `window`."""
-        return self._scan(window and self.periods(window)) if self.exists() else self._no_rows()
+        """All rows but those of the partitions and adopted files that lie wholly outside `window`."""
+        if not self.exists():
+            return self._no_rows()
+        grain = window and self.grain
+        return self._scan(grain and grain.overlapping({*self.periods(), *(self._adopted_files() or ())}, window))
 
     def read_window(self, window: TimeWindow) -> DataFrame:
         """The rows whose time lies in `window`. Other partitions are not opened."""
@@ -152,15 +158,22 @@ class Table:
         return rows.where(on_days(self.time_column, days))
 
     def create(self, schema: StructType) -> None:
-        """Define the table, without rows, unless it exists."""
+        """Make the table, without rows, unless it exists, and store its definition."""
         if not self.exists():
             self._register(schema, self._new_grain)
+        self._store_definition()
+
+    def stored_spec(self) -> TableSpec:
+        """The definition with which the table was last written; just its name if it never had more."""
+        stored = self._definitions.read_text(f"{self.name}.json")
+        return TableSpec.from_json(json.loads(stored)) if stored else TableSpec(self.name)
 
     def adopt(self, *paths: str, schema: StructType | None = None) -> None:
         """Create the table with existing Parquet files as its first rows. They are not copied and never changed.
 
         Appends go to the table's own partitions. The first write that replaces rows copies the adopted ones
-        there too. Until then no read can skip the adopted files, and SQL sees them only in `Warehouse.sql`.
+        there too. Until then SQL sees them only in `Warehouse.sql`. Their time column is scanned once, here, to
+        note the periods in each file, so that reading a window opens no file that has nothing for it.
         """
         if self.exists():
             raise ValueError(f"{self.name} exists already")
@@ -176,8 +189,11 @@ class Table:
             "schema": schema.jsonValue(),
             "partitioning": _columns_of(self._new_grain),
         }
+        if self._new_grain:
+            self._note_adopted_files(self.spark.read.schema(schema).parquet(*paths), self._new_grain)
         self.folder.write_text(ADOPTED_FILE, json.dumps(adoption))
         self._register(schema, self._new_grain)
+        self._store_definition()
 
     def take_in_adopted(self) -> None:
         """Copy the adopted rows, if there are any, into the table's own partitions."""
@@ -192,22 +208,36 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({_column_list(new)})")
             self._looked_up = None
 
+    def widen_columns(self, schema: StructType) -> None:
+        """Give each undeclared column a type that also holds its values in `schema`. That rewrites the table."""
+        declared = {name.lower() for name in self.spec.schema.names} if self.spec.schema else set()
+        offered = {field.name.lower(): field.dataType for field in schema if field.name.lower() not in declared}
+        wider = [
+            StructField(column.name, common_type([column.dataType, kind]))
+            for column in self.schema
+            if not fits(kind := offered.get(column.name.lower(), column.dataType), column.dataType)
+        ]
+        if wider:
+            log.warning("Rewriting %s to widen %s", self.name, _column_list(wider))
+            columns = map(quoted, self.schema.names)
+            self.redefine(conform_schema(self.read(), StructType(wider)).select(*columns), keep_grain=True)
+
     def align(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the table's column order and types, and null in the columns they lack."""
-        schema = self.schema
-        offered = {field.name.lower(): field for field in rows.schema}
-        unknown = sorted(offered.keys() - {name.lower() for name in schema.names})
-        if unknown:
-            raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
-        if rows.schema.simpleString() == schema.simpleString():
-            return rows
-        return rows.select([_as_column(offered.get(column.name.lower()), column) for column in schema])
+        """`rows` as `aligned` with the stored columns."""
+        return aligned(rows, self.schema, self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files. If the job fails, none become visible."""
         self._insert(self._laid_out(self.align(rows), self.grain), overwrite=False)
         self._notify(self.name, "appended")
 
+    def append_to_periods(self, rows: DataFrame) -> set[Period]:
+        """`append` for a partitioned table that also returns the periods that got rows, at no extra pass."""
+        written = PeriodWatch(self._laid_out(self.align(rows), self.grain), F.col(self.grain.column))
+        self._insert(written.rows, overwrite=False)
+        self._notify(self.name, "appended")
+        return written.periods()
+
     def overwrite(self, rows: DataFrame, periods: Collection[Period], gather: bool = True) -> None:
         """Make `rows` the whole content of `periods` and of any other period that they fall in.
 
@@ -225,6 +255,7 @@ class Table:
         if periods:
             written = PeriodWatch(rows, F.col(grain.column))
             self._insert(written.rows, overwrite=True)
+            self._notify(self.name, "cleared")
             # A dynamic overwrite passes over the partitions for which it has no rows.
             self._clear(set(periods) - written.periods())
         else:
@@ -235,7 +266,7 @@ class Table:
         """Empty `periods` and add `rows`, which may be made from them. No row is lost wherever the write stops.
 
         The rows are written once, beside the table, followed by a note of what they replace. From then on
-        only files are moved, and `recover` can finish the write.
+        files are only moved, but for one small copy per partition, and `recover` can finish the write.
         """
         is_everything = self.grain and self.periods() <= set(periods)
         self._exchange(self.align(rows), self.grain, None if is_everything else periods)
@@ -243,6 +274,7 @@ class Table:
     def redefine(self, rows: DataFrame, keep_grain: bool = False) -> None:
         """A `rewrite` of the whole table, which takes the columns of `rows` and lets go of adopted files."""
         self._exchange(rows, self.grain if keep_grain else self._new_grain, None)
+        self._store_definition(even_if_bare=not keep_grain)
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run prepared but did not complete."""
@@ -264,24 +296,50 @@ class Table:
         note = self.folder.read_text(ADOPTED_FILE)
         return json.loads(note) if note else None
 
-    def _stored_definition(self) -> tuple[StructType, Grain | None] | None:
-        """The columns and grain that the table's files show, or None if it has no files."""
-        if not self.folder.names():
+    def _note_adopted_files(self, rows: DataFrame, grain: Grain) -> None:
+        """The note has one entry for each file, like the listing that Spark keeps to plan a scan."""
+        period = F.ifnull(grain.period_of(self.time_column).cast("string"), F.lit(""))
+        held = rows.groupBy(F.col("_metadata.file_path")).agg(F.collect_set(period)).collect()
+        self.folder.update_text(ADOPTED_PERIODS_FILE, json.dumps({unquote(path): periods for path, periods in held}))
+
+    def _adopted_files(self) -> dict[Period, list[str]] | None:
+        """The adopted files that have rows of each period, or None if there is no note of that."""
+        note = self.folder.read_text(ADOPTED_PERIODS_FILE)
+        if not note:
             return None
-        if self.spark.read.schema("id int").parquet(self.folder.path).inputFiles():
+        files = defaultdict(list)
+        for path, periods in json.loads(note).items():
+            for period in periods:
+                files[date.fromisoformat(period) if period else None].append(path)
+        return files
+
+    def _store_definition(self, even_if_bare: bool = False) -> None:
+        """A bare name is enough to write to a table, and does not undo what was declared about it."""
+        name, definition = f"{self.name}.json", json.dumps(self.spec.to_json())
+        if (even_if_bare or self.spec != TableSpec(self.name)) and self._definitions.read_text(name) != definition:
+            self._definitions.update_text(name, definition)
+
+    def _stored_layout(self) -> tuple[StructType, Grain | None] | None:
+        """The columns and grain that the table's files show or, if it has none, its notes. None if it is absent."""
+        if self.folder.names() and self.spark.read.schema("id int").parquet(self.folder.path).inputFiles():
             stored = self.spark.read.option("mergeSchema", True).parquet(self.folder.path).schema
             return _visible(stored), grain_among(stored.names)
-        adoption = self._adoption()
-        return adoption and (StructType.fromJson(adoption["schema"]), grain_among(adoption["partitioning"]))
+        if adoption := self._adoption():
+            return StructType.fromJson(adoption["schema"]), grain_among(adoption["partitioning"])
+        declared = self.stored_spec().schema if self.folder.exists() else None
+        return declared and (declared, self._new_grain)
 
     def _scan(self, periods: Collection[Period] | None) -> DataFrame:
-        """The rows of the partitions of `periods`, and all adopted rows."""
+        """The rows of the partitions of `periods`, and of the adopted files that have any rows for them."""
         rows, grain, adoption = self._partitions, self.grain, self._adoption()
         if grain:
             # Only a filter on the partition column, even one that keeps all, has the planner look up the true size.
             everything = f"{grain.column} IS NULL OR {grain.column} IS NOT NULL"
             rows = rows.where(everything if periods is None else grain.is_in(periods)).drop(grain.column)
-        return rows.union(self.spark.read.schema(self.schema).parquet(*adoption["paths"])) if adoption else rows
+        paths = adoption["paths"] if adoption else []
+        if paths and periods is not None and (files := self._adopted_files()) is not None:
+            paths = sorted({path for period in periods for path in files[period]})
+        return rows.union(self.spark.read.schema(self.schema).parquet(*paths)) if paths else rows
 
     def _belonging_in(self, rows: DataFrame, periods: Collection[Period]) -> DataFrame:
         """Those of `rows` that this table would keep in one of `periods`."""
@@ -301,6 +359,8 @@ class Table:
         try:
             writer = self._laid_out(rows, grain).write.options(**PARQUET_OPTIONS)
             writer.parquet(f"{saved.path}/rows", partitionBy=_columns_of(grain))
+            if grain and len(periods or ()) > FEW_PARTITIONS:
+                _set_first_files_apart(saved, grain, periods)
         except Exception:
             saved.discard()
             raise
@@ -324,14 +384,23 @@ class Table:
             self._register(schema, grain, with_partitions=not is_whole)
 
         if saved.read_text(CLEARED_FILE) is None:
-            self._clear(None if is_whole else [text and date.fromisoformat(text) for text in note["periods"]])
+            periods = None if is_whole else {text and date.fromisoformat(text) for text in note["periods"]}
+            self._clear(periods and periods - self._overwrite_with_first_files(saved.child("first"), grain))
             saved.write_text(CLEARED_FILE, "")
             self._notify(self.name, "cleared")
-        saved.child("rows").move_data_files(self.folder)
-        self._register_partitions(grain, saved.child("rows"))
+        rows = saved.child("rows")
+        concurrently(self.spark, [partial(rows.move_data_files, self.folder, name) for name in rows.names()])
+        self._register_partitions(grain, rows)
         self._notify(self.name, "replaced")
         saved.write_text(FINISHED_FILE, "")
 
+    def _overwrite_with_first_files(self, first: Folder, grain: Grain | None) -> set[Period]:
+        """Clear many partitions in one job, by overwriting each with one of its new files. Returns their periods."""
+        periods = grain.periods_among(first.names()) if grain else set()
+        if periods:
+            self._insert(self.spark.read.schema(self._partitions.schema).parquet(first.path), overwrite=True)
+        return periods
+
     def _clear(self, periods: Collection[Period] | None) -> None:
         """Overwrite `periods`, or the whole table if that is None, with no rows."""
         grain = self.grain
@@ -387,6 +456,27 @@ class Table:
             self.spark.catalog.refreshTable(self.sql_name)
 
 
+def aligned(rows: DataFrame, schema: StructType, table_name: str) -> DataFrame:
+    """`rows` with the column order and types of `schema`, and null in the columns they lack. No value is cut off."""
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    offered, wanted = ({field.name.lower(): field for field in fields} for fields in (rows.schema, schema))
+    if unknown := sorted(offered.keys() - wanted.keys()):
+        raise BatchRefused(f"{table_name} has no column {', '.join(unknown)}")
+    if misfits := [field for name, field in offered.items() if not fits(field.dataType, wanted[name].dataType)]:
+        raise BatchRefused(f"The types of {table_name} cannot hold {_column_list(misfits)}")
+    return rows.select([_as_column(offered.get(name), column) for name, column in wanted.items()])
+
+
+def _set_first_files_apart(saved: Folder, grain: Grain, periods: Collection[Period]) -> None:
+    """Move the smallest new file of each period that is to be replaced from `rows` to `first`."""
+    rows = saved.child("rows")
+    for name in rows.names():
+        if not grain.periods_among([name]).isdisjoint(periods):
+            partition = rows.child(name)
+            partition.move_data_files(saved.child(f"first/{name}"), partition.smallest_data_file())
+
+
 def _as_column(offered: StructField | None, column: StructField) -> Column:
     value = F.expr(quoted(offered.name) if offered else "NULL")
     fits = offered and (offered.name, offered.dataType) == (column.name, column.dataType)

@@ -17,7 +17,7 @@ from tripmill.operators.dedup import keep_first
 from tripmill.operators.joins import broadcast_if_small, join_null_safe
 from tripmill.runtime import input_bytes, materialize, snapshot
 from tripmill.warehouse.periods import Period, PeriodWatch
-from tripmill.warehouse.table import Table
+from tripmill.warehouse.table import BatchRefused, Table
 from tripmill.windows import TimeWindow
 
 # A batch is a bulk delivery from this size, if it is also this share of the partitions that it falls in.
@@ -28,14 +28,11 @@ MOST_SMALL_FILES = 64
 SMALL_FILE_BYTES = 4 * 2**20
 
 
-class BatchRefused(ValueError):
-    """The batch breaks a rule of its write strategy. The table is as it was."""
-
-
 def write_append(rows: DataFrame, table: Table) -> None:
-    """Add `rows`, and any columns of theirs that the table lacks."""
+    """Add `rows`, and any columns of theirs that the table lacks. An undeclared column is widened if they need it."""
     table.recover()
     table.create(rows.schema)
+    table.widen_columns(rows.schema)
     table.add_columns(rows.schema)
     table.append(rows)
 
@@ -90,8 +87,9 @@ def delete_where(table: Table, condition: Column, within: Collection[Period] | N
         table.rewrite(table.read(periods).where(stays), periods)
 
 
-def delete_insert(rows: DataFrame, table: Table, key: Sequence[str]) -> None:
-    """Delete every stored row whose `key` occurs in `rows`, then insert `rows`. Null keys match."""
+def delete_insert(rows: DataFrame, table: Table, key: Sequence[str] = ()) -> None:
+    """Delete every stored row whose `key`, by default its time, occurs in `rows`, then insert `rows`. Nulls match."""
+    key = key or [table.time_column]
     rows = _prepare(table, rows)
     arriving = PeriodWatch(table.align(rows), table.period())
     # Stored on their own, the few keys of even a large batch are seen to be small enough to broadcast.
@@ -99,11 +97,14 @@ def delete_insert(rows: DataFrame, table: Table, key: Sequence[str]) -> None:
         _replace_matches(batch, table, keys, arriving.periods())
 
 
-def merge_upsert(rows: DataFrame, table: Table, primary_key: Sequence[str]) -> None:
-    """Replace, whole, the stored rows that `rows` match on `primary_key`, and insert the others.
+def merge_upsert(rows: DataFrame, table: Table, primary_key: Sequence[str] = ()) -> None:
+    """Replace, whole, the stored rows that `rows` match on `primary_key`, by default the table's, and insert the rest.
 
     Null keys match. A batch that repeats a key is refused, since either row could be the one meant.
     """
+    primary_key = primary_key or table.spec.primary_key or table.stored_spec().primary_key
+    if not primary_key:
+        raise ValueError(f"{table.name} declares no primary key to merge by")
     rows = _prepare(table, rows)
     values = [quoted(name) for name in table.schema.names if name not in primary_key]
     columns = ["count(*) AS _rows", *(f"first({name}) AS {name}" for name in values)]

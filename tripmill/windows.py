@@ -88,5 +88,8 @@ class TimeWindow:
         return F.expr(f"{name} >= {time_literal(self.start)} AND {name} < {time_literal(self.end)}")
 
 
-# The span for which trip files were ever published. Pickups outside it come from wrong clocks.
+# The span of a full backfill of the published files.
 HISTORY = TimeWindow.of("2019-01-01", "2025-11-30")
+
+# The same start without an end, for jobs that follow new trips and must lose none unless they are told to.
+ONGOING = TimeWindow.of(HISTORY.start, "9999-01-01")
