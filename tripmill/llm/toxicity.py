@@ -44,7 +44,7 @@ class Training:
     model_size: int = 20_000
     steps: int = 300
     learning_rate: float = 0.2
-    weight_decay: float = 0.03
+    weight_decay: float = 0.003
 
 
 @dataclass(frozen=True)
