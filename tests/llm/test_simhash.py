@@ -86,6 +86,12 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, cell_size):
     assert groups_of(values, links) == close_groups(values, distance)
 
 
+def test_the_links_do_not_depend_on_the_order_of_the_rows(spark):
+    values = [(value,) for value in range(0, 900, 7)]
+    one, other = (link_fingerprints(frame(spark, "fingerprint long", rows), 2) for rows in (values, values[::-1]))
+    assert bag(one) == bag(other)
+
+
 def test_groups_equal_a_brute_force_search(spark):
     rows = [*drifting_copies(), *ODD_ROWS]
     found = group_near_duplicates(documents(spark, rows)).collect()

@@ -61,7 +61,7 @@ class Node:
 
 
 def parse_page(html: str) -> Node:
-    """The tree of a page. References are decoded, white space is one space, and elements without text are left out."""
+    """The tree of a page. Entities are decoded, white space is one space, and elements without text are left out."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()

@@ -94,7 +94,7 @@ class FmIndex:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The start of each suffix in sorted order, for a text that ends with its only 0.
 
-    Each round doubles the number of symbols compared, and sorts only the suffixes that are still tied.
+    Each pass doubles the number of symbols compared, and sorts only the suffixes that are still tied.
     """
     size = len(text)
     ranks, order, tied, compared = text.astype(np.int64), np.arange(size), np.arange(size), 1

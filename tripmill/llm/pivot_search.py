@@ -50,8 +50,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_size: int
     tiles = cells.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1))).select(
         F.xxhash64("cell", F.least(own, "partner"), F.greatest(own, "partner")).alias("tile"), "fingerprint"
     )
-    search = partial(_search_tiles, max_distance=max_distance)
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "one long, other long")
+    # In a full order, a retried task picks the same forest. Parts of two different ones might not connect a group.
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
+    return ordered.mapInArrow(partial(_search_tiles, max_distance=max_distance), "one long, other long")
 
 
 def cell_masks(max_distance: int, fingerprints: int, cell_size: int) -> list[int]:
