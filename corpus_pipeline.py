@@ -1,17 +1,24 @@
 """From raw documents to packed training sequences: without toxic texts, near duplicates and benchmark leaks.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables.
+The first three return rows of their input unchanged, with whatever columns those have. Null texts count as empty:
+they pass both filters, one of them survives deduplication, and it is packed as an end id alone. Of repeated rows
+one stays, and an empty table passes through all stages.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.folders import scratch_folder
 from tripmill.llm.corpus import Corpus, packing_vocabulary
 from tripmill.llm.decontamination import drop_contaminated
-from tripmill.llm.packing import pack_documents
+from tripmill.llm.packing import assemble_sequences, pack_documents
 from tripmill.llm.simhash import drop_near_duplicates
 from tripmill.llm.toxicity import drop_toxic
-from tripmill.runtime import materialize
+from tripmill.runtime import write_and_read
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +50,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder as Parquet and read back."""
-    docs = Corpus(spark, sf_dir).documents()
+    """Apply all stages to `documents`.
+
+    Each result is written to the shared folder as Parquet and read back, and removed once the next is complete.
+    """
+    docs, earlier = Corpus(spark, sf_dir).documents(), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        docs = write_and_read(stage(spark, docs, sf_dir), folder)
+        if earlier:
+            earlier.discard()
+        earlier = folder
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables, and store one row for each training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
