@@ -41,10 +41,12 @@ def evaluate_checks(
     """The results of a table's checks and any `extra` ones, as rows of `CHECK_RESULT`. Failures are logged.
 
     Checks of single rows cover the whole table but read only the partitions that changed since they last ran,
-    unless they are to start `afresh`. Checks on columns can also be kept `within` a window. A table that is not
-    stored raises an error: it must not pass.
+    unless they are to start `afresh`. Checks on columns can also be kept `within` a window. Checking a table that
+    is not stored raises an error: it must not pass.
     """
-    table, checks, verdicts, results = warehouse.built(spec), [*spec.checks, *extra], [], []
+    if not (checks := [*spec.checks, *extra]):
+        return []
+    table, verdicts, results = warehouse.built(spec), [], []
     on_rows = [check for check in checks if isinstance(check, RowCheck)]
     if on_rows and table.grain and not (afresh or within or table.has_adopted_files()):
         verdicts = _from_partition_counts(warehouse, table, on_rows)
