@@ -88,6 +88,16 @@ def test_paths_are_cheapest_and_then_shortest(spark, max_nodes_per_task):
     assert set(bag(found)) == floyd_warshall(edges)
 
 
+def test_joins_solve_a_larger_graph_at_the_usual_damping(spark):
+    draw = random.Random(2)
+    pairs = draw.sample([(a, b) for a in range(30) for b in range(30) if a != b], 250)
+    edges = [(*pair, draw.randint(1, 20)) for pair in pairs]
+    stored = frame(spark, "source bigint, target bigint, weight bigint", edges)
+    ranks = pagerank(stored.selectExpr("*", "0 AS graph"), "graph", tolerance=1e-4, max_edges_per_task=0)
+    assert dict(ranks.select("node", "score").collect()) == pytest.approx(solved_ranks(edges, 0.85), abs=1e-4)
+    assert set(bag(cheapest_paths(stored.toDF("source", "target", "cost"), 0))) == floyd_warshall(edges)
+
+
 def test_fastest_paths_of_the_whole_table(spark, tables, staged_trips):
     trips = staged_trips.dropna(subset=ROUTE).query("pickup_location_id != dropoff_location_id")
     trips = trips.assign(seconds=(trips.dropoff_datetime - trips.pickup_datetime) // pd.Timedelta(seconds=1))

@@ -19,7 +19,7 @@ from tripmill.folders import Folder, WorkFolder
 from tripmill.functions.keys import quoted
 from tripmill.functions.times import date_of, on_days
 from tripmill.operators.columns import common_type, conform_schema, fits
-from tripmill.runtime import PARQUET_OPTIONS, concurrently, input_bytes, literal_rows
+from tripmill.runtime import BYTES_PER_TASK, PARQUET_OPTIONS, concurrently, input_bytes, literal_rows
 from tripmill.warehouse.periods import Grain, Period, PeriodWatch, grain_among
 from tripmill.warehouse.spec import TableSpec
 from tripmill.windows import TimeWindow
@@ -418,12 +418,15 @@ class Table:
     def _laid_out(self, rows: DataFrame, grain: Grain | None, gather: bool = True) -> DataFrame:
         """Add the partition column, and gather a large write by day so that no task writes a sliver of each period.
 
-        Rebalancing merges small days and splits large ones, so the files come out evenly sized.
+        Rebalancing merges small days and splits large ones, so the files come out evenly sized. It would give a
+        small write to one task, which opens its files one by one, so such a write is dealt over all cores instead.
         """
         if not grain:
             return rows
-        if gather and input_bytes(rows) >= grain.gather_from_bytes:
-            rows = rows.withColumn("_day", date_of(self.time_column)).hint("rebalance", "_day").drop("_day")
+        if gather and (size := input_bytes(rows)) >= grain.gather_from_bytes:
+            dated = rows.withColumn("_day", date_of(self.time_column))
+            is_small, cores = size < BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism
+            rows = (dated.repartition(cores, "_day") if is_small else dated.hint("rebalance", "_day")).drop("_day")
         return rows.withColumn(grain.column, grain.period_of(self.time_column))
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
