@@ -53,6 +53,7 @@ def extracted(*pages):
         ("<div>a<p>b</p>c<hr>d</div>", ["a", "b", "c", "d"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div></p>d", ["a", "b", "c", "d"]),
         ("<p hidden>a<p>b<i style='display: none'>c</i>d<svg><text>e</text></svg>", ["bd"]),
+        ("<p>a <span class=inlineAd><span>b</span>c</span> <span>d</span>", ["a d"]),
         ("<div hidden><div>a</div>b</div>c<![odd[ d ]]>", ["c"]),
     ],
 )

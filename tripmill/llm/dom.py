@@ -21,6 +21,9 @@ BLOCKS = PROSE | frozenset(
 UNSEEN = frozenset("script style title template noscript svg iframe object canvas button select textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Words in a class, id or role that mark an advert, even in the middle of a line.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo".split())
+
 # The open elements that a start tag ends by itself, besides a paragraph or a heading.
 ENDED_BY = {
     "li": {"li"},
@@ -87,12 +90,14 @@ class _TreeBuilder(HTMLParser):
         while is_block and ((last := self._open[-1].tag) == "p" or last in HEADINGS or last in ENDED_BY.get(tag, ())):
             self._close_last()
         self._in_link |= tag == "a" and "href" in given
-        unseen = tag in UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
-        if tag not in VOID and tag not in ("html", "body") and (is_block or unseen):
+        labels = " ".join(filter(None, map(given.get, ("class", "id", "role"))))
+        names = frozenset(map(str.lower, _NAME_PART.findall(labels)))
+        is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
+        unseen = tag in UNSEEN or is_hidden or (not is_block and names & ADVERT_NAMES)
+        if tag not in VOID and tag not in ("html", "body") and (is_block or unseen or self._open_tags[tag]):
             if unseen and self._unseen_from is None:
                 self._unseen_from = len(self._open)
-            names = " ".join(given.get(name) or "" for name in ("class", "id", "role")) if given else ""
-            self._open.append(Node(tag, frozenset(map(str.lower, _NAME_PART.findall(names)))))
+            self._open.append(Node(tag, names))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from tripmill.llm.dom import HEADINGS, PROSE, Node
+from tripmill.llm.dom import ADVERT_NAMES, HEADINGS, PROSE, Node
 
 CONSTANT_SHARE = 0.9
 MIN_WITNESSES = 3
@@ -27,10 +27,9 @@ ALIGNED_AT_EACH_END = 24
 
 # Elements, and words in a class, id or role, that declare something to be no part of the article.
 FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner "
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search "
-    "header masthead topbar footer contentinfo copyright sidebar complementary widget related recommended "
+    "header banner masthead topbar footer contentinfo copyright sidebar complementary widget related recommended "
     "cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login share sharing social "
     "comment comments reply replies respond discussion".split()
 )
