@@ -264,6 +264,13 @@ def test_a_table_keeps_the_grain_it_was_made_with(spark):
     assert names(table) == "BNadef" and first_day and first_day < data_files(table)
 
 
+def test_an_empty_table_keeps_its_columns_and_grain_in_a_new_session(spark):
+    warehouse, nothing = Warehouse.scratch(spark, grain="day"), events(spark, [])
+    writers.write_append(nothing, warehouse.table(EVENTS))
+    table = reopened(warehouse).table(EVENTS.name)
+    assert table.read().schema == nothing.schema and table.grain.column == "part_day"
+
+
 def test_sql_parameters_are_values_only(spark, warehouse, table):
     question = "SELECT name FROM layer_events WHERE time >= :start AND array_contains(:names, name)"
     parameters = {"start": at("2023-01-02"), "names": ["a", "b", "c') OR true --", "\\'"]}
@@ -285,8 +292,9 @@ def test_a_batch_is_refused_if_its_values_would_be_cut_off(spark, warehouse, tab
     halves = events(spark, BATCH).withColumn("id", F.col("id") / 2)
     with pytest.raises(BatchRefused, match="id DOUBLE"):
         writers.truncate_insert(halves, table)
-    with pytest.raises(BatchRefused, match="id DOUBLE"):
-        writers.write_append(halves, warehouse.table(TableSpec(EVENTS.name, "time", table.schema)))
+    for declaring in (TableSpec(EVENTS.name, "time", table.schema), EVENTS.name):
+        with pytest.raises(BatchRefused, match="id DOUBLE"):
+            writers.write_append(halves, warehouse.table(declaring))
     writers.write_append(halves, table)
     assert values(table.read(), "id") == [1, 1, 2, 2.5, 3, 4, 6, None]
 

@@ -184,11 +184,7 @@ class Table:
         types = {field.name: field.dataType for field in schema}
         if lacking := [field for field in self.spec.schema or () if types.get(field.name) != field.dataType]:
             raise ValueError(f"The files lack these columns of {self.name}: {_column_list(lacking)}")
-        adoption = {
-            "paths": [source.path for source in sources],
-            "schema": schema.jsonValue(),
-            "partitioning": _columns_of(self._new_grain),
-        }
+        adoption = {"paths": [source.path for source in sources], **_layout(schema, self._new_grain)}
         if self._new_grain:
             self._note_adopted_files(self.spark.read.schema(schema).parquet(*paths), self._new_grain)
         self.folder.write_text(ADOPTED_FILE, json.dumps(adoption))
@@ -210,7 +206,7 @@ class Table:
 
     def widen_columns(self, schema: StructType) -> None:
         """Give each undeclared column a type that also holds its values in `schema`. That rewrites the table."""
-        declared = {name.lower() for name in self.spec.schema.names} if self.spec.schema else set()
+        declared = {field.name.lower() for field in self.spec.schema or self.stored_spec().schema or ()}
         offered = {field.name.lower(): field.dataType for field in schema if field.name.lower() not in declared}
         wider = [
             StructField(column.name, common_type([column.dataType, kind]))
@@ -315,19 +311,21 @@ class Table:
 
     def _store_definition(self, even_if_bare: bool = False) -> None:
         """A bare name is enough to write to a table, and does not undo what was declared about it."""
-        name, definition = f"{self.name}.json", json.dumps(self.spec.to_json())
-        if (even_if_bare or self.spec != TableSpec(self.name)) and self._definitions.read_text(name) != definition:
-            self._definitions.update_text(name, definition)
+        if even_if_bare or self.spec != TableSpec(self.name):
+            self._note(f"{self.name}.json", self.spec.to_json())
+
+    def _note(self, name: str, content: dict) -> None:
+        if self._definitions.read_text(name) != (text := json.dumps(content)):
+            self._definitions.update_text(name, text)
 
     def _stored_layout(self) -> tuple[StructType, Grain | None] | None:
         """The columns and grain that the table's files show or, if it has none, its notes. None if it is absent."""
         if self.folder.names() and self.spark.read.schema("id int").parquet(self.folder.path).inputFiles():
             stored = self.spark.read.option("mergeSchema", True).parquet(self.folder.path).schema
             return _visible(stored), grain_among(stored.names)
-        if adoption := self._adoption():
-            return StructType.fromJson(adoption["schema"]), grain_among(adoption["partitioning"])
-        declared = self.stored_spec().schema if self.folder.exists() else None
-        return declared and (declared, self._new_grain)
+        noted = self._definitions.read_text(f"{self.name}.layout") if self.folder.exists() else None
+        layout = json.loads(noted) if noted else self._adoption()
+        return layout and (StructType.fromJson(layout["schema"]), grain_among(layout["partitioning"]))
 
     def _scan(self, periods: Collection[Period] | None) -> DataFrame:
         """The rows of the partitions of `periods`, and of the adopted files that have any rows for them."""
@@ -364,12 +362,8 @@ class Table:
         except Exception:
             saved.discard()
             raise
-        note = {
-            "schema": rows.schema.jsonValue(),
-            "partitioning": _columns_of(grain),
-            "periods": None if periods is None else [period and period.isoformat() for period in periods],
-        }
-        saved.write_text(PREPARED_FILE, json.dumps(note))
+        replaced = None if periods is None else [period and period.isoformat() for period in periods]
+        saved.write_text(PREPARED_FILE, json.dumps({"periods": replaced, **_layout(rows.schema, grain)}))
         self._notify(self.name, "prepared")
         self._finish(saved)
         saved.discard()
@@ -447,6 +441,7 @@ class Table:
             args={"path": self.folder.create().path},
         )
         self._looked_up = None
+        self._note(f"{self.name}.layout", _layout(schema, grain))
         if with_partitions and grain and grain.periods_among(self.folder.names()):
             self._register_partitions(grain, self.folder)
 
@@ -486,6 +481,10 @@ def _as_column(offered: StructField | None, column: StructField) -> Column:
     return value if fits else value.cast(column.dataType).alias(column.name)
 
 
+def _layout(schema: StructType, grain: Grain | None) -> dict:
+    return {"schema": schema.toNullable().jsonValue(), "partitioning": _columns_of(grain)}
+
+
 def _columns_of(grain: Grain | None) -> list[str]:
     return [grain.column] if grain else []
 
