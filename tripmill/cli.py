@@ -6,6 +6,7 @@ import tomllib
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tripmill.streaming.intake import file_intake
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.dictionary import describe_tables
 from tripmill.warehouse.periods import GRAINS
-from tripmill.windows import HISTORY, ONGOING, TimeWindow, as_datetime
+from tripmill.windows import ONGOING, TimeWindow, as_datetime
 
 # A command returns False to make the process fail.
 Command = Callable[[Warehouse, Namespace], bool | None]
@@ -56,7 +57,7 @@ def _run(warehouse: Warehouse, options: Namespace) -> bool:
     """Load, stage, report and check one window."""
     request = replace(
         _template(options),
-        window=TimeWindow(options.start, options.end),
+        window=TimeWindow(options.start or ONGOING.start, options.end or datetime.now()),
         start_from=options.start_from,
         downstream=not options.no_downstream,
         full_refresh=options.full_refresh,
@@ -135,7 +136,7 @@ def _roll_back(warehouse: Warehouse, options: Namespace) -> None:
 
 def _publish(warehouse: Warehouse, options: Namespace) -> bool:
     """Stage a window's days, and publish those that pass their checks."""
-    held_back = repairs.publish_checked_days(warehouse, TimeWindow(options.start, options.end)).where("NOT published")
+    held_back = repairs.publish_checked_days(warehouse, _given_window(options) or ONGOING).where("NOT published")
     _show(held_back.orderBy("pickup_date"))
     return held_back.isEmpty()
 
@@ -147,12 +148,12 @@ def _adopt(warehouse: Warehouse, options: Namespace) -> None:
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
     """Fold the raw rows that reruns loaded again."""
-    maintenance.compact_raw(warehouse, TimeWindow(options.start, options.end))
+    maintenance.compact_raw(warehouse, _given_window(options))
 
 
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Deliver staged trips as compressed CSV with a manifest."""
-    staged = warehouse.table(STAGED).read_window(TimeWindow(options.start, options.end))
+    staged = warehouse.built(STAGED).read_window(_given_window(options) or ONGOING)
     _show(maintenance.export_staged(staged, options.folder))
 
 
@@ -209,12 +210,8 @@ def _parser() -> ArgumentParser:
         return added
 
     window = ArgumentParser(add_help=False)
-    window.add_argument("--start", type=as_datetime, default=HISTORY.start, help="the first pickup time")
-    window.add_argument("--end", type=as_datetime, default=HISTORY.end, help="the first pickup time left out")
-
-    any_window = ArgumentParser(add_help=False)
-    any_window.add_argument("--start", type=as_datetime, help="the first pickup time")
-    any_window.add_argument("--end", type=as_datetime, help="the first pickup time left out; by default there is none")
+    window.add_argument("--start", type=as_datetime, help="the first pickup time")
+    window.add_argument("--end", type=as_datetime, help="the first pickup time left out; else none, or for a run now")
 
     variables = ArgumentParser(add_help=False)
     listed = {"dest": "variables", "action": "append", "default": [], "metavar": "NAME=VALUE"}
@@ -241,10 +238,10 @@ def _parser() -> ArgumentParser:
     months.add_argument("first_month", type=as_datetime, help="any date in the first month")
     months.add_argument("last_month", type=as_datetime, help="any date in the last month")
 
-    command("sql", _sql, any_window, variables, output).add_argument("text", help="SQL with :name markers")
-    command("table", _table, any_window, variables).add_argument("definition", help="the table's TOML file")
+    command("sql", _sql, window, variables, output).add_argument("text", help="SQL with :name markers")
+    command("table", _table, window, variables).add_argument("definition", help="the table's TOML file")
 
-    promotion = command("promote", _promote, any_window)
+    promotion = command("promote", _promote, window)
     promotion.add_argument("source", help="the folder of the other warehouse")
     promotion.add_argument("--source-environment", default="dev", help="the prefix of its catalog databases")
     promotion.add_argument("--dry-run", action="store_true", help="list the differing days and copy nothing")
@@ -267,9 +264,9 @@ def _parser() -> ArgumentParser:
     command("adopt", _adopt).add_argument("paths", nargs="+", help="Parquet files or folders with raw trips")
     command("counts", _counts)
     command("describe", _describe, output)
-    command("refresh", _refresh, any_window)
-    command("drain", _drain, any_window)
-    command("retire", _retire, any_window)
+    command("refresh", _refresh, window)
+    command("drain", _drain, window)
+    command("retire", _retire, window)
     command("backfill", _backfill).add_argument("column", help="a column of the raw table that staging drops")
     command("publish", _publish, window)
     command("compact", _compact, window)
