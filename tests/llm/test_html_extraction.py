@@ -67,6 +67,11 @@ def test_any_markup_can_be_read(pages):
     assert len(extracted(*map("".join, pages))) == len(pages)
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<?", "</"])
+def test_markup_that_never_ends_is_dropped_in_linear_time(opening):
+    assert parse_page("<p>1 < 2 &amp" + opening * 100_000).all_blocks() == ["1 < 2 &"]
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     def tree(kind, tag, *children):
         return kind(tag, frozenset(), [tree(kind, *child) for child in children])

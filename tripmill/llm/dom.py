@@ -66,8 +66,9 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of a page. Entities are decoded, white space is one space, and elements without text are left out."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    # The space flushes the last text. A tag or comment that never ends is dropped, as in a browser: closing the
+    # parser would try it again from each later "<", in quadratic time.
+    builder.feed(f"{html} ")
     return builder.finish()
 
 
