@@ -86,6 +86,16 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, cell_size):
     assert groups_of(values, links) == close_groups(values, distance)
 
 
+def test_pairs_that_share_only_a_crowded_cell_are_linked_across_its_parts(spark):
+    draw = random.Random(1)
+    # All agree in their lowest block of bits. The two of a pair differ in each of the other four.
+    firsts = [draw.randrange(2**48) << 14 for _ in range(100)]
+    seconds = [value ^ (1 << 15 | 1 << 30 | 1 << 45 | 1 << 60) for value in firsts]
+    values = {*firsts, *seconds, *(firsts[0] ^ near << 16 for near in range(128))}
+    links = link_fingerprints(frame(spark, "fingerprint long", zip(values)), 4, cell_size=16).collect()
+    assert groups_of(values, links) == close_groups(values) and len(set(close_groups(values).values())) == 100
+
+
 def test_the_links_do_not_depend_on_the_order_of_the_rows(spark):
     values = [(value,) for value in range(0, 900, 7)]
     one, other = (link_fingerprints(frame(spark, "fingerprint long", rows), 2) for rows in (values, values[::-1]))

@@ -4,7 +4,8 @@ By the triangle inequality, two fingerprints differ in at least as many bits as
 So a pair is discarded as soon as one coordinate of the table differs by too much, and only survivors are verified.
 
 A table is searched inside one task. Fingerprints are therefore first dealt into cells by blocks of their bits,
-in such a way that every close pair shares a cell, and crowded cells are cut into tiles. No link is lost.
+in such a way that every close pair shares a cell. A crowded cell is searched in parts, which already connects most
+of a large group of near copies, and only the rest is then compared with every part. No connection is lost.
 """
 
 import math
@@ -14,11 +15,11 @@ from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.spreading import look_up
-from tripmill.operators.components import join_roots
+from tripmill.operators.components import connected_components, join_roots
 from tripmill.runtime import materialize
 
 BITS = 64
@@ -43,16 +44,14 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_size: int
     cells = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("cell"))
 
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / cell_size).alias("parts"))
-    cells = look_up(cells, materialize(sizes.where("parts > 1"), "crowded"), "cell", F.col("fingerprint"))
-    # A crowded cell is split into parts, and each two parts meet in one tile.
-    parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    tiles = cells.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        F.xxhash64("cell", F.least(own, "partner"), F.greatest(own, "partner")).alias("tile"), "fingerprint"
-    )
-    # In a full order, a retried task picks the same forest. Parts of two different ones might not connect a group.
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
-    return ordered.mapInArrow(partial(_search_tiles, max_distance=max_distance), "one long, other long")
+    crowded = materialize(sizes.where("parts > 1"), "crowded")
+    cells = look_up(cells, crowded, "cell", F.col("fingerprint"))
+    cells = cells.withColumn("part", _dealt_into(F.coalesce("parts", F.lit(1))))
+    links = _search(cells, F.xxhash64("cell", "part"), max_distance)
+    if crowded.isEmpty():
+        return links
+    links = materialize(links, "links")
+    return links.union(_link_across_parts(cells.dropna(subset="parts"), links, max_distance, cell_size))
 
 
 def cell_masks(max_distance: int, fingerprints: int, cell_size: int) -> list[int]:
@@ -89,6 +88,33 @@ def may_be_close(one: np.ndarray, other: np.ndarray, max_distance: int) -> np.nd
     return (margin + one - other) & (margin + other - one) & _TOP_BITS == _TOP_BITS
 
 
+def _dealt_into(parts: Column | str) -> Column:
+    return F.pmod(F.xxhash64("cell", "fingerprint"), parts)
+
+
+def _link_across_parts(crowds: DataFrame, links: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """The further links in crowded cells. Each part meets the strays: those outside its cell's largest group so far."""
+    groups = connected_components(links, ["other"]).toDF("fingerprint", "group")
+    crowds = crowds.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+    crowds = materialize(crowds, "crowds")
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    stray_parts = F.ceil((F.sum("count") - F.max("count")) / cell_size).alias("stray_parts")
+    unsettled = crowds.groupBy("cell", "group").count().groupBy("cell").agg(largest, stray_parts)
+    crowds = look_up(crowds, materialize(unsettled, "unsettled"), "cell", F.col("fingerprint")).where("stray_parts > 0")
+
+    members = crowds.withColumn("stray_part", F.expr("explode(sequence(0L, stray_parts - 1))"))
+    strays = crowds.where("`group` != largest").withColumn("stray_part", _dealt_into("stray_parts"))
+    strays = strays.withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    return _search(members.unionByName(strays), F.xxhash64("cell", "part", "stray_part"), max_distance)
+
+
+def _search(rows: DataFrame, tile: Column, max_distance: int) -> DataFrame:
+    # In a full order, a retried task picks the same forest. Parts of two different ones might not connect a group.
+    tiles = rows.select(tile.alias("tile"), "fingerprint").repartition("tile")
+    search = partial(_search_tiles, max_distance=max_distance)
+    return tiles.sortWithinPartitions("tile", "fingerprint").mapInArrow(search, "one long, other long")
+
+
 def _search_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Search the complete tiles of each batch. The last may go on in the next batch, and waits for it."""
     waiting = np.empty((2, 0), np.int64)
