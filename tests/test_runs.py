@@ -115,6 +115,10 @@ def test_a_run_that_is_stopped_twice_ends_like_an_unbroken_one(spark, sources, s
     assert logs[0] == logs[1] and len(logs[0]) == 17
 
 
+def test_a_first_run_can_be_stopped_at_the_same_point(warehouse, sources):
+    assert run_until(warehouse, partial(run, request=JANUARY, sources=sources), STAGED, "cleared")
+
+
 def test_catching_up_goes_on_with_the_first_unfinished_month(warehouse, sources, tmp_path):
     with pytest.raises(NothingToLoad):
         catch_up(warehouse, sources, "2023-01-01", "2023-02-01")

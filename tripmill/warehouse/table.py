@@ -247,15 +247,11 @@ class Table:
         if not grain:
             self.rewrite(rows, periods)
             return
-        rows = self._laid_out(self.align(rows), grain, gather)
-        if periods:
-            written = PeriodWatch(rows, F.col(grain.column))
-            self._insert(written.rows, overwrite=True)
-            self._notify(self.name, "cleared")
-            # A dynamic overwrite passes over the partitions for which it has no rows.
-            self._clear(set(periods) - written.periods())
-        else:
-            self._insert(rows, overwrite=True)
+        written = PeriodWatch(self._laid_out(self.align(rows), grain, gather), F.col(grain.column))
+        self._insert(written.rows, overwrite=True)
+        self._notify(self.name, "cleared")
+        # A dynamic overwrite passes over the partitions for which it has no rows.
+        self._clear(set(periods) - written.periods())
         self._notify(self.name, "replaced")
 
     def rewrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
