@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.build import ODD_ROWS, documents, prose
-from tripmill.llm import queries, tokens
+from tripmill.llm import queries, tokens, word_memory
 from tripmill.llm.corpus import Corpus, packing_vocabulary, token_file_vocabulary
 from tripmill.llm.packing import OpenBins, assemble_sequences, pack_documents
 from tripmill.llm.tokens import Encoder, Vocabulary
@@ -54,6 +54,31 @@ def test_forgetting_words_changes_no_id(monkeypatch):
     assert [encoded(encoder, [text])[0] for text in texts] == plain_ids(packing_vocabulary(), texts)
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(word_memory, "_hashes_of", lambda words: np.array([len(word.as_py()) for word in words], "i8"))
+    encoder, texts = Encoder(packing_vocabulary()), [prose(seed, 50) for seed in (1, 2, 1, 3)]
+    assert [encoded(encoder, [text])[0] for text in texts] == plain_ids(packing_vocabulary(), texts)
+
+
+def test_a_remembered_word_is_not_computed_again():
+    memory, asked = word_memory.WordMemory(2**20), []
+
+    def doubled(words):
+        asked.extend(words.to_pylist())
+        return pa.array([2 * word for word in words.to_pylist()], pa.large_binary())
+
+    for words in ([b"a", b"bc"], [], [b"d", b"bc", b"a"], [b"d"]):
+        assert memory.values_of(pa.array(words, pa.large_binary()), doubled).to_pylist() == [2 * word for word in words]
+    assert sorted(asked) == [b"a", b"bc", b"d"]
+
+
+@pytest.mark.parametrize("load", [packing_vocabulary, token_file_vocabulary])
+def test_joined_words_of_any_script_keep_their_own_ids(load):
+    characters = [chr(code) for code in range(0x3100)]
+    texts = [*(f" {one}a{one} b{one}" for one in characters), " \u1100\u1161\u11a8", " a\u0130\u0958b", ""]
+    assert encoded(Encoder(load()), texts) == plain_ids(load(), texts)
+
+
 def test_a_tokenizer_that_does_not_split_at_words_gets_whole_texts():
     definition = json.loads(packing_vocabulary().definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True

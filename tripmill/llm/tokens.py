@@ -2,9 +2,8 @@
 
 import os
 import string
-from collections.abc import Sequence
+from array import array
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -13,9 +12,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tripmill.llm.texts import bounds, chunks, cut_bytes, flat_bytes
+from tripmill.llm.word_memory import WordMemory
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 48 * 2**20
+REMEMBERED_BYTES = 112 * 2**20
 BYTES_PER_STEP = 2 * 2**20
 WORDS_PER_CALL = 256
 
@@ -57,50 +57,59 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # With no special tokens to add, a post-processor would only shift offsets.
+        self._tokenizer.post_processor = None
         self._end_id = vocabulary.end_id
-        self._words = self._ids = _NOTHING
-        probe = pa.array([_PROBE])
-        self._by_word = np.array_equal(self._encode(probe, by_word=True)[0], self._encode(probe, by_word=False)[0])
+        self._memory, self._by_word = WordMemory(REMEMBERED_BYTES), True
+        if self._encode(pa.array([_PROBE]))[0].tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            self._memory, self._by_word = WordMemory(REMEMBERED_BYTES), False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts end to end, each followed by the end id, and the offsets that bound them."""
         parts, lengths = [], []
         for part in chunks(texts, BYTES_PER_STEP):
-            ids, offsets = self._encode(texts[part], self._by_word)
+            ids, offsets = self._encode(texts[part])
             parts.append(np.insert(ids, offsets[1:], self._end_id))
             lengths.append(np.diff(offsets) + 1)
-            # Arrow would otherwise hold on to the memory of each earlier copy of the remembered words.
-            pa.default_memory_pool().release_unused()
+        # Arrow would otherwise hold on to the memory of its working arrays.
+        pa.default_memory_pool().release_unused()
         return np.concatenate(parts), bounds(np.concatenate(lengths))
 
-    def _encode(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
-        is_cut = _word_cuts(data) if by_word else np.zeros(len(data) + 1, np.bool_)
+        is_cut = _word_cuts(data) if self._by_word else np.zeros(len(data) + 1, np.bool_)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        ids, word_bounds = flat_bytes(self._memory.values_of(words.dictionary, self._tokenize).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of each of some distinct words, as one binary value."""
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._words = self._ids = _NOTHING
-        asked_at = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[asked_at] = np.arange(len(self._words))
-        new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = words.take(new)
-        calls = batched(new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
-        self._words = pa.concat_arrays([self._words, new_words])
-        return self._ids.take(places[:-1])
-
-    def _tokenize(self, words: Sequence[str]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-        return cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy() * ID_TYPE.itemsize)
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as one binary value. The offset of a token tells which word of a run it is from."""
+        runs = (_join_into_runs(words) if self._by_word else words).cast(pa.large_string())
+        ids, starts, counts = array("I"), array("q"), array("q")
+        for run in runs.to_numpy(zero_copy_only=False):
+            encoding = self._tokenizer.encode(run, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            starts.fromlist([start for start, _ in encoding.offsets])
+            counts.append(len(encoding))
+        token_starts = np.repeat(_character_bounds(runs)[:-1], counts) + starts
+        word_bounds = np.searchsorted(token_starts, _character_bounds(words))
+        return cut_bytes(np.array(ids, ID_TYPE), word_bounds * ID_TYPE.itemsize)
+
+
+def _join_into_runs(words: pa.Array) -> pa.Array:
+    """Join words wherever a text would be cut between them. A run costs the tokenizer far less than its words."""
+    data, offsets = flat_bytes(words)
+    is_joined = _word_cuts(data)[offsets]
+    # The cut before a space depends on the next byte, which has to be in the same word.
+    is_joined[:-1] &= np.diff(offsets) > 1
+    is_joined[::WORDS_PER_CALL] = False
+    return cut_bytes(data, offsets[~is_joined])
+
+
+def _character_bounds(texts: pa.Array) -> np.ndarray:
+    return bounds(pc.utf8_length(texts.cast(pa.large_string())).to_numpy())
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
