@@ -10,6 +10,7 @@ from tests.build import NAN, at, bag, frame, publish, raw, trip, values
 from tests.compare import assert_matches_sql
 from tripmill import RunRequest, Warehouse, run
 from tripmill.plans.ingestion import MALFORMED_RECORDS
+from tripmill.plans.maintenance import change_grain
 from tripmill.plans.sql import INGEST_MONTHLY_TRIPS
 from tripmill.plans.tables import LOOKUP, RAW, REPORT, STAGED
 from tripmill.schemas import DECLARED, RECORDS
@@ -209,6 +210,21 @@ def test_an_older_streamed_copy_loses_to_a_trip_that_a_run_staged_first(spark, r
     assert values(staged, "tip_amount") == [5.0, 6.0] and staged.schema == STAGED.schema
 
 
+def test_the_tables_of_a_run_take_one_row_by_the_day_once_their_grain_is_changed(spark, rig):
+    def files():
+        tables = map(rig.warehouse.table, (STAGED, REPORT))
+        return {(day, path) for table in tables for day, paths in table.files().items() for path in paths}
+
+    create_replace(raw(spark, [trip("2023-01-05"), trip("2023-01-06")]), rig.warehouse.table(RAW))
+    run(rig.warehouse, RunRequest(start_from="lookup"))
+    for spec in (STAGED, REPORT):
+        change_grain(rig.warehouse, spec.name, "day")
+    before, correction = files(), raw(spark, [trip("2023-01-06", load=1, tip_amount=6.0)])
+    rig.deliver(layers.live_layers(rig.warehouse, rig.stream()), correction)
+    assert {day for day, _ in before ^ files()} == {date(2023, 1, 6)}
+    assert values(rig.warehouse.table(STAGED).read(), "tip_amount") == [0.0, 6.0]
+
+
 def test_refunds_match_at_both_ends_of_the_calendar(spark, rig):
     entries = [trip(pickup, fare_amount=fare) for pickup in ("0001-01-01", "9999-12-31") for fare in (5.0, -5.0)]
     rig.deliver(activity.refund_matches(rig.warehouse, rig.stream(), rig.stream()), raw(spark, entries))

@@ -1,4 +1,4 @@
-"""Retiring withdrawn trips, draining the rerun queue, promoting an environment and backfilling a column."""
+"""Retiring trips, draining the rerun queue, promoting an environment, backfilling a column and changing a grain."""
 
 from datetime import date, timedelta
 from functools import partial
@@ -11,6 +11,7 @@ from tripmill import RunRequest, Sources, TimeWindow, Warehouse, cli, run, schem
 from tripmill.plans import repairs
 from tripmill.plans.backfill import backfill_column
 from tripmill.plans.drills import run_until
+from tripmill.plans.maintenance import change_grain
 from tripmill.plans.promotion import promote
 from tripmill.plans.tables import RAW, REPORT, RERUN_QUEUE, STAGED
 from tripmill.warehouse.writers import write_append
@@ -105,3 +106,27 @@ def test_a_backfill_restates_nothing_and_later_runs_keep_its_columns(spark):
     assert values(warehouse.table(REPORT).read(), "total_airport_fee") == [1.0, 9.0, None]
     with pytest.raises(ValueError):
         backfill_column(warehouse, "tip_amount")
+
+
+@pytest.mark.parametrize("stop", ["prepared", "cleared"])
+def test_a_stopped_change_of_grain_keeps_rows_and_definition(spark, stop):
+    warehouse = built(spark, [trip("2023-01-05"), trip("2023-01-06"), trip("2023-02-07")])
+    before = contents(warehouse, STAGED), warehouse.definition(STAGED.name)
+    assert run_until(warehouse, partial(change_grain, name=STAGED.name, grain="day"), STAGED, stop)
+    assert command(warehouse, "partition", STAGED.name, "--by", "day") == 0
+    files = warehouse.table(STAGED).files()
+    assert set(files) == {date(2023, 1, 5), date(2023, 1, 6), date(2023, 2, 7)}
+
+    change_grain(warehouse, STAGED.name, "day")
+    assert warehouse.table(STAGED).files() == files
+    change_grain(warehouse, STAGED.name, "month")
+    assert set(warehouse.table(STAGED).files()) == {date(2023, 1, 1), date(2023, 2, 1)}
+    assert (contents(warehouse, STAGED), warehouse.definition(STAGED.name)) == before
+
+
+def test_only_a_stored_table_with_a_time_column_has_a_grain_to_change(spark, warehouse):
+    with pytest.raises(LookupError):
+        change_grain(warehouse, STAGED.name, "day")
+    write_append(spark.range(1), warehouse.table("reports.numbers"))
+    with pytest.raises(ValueError, match="no time column"):
+        change_grain(warehouse, "reports.numbers", "day")

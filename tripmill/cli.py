@@ -151,6 +151,11 @@ def _compact(warehouse: Warehouse, options: Namespace) -> None:
     maintenance.compact_raw(warehouse, _given_window(options))
 
 
+def _partition(warehouse: Warehouse, options: Namespace) -> None:
+    """Lay a stored table out by day or by month."""
+    maintenance.change_grain(warehouse, options.table, options.by)
+
+
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Deliver staged trips as compressed CSV with a manifest."""
     staged = warehouse.built(STAGED).read_window(_given_window(options) or ONGOING)
@@ -254,6 +259,10 @@ def _parser() -> ArgumentParser:
     roll_back.add_argument("taxi_type", help="the taxi type of the load")
     roll_back.add_argument("extracted_at", type=as_datetime, help="its load time, to the microsecond")
 
+    partition = command("partition", _partition)
+    partition.add_argument("table", help="its name, such as staging.trips")
+    partition.add_argument("--by", choices=GRAINS, required=True, help="the new grain")
+
     queries = named_queries()
     query = command("query", _query, output)
     query.formatter_class = RawDescriptionHelpFormatter

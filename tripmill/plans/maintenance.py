@@ -1,5 +1,6 @@
 """Jobs that keep a warehouse tidy between its scheduled runs, and deliver from it."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from tripmill.runtime import concurrently, snapshot
 from tripmill.sources.csv_files import read_csv
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.export import MANIFEST_FOLDER, write_csv
+from tripmill.warehouse.periods import GRAINS
 from tripmill.warehouse.spec import TableSpec
 from tripmill.warehouse.table import Table
 from tripmill.warehouse.writers import create_replace, create_view, replace_time_window
@@ -89,6 +91,23 @@ def compact_raw(warehouse: Warehouse, window: TimeWindow | None = None) -> None:
         raw.rewrite(folded, periods)
 
 
+def change_grain(warehouse: Warehouse, name: str, grain: str) -> None:
+    """Partition a stored table by `day` or by `month`, with the same rows and the same definition.
+
+    A write replaces whole partitions, so days suit a table that has outgrown its months or that a stream is to
+    keep current. The table is rewritten once, unless it has that grain already, and a stop loses no row.
+    """
+    if grain not in GRAINS:
+        raise ValueError(f"The grain must be one of {', '.join(GRAINS)}, not {grain!r}")
+    spec = replace(warehouse.definition(name), grain=grain)
+    warehouse.recover([spec])
+    table = warehouse.built(spec)
+    if not spec.time_column:
+        raise ValueError(f"{name} has no time column to be partitioned by")
+    if table.grain != GRAINS[grain]:
+        table.redefine(table.read())
+
+
 def export_staged(staged: DataFrame, path: str) -> DataFrame:
     """Deliver staged trips to `path` as compressed CSV, one folder per month, and return the manifest.
 

@@ -46,6 +46,7 @@ def live_layers(
     is taken back from the old one.
 
     The stream partitions both tables by day if it is the one to create them. A batch then rewrites only its days.
+    Tables that a run made by month should first be given that grain with `plans.maintenance.change_grain`.
     """
     tables = [replace(STAGED, grain="day"), replace(REPORT, grain="day"), LOAD_TIMES]
 
