@@ -49,6 +49,21 @@ def test_slots_are_gapless_with_a_hot_key_and_odd_rows(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_numbered_by_several_tasks(spark):
+    docs = documents(spark, [*ODD_ROWS, *[(7, "same")] * 600, *[(None, None)] * 60, *((n, "") for n in range(1100))])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        placed = assign_shards(docs, 4, max_repeats=50)
+        numbered = placed.select("text", "slot", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = Counter(task for text, _, task in numbered if text == "same")
+    assert tasks.total() == 600 and max(tasks.values()) <= 300
+    assert_gapless(bag(placed, "shard", "slot"))
+    assert bag(placed.drop("shard", "slot")) == bag(docs.drop("shard", "slot"))
+    assert bag(assign_shards(docs.repartition(7), 4, max_repeats=50)) == bag(placed)
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     docs = documents(spark, ODD_ROWS).select("doc_id", "text")
     write_shards(docs, str(tmp_path / "shards"), 3)

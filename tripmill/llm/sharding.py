@@ -15,6 +15,7 @@ MULTIPLIER = 2862933555777941757
 MAX_JUMPS = 128
 
 SLICES_PER_TASK = 8
+MAX_REPEATS = 100_000
 
 
 def jump_hash(seed: Column, shards: int) -> Column:
@@ -50,27 +51,38 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump_hash(F.xxhash64(key.cast("string")), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", max_repeats: int = MAX_REPEATS) -> DataFrame:
     """`rows` with the `shard` of their key and a `slot` that numbers the rows of each shard from 0, without gaps.
 
     No task numbers a whole shard. Each shard is cut into slices by a hash of the whole row, which also splits
     a hot key; a first pass counts the slices, and each is then numbered on its own. Slots follow that hash, so
     they shuffle a shard's rows in a way that neither row order nor the number of tasks changes.
 
-    Null keys share one shard. Repeated rows get consecutive slots. Columns called `shard` or `slot` are
-    replaced and all others stay. An empty table gives an empty result.
+    Null keys share one shard. Repeated rows get consecutive slots; more than `max_repeats` of one row are dealt
+    into slices of their own, at the end of their shard. Columns called `shard` or `slot` are replaced and all
+    others stay. An empty table gives an empty result.
     """
-    order, cell, before = (unused_name(rows, name) for name in ("order", "cell", "before"))
+    order, crowd, cell, before = (unused_name(rows, name) for name in ("order", "crowd", "cell", "before"))
     slice_bits = max(1, SLICES_PER_TASK * shuffle_partitions(rows) // shards).bit_length()
+    slice_key, by_hash = ["shard", crowd, cell], {crowd: F.lit(-1), cell: F.shiftright(order, 63 - slice_bits)}
     row_hash = F.shiftrightunsigned(F.xxhash64(*(F.col(quoted(name)).cast("string") for name in rows.columns)), 1)
-    placed = rows.withColumns({order: row_hash, "shard": shard_of(F.col(quoted(key)), shards)})
-    placed = placed.withColumn(cell, F.shiftright(order, 63 - slice_bits))
-
-    rows_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(cell))
-    counts = placed.groupBy("shard", cell).count()
-    offsets = materialize(counts.select("shard", cell, (rows_so_far - F.col("count")).alias(before)), "slices")
-    place = F.row_number().over(Window.partitionBy("shard", cell).orderBy(order)) - 1
-    numbered = placed.withColumn("slot", place).join(broadcast_if_small(offsets), ["shard", cell])
+    placed = rows.withColumns({order: row_hash, "shard": shard_of(F.col(quoted(key)), shards)}).withColumns(by_hash)
+
+    tally = materialize(placed.groupBy(*slice_key, order).count(), "tally")
+    is_crowd = F.col("count") > max_repeats
+    counts = tally.where(~is_crowd).groupBy(slice_key).agg(F.sum("count").alias("count"))
+    if not tally.where(is_crowd).isEmpty():
+        crowds = broadcast_if_small(materialize(tally.where(is_crowd).select("shard", order), "crowds"))
+        by_turn = {crowd: F.col(order), cell: F.monotonically_increasing_id() % shuffle_partitions(rows)}
+        # Stored, so that the count and a retried task see the same deal.
+        repeats = materialize(placed.join(crowds, crowds.columns, "left_semi").withColumns(by_turn), "repeats")
+        placed = placed.join(crowds, crowds.columns, "left_anti").unionByName(repeats)
+        counts = counts.union(repeats.groupBy(slice_key).count())
+
+    rows_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(crowd, cell))
+    offsets = materialize(counts.select(*slice_key, (rows_so_far - F.col("count")).alias(before)), "slices")
+    place = F.row_number().over(Window.partitionBy(slice_key).orderBy(order)) - 1
+    numbered = placed.withColumn("slot", place).join(broadcast_if_small(offsets), slice_key)
     own = [quoted(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     return numbered.select(*own, "shard", (F.col("slot") + F.col(before)).alias("slot"))
 
