@@ -1,4 +1,6 @@
 import html
+import math
+import random
 import re
 
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.build import bag, frame
 from tests.llm.build import prose, with_clashing_columns
-from tripmill.llm import queries
+from tripmill.llm import queries, wrappers
 from tripmill.llm.corpus import Corpus
 from tripmill.llm.dom import Node, parse_page
 from tripmill.llm.html_extraction import extract_main_text
@@ -105,6 +107,46 @@ def test_a_site_may_have_several_layouts():
     assert extracted(*pages) == list(articles)
 
 
+@pytest.mark.parametrize("pairs", [10, 50, 1000])
+def test_a_constant_block_amid_many_siblings_is_template(pairs):
+    pages, articles = [], []
+    for page in range(3):
+        texts = [(f"Heading {page} {n}", f"Paragraph {page} {n}") for n in range(pairs + 2 * page)]
+        parts = [f"<h2>{heading}</h2><p>{paragraph}</p>" for heading, paragraph in texts]
+        parts.insert(len(parts) // 2, "<div>Story continues below</div>")
+        pages.append(f"<article>{''.join(parts)}</article>")
+        articles.append([text for pair in texts for text in pair])
+    assert extracted(*pages) == articles
+
+
+def test_an_article_amid_many_siblings_loses_its_template():
+    links = "".join(f"<div><a href=/{n}>Link {n}</a></div>" for n in range(50))
+    articles = [[prose(page, 6), prose(100 + page, 40)] for page in range(3)]
+    layout = links + "<article><h1>{}</h1><p>{}</p><div>Tell your friends</div></article>" + links
+    assert extracted(*(layout.format(*article) for article in articles)) == articles
+
+
+def test_arrays_and_the_plain_loop_find_the_same_matching(monkeypatch):
+    draw = random.Random(1)
+
+    def tree(kind, widths):
+        grown = kind(draw.choice("ab"), frozenset(draw.sample("xyz", draw.randrange(3))))
+        if widths and draw.random() < 0.7:
+            grown.children = [tree(kind, widths[1:]) for _ in range(draw.randint(1, widths[0]))]
+        if kind is Slot:
+            grown.texts.update(draw.sample("stuvw", 2))
+        elif not grown.children:
+            grown.blocks = draw.sample("stuvw", 2)
+        return grown
+
+    roots = [(tree(Slot, (60, 6, 4)), tree(Node, (60, 6, 4))) for _ in range(500)]
+    found = []
+    for few_pairs in (math.inf, 0):
+        monkeypatch.setattr(wrappers, "FEW_PAIRS", few_pairs)
+        found.append([match_trees(slot, node) for slot, node in roots])
+    assert found[0] == found[1] and any(len(matching) > 15 for _, matching in found[0])
+
+
 def test_very_wide_and_very_deep_pages_lose_no_text():
     blocks = [[f"Block {page} {number}" for number in range(6000)] for page in range(3)]
     wide = ["<article>" + "".join(f"<h{2 + n % 2}>{text}" for n, text in enumerate(texts)) for texts in blocks[:2]]

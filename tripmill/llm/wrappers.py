@@ -5,9 +5,14 @@ whose slots hold most of the text that varies, less what the markup itself decla
 menus change from page to page too.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
+from itertools import accumulate, islice
+from math import isqrt
+
+import numpy as np
 
 from tripmill.llm.dom import ADVERT_NAMES, HEADINGS, PROSE, Node
 
@@ -22,8 +27,8 @@ MAIN_SHARE = 0.6
 TITLED_SHARE = 0.25
 MENU_LINK_SHARE = 0.8
 
-# Templates surround content, so in a long list of children only so many at each end are aligned. The rest vary.
-ALIGNED_AT_EACH_END = 24
+# Up to so many pairs of children, a plain loop is faster than arrays. Both find the same matching.
+FEW_PAIRS = 1024
 
 # Elements, and words in a class, id or role, that declare something to be no part of the article.
 FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog".split())
@@ -73,11 +78,12 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, Matching]:
         return 0, []
     if not (slot.children and node.children):
         return 1 + (bool(node.blocks) and node.blocks[0] in slot.texts), []
-    children = _ends(node.children)
-    best: list[tuple[int, Matching]] = [(0, [])] * (len(children) + 1)
+    if len(slot.children) * len(node.children) > FEW_PAIRS:
+        return _match_wide_trees(slot, node)
+    best: list[tuple[int, Matching]] = [(0, [])] * (len(node.children) + 1)
     for known in slot.children:
         above, best = best, [(0, [])]
-        for child, diagonal, up in zip(children, above, above[1:]):
+        for child, diagonal, up in zip(node.children, above, above[1:]):
             size, below = match_trees(known, child)
             skipping = up if up[0] >= best[-1][0] else best[-1]
             pairing = diagonal[0] + size > skipping[0]
@@ -85,6 +91,67 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, Matching]:
     return best[-1][0] + 1, best[-1][1]
 
 
+def _match_wide_trees(slot: Slot, node: Node) -> tuple[int, Matching]:
+    """`match_trees` for roots that fit, with each row of the table of sizes as one array.
+
+    The whole table may not fit in memory, so a few rows are kept and those between are made again on the way back.
+    """
+    level, stride = _Level([node]), isqrt(len(slot.children))
+    kept = list(islice(accumulate(slot.children, level.next_row, initial=level.start), 0, len(slot.children), stride))
+    total, matching, end = 1, [], len(node.children)
+    for first in reversed(range(0, len(slot.children), stride)):
+        slots = slot.children[first : first + stride]
+        rows = list(accumulate(slots, level.next_row, initial=kept.pop()))
+        for known in reversed(slots):
+            row = rows.pop()
+            if row[end] > rows[-1][end]:
+                end = row.searchsorted(row[end]) - 1
+                size, below = match_trees(known, node.children[end])
+                total += size
+                matching.append((known, node.children[end], below))
+    return total, matching[::-1]
+
+
+class _Level:
+    """The children of some `parents` side by side, so that a slot is matched with all of them at once.
+
+    Each parent's children follow a blank node, and its part of a row counts from far above the part before it, so
+    that one running maximum serves all parents.
+    """
+
+    def __init__(self, parents: Sequence[Node]) -> None:
+        widths = [1 + len(parent.children) for parent in parents]
+        self.start = np.repeat(np.arange(len(parents)) << 32, widths)
+        self._lasts = np.cumsum(widths) - 1
+        self._nodes = [node for parent in parents for node in (Node(""), *parent.children)]
+        self._with_label = _places(map(_labels, self._nodes))
+        self._with_text = _places(node.blocks[:1] for node in self._nodes)
+        self._with_children = np.flatnonzero([bool(node.children) for node in self._nodes])
+
+    def next_row(self, above: np.ndarray, slot: Slot) -> np.ndarray:
+        """The size of the largest matching up to each child, once `slot` follows the slots that gave `above`."""
+        row = self._sizes(slot)
+        row[1:] += above[:-1]
+        return np.maximum.accumulate(np.maximum(row, above, out=row), out=row)
+
+    @cached_property
+    def _below(self) -> "_Level":
+        return _Level([self._nodes[place] for place in self._with_children])
+
+    def _sizes(self, slot: Slot) -> np.ndarray:
+        """The size that `match_trees` gives for `slot` and each node."""
+        sizes = np.zeros_like(self.start)
+        for label in self._with_label.keys() & _labels(slot):
+            sizes[self._with_label[label]] = 1
+        for text in self._with_text.keys() & slot.texts.keys():
+            sizes[self._with_text[text]] *= 2
+        if slot.children and sizes[self._with_children].any():
+            below = self._below
+            matched = reduce(below.next_row, slot.children, below.start) - below.start
+            sizes[self._with_children] *= 1 + matched[below._lasts]
+        return sizes
+
+
 class _Wrapper:
     def __init__(self) -> None:
         self._root = Slot("body", frozenset())
@@ -149,7 +216,6 @@ class _Wrapper:
                 slot.children.insert(place, known)
             place = slot.children.index(known, place) + 1
             self._absorb(known, child, below)
-        slot.children = _ends(slot.children)
 
     def _mark_furniture(self, node: Node, page_chars: int, in_article: bool = False) -> list[str]:
         """Note the furniture below a node, and return all other text."""
@@ -162,9 +228,17 @@ class _Wrapper:
         return blocks
 
 
-def _ends(children: list) -> list:
-    count = ALIGNED_AT_EACH_END
-    return children if len(children) <= 2 * count else children[:count] + children[-count:]
+def _labels(tree: Slot | Node) -> list[tuple[str, str | None]]:
+    """A slot and a node fit if they have one of these in common."""
+    return [(tree.tag, name) for name in tree.names or [None]]
+
+
+def _places(keys_at: Iterable[Iterable[Hashable]]) -> dict[Hashable, np.ndarray]:
+    places = defaultdict(list)
+    for place, keys in enumerate(keys_at):
+        for key in keys:
+            places[key].append(place)
+    return {key: np.array(found) for key, found in places.items()}
 
 
 def _chars(node: Node) -> int:
