@@ -1,5 +1,6 @@
 import pickle
 import random
+import string
 import zlib
 
 import numpy as np
@@ -63,6 +64,22 @@ def test_a_small_sample_and_odd_labels_still_give_a_good_model(spark):
     assert drop_toxic(numbered(spark, range(1000, 1200)), model).count() == 160
 
 
+def test_a_rare_insult_is_learnt_among_very_many_commoner_cues(spark):
+    draw = random.Random(1)
+    # Made-up harmless words, which give over 600,000 cues.
+    ordinary = " ".join("".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(130_000))
+    toxic = [ordinary] * 6 + [INSULTS[0]] * 5
+    unlabelled = toxic + [ordinary] * 18
+    model = train_toxicity(*(documents(spark, enumerate(texts)) for texts in (toxic, unlabelled)), prior=11 / 29)
+    assert bag(drop_toxic(documents(spark, enumerate([ordinary, INSULTS[0]])), model), "doc_id") == {(0,): 1}
+
+
+def test_cues_too_many_to_broadcast_give_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "is_small", lambda rows: False)
+    joined = train_toxicity(numbered(spark, range(0, 1500, 15)), numbered(spark, range(1500)), prior=0.2)
+    assert joined.cues == model.cues and np.array_equal(joined.weights, model.weights)
+
+
 @pytest.mark.parametrize(
     ("rows", "verdicts"), [([], [(1, 1)]), (ODD_ROWS, []), (ODD_ROWS, [(905, 0)]), (ODD_ROWS, [(902, 1), (903, 0)])]
 )

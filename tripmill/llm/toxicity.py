@@ -6,7 +6,6 @@ whole word or its first few bytes, so that the forms of one insult share their e
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.texts import bounds, chunks, split_words, text_or_empty
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import broadcast_if_small, is_small
 from tripmill.runtime import snapshot
 
 STEM_BYTES = (4, 5, 6, 7)
@@ -34,13 +33,12 @@ _SAMPLE_TICKETS = 2**40
 class Training:
     """The bounds of a model, and the settings of its fit.
 
-    The `vocabulary_size` most common cues of the toxic texts are counted over all unlabelled texts, and the
-    `model_size` most telling get a weight. The weights are fitted on a sample of at most `sample_rows` toxic and
-    as many unlabelled texts, which a hash of the row picks.
+    Every cue of at least `MIN_TOXIC_TEXTS` toxic texts is counted over all unlabelled texts, and the `model_size`
+    most telling get a weight. The weights are fitted on a sample of at most `sample_rows` toxic and as many
+    unlabelled texts, which a hash of the row picks.
     """
 
     sample_rows: int = 100_000
-    vocabulary_size: int = 500_000
     model_size: int = 20_000
     steps: int = 300
     learning_rate: float = 0.2
@@ -146,36 +144,33 @@ def _texts_per_cue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"cue": cues.cast(pa.binary()), "texts": np.bincount(numbers, minlength=len(cues))})
 
 
-def _texts_per_known_cue(batches: Iterator[pa.RecordBatch], cues: pa.Array) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(len(cues), np.int64)
-    for texts in _in_chunks(batch["text"] for batch in batches):
-        totals += np.bincount(_count_cues(texts, cues)[2], minlength=len(cues))
-    yield pa.record_batch({"number": np.flatnonzero(totals), "texts": totals[totals > 0]})
+def _cue_counts(rows: DataFrame, name: str, needed: DataFrame | None = None) -> DataFrame:
+    """Each `cue`, or at least the `needed` ones, with the number of texts that have it in the column `name`."""
+    partials = rows.select("text").mapInArrow(_texts_per_cue, "cue binary, texts long")
+    if needed is not None and is_small(needed):
+        partials = partials.join(F.broadcast(needed.select("cue")), "cue", "left_semi")
+    return partials.groupBy("cue").agg(F.sum("texts").alias(name))
 
 
 def _telling_cues(toxic: DataFrame, unlabelled: DataFrame, toxic_per_confirmed: float, training: Training) -> pa.Array:
     """The cues that confirmed texts have significantly often, and whose unlabelled texts should be mostly toxic."""
-    total = F.sum("texts").alias("texts")
-    counted = toxic.mapInArrow(_texts_per_cue, "cue binary, texts long").groupBy("cue").agg(total)
-    common = counted.where(F.col("texts") >= MIN_TOXIC_TEXTS).orderBy(F.desc("texts"), "cue")
-    vocabulary = common.limit(training.vocabulary_size).toArrow()
-    cues, confirmed = vocabulary["cue"].combine_chunks().cast(pa.large_binary()), vocabulary["texts"].to_numpy()
-    if not len(cues):
-        return cues
-
-    partials = unlabelled.mapInArrow(partial(_texts_per_known_cue, cues=cues), "number long, texts long")
-    found = partials.groupBy("number").agg(total).toArrow()
-    others = np.bincount(found["number"].to_numpy(), found["texts"].to_numpy(), len(cues))
-    evidence = _g_statistic(confirmed, np.maximum(others, confirmed))
-    telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (confirmed * toxic_per_confirmed > others / 2))
-    return cues.take(telling[np.argsort(-evidence[telling], kind="stable")[: training.model_size]])
-
-
-def _g_statistic(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """How badly each count of hits fits the rate of all, which is kept clear of 1."""
-    rate = min(hits.sum() / trials.sum(), 0.5)
+    confirmed, others = F.col("confirmed"), F.coalesce("others", F.lit(0))
+    trials = F.greatest(confirmed, others)
+    with (
+        snapshot(_cue_counts(toxic, "confirmed").where(confirmed >= MIN_TOXIC_TEXTS)) as candidates,
+        snapshot(candidates.join(_cue_counts(unlabelled, "others", candidates), "cue", "left")) as counts,
+    ):
+        rate = counts.agg(F.least(F.sum(confirmed) / F.sum(trials), F.lit(0.5))).first()[0]
+        tested = counts.withColumn("evidence", _g_statistic(confirmed, trials, rate))
+        telling = tested.where((F.col("evidence") >= MIN_EVIDENCE) & (confirmed * toxic_per_confirmed > others / 2))
+        best = telling.orderBy(F.desc("evidence"), confirmed.desc(), "cue").limit(training.model_size)
+        return best.toArrow()["cue"].combine_chunks().cast(pa.large_binary())
+
+
+def _g_statistic(hits: Column, trials: Column, rate: float) -> Column:
+    """How badly a count of hits fits the `rate` of all, which must be kept clear of 1."""
     cells = ((hits, trials * rate), (trials - hits, trials * (1 - rate)))
-    return 2 * sum(seen * np.log(np.maximum(seen, 1) / expected) for seen, expected in cells)
+    return 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in cells)
 
 
 def _sample(rows: DataFrame, size: int, cues: pa.Array, sample_rows: int) -> pa.ListArray:
