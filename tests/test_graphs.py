@@ -9,6 +9,7 @@ import pytest
 
 from tests.build import bag, frame
 from tripmill.analytics import queries
+from tripmill.operators import communities
 from tripmill.operators.communities import find_communities
 from tripmill.operators.components import connected_components
 from tripmill.operators.kmeans import kmeans
@@ -106,7 +107,7 @@ def test_fastest_paths_of_the_whole_table(spark, tables, staged_trips):
     assert set(bag(queries.fastest_zone_paths(spark, tables))) == expected
 
 
-@pytest.mark.parametrize("arcs_per_block", [100, 20], ids=["one block", "three blocks"])
+@pytest.mark.parametrize("arcs_per_block", [100, 20], ids=["fewest blocks", "three blocks"])
 def test_planted_communities_are_found(spark, arcs_per_block):
     cliques = [(a, b, 100) for first in (10, 20, 30) for a, b in combinations(range(first, first + 4), 2)]
     edges = [*cliques, (10, 20, 5), (20, 30, 5), (11, 15, 1), (11, 16, 1), (22, 25, 2), (40, 41, 1)]
@@ -114,12 +115,26 @@ def test_planted_communities_are_found(spark, arcs_per_block):
     assert set(bag(found, "node", "community")) == {(node, node // 10 * 10) for node in adjacency(edges)[0]}
 
 
-@pytest.mark.parametrize("arcs_per_block", [10_000, 3_000], ids=["one block", "two blocks"])
+@pytest.mark.parametrize("arcs_per_block", [10_000, 3_000], ids=["fewest blocks", "two blocks"])
 def test_thousands_of_separate_pairs_stay_separate(spark, arcs_per_block):
     pairs = frame(spark, "one bigint, other bigint, weight bigint", [(n, n + 1, 1) for n in range(0, 5000, 2)])
     assert set(bag(find_communities(pairs, arcs_per_block))) == {(node, 1, node // 2 * 2) for node in range(5000)}
 
 
+def test_a_small_graph_is_searched_in_several_blocks(spark, monkeypatch):
+    blocks, moved = set(), communities._moved
+
+    def watched(proposed, moving):
+        blocks.update(row.block for row in proposed.collect())
+        return moved(proposed, moving)
+
+    monkeypatch.setattr(communities, "_moved", watched)
+    edges = [(a, b, 1) for first in (10, 20) for a, b in combinations(range(first, first + 5), 2)]
+    found = find_communities(frame(spark, "one bigint, other bigint, weight bigint", edges))
+    assert bag(found, "community") == {(10,): 5, (20,): 5}
+    assert len(blocks) > 1
+
+
 def test_no_move_or_merge_improves_the_service_areas(spark, tables, staged_trips):
     trips = staged_trips.dropna(subset=ROUTE).query("pickup_location_id != dropoff_location_id")
     found = queries.zone_communities(spark, tables).toPandas().set_index("location_id")

@@ -12,6 +12,7 @@ from tripmill.runtime import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 ARCS_PER_BLOCK = 500_000
+MIN_BLOCKS = 2
 MIN_GAIN = 1e-12
 
 
@@ -21,6 +22,7 @@ def find_communities(edges: DataFrame, arcs_per_block: int = ARCS_PER_BLOCK) ->
     `edges` is a stored table of `one`, `other` and `weight`, with whole numbers in all three. Single nodes and
     whole communities move in turn until neither can raise modularity. Every node may move, whatever the size of
     the graph: nodes are dealt into blocks of about `arcs_per_block` arcs, and each block is searched by one task.
+    A small graph is still dealt into `MIN_BLOCKS` blocks, so the search is the same at every size.
     """
     arcs = edges.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)", "weight")
     nodes, _ = _settle(arcs, _each_alone(arcs), arcs_per_block)
@@ -52,7 +54,7 @@ def _settle(arcs: DataFrame, nodes: DataFrame, arcs_per_block: int) -> tuple[Dat
     so on down to a single block, whose gain is certain.
     """
     graph = arcs.agg(F.count("*").alias("arcs"), F.sum("weight").alias("weight")).first()
-    blocks = graph.arcs // arcs_per_block + 1
+    blocks = max(graph.arcs // arcs_per_block + 1, MIN_BLOCKS)
     for step in count():
         proposed = materialize(_proposals(arcs, nodes, graph, blocks, step))
         moving = sorted(row.block for row in proposed.where("wanted != community").select("block").distinct().collect())
@@ -62,8 +64,6 @@ def _settle(arcs: DataFrame, nodes: DataFrame, arcs_per_block: int) -> tuple[Dat
         while len(moving) > 1 and _modularity(arcs, _moved(proposed, moving), graph) <= reached + MIN_GAIN:
             moving = moving[: len(moving) // 2]
         nodes = _moved(proposed, moving)
-        if blocks == 1:
-            return nodes, True
 
 
 def _proposals(arcs: DataFrame, nodes: DataFrame, graph: Row, blocks: int, step: int) -> DataFrame:
