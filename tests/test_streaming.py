@@ -1,10 +1,13 @@
 """Streams that crash after a write and before their checkpoint, and rows that arrive in awkward orders."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.build import NAN, at, bag, frame, publish, raw, trip, values
 from tests.compare import assert_matches_sql
@@ -12,6 +15,7 @@ from tripmill import RunRequest, Warehouse, run
 from tripmill.plans.ingestion import MALFORMED_RECORDS
 from tripmill.plans.maintenance import change_grain
 from tripmill.plans.sql import INGEST_MONTHLY_TRIPS
+from tripmill.plans.staging import stage_trips
 from tripmill.plans.tables import LOOKUP, RAW, REPORT, STAGED
 from tripmill.schemas import DECLARED, RECORDS
 from tripmill.sources.lookups import standard_lookup
@@ -50,6 +54,42 @@ def rig(warehouse, tmp_path):
     return Rig(warehouse, tmp_path)
 
 
+@pytest.fixture
+def bulk_rig(rig, monkeypatch):
+    """A rig on which even one row is merged as a bulk delivery."""
+    monkeypatch.setattr(layers, "is_bulk", lambda rows, stored: True)
+    create_replace(standard_lookup(rig.warehouse.spark), rig.warehouse.table(LOOKUP))
+    return rig
+
+
+def many_trips(spark, numbers, **columns):
+    """One made-up trip for each number, ten seconds apart."""
+    shift = F.expr("INTERVAL 10 SECONDS") * F.col("id")
+    times = {name: F.col(name) + shift for name in ("pickup_datetime", "dropoff_datetime")}
+    numbered = spark.range(numbers.start, numbers.stop).crossJoin(raw(spark, [trip("2023-01-05", **columns)]))
+    return numbered.withColumns(times).drop("id")
+
+
+def note_writes(monkeypatch):
+    """A list that gets the plan of each later write."""
+    plans = []
+
+    def noting(write):
+        def noted(writer, *args, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *args, **options)
+
+        return noted
+
+    for name in ("parquet", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def shuffles_after_staged_scans(plans):
+    return [len(re.findall(r"\bExchange ", plan)) for plan in plans if "staging.trips[" in plan]
+
+
 def test_each_landed_file_is_loaded_once(rig, tmp_path):
     job = intake.file_intake(rig.warehouse, rig.landing)
     (tmp_path / "readme.txt").write_text("no trip file")
@@ -225,6 +265,49 @@ def test_the_tables_of_a_run_take_one_row_by_the_day_once_their_grain_is_changed
     assert values(rig.warehouse.table(STAGED).read(), "tip_amount") == [0.0, 6.0]
 
 
+def test_a_large_batch_shuffles_the_staged_trips_once(spark, rig, monkeypatch):
+    create_replace(standard_lookup(spark), rig.warehouse.table(LOOKUP))
+    job = layers.live_layers(rig.warehouse, rig.stream(), with_report=False)
+    first = many_trips(spark, range(30_000), load=1)
+    older = many_trips(spark, range(10_000), tip_amount=1.0)
+    newer = many_trips(spark, range(20_000, 40_000), load=2, tip_amount=2.0)
+    rig.deliver(job, first)
+    plans = note_writes(monkeypatch)
+    rig.deliver(job, older.union(newer))
+    expected = stage_trips(first.union(older).union(newer), standard_lookup(spark))
+    assert bag(rig.warehouse.table(STAGED).read()) == bag(expected)
+    assert shuffles_after_staged_scans(plans) == [1]
+
+
+def test_a_bulk_delivery_competes_with_the_trips_of_a_run(spark, bulk_rig):
+    def tipped(*copies, fare=0.0):
+        odd = {"pickup_location_id": None, "extra": NAN, "fare_amount": fare}
+        return raw(spark, [trip(f"2023-01-0{day}", load=load, tip_amount=tip, **odd) for day, load, tip in copies])
+
+    warehouse = bulk_rig.warehouse
+    create_replace(tipped(*[(day, 5, 5.0) for day in range(1, 6)]), warehouse.table(RAW))
+    run(warehouse, RunRequest(start_from="staging"))
+    streamed = tipped((1, 4, 1.0), (2, 6, 6.0), (3, 5, 4.0), (4, 5, 7.0), (6, 0, 8.0), fare=-0.0)
+    bulk_rig.deliver(layers.live_layers(warehouse, bulk_rig.stream()), streamed, crash_at=STAGED)
+    tips = bag(warehouse.table(STAGED).read().select(F.day("pickup_datetime"), "tip_amount"))
+    assert sorted(tips.elements()) == [(1, 5.0), (2, 6.0), (3, 4.0), (4, 5.0), (5, 5.0), (6, 8.0)]
+
+
+def test_a_bulk_delivery_finds_load_times_that_were_noted_without_a_lane(spark, bulk_rig):
+    job, ledger = layers.live_layers(bulk_rig.warehouse, bulk_rig.stream()), bulk_rig.warehouse.table(layers.LOAD_TIMES)
+    bulk_rig.deliver(job, raw(spark, [trip("2023-01-05", load=2, tip_amount=2.0)]))
+    create_replace(ledger.read().drop("lane"), ledger)
+    bulk_rig.deliver(job, raw(spark, [trip("2023-01-05", load=1, tip_amount=1.0)]))
+    assert values(bulk_rig.warehouse.table(STAGED).read(), "tip_amount") == [2.0]
+
+
+def test_a_bulk_delivery_is_refused_if_the_lookup_doubles_its_trips(spark, bulk_rig):
+    create_replace(standard_lookup(spark).union(standard_lookup(spark)), bulk_rig.warehouse.table(LOOKUP))
+    with pytest.raises(StreamingQueryException, match="BatchRefused.*repeats a value"):
+        bulk_rig.deliver(layers.live_layers(bulk_rig.warehouse, bulk_rig.stream()), raw(spark, [trip("2023-01-05")]))
+    assert bulk_rig.warehouse.table(STAGED).read().isEmpty()
+
+
 def test_refunds_match_at_both_ends_of_the_calendar(spark, rig):
     entries = [trip(pickup, fare_amount=fare) for pickup in ("0001-01-01", "9999-12-31") for fare in (5.0, -5.0)]
     rig.deliver(activity.refund_matches(rig.warehouse, rig.stream(), rig.stream()), raw(spark, entries))

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,6 +25,14 @@ BYTES_PER_TASK = 64 * 2**20
 # A task cannot read less than a row group, and one of the default size holds five million trips.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
 
+# Trips take about ten times as much memory in a sort as they take in a file.
+SORTED_BYTES_PER_TASK = 32 * 2**20
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+# For each session, the number of its open `small_splits` blocks and the setting that it had before them.
+_split_blocks: dict[SparkSession, tuple[int, str | None]] = {}
+_SPLIT_BLOCKS_IN_USE = Lock()
+
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Write `rows` to the shared folder and read them back.
@@ -61,6 +70,29 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes(rows) < cores * BYTES_PER_TASK else rows
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Jobs and streams that start in the block give a task no more of their files than it can sort in memory.
+
+    A smaller setting of the session stays. Blocks may overlap, and the last to end puts the setting back.
+    """
+    with _SPLIT_BLOCKS_IN_USE:
+        blocks, before = _split_blocks.get(spark) or (0, spark.conf.get(SPLIT_SETTING, None))
+        spark.conf.set(SPLIT_SETTING, min(spark._jconf.filesMaxPartitionBytes(), SORTED_BYTES_PER_TASK))
+        _split_blocks[spark] = (blocks + 1, before)
+    try:
+        yield
+    finally:
+        with _SPLIT_BLOCKS_IN_USE:
+            blocks, _ = _split_blocks.pop(spark)
+            if blocks > 1:
+                _split_blocks[spark] = (blocks - 1, before)
+            elif before is None:
+                spark.conf.unset(SPLIT_SETTING)
+            else:
+                spark.conf.set(SPLIT_SETTING, before)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few bookkeeping rows in one partition. Going through Arrow spares them a Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

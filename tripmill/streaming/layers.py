@@ -5,23 +5,23 @@ from datetime import date, timedelta
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.keys import key_hash
 from tripmill.functions.times import date_of, days_among
 from tripmill.operators.columns import without_nan
 from tripmill.operators.dedup import keep_first
-from tripmill.operators.joins import enrich_lookup, narrow_to_keys
+from tripmill.operators.joins import enrich_lookup, is_small, narrow_to_keys
 from tripmill.plans.report import report_for
 from tripmill.plans.staging import added_columns, dedup_latest, filter_valid_trips, precedence, project_staging
 from tripmill.plans.tables import LOOKUP, RAW, REPORT, RERUN_QUEUE, STAGED
-from tripmill.runtime import concurrently, literal_rows, snapshot
+from tripmill.runtime import SORTED_BYTES_PER_TASK, concurrently, input_bytes, literal_rows, snapshot
 from tripmill.schemas import BIGINT, DATE, DECLARED, TIMESTAMP, TRIP_KEY, TRIP_VALUES, schema_of
 from tripmill.streaming.runner import MicroBatch, StreamJob
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.spec import TableSpec
-from tripmill.warehouse.writers import merge_upsert, replace_days, write_append
+from tripmill.warehouse.writers import is_bulk, merge_in_bulk, merge_upsert, replace_days, write_append
 from tripmill.windows import ONGOING, TimeWindow
 
 ON_TIME = TableSpec("ingestion.on_time_trips", "pickup_datetime", DECLARED)
@@ -29,9 +29,15 @@ DELIVERY_MARKS = TableSpec("operations.delivery_marks")
 
 # When each streamed copy of a trip was loaded. A copy is known by a hash of all its columns.
 LOAD_TIMES = TableSpec(
-    "ledgers.load_times", "pickup_date", schema_of(pickup_date=DATE, copy=BIGINT, extracted_at=TIMESTAMP)
+    "ledgers.load_times", "pickup_date", schema_of(pickup_date=DATE, copy=BIGINT, extracted_at=TIMESTAMP, lane=BIGINT)
 )
 
+# The trips of a day are dealt into lanes by their key, so that many tasks can share a day. Ledgers store the lane.
+LANES = 1024
+
+# A task of a bulk merge sorts its rows three times.
+MERGED_BYTES_PER_TASK = SORTED_BYTES_PER_TASK // 3
+
 OPEN_DAYS = 7
 
 
@@ -47,6 +53,9 @@ def live_layers(
 
     The stream partitions both tables by day if it is the one to create them. A batch then rewrites only its days.
     Tables that a run made by month should first be given that grain with `plans.maintenance.change_grain`.
+
+    A small batch looks up its few rivals and leaves the days alone on which it wins nothing. A large one is
+    shuffled once, together with the staged trips and the load times of its days.
     """
     tables = [replace(STAGED, grain="day"), replace(REPORT, grain="day"), LOAD_TIMES]
 
@@ -56,11 +65,18 @@ def live_layers(
         with snapshot(dedup_latest(filter_valid_trips(batch.rows, window, also), also), warehouse.spark) as copies:
             days = days_among(copies, "pickup_datetime")
             write_append(_load_times(copies), load_times)
-            with snapshot(_winners(warehouse, copies, days)) as winners:
-                merge_upsert(project_staging(winners, warehouse.built(LOOKUP).read(), *also), staged)
-                # An earlier attempt may have staged the winners and stopped before the report.
-                days = days if batch.may_be_retry else days_among(winners, "pickup_datetime")
+            lookup = warehouse.built(LOOKUP).read()
+            if is_bulk(copies, staged.read_days(days)) or not is_small(copies.select(*TRIP_KEY)):
+                trips = project_staging(copies, lookup, *also, "extracted_at")
+                line_up = partial(_lined_up, warehouse, days)
+                changed = merge_in_bulk(trips, staged, days, "extracted_at", line_up, precedence())
+            else:
+                with snapshot(_winners(warehouse, copies, days)) as winners:
+                    merge_upsert(project_staging(winners, lookup, *also), staged)
+                    changed = days_among(winners, "pickup_datetime")
         if with_report:
+            # An earlier attempt may have staged the winners and stopped before the report.
+            days = days if batch.may_be_retry else changed
             replace_days(report_for(warehouse, staged.read_days(days)), report, days)
 
     return StreamJob(warehouse, "live_layers", raw, handle, tables)
@@ -103,9 +119,42 @@ def lateness_by_day(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _with_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_day": date_of("pickup_datetime"), "_lane": F.pmod(key_hash(TRIP_KEY), F.lit(LANES))})
+
+
 def _load_times(rows: DataFrame) -> DataFrame:
     copy = key_hash(TRIP_KEY + TRIP_VALUES)
-    return rows.select(date_of("pickup_datetime").alias("pickup_date"), copy.alias("copy"), "extracted_at")
+    return _with_lanes(rows).select("_day", copy, "extracted_at", "_lane").toDF(*LOAD_TIMES.schema.names)
+
+
+def _lined_up(warehouse: Warehouse, days: set[date], trips: DataFrame) -> DataFrame:
+    """New and staged `trips` in ranges of days and lanes, the staged ones with their load time if it is known.
+
+    The load times travel in the same shuffle as rows of their own. A join would shuffle the trips again.
+    """
+    staged = warehouse.built(STAGED)
+    stored = staged.periods()
+    days = {day for day in days if staged.periods_on([day]) <= stored}
+    ledger = warehouse.table(LOAD_TIMES).read_days(days)
+    size = input_bytes(trips) + input_bytes(ledger)
+    if not (laneless := ledger.where("lane IS NULL").drop("lane")).isEmpty():
+        lanes = _load_times(trips.where("NOT _is_new")).select("copy", "lane")
+        ledger = ledger.where("lane IS NOT NULL").unionByName(laneless.join(lanes, "copy"))
+    loaded = _load_times(without_nan(warehouse.table(RAW).read_days(days)))
+    latest = loaded.groupBy("pickup_date", "lane", "copy").agg(F.max("extracted_at").alias("extracted_at"))
+    sightings = ledger.unionByName(latest).withColumnsRenamed({"pickup_date": "_day", "lane": "_lane", "copy": "_copy"})
+    tasks = max(warehouse.spark.sparkContext.defaultParallelism, size // MERGED_BYTES_PER_TASK + 1)
+    last_seen = F.max("extracted_at").over(Window.partitionBy("_copy", "_day", "_lane"))
+    return (
+        _with_lanes(trips)
+        .unionByName(sightings, allowMissingColumns=True)
+        .repartitionByRange(tasks, "_day", "_lane")
+        .withColumn("_copy", F.coalesce("_copy", key_hash(TRIP_KEY + TRIP_VALUES)))
+        .withColumn("extracted_at", F.when(F.col("_is_new"), F.col("extracted_at")).otherwise(last_seen))
+        .where("_is_new IS NOT NULL")
+        .drop("_copy")
+    )
 
 
 def _winners(warehouse: Warehouse, copies: DataFrame, days: set[date]) -> DataFrame:
@@ -113,7 +162,7 @@ def _winners(warehouse: Warehouse, copies: DataFrame, days: set[date]) -> DataFr
     keys = copies.select(*TRIP_KEY)
     rivals = narrow_to_keys(warehouse.table(STAGED).read_days(days), keys).select(*TRIP_KEY, *TRIP_VALUES)
     loaded = without_nan(narrow_to_keys(warehouse.table(RAW).read_days(days), keys))
-    sightings = warehouse.table(LOAD_TIMES).read_days(days).union(_load_times(loaded))
+    sightings = warehouse.table(LOAD_TIMES).read_days(days).unionByName(_load_times(loaded))
     latest = sightings.groupBy("copy").agg(F.max("extracted_at").alias("extracted_at"))
     dated = rivals.withColumn("copy", key_hash(TRIP_KEY + TRIP_VALUES)).join(latest, "copy", "left")
     contest = copies.unionByName(dated, allowMissingColumns=True)

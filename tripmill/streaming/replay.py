@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tripmill.folders import WorkFolder, scratch_folder
 from tripmill.functions.times import date_of
-from tripmill.runtime import PARQUET_OPTIONS, concurrently
+from tripmill.runtime import PARQUET_OPTIONS, concurrently, small_splits
 from tripmill.sources.monthly import MonthlyFile
 from tripmill.streaming.runner import StreamJob
 
@@ -39,7 +39,8 @@ class Feed:
         feed = cls(scratch_folder(spark, "waiting"), scratch_folder(spark, "landing"), rows.schema)
         instalment = F.pmod(F.hash(*rows.columns), F.lit(INSTALMENTS)) if instalment is None else instalment
         writer = rows.withColumn("instalment", instalment).write.options(**PARQUET_OPTIONS)
-        writer.parquet(feed.waiting.path, mode="append", partitionBy="instalment")
+        with small_splits(spark):
+            writer.parquet(feed.waiting.path, mode="append", partitionBy="instalment")
         return feed
 
     @classmethod

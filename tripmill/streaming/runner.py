@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.folders import Folder
+from tripmill.runtime import small_splits
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.spec import TableSpec
 from tripmill.warehouse.table import Table
@@ -71,13 +72,14 @@ class StreamJob:
                 for spec in self.tables:
                     merge_small_files(self.warehouse.table(spec))
 
-        return (
-            self.source.writeStream.foreachBatch(handle)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self._progress.path}/checkpoint")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
-        )
+        with small_splits(self.source.sparkSession):
+            return (
+                self.source.writeStream.foreachBatch(handle)
+                .outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self._progress.path}/checkpoint")
+                .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""

@@ -254,14 +254,16 @@ class Table:
         self._clear(set(periods) - written.periods())
         self._notify(self.name, "replaced")
 
-    def rewrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
+    def rewrite(self, rows: DataFrame, periods: Collection[Period], gather: bool = True) -> None:
         """Empty `periods` and add `rows`, which may be made from them. No row is lost wherever the write stops.
 
         The rows are written once, beside the table, followed by a note of what they replace. From then on
         files are only moved, but for one small copy per partition, and `recover` can finish the write.
+
+        Rows that are dealt to their tasks by time already need not be gathered again, which saves a shuffle.
         """
         is_everything = self.grain and self.periods() <= set(periods)
-        self._exchange(self.align(rows), self.grain, None if is_everything else periods)
+        self._exchange(self.align(rows), self.grain, None if is_everything else periods, gather)
 
     def redefine(self, rows: DataFrame, keep_grain: bool = False) -> None:
         """A `rewrite` of the whole table, which takes the columns of `rows` and lets go of adopted files."""
@@ -347,11 +349,13 @@ class Table:
             raise LookupError(f"The table {self.name} does not exist")
         return literal_rows(self.spark, [], self.spec.schema)
 
-    def _exchange(self, rows: DataFrame, grain: Grain | None, periods: Collection[Period] | None) -> None:
+    def _exchange(
+        self, rows: DataFrame, grain: Grain | None, periods: Collection[Period] | None, gather: bool = True
+    ) -> None:
         """Put `rows` in the place of `periods`, or of the whole table if that is None."""
         saved = WorkFolder(self._rewrites, "rewrite")
         try:
-            writer = self._laid_out(rows, grain).write.options(**PARQUET_OPTIONS)
+            writer = self._laid_out(rows, grain, gather).write.options(**PARQUET_OPTIONS)
             writer.parquet(f"{saved.path}/rows", partitionBy=_columns_of(grain))
             if grain and len(periods or ()) > FEW_PARTITIONS:
                 _set_first_files_apart(saved, grain, periods)

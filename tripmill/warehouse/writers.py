@@ -4,20 +4,22 @@ Every strategy creates the table on its first use and lines columns up by name.
 give the same table when they are repeated, so the cure for a failed write is to run it again.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.functions.keys import quoted
-from tripmill.functions.times import on_days
+from tripmill.functions.times import date_of, on_days
 from tripmill.operators.dedup import keep_first
 from tripmill.operators.joins import broadcast_if_small, join_null_safe
 from tripmill.runtime import input_bytes, materialize, snapshot
 from tripmill.warehouse.periods import Period, PeriodWatch
-from tripmill.warehouse.table import BatchRefused, Table
+from tripmill.warehouse.table import BatchRefused, Table, aligned
 from tripmill.windows import TimeWindow
 
 # A batch is a bulk delivery from this size, if it is also this share of the partitions that it falls in.
@@ -112,7 +114,7 @@ def merge_upsert(rows: DataFrame, table: Table, primary_key: Sequence[str] = ())
     arriving = PeriodWatch(counted, table.period(), repeated=F.expr("_rows > 1"))
     with snapshot(arriving.rows.drop("_rows"), table.spark) as batch:
         if arriving.periods("repeated"):
-            raise BatchRefused(f"The batch for {table.name} repeats a value of ({', '.join(primary_key)})")
+            raise BatchRefused(_repeated_key(table, primary_key))
         _replace_matches(batch, table, batch.select(*primary_key), arriving.periods())
 
 
@@ -137,7 +139,7 @@ def merge_by_precedence(
     stored = table.read(contested)
     if not contested:
         table.append(keep_first(rows, key, order_by))
-    elif input_bytes(rows) >= max(BULK_BYTES, BULK_SHARE * input_bytes(stored)):
+    elif is_bulk(rows, stored):
         table.rewrite(keep_first(stored.union(rows), key, order_by), contested)
     else:
         with snapshot(keep_first(rows, key, order_by), table.spark) as batch:
@@ -145,6 +147,46 @@ def merge_by_precedence(
     return arriving
 
 
+def merge_in_bulk(
+    rows: DataFrame,
+    table: Table,
+    days: Collection[date],
+    version: str,
+    line_up: Callable[[DataFrame], DataFrame],
+    order_by: Sequence[Column | str],
+) -> set[date]:
+    """A `merge_upsert` of those `rows` that are new or come before the stored row in `order_by`, in one shuffle.
+
+    The rows lie on `days`, whose periods are rewritten, and have a `version` column that the table does not keep.
+    `line_up` gets them, marked by `_is_new`, with the stored rows, and fills in the version of the latter. It also
+    makes the shuffle: it deals the rows out in order of time, by columns that it derives from the primary key.
+
+    Returns the days that changed.
+    """
+    _prepare(table, rows.drop(version).limit(0))
+    key = table.spec.primary_key
+    contested = table.periods_on(days) & table.periods()
+    batch = aligned(rows, StructType([*table.schema, rows.schema[version]]), table.name)
+    stored = table.read(contested).withColumn("_is_new", F.lit(False))
+    entrants = stored.unionByName(batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
+    lined_up = line_up(entrants)
+    dealt_by = [name for name in lined_up.columns if name not in entrants.columns]
+    duel = Window.partitionBy(*key, *dealt_by).orderBy(*order_by, "_is_new").rowsBetween(Window.unboundedPreceding, 0)
+    standing = {"_new_wins": F.first("_is_new").over(duel), "_new": F.count_if("_is_new").over(duel)}
+    refusal = _repeated_key(table, key)
+    stays = F.when(F.expr("_new_wins AND _new > 1"), F.raise_error(refusal)).otherwise(F.expr("_is_new = _new_wins"))
+    survivors = lined_up.withColumns(standing).where(stays)
+    merged = PeriodWatch(survivors, date_of(table.time_column), changed=F.col("_is_new"))
+    with _refusing(refusal):
+        table.rewrite(merged.rows.select(*map(quoted, table.schema.names)), contested, gather=False)
+    return merged.periods("changed")
+
+
+def is_bulk(rows: DataFrame, stored: DataFrame) -> bool:
+    """Whether `rows` are so many that it pays to rewrite the `stored` periods without first looking for matches."""
+    return input_bytes(rows) >= max(BULK_BYTES, BULK_SHARE * input_bytes(stored))
+
+
 def merge_small_files(table: Table, most_files: int = MOST_SMALL_FILES) -> None:
     """Rewrite, with the same rows, the periods that appends have left with more than `most_files` small files."""
     table.recover()
@@ -198,11 +240,22 @@ def _replace_where(
     refusal = f"The batch for {table.name} has rows outside {scope}"
     time = table.time_column
     batch = table.align(rows).withColumn(time, F.when(inside, F.col(time)).otherwise(F.raise_error(refusal)))
-    try:
+    with _refusing(refusal):
         if cut:
             table.rewrite(table.read(cut).where(~inside).union(batch), touched)
         else:
             table.overwrite(batch, touched, gather=len(reached) > 1)
+
+
+def _repeated_key(table: Table, key: Sequence[str]) -> str:
+    return f"The batch for {table.name} repeats a value of ({', '.join(key)})"
+
+
+@contextmanager
+def _refusing(refusal: str) -> Iterator[None]:
+    """Turn the failure of a job that raised `refusal` into `BatchRefused`."""
+    try:
+        yield
     except PySparkException as error:
         if refusal in str(error):
             raise BatchRefused(refusal) from error
