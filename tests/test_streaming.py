@@ -14,6 +14,7 @@ from tests.compare import assert_matches_sql
 from tripmill import RunRequest, Warehouse, run
 from tripmill.plans.ingestion import MALFORMED_RECORDS
 from tripmill.plans.maintenance import change_grain
+from tripmill.plans.report import daily_report
 from tripmill.plans.sql import INGEST_MONTHLY_TRIPS
 from tripmill.plans.staging import stage_trips
 from tripmill.plans.tables import LOOKUP, RAW, REPORT, STAGED
@@ -279,6 +280,27 @@ def test_a_large_batch_shuffles_the_staged_trips_once(spark, rig, monkeypatch):
     assert shuffles_after_staged_scans(plans) == [1]
 
 
+def test_a_large_batch_reports_anew_only_the_days_on_which_it_wins(spark, rig, monkeypatch):
+    def files():
+        return {(day.day, path) for day, paths in rig.warehouse.table(REPORT).files().items() for path in paths}
+
+    def is_reported(rows):
+        return bag(rig.warehouse.table(REPORT).read()) == bag(daily_report(stage_trips(rows, standard_lookup(spark))))
+
+    create_replace(standard_lookup(spark), rig.warehouse.table(LOOKUP))
+    job, a_day = layers.live_layers(rig.warehouse, rig.stream()), 8640
+    first = many_trips(spark, range(3 * a_day), load=1)
+    regrouped = many_trips(spark, range(a_day), load=2, taxi_type="green", payment_type=2)
+    rig.deliver(job, first, crash_at=STAGED)
+    assert is_reported(first)
+    before, plans = files(), note_writes(monkeypatch)
+    rig.deliver(job, first.union(regrouped))
+    assert is_reported(first.union(regrouped))
+    assert {day for day, _ in before ^ files()} == {5}
+    # One shuffle merges the trips. The other carries only their sums.
+    assert shuffles_after_staged_scans(plans) == [1, 1]
+
+
 def test_a_bulk_delivery_competes_with_the_trips_of_a_run(spark, bulk_rig):
     def tipped(*copies, fare=0.0):
         odd = {"pickup_location_id": None, "extra": NAN, "fare_amount": fare}
