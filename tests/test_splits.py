@@ -2,9 +2,14 @@
 
 from contextlib import ExitStack
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.build import bag, raw, trip
+from tripmill import Warehouse
+from tripmill.plans.tables import RAW
 from tripmill.runtime import SORTED_BYTES_PER_TASK, SPLIT_SETTING, side_session, small_splits
+from tripmill.warehouse.writers import truncate_insert, write_append
 
 
 @pytest.mark.parametrize("own, inside", [(None, SORTED_BYTES_PER_TASK), ("1g", SORTED_BYTES_PER_TASK), ("1m", 2**20)])
@@ -15,3 +20,25 @@ def test_splits_stay_small_until_the_last_block_ends(spark, own, inside):
             later.enter_context(small_splits(session))
         assert session.conf.get(SPLIT_SETTING) == str(inside)
     assert session.conf.get(SPLIT_SETTING, None) == own
+
+
+def take_in(rows, table):
+    table.adopt(*rows.inputFiles())
+    table.take_in_adopted()
+
+
+@pytest.mark.parametrize("write", [take_in, write_append, truncate_insert])
+def test_more_input_makes_more_writing_tasks_and_not_larger_ones(spark, tmp_path, write):
+    # Each tiny file weighs 8 MB when Spark packs files into tasks, and idle cores are no reason for more tasks.
+    session = side_session(spark, {"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": "1"})
+
+    def most_rows_of_a_task(files):
+        trips = raw(session, [trip("2023-01-05", minutes) for minutes in range(files)])
+        trips.write.option("maxRecordsPerFile", 1).parquet(folder := str(tmp_path / str(files)))
+        table = Warehouse.scratch(session).table(RAW)
+        write(session.read.parquet(folder), table)
+        assert bag(table.read()) == bag(trips)
+        return max(pq.read_metadata(file).num_rows for file in table.read().inputFiles())
+
+    assert most_rows_of_a_task(4) == most_rows_of_a_task(16) == 4
+    assert session.conf.get(SPLIT_SETTING, None) is None

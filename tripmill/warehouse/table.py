@@ -6,6 +6,7 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from functools import partial
 from hashlib import sha256
@@ -19,7 +20,7 @@ from tripmill.folders import Folder, WorkFolder
 from tripmill.functions.keys import quoted
 from tripmill.functions.times import date_of, on_days
 from tripmill.operators.columns import common_type, conform_schema, fits
-from tripmill.runtime import BYTES_PER_TASK, PARQUET_OPTIONS, concurrently, input_bytes, literal_rows
+from tripmill.runtime import BYTES_PER_TASK, PARQUET_OPTIONS, concurrently, input_bytes, literal_rows, small_splits
 from tripmill.warehouse.periods import Grain, Period, PeriodWatch, grain_among
 from tripmill.warehouse.spec import TableSpec
 from tripmill.windows import TimeWindow
@@ -356,7 +357,8 @@ class Table:
         saved = WorkFolder(self._rewrites, "rewrite")
         try:
             writer = self._laid_out(rows, grain, gather).write.options(**PARQUET_OPTIONS)
-            writer.parquet(f"{saved.path}/rows", partitionBy=_columns_of(grain))
+            with _room_to_sort(rows, grain):
+                writer.parquet(f"{saved.path}/rows", partitionBy=_columns_of(grain))
             if grain and len(periods or ()) > FEW_PARTITIONS:
                 _set_first_files_apart(saved, grain, periods)
         except Exception:
@@ -428,7 +430,8 @@ class Table:
         foreign = rows.sparkSession is not self.spark
         if foreign:
             rows.sparkSession.catalog.refreshTable(self.sql_name)
-        rows.write.insertInto(self.sql_name, overwrite=overwrite)
+        with _room_to_sort(rows, grain_among(rows.columns)):
+            rows.write.insertInto(self.sql_name, overwrite=overwrite)
         if foreign:
             self.spark.catalog.refreshTable(self.sql_name)
 
@@ -466,6 +469,11 @@ def aligned(rows: DataFrame, schema: StructType, table_name: str) -> DataFrame:
     return rows.select([_as_column(offered.get(name), column) for name, column in wanted.items()])
 
 
+def _room_to_sort(rows: DataFrame, grain: Grain | None) -> AbstractContextManager:
+    """A task that writes partitions first sorts all its rows by period, so it must not read too many."""
+    return small_splits(rows.sparkSession) if grain else nullcontext()
+
+
 def _set_first_files_apart(saved: Folder, grain: Grain, periods: Collection[Period]) -> None:
     """Move the smallest new file of each period that is to be replaced from `rows` to `first`."""
     rows = saved.child("rows")
