@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 The first three return rows of their input unchanged, with whatever columns those have. Null texts count as empty:
 they pass both filters, one of them survives deduplication, and it is packed as an end id alone. Of repeated rows
 one stays, and an empty table passes through all stages.
+
+A stage limits the size of the session's Arrow batches. Its result is computed later, so the limit stays in force
+when the stage returns. `run` puts the setting back.
 """
 
 from argparse import ArgumentParser
@@ -20,24 +23,38 @@ from tripmill.llm.simhash import drop_near_duplicates
 from tripmill.llm.toxicity import drop_toxic
 from tripmill.runtime import write_and_read
 
+# Spark's default allows 64 MB. A task holds several copies of a batch outside the heap, in the JVM and in Python.
+BATCH_BYTES = 2_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python about `BATCH_BYTES` at a time, unless it was given a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the confirmed toxic documents among `docs`, and keep the documents that the model accepts."""
+    limit_batches(spark)
     return drop_toxic(docs, Corpus(spark, sf_dir).toxicity_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHash fingerprints are linked."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each document that quotes the benchmark. It goes whole, as the text around a question may answer it."""
+    limit_batches(spark)
     return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, with their token ids and their places in sequences of 1024 tokens."""
+    limit_batches(spark)
     return pack_documents(docs, packing_vocabulary(), capacity=1024).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -55,12 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the shared folder as Parquet and read back, and removed once the next is complete.
     """
     docs, earlier = Corpus(spark, sf_dir).documents(), None
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        docs = write_and_read(stage(spark, docs, sf_dir), folder)
-        if earlier:
-            earlier.discard()
-        earlier = folder
+    had_limit = spark.conf.get(BATCH_SETTING, None) is not None
+    try:
+        for name, stage in STAGES:
+            folder = scratch_folder(spark, name)
+            docs = write_and_read(stage(spark, docs, sf_dir), folder)
+            if earlier:
+                earlier.discard()
+            earlier = folder
+    finally:
+        if not had_limit:
+            spark.conf.unset(BATCH_SETTING)
     return docs
 
 

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -9,6 +10,13 @@ from tripmill.runtime import materialize
 QUESTION = prose(-1234567, 25)
 COPIES = [(700, text_of(1)), (701, text_of(1).replace(" ", "\n")), (702, prose(9999, 3000)), (703, prose(9999, 3001))]
 LEAK = (800, f"{prose(800, 50)}. {QUESTION.title()}")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    yield
+    spark.conf.unset(BATCH_SETTING)
 
 
 def stored_corpus(spark, folder, rows):
@@ -35,6 +43,36 @@ def test_a_corpus_without_text_passes_all_stages(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, stored_corpus(spark, tmp_path, rows)).count() == len(rows)
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_a_stage_has_its_texts_sent_to_python_in_small_batches(spark, tmp_path, stage):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    folder = stored_corpus(spark, tmp_path, [(1, "One text")])
+    stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    texts = spark.range(2000, numPartitions=1).selectExpr("repeat('a', 10000) AS text")
+    assert max(values(texts.mapInArrow(sizes, "size long"), "size")) <= 2 * 2**20
+
+
+@pytest.mark.parametrize("limit", [None, "1000"])
+def test_a_run_leaves_the_batch_size_of_the_session_as_it_was(spark, tmp_path, limit):
+    if limit:
+        spark.conf.set(BATCH_SETTING, limit)
+    corpus_pipeline.run(spark, stored_corpus(spark, tmp_path, [(1, "One text")]))
+    assert spark.conf.get(BATCH_SETTING, None) == limit
+
+
+def test_small_batches_give_the_sequences_of_large_ones(spark):
+    def packed(limit):
+        spark.conf.set(BATCH_SETTING, limit)
+        return bag(corpus_pipeline.pack_sequences(spark, docs, "").drop("ids"))
+
+    docs = documents(spark, [(n, " a" * (399 if n < 50 else 623)) for n in range(100)])
+    pieces = packed(2000)
+    assert pieces == packed(2**26)
+    assert len({piece[4] for piece in pieces}) == 50
+
+
 def test_the_command_stores_whole_sequences(spark, tmp_path):
     folder = stored_corpus(spark, tmp_path, [(1, " a" * 1500), (3, " b" * 500)])
     corpus_pipeline.main([folder, f"{folder}/sequences"])

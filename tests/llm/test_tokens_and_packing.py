@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.build import ODD_ROWS, documents, prose
-from tripmill.llm import queries, tokens, word_memory
+from tripmill.llm import packing, queries, tokens, word_memory
 from tripmill.llm.corpus import Corpus, packing_vocabulary, token_file_vocabulary
 from tripmill.llm.packing import OpenBins, assemble_sequences, pack_documents
 from tripmill.llm.tokens import Encoder, Vocabulary
@@ -131,6 +131,15 @@ def test_pieces_hold_every_id_of_every_row(spark):
     assert all(sequences[p.sequence_id].ids[4 * p.offset : 4 * (p.offset + p.length)] == p.ids for p in pieces)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 20])
+def test_the_lookahead_is_bounded_in_bytes_and_rows_across_batches(monkeypatch, batch_rows):
+    monkeypatch.setattr(packing, "LOOKAHEAD_BYTES", 10)
+    monkeypatch.setattr(packing, "LOOKAHEAD_ROWS", 5)
+    groups = [["a" * 11], ["b" * 4, "c" * 6], ["d", ""], [""] * 5, [""]]
+    batches = pa.table({"text": sum(groups, [])}).to_batches(batch_rows)
+    assert [group["text"].to_pylist() for group in packing._lookaheads(batches)] == groups
+
+
 def test_no_documents_give_no_pieces(spark):
     assert assemble_sequences(pack_documents(documents(spark, []), packing_vocabulary())).collect() == []
 

@@ -6,15 +6,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.spreading import task_count
-from tripmill.llm.texts import bounds, chunks, expand, text_or_empty
+from tripmill.llm.texts import bounds, expand, text_or_empty
 from tripmill.llm.tokens import Encoder, Vocabulary, id_column
 
 LOOKAHEAD_BYTES = 8 * 2**20
+LOOKAHEAD_ROWS = 10_000
 SEQUENCE_BITS_PER_TASK = 36
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -69,6 +71,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024
 
     Nothing is shuffled. Each task streams its documents through its own `open_bins` bins, and offers them the
     pieces of every `LOOKAHEAD_BYTES` of text longest first. Tasks sort their rows, so a retry packs alike.
+    The size of the session's Arrow batches changes no sequence, so they can be made small to save memory.
 
     A null or empty text is one piece, the end id. Repeated rows and null ids are packed like any other row.
     Other columns are ignored, and an empty table gives an empty result.
@@ -101,13 +104,31 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
+def _lookaheads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, however they are batched, in groups of at most `LOOKAHEAD_BYTES` of text or of one longer text.
+
+    A group also ends after every `LOOKAHEAD_ROWS` rows, as empty texts would never fill it.
+    """
+    held, size, seen = [], 0, 0
+    for batch in batches:
+        start = 0
+        for row, length in enumerate(pc.binary_length(batch["text"]).to_pylist()):
+            if seen and (seen % LOOKAHEAD_ROWS == 0 or size + length > LOOKAHEAD_BYTES):
+                yield pa.Table.from_batches([*held, batch[start:row]])
+                held, size, start = [], 0, row
+            size, seen = size + length, seen + 1
+        held.append(batch[start:])
+    if seen:
+        yield pa.Table.from_batches(held)
+
+
 def _pack(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, open_bins: int
 ) -> Iterator[pa.RecordBatch]:
     encoder, bins = Encoder(vocabulary), OpenBins(capacity, open_bins)
     first_sequence = TaskContext.get().partitionId() << SEQUENCE_BITS_PER_TASK
-    for docs in (batch[part] for batch in batches for part in chunks(batch["text"], LOOKAHEAD_BYTES)):
-        ids, doc_bounds = encoder.encode(docs["text"])
+    for docs in _lookaheads(batches):
+        ids, doc_bounds = encoder.encode(docs["text"].combine_chunks())
         full_pieces, rest = np.divmod(np.diff(doc_bounds) - 1, capacity)
         doc = np.repeat(np.arange(len(docs)), full_pieces + 1)
         piece = expand(np.zeros_like(rest), full_pieces + 1)
@@ -119,7 +140,7 @@ def _pack(
         places[longest_first] = [bins.place(length) for length in lengths[longest_first].tolist()]
         yield pa.record_batch(
             {
-                "doc_id": docs["doc_id"].take(doc),
+                "doc_id": docs["doc_id"].combine_chunks().take(doc),
                 "piece": piece.astype(np.int32),
                 "start": piece_bounds[:-1] - doc_bounds[doc],
                 "length": lengths,
