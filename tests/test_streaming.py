@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -301,6 +302,59 @@ def test_a_large_batch_reports_anew_only_the_days_on_which_it_wins(spark, rig, m
     assert shuffles_after_staged_scans(plans) == [1, 1]
 
 
+def test_the_copies_within_a_large_batch_compete_in_the_shuffle_of_the_merge(spark, rig, monkeypatch):
+    create_replace(standard_lookup(spark), rig.warehouse.table(LOOKUP))
+    job = layers.live_layers(rig.warehouse, rig.stream(), with_report=False)
+    copies = partial(many_trips, spark, pickup_location_id=None)
+    first, newer = copies(range(6000), load=1, tip_amount=1.0), copies(range(4000, 8000), load=2, tip_amount=3.0)
+    second = newer.union(newer).union(copies(range(9000))).union(copies(range(5000, 7000), load=2, tip_amount=2.0))
+    rig.deliver(job, first.union(first), crash_at=layers.LOAD_TIMES)
+    second.write.mode("append").parquet(rig.landing)
+    plans = note_writes(monkeypatch)
+    rig.deliver(job)
+    assert bag(rig.warehouse.table(STAGED).read()) == bag(stage_trips(first.union(second), standard_lookup(spark)))
+    assert sum(len(re.findall(r"\bExchange ", plan)) for plan in plans) == 1
+
+
+def test_a_stop_between_a_bulk_merge_and_its_ledger_loses_no_load_time(spark, rig, monkeypatch):
+    def stop(rows, table):
+        raise InterruptedError
+
+    create_replace(standard_lookup(spark), rig.warehouse.table(LOOKUP))
+    job = layers.live_layers(rig.warehouse, rig.stream())
+    oldest, older, newest = (many_trips(spark, range(6000), load=load, tip_amount=float(load)) for load in range(3))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(layers, "write_append", stop)
+        rig.deliver(job, oldest.union(newest))
+    rig.deliver(job)
+    rig.deliver(job, older)
+    assert bag(rig.warehouse.table(REPORT).read(), "trip_count", "total_tip_amount") == {(6000, 12_000.0): 1}
+
+
+def test_an_added_column_breaks_the_last_ties_within_a_large_batch(spark, rig):
+    rows = many_trips(spark, range(3000)).withColumn("airport_fee", F.expr("explode(array(2D, NULL, 1D))"))
+    create_replace(standard_lookup(spark), rig.warehouse.table(LOOKUP))
+    expected = stage_trips(rows, standard_lookup(spark), also=["airport_fee"])
+    create_replace(expected.limit(0), rig.warehouse.table(STAGED))
+    rig.deliver(layers.live_layers(rig.warehouse, rig.stream(rows.schema), with_report=False), rows)
+    assert bag(rig.warehouse.table(STAGED).read()) == bag(expected)
+
+
+def test_a_much_repeated_trip_is_deduplicated_before_the_merge(spark, rig):
+    create_replace(standard_lookup(spark), rig.warehouse.table(LOOKUP))
+    repeated = spark.range(150_000).crossJoin(raw(spark, [trip("2023-01-05")])).drop("id")
+    job = layers.live_layers(rig.warehouse, rig.stream(), with_report=False)
+    rig.deliver(job, many_trips(spark, range(20_000)).union(repeated))
+    assert [rig.warehouse.table(spec).read().count() for spec in (STAGED, layers.LOAD_TIMES)] == [20_000, 20_000]
+
+
+def test_a_large_batch_is_refused_if_the_lookup_doubles_its_trips(spark, rig):
+    create_replace(standard_lookup(spark).union(standard_lookup(spark)), rig.warehouse.table(LOOKUP))
+    with pytest.raises(StreamingQueryException, match="BatchRefused.*repeats a value"):
+        rig.deliver(layers.live_layers(rig.warehouse, rig.stream()), many_trips(spark, range(20_000)))
+    assert rig.warehouse.table(STAGED).read().isEmpty()
+
+
 def test_a_bulk_delivery_competes_with_the_trips_of_a_run(spark, bulk_rig):
     def tipped(*copies, fare=0.0):
         odd = {"pickup_location_id": None, "extra": NAN, "fare_amount": fare}

@@ -1,16 +1,17 @@
 """Keep the staged table and the report current from a stream of raw rows, and route late rows."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.keys import key_hash
+from tripmill.functions.keys import key_hash, quoted
 from tripmill.functions.times import date_of, days_among
-from tripmill.operators.columns import without_nan
+from tripmill.operators.columns import conform_schema, without_nan
 from tripmill.operators.dedup import keep_first
 from tripmill.operators.joins import enrich_lookup, is_small, narrow_to_keys
 from tripmill.plans.report import report_for
@@ -21,7 +22,7 @@ from tripmill.schemas import BIGINT, DATE, DECLARED, TIMESTAMP, TRIP_KEY, TRIP_V
 from tripmill.streaming.runner import MicroBatch, StreamJob
 from tripmill.warehouse.catalog import Warehouse
 from tripmill.warehouse.spec import TableSpec
-from tripmill.warehouse.writers import is_bulk, merge_in_bulk, merge_upsert, replace_days, write_append
+from tripmill.warehouse.writers import is_bulk, is_bulk_size, merge_in_bulk, merge_upsert, replace_days, write_append
 from tripmill.windows import ONGOING, TimeWindow
 
 ON_TIME = TableSpec("ingestion.on_time_trips", "pickup_datetime", DECLARED)
@@ -38,6 +39,12 @@ LANES = 1024
 # A task of a bulk merge sorts its rows three times.
 MERGED_BYTES_PER_TASK = SORTED_BYTES_PER_TASK // 3
 
+# About what a trip takes in a file. Not every stream knows the size of its batches, so their rows are counted.
+TRIP_BYTES = 24
+
+# All copies of a trip meet in one task. A lane with more rows than these above the mean has a much repeated trip.
+MOST_SURPLUS_ROWS = 100_000
+
 OPEN_DAYS = 7
 
 
@@ -55,25 +62,38 @@ def live_layers(
     Tables that a run made by month should first be given that grain with `plans.maintenance.change_grain`.
 
     A small batch looks up its few rivals and leaves the days alone on which it wins nothing. A large one is
-    shuffled once, together with the staged trips and the load times of its days.
+    shuffled once, together with the staged trips and the earlier load times of its days, and its own copies compete
+    there too. It is deduplicated beforehand if the copies of one trip would crowd a task.
     """
     tables = [replace(STAGED, grain="day"), replace(REPORT, grain="day"), LOAD_TIMES]
 
     def handle(batch: MicroBatch) -> None:
         staged, report, load_times = map(warehouse.table, tables)
         also = added_columns(warehouse, batch.rows)
-        with snapshot(dedup_latest(filter_valid_trips(batch.rows, window, also), also), warehouse.spark) as copies:
-            days = days_among(copies, "pickup_datetime")
+        valid, lookup = filter_valid_trips(batch.rows, window, also), warehouse.built(LOOKUP).read()
+        days, lane_rows = _days_and_lane_rows(valid)
+        size = sum(lane_rows) * TRIP_BYTES
+
+        def merge(copies: DataFrame, size: int, repeats_by: Sequence[Column] | None = None) -> set[date]:
+            trips = project_staging(copies, lookup, *also, "extracted_at")
+            line_up = partial(_lined_up, warehouse, days, size)
+            changed = merge_in_bulk(trips, staged, days, "extracted_at", line_up, precedence(), repeats_by)
+            # The copies bring their own load times to the merge, also on a retry, so these are noted afterwards.
             write_append(_load_times(copies), load_times)
-            lookup = warehouse.built(LOOKUP).read()
-            if is_bulk(copies, staged.read_days(days)) or not is_small(copies.select(*TRIP_KEY)):
-                trips = project_staging(copies, lookup, *also, "extracted_at")
-                line_up = partial(_lined_up, warehouse, days)
-                changed = merge_in_bulk(trips, staged, days, "extracted_at", line_up, precedence())
-            else:
-                with snapshot(_winners(warehouse, copies, days)) as winners:
-                    merge_upsert(project_staging(winners, lookup, *also), staged)
-                    changed = days_among(winners, "pickup_datetime")
+            return changed
+
+        # Trips that the lookup doubles must be refused, and would pass for copies.
+        if is_bulk_size(size, staged.read_days(days)) and _is_even(lane_rows) and _has_unique_codes(lookup):
+            changed = merge(valid, size, [F.asc_nulls_last(quoted(name)) for name in also])
+        else:
+            with snapshot(dedup_latest(valid, also), warehouse.spark) as copies:
+                if is_bulk(copies, staged.read_days(days)) or not is_small(copies.select(*TRIP_KEY)):
+                    changed = merge(copies, input_bytes(copies))
+                else:
+                    write_append(_load_times(copies), load_times)
+                    with snapshot(_winners(warehouse, copies, days)) as winners:
+                        merge_upsert(project_staging(winners, lookup, *also), staged)
+                        changed = days_among(winners, "pickup_datetime")
         if with_report:
             # An earlier attempt may have staged the winners and stopped before the report.
             days = days if batch.may_be_retry else changed
@@ -123,12 +143,26 @@ def _with_lanes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"_day": date_of("pickup_datetime"), "_lane": F.pmod(key_hash(TRIP_KEY), F.lit(LANES))})
 
 
+def _days_and_lane_rows(trips: DataFrame) -> tuple[set[date], list[int]]:
+    """The pickup days of valid `trips`, and the number of rows in each lane that has any, from one pass."""
+    counts = _with_lanes(trips).groupingSets([["_day"], ["_lane"]], "_day", "_lane").count().collect()
+    return {day for day, _, _ in counts if day}, [rows for day, _, rows in counts if not day]
+
+
+def _is_even(lane_rows: Sequence[int]) -> bool:
+    return max(lane_rows) - sum(lane_rows) / LANES <= MOST_SURPLUS_ROWS
+
+
+def _has_unique_codes(lookup: DataFrame) -> bool:
+    return lookup.groupBy("payment_type_id").count().where("count > 1").isEmpty()
+
+
 def _load_times(rows: DataFrame) -> DataFrame:
     copy = key_hash(TRIP_KEY + TRIP_VALUES)
     return _with_lanes(rows).select("_day", copy, "extracted_at", "_lane").toDF(*LOAD_TIMES.schema.names)
 
 
-def _lined_up(warehouse: Warehouse, days: set[date], trips: DataFrame) -> DataFrame:
+def _lined_up(warehouse: Warehouse, days: set[date], new_bytes: int, trips: DataFrame) -> DataFrame:
     """New and staged `trips` in ranges of days and lanes, the staged ones with their load time if it is known.
 
     The load times travel in the same shuffle as rows of their own. A join would shuffle the trips again.
@@ -136,8 +170,8 @@ def _lined_up(warehouse: Warehouse, days: set[date], trips: DataFrame) -> DataFr
     staged = warehouse.built(STAGED)
     stored = staged.periods()
     days = {day for day in days if staged.periods_on([day]) <= stored}
-    ledger = warehouse.table(LOAD_TIMES).read_days(days)
-    size = input_bytes(trips) + input_bytes(ledger)
+    ledger = conform_schema(warehouse.table(LOAD_TIMES).read_days(days), LOAD_TIMES.schema)
+    size = new_bytes + input_bytes(staged.read_days(days)) + input_bytes(ledger)
     if not (laneless := ledger.where("lane IS NULL").drop("lane")).isEmpty():
         lanes = _load_times(trips.where("NOT _is_new")).select("copy", "lane")
         ledger = ledger.where("lane IS NOT NULL").unionByName(laneless.join(lanes, "copy"))

@@ -154,6 +154,7 @@ def merge_in_bulk(
     version: str,
     line_up: Callable[[DataFrame], DataFrame],
     order_by: Sequence[Column | str],
+    repeats_by: Sequence[Column | str] | None = None,
 ) -> set[date]:
     """A `merge_upsert` of those `rows` that are new or come before the stored row in `order_by`, in one shuffle.
 
@@ -161,6 +162,9 @@ def merge_in_bulk(
     `line_up` gets them, marked by `_is_new`, with the stored rows, and fills in the version of the latter. It also
     makes the shuffle: it deals the rows out in order of time, by columns that it derives from the primary key.
 
+    A batch may repeat a key only if `repeats_by` is given, be it empty. Its copies then compete in the same shuffle,
+    by `order_by` and then by `repeats_by`.
+
     Returns the days that changed.
     """
     _prepare(table, rows.drop(version).limit(0))
@@ -171,10 +175,12 @@ def merge_in_bulk(
     entrants = stored.unionByName(batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
     lined_up = line_up(entrants)
     dealt_by = [name for name in lined_up.columns if name not in entrants.columns]
-    duel = Window.partitionBy(*key, *dealt_by).orderBy(*order_by, "_is_new").rowsBetween(Window.unboundedPreceding, 0)
+    order = [*order_by, "_is_new", *(repeats_by or ())]
+    duel = Window.partitionBy(*key, *dealt_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     standing = {"_new_wins": F.first("_is_new").over(duel), "_new": F.count_if("_is_new").over(duel)}
     refusal = _repeated_key(table, key)
-    stays = F.when(F.expr("_new_wins AND _new > 1"), F.raise_error(refusal)).otherwise(F.expr("_is_new = _new_wins"))
+    on_repeat = F.raise_error(refusal) if repeats_by is None else F.lit(False)
+    stays = F.when(F.expr("_new_wins AND _new > 1"), on_repeat).otherwise(F.expr("_is_new = _new_wins"))
     survivors = lined_up.withColumns(standing).where(stays)
     merged = PeriodWatch(survivors, date_of(table.time_column), changed=F.col("_is_new"))
     with _refusing(refusal):
@@ -184,7 +190,12 @@ def merge_in_bulk(
 
 def is_bulk(rows: DataFrame, stored: DataFrame) -> bool:
     """Whether `rows` are so many that it pays to rewrite the `stored` periods without first looking for matches."""
-    return input_bytes(rows) >= max(BULK_BYTES, BULK_SHARE * input_bytes(stored))
+    return is_bulk_size(input_bytes(rows), stored)
+
+
+def is_bulk_size(size: int, stored: DataFrame) -> bool:
+    """`is_bulk` for rows that would take `size` bytes in files."""
+    return size >= max(BULK_BYTES, BULK_SHARE * input_bytes(stored))
 
 
 def merge_small_files(table: Table, most_files: int = MOST_SMALL_FILES) -> None:
